@@ -1,0 +1,72 @@
+"""Starting a Spark session, and small helpers for driving one."""
+
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+MAX_CONCURRENT_JOBS = 8
+
+# What Spark raises when a statement is wrong or its job fails.
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
+# Tuning only: every job gives the same rows on a session with Spark's own defaults.
+PREFERRED_SETTINGS = {
+    # Keeps streaming state off the executor heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One sketch per month or department fits in memory; the default of 128 would sort the input instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+}
+
+
+def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+    """Start or join a session. Preferred settings apply only where the deployment has made no choice."""
+    builder = SparkSession.builder.appName("payloom").config(
+        map={
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            **(settings or {}),
+        }
+    )
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in PREFERRED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
+def run_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run an independent Spark action per item side by side, so the tail of one job leaves no core idle."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        # Wrapping per item gives each job its own copy of the caller's job group and tags.
+        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [future.result() for future in futures]
+
+
+def local_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+    """Turn a few status rows into a DataFrame without starting Python workers."""
+    schema = StructType.fromDDL(ddl)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def error_text(error: Exception) -> str:
+    """The first line of an error's message, without Spark's plan or stack trace."""
+    message = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else str(error)
+    return (message or "").strip().partition("\n")[0] or type(error).__name__

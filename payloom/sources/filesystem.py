@@ -1,0 +1,78 @@
+"""Metadata operations on any file system that Spark can reach. Table data never passes through here."""
+
+import re
+import uuid
+from urllib.parse import unquote, urlsplit
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
+
+
+def literal_glob(path: str) -> str:
+    """Escape a path so that Spark's readers, which expand globs, take it literally."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def path_from_uri(uri: str) -> str:
+    """Decode a file URI reported by Spark into the spelling that ``FileSystem.qualify`` gives."""
+    parts = urlsplit(uri)
+    authority = f"//{parts.netloc}" if parts.netloc else ""
+    return f"{parts.scheme}:{authority}{unquote(parts.path)}"
+
+
+class FileSystem:
+    """The Hadoop file system that holds ``location``."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._gateway = spark.sparkContext._gateway
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._path(location).getFileSystem(self._settings)
+
+    def qualify(self, path: str) -> str:
+        """The absolute form of the path, scheme included."""
+        return self._files.makeQualified(self._path(path)).toString()
+
+    def exists(self, path: str) -> bool:
+        return self._files.exists(self._path(path))
+
+    def is_file(self, path: str) -> bool:
+        return self._files.isFile(self._path(path))
+
+    def last_name(self, folder: str, pattern: str) -> str | None:
+        """The greatest name in the folder that matches the glob pattern, if there is one."""
+        matches = self._files.globStatus(self._path(f"{literal_glob(folder)}/{pattern}"))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def read_text(self, path: str) -> str:
+        stream = self._files.open(self._path(path))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def create_text(self, path: str, text: str) -> None:
+        """Create a file that appears complete or not at all. Raises ``FileExistsError`` if it is taken."""
+        pending = self._path(f"{path}.{uuid.uuid4().hex}.pending")
+        stream = self._files.create(pending, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        context = self._hadoop.FileContext.getFileContext(self._files.getUri(), self._settings)
+        no_overwrite = self._gateway.new_array(self._hadoop.Options.Rename, 0)
+        try:
+            context.rename(pending, self._path(path), no_overwrite)
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() != "FileAlreadyExistsException":
+                raise
+            self._files.delete(pending, False)
+            raise FileExistsError(path) from error
+
+    def make_temporary_folder(self, parent: str) -> str:
+        """Create a folder with a new name under ``parent``. It is removed when the application ends."""
+        folder = self._path(f"{parent}/temporary-{uuid.uuid4().hex}")
+        self._files.mkdirs(folder)
+        self._files.deleteOnExit(folder)
+        return folder.toString()

@@ -1,0 +1,51 @@
+"""Intermediate results, kept where the loss of an executor cannot take them away."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from payloom.sources.filesystem import FileSystem, literal_glob
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all machines of the cluster can reach. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="payloom-"))
+    return context.getCheckpointDir()
+
+
+def new_location(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder, for output that the caller has named no place for."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute the frame once, into a Parquet table that lasts as long as the application.
+
+    This cuts the lineage and gives Spark's planner the real size of the rows.
+    """
+    spark = frame.sparkSession
+    parent = shared_folder(spark)
+    path = f"{FileSystem(spark, parent).make_temporary_folder(parent)}/rows"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(literal_glob(path))
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Cache the frame for the actions inside the block. Lost partitions are computed again."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
