@@ -60,14 +60,18 @@ def write_presets(spark: SparkSession, data_dir: str, output_dir: str, ids: Sequ
     return presets.write_presets(open_tables(spark, data_dir), output_dir, ids)
 
 
-def sql(spark: SparkSession, data_dir: str, text: str, params: Sequence = ()) -> DataFrame:
-    """Run one SQL query, or one change to a store."""
+def sql(
+    spark: SparkSession, data_dir: str, text: str, params: Sequence = (), preset_views: bool = False
+) -> DataFrame:
+    """Run one SQL query, or one change to a store. The presets can be made available as views Q1 to Q6."""
+    tables = open_tables(spark, data_dir)
+    if preset_views:
+        presets.register_preset_views(tables)
     if not is_change(spark, text, params):
-        return query(open_tables(spark, data_dir), text, params)
-    store = Store(spark, data_dir)
-    if not store.exists():
+        return query(tables, text, params)
+    if not tables.version:
         raise StoreError(f"only a store can be changed, and there is none at {data_dir}")
-    return local_frame(spark, [(execute(store, text, params),)], "affected_rows long")
+    return local_frame(spark, [(execute(Store(spark, data_dir), text, params),)], "affected_rows long")
 
 
 def dump(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
@@ -75,7 +79,14 @@ def dump(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     return dump_tables(open_tables(spark, data_dir), output_dir)
 
 
-_COMMANDS = (init, audit_export, diff_export, list_presets, write_presets, sql, dump)
+def compact(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Rewrite each table as one folder and list these. The store's latest state needs no other data."""
+    tables = Store(spark, store_dir).compact().tables
+    folders = [(name, path) for name, files in tables.items() for path in files.paths]
+    return local_frame(spark, folders, "table_name string, folder string")
+
+
+_COMMANDS = (init, audit_export, diff_export, list_presets, write_presets, sql, dump, compact)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -101,7 +112,7 @@ def _deliver(rows: DataFrame, result_dir: str | None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="payloom", description="Load, check, change and report on pay data.")
+    parser = argparse.ArgumentParser(prog="payloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for function in (*_COMMANDS, *named_queries().values()):
         summary = inspect.getdoc(function)

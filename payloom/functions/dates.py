@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATE_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+# In Spark's patterns, \d is an ASCII digit.
+_DATE_SHAPE = r"\A\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
 def has_date_shape(text: Column | str) -> Column:

@@ -1,6 +1,6 @@
 """Control over how often Spark evaluates an expression."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,3 +11,8 @@ def once(costly: Column) -> Column:
     same text twice. It does not push one below a generator. Use this as a whole column of a ``select``.
     """
     return F.explode(F.array(costly))
+
+
+def where_present(frame: DataFrame, column: str) -> DataFrame:
+    """The rows in which a costly column is not null, without computing it twice."""
+    return frame.withColumn(column, once(F.col(column))).where(F.col(column).isNotNull())

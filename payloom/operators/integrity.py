@@ -55,7 +55,7 @@ class IntegrityError(Exception):
 
 
 def summarize(checks: Checks) -> DataFrame:
-    """A row per check: ``table_name``, ``rule``, the ``cases`` that break it and one as a JSON ``example``."""
+    """A row per check: ``table_name``, ``rule``, the ``cases`` that break it and a JSON ``example``."""
     return stack(
         found.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("case")).agg(
             F.lit(table).alias("table_name"),

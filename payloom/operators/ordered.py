@@ -64,8 +64,18 @@ def dense_rank() -> Measure:
     )
 
 
+def tied_rows() -> Measure:
+    """The number of rows at the row's position, itself included."""
+    return Measure(
+        local=lambda rows: F.count("*").over(rows.rangeBetween(Window.currentRow, Window.currentRow)),
+        summary=lambda position: F.count("*"),
+        carry=lambda count, slices: count,
+        merge=lambda local, carry: F.when(_on_cut(), carry).otherwise(local),
+    )
+
+
 def last_before(value: Column) -> Measure:
-    """The nearest non-null value on an earlier row. Rows that have a value must not tie with others."""
+    """The nearest non-null value on an earlier row. A row may or may not see those that tie with it."""
 
     def nearest(column: Column, window: WindowSpec) -> Column:
         return F.last(column, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
@@ -89,15 +99,16 @@ def next_value(value: Column) -> Measure:
 
 
 def _on_cut() -> Column:
-    """Rows equal to a cut form an odd-numbered slice of their own. They all tie, so they need no window."""
+    """Rows equal to a cut form an odd-numbered slice. They all tie, so they may be spread over tasks."""
     return F.col(SLICE) % 2 == 1
 
 
 class OrderedGroups:
     """Groups by ``keys``, each in ascending ``order``, with the hot ones cut into slices.
 
-    The cuts are learnt from ``rows``. They can be used on any frame with the same key and order columns,
-    so learn them from the cheapest frame that has a similar distribution.
+    The cuts are learnt from a sample of ``rows``. They can be used on any frame with the same key and
+    order columns, so learn them from the cheapest frame that has a similar distribution. Only
+    ``running_sum`` allows nulls in the order; they come first.
     """
 
     def __init__(self, rows: DataFrame, keys: list[str], order: list[str]):
@@ -112,25 +123,36 @@ class OrderedGroups:
         return bool(self._cuts)
 
     def with_slices(self, frame: DataFrame) -> DataFrame:
-        """Add the column ``SLICE``, which rises along the order of a hot group and is 0 in the others."""
+        """Add the column ``SLICE``, which rises along the order of a hot group and is 0 in the others.
+
+        It is twice the number of cuts below the row, plus one on a cut. The binary search for it is one
+        projection per step, which keeps it inside generated code.
+        """
         if SLICE in frame.columns:
             return frame
-        sliced = frame.withColumn(SLICE, F.when(self._hot.match, self._search_cuts()).otherwise(0))
+        position, path = F.col("_position"), F.col(SLICE)
+        located = F.when(self._hot.match, F.struct(*self._positions.columns))
+        search = frame.withColumns({"_position": located, SLICE: F.lit(0)})
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            middle = self._pick(self._cuts[(1 << bit) - 1 :: 2 << bit], path)
+            search = search.withColumn(SLICE, 2 * path + F.when(middle < position, 1).otherwise(0))
+        is_cut = self._pick(self._cuts, path) == position
+        sliced = search.withColumn(SLICE, 2 * path + F.when(is_cut, 1).otherwise(0)).drop("_position")
+
         has_large_ties = len(set(self._cuts)) < len(self._cuts)
-        spread = F.spark_partition_id() if has_large_ties else F.col(SLICE)
+        spread = F.spark_partition_id() if has_large_ties else F.lit(1)
         return sliced.withColumn(_SPREAD, F.when(_on_cut(), spread).otherwise(0))
 
     def annotate(self, frame: DataFrame, **measures: Measure) -> DataFrame:
         """Add a column per measure.
 
-        Helper columns may be left on the result, so that a further call reuses the same shuffle.
+        The slices stay on the result, so that a further call reuses the same shuffle. Select the columns
+        you need before passing it to another ``OrderedGroups``.
         """
         if not self.is_sliced:
-            window = Window.partitionBy(self._keys).orderBy(self._order)
-            return frame.withColumns({name: measure.local(window) for name, measure in measures.items()})
+            return self._windowed(frame, self._keys, measures)
         sliced = self.with_slices(frame)
-        window = Window.partitionBy(*self._keys, SLICE, _SPREAD).orderBy(self._order)
-        local = sliced.withColumns({name: measure.local(window) for name, measure in measures.items()})
+        local = self._windowed(sliced, [*self._keys, SLICE, _SPREAD], measures)
         carries = {f"_carry_{name}": measure for name, measure in measures.items()}
         merged = {
             name: measure.merge(F.col(name), F.col(f"_carry_{name}")) for name, measure in measures.items()
@@ -138,8 +160,28 @@ class OrderedGroups:
         with_carries = attach_hot_summary(local, self._carries(sliced, carries), [*self._keys, SLICE])
         return with_carries.withColumns(merged).drop(*carries)
 
+    def annotate_and_join(
+        self, frame: DataFrame, lookup: DataFrame, how: str, **measures: Measure
+    ) -> DataFrame:
+        """Add a column per measure, then join a table with one row per key, in one shuffle of the frame.
+
+        Ordinary groups are already where the join needs them. Hot ones get their lookup rows by broadcast,
+        which the cap on hot keys bounds.
+        """
+        if not self.is_sliced:
+            return self.annotate(frame, **measures).join(lookup, self._keys, how)
+        is_hot = self._hot.match
+        ordinary = self._windowed(frame.where(~is_hot), self._keys, measures).join(lookup, self._keys, how)
+        hot = self.annotate(frame.where(is_hot), **measures).drop(SLICE, _SPREAD)
+        return ordinary.unionByName(hot.join(F.broadcast(lookup.where(is_hot)), self._keys, how))
+
+    def _windowed(self, frame: DataFrame, partition: list[str], measures: dict[str, Measure]) -> DataFrame:
+        window = Window.partitionBy(partition).orderBy(self._order)
+        return frame.withColumns({name: measure.local(window) for name, measure in measures.items()})
+
     def _carries(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-        position = F.struct(*self._order)
+        # A plain column keeps the aggregation hash-based; a struct makes Spark sort its input.
+        position = F.struct(*self._order) if len(self._order) > 1 else F.col(self._order[0])
         summaries = (
             sliced.where(self._hot.match)
             .groupBy(*self._keys, SLICE)
@@ -151,23 +193,16 @@ class OrderedGroups:
         )
 
     def _sample_cuts(self) -> list[str]:
-        """At most ``MAX_CUTS`` evenly spaced positions within the hot groups, as JSON."""
+        """At most ``MAX_CUTS`` evenly spaced positions within the hot groups, ascending, as JSON."""
         slice_rows = max(group_rows(self._positions), 2 * sum(self._hot.rows_by_hash.values()) // MAX_CUTS)
         samples = min(SAMPLES_PER_GROUP, slice_rows)
         sample = self._positions.sample(samples / slice_rows, SAMPLE_SEED).where(self._hot.match)
         number = F.row_number().over(Window.partitionBy(self._keys).orderBy(self._order))
-        cuts = sample.select(F.to_json(F.struct("*"), _EXACT_TIMES).alias("cut"), number.alias("number"))
-        return [row.cut for row in cuts.where(F.col("number") % samples == 0).limit(MAX_CUTS).collect()]
-
-    def _search_cuts(self) -> Column:
-        """Twice the number of cuts below the row, found by binary search, plus one if it lies on a cut."""
-        text = F.lit(f"[{','.join(self._cuts)}]")
-        cuts = F.sort_array(F.from_json(text, ArrayType(self._positions.schema), _EXACT_TIMES))
-        position = F.struct(*self._positions.columns)
-        steps = [1 << bit for bit in reversed(range(len(self._cuts).bit_length()))]
-        return F.aggregate(
-            F.lit(steps),
-            F.lit(0),
-            lambda below, step: below + F.when(F.get(cuts, below + step - 1) < position, step).otherwise(0),
-            lambda below: 2 * below + F.get(cuts, below).eqNullSafe(position).cast("int"),
-        )
+        spaced = sample.withColumn("_number", number).where(F.col("_number") % samples == 0).drop("_number")
+        cuts = spaced.orderBy(spaced.columns).limit(MAX_CUTS)
+        return [cut for (cut,) in cuts.select(F.to_json(F.struct("*"), _EXACT_TIMES)).collect()]
+
+    def _pick(self, cuts: list[str], index: Column) -> Column:
+        """The cut at an index, or null beyond the last. Spark parses the list once, while planning."""
+        text = F.lit(f"[{','.join(cuts)}]")
+        return F.get(F.from_json(text, ArrayType(self._positions.schema), _EXACT_TIMES), index)

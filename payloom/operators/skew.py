@@ -34,9 +34,18 @@ def group_rows(frame: DataFrame) -> int:
 
 
 def is_small(frame: DataFrame) -> bool:
-    """Whether one task could take the whole frame, by the size estimate that Spark plans its joins with."""
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= group_rows(frame) * _BYTES_PER_ROW
+    """Whether one task could take the whole frame."""
+    return _estimated_bytes(frame) <= group_rows(frame) * _BYTES_PER_ROW
+
+
+def _will_be_broadcast(frame: DataFrame) -> bool:
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _estimated_bytes(frame) <= limit
+
+
+def _estimated_bytes(frame: DataFrame) -> int:
+    """The size that Spark plans its joins with. It comes from file sizes, so no job is run."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def with_known_size(summary: DataFrame) -> DataFrame:
@@ -82,11 +91,12 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``facts`` to a table with one row per key. ``how`` is inner, left, left_semi or left_anti.
 
-    The facts of a hot key are spread over many tasks, each of which gets a copy of its lookup row. The
-    key columns must have the same names and types on both sides. If the facts are costly to compute, name
-    a cheaper frame with about the same keys as ``like``; the hot keys are then looked for in that.
+    Spark broadcasts a lookup table that is under its size limit. Beyond that, the facts of a hot key are
+    spread over many tasks, each of which gets a copy of its lookup row. The key columns must have the same
+    names and types on both sides. If the facts are costly to compute, name a cheaper frame with about the
+    same keys as ``like``; the hot keys are then looked for in that.
     """
-    hot = find_hot_keys(facts if like is None else like, keys)
+    hot = None if _will_be_broadcast(lookup) else find_hot_keys(facts if like is None else like, keys)
     if not hot:
         return facts.join(lookup, keys, how)
     salts = min(MAX_SALTS, 2 * math.ceil(max(hot.rows_by_hash.values()) / group_rows(facts)))

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from payloom.functions.money import or_zero, sum_or_zero
 from payloom.operators.groups import stack
+from payloom.schema import TEXT
 from payloom.session import run_concurrently
 from payloom.sources.json_lines import export_json
 from payloom.sources.store import Snapshot
@@ -20,7 +20,7 @@ def dump_tables(tables: Snapshot, output_dir: str) -> DataFrame:
 
     def dump(name: str) -> DataFrame:
         rows = export_json(tables.read(name), f"{output_dir}/{name}")
-        texts = [rows[index] for index, field in enumerate(rows.schema) if isinstance(field.dataType, StringType)]
+        texts = [rows[index] for index, field in enumerate(rows.schema) if field.dataType == TEXT]
         characters = sum((or_zero(F.length(text)) for text in texts), F.lit(0).cast("long"))
         return rows.agg(
             F.lit(name).alias("table_name"),

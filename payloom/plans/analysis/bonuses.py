@@ -4,25 +4,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payloom.functions.dates import days, valid_time
-from payloom.functions.evaluation import once
+from payloom.functions.evaluation import where_present
 from payloom.functions.text import full_name
-from payloom.operators.ordered import OrderedGroups, last_before, running_sum
+from payloom.operators.ordered import OrderedGroups, last_before, running_sum, tied_rows
 from payloom.operators.skew import lookup_join
 
 REPEAT_WINDOW_DAYS = 14
 
 
-def dated_payments(bonus: DataFrame) -> DataFrame:
-    """The bonuses with a valid date, as ``worker_id``, ``bonus_amount`` and ``paid_at``."""
-    payments = bonus.select(
-        F.col("worker_ref_id").alias("worker_id"), "bonus_amount", once(valid_time("bonus_date")).alias("paid_at")
-    )
-    return payments.dropna(subset="paid_at")
+def all_payments(bonus: DataFrame) -> DataFrame:
+    """The bonuses by ``worker_id``, with their time as ``paid_at``; null where the date is not valid."""
+    payments = bonus.withColumnRenamed("worker_ref_id", "worker_id")
+    return payments.withColumn("paid_at", valid_time("bonus_date"))
 
 
-def with_department(payments: DataFrame, worker: DataFrame) -> DataFrame:
-    """The payments of known workers, with their ``department``."""
-    return lookup_join(payments, worker.select("worker_id", "department"), ["worker_id"])
+def dated_payments(bonus: DataFrame) -> DataFrame:
+    """Those of ``all_payments`` that have a time."""
+    return where_present(all_payments(bonus), "paid_at")
 
 
 def bonus_ledger(worker: DataFrame, bonus: DataFrame) -> DataFrame:
@@ -30,20 +28,21 @@ def bonus_ledger(worker: DataFrame, bonus: DataFrame) -> DataFrame:
 
     Payments of one date share a total. One without a valid date has none and adds to none.
     """
-    payments = bonus.withColumnRenamed("worker_ref_id", "worker_id").withColumn("paid_at", valid_time("bonus_date"))
-    is_dated = F.col("paid_at").isNotNull()
-    accounts = OrderedGroups(payments, ["worker_id"], ["paid_at"])
-    totalled = accounts.annotate(payments, total=running_sum(F.when(is_dated, F.col("bonus_amount")).otherwise(0)))
+    payments = all_payments(bonus)
     names = worker.select("worker_id", full_name().alias("full_name"), "department")
-    return lookup_join(totalled, names, ["worker_id"], like=payments).select(
-        *names.columns, "bonus_date", "bonus_amount", F.when(is_dated, F.col("total")).alias("running_total")
+    is_dated = F.col("paid_at").isNotNull()
+    ledger = OrderedGroups(payments, ["worker_id"], ["paid_at"]).annotate_and_join(
+        payments, names, "inner", total=running_sum(F.when(is_dated, F.col("bonus_amount")).otherwise(0))
     )
+    running_total = F.when(is_dated, F.col("total")).alias("running_total")
+    return ledger.select(*names.columns, "bonus_date", "bonus_amount", running_total)
 
 
 def monthly_bonus_trend(worker: DataFrame, bonus: DataFrame) -> DataFrame:
     """Per department and month: bonus spending, its year to date, and the same month a year earlier."""
+    departments = worker.select("worker_id", "department")
     months = (
-        with_department(dated_payments(bonus), worker)
+        lookup_join(dated_payments(bonus), departments, ["worker_id"], like=all_payments(bonus))
         .groupBy("department", F.year("paid_at").alias("year"), F.month("paid_at").alias("month_no"))
         .agg(F.count("*").alias("payments"), F.sum("bonus_amount").alias("total_bonus"))
     )
@@ -64,19 +63,25 @@ def repeated_bonus_payments(bonus: DataFrame, within_days: int = REPEAT_WINDOW_D
     """Positive amounts paid to one worker several times at once, or again shortly after.
 
     ``suspect_amount`` is what may have been overpaid: all of it after a recent payment, else all but one.
+    The bonuses are shuffled once; only the suspects among them are grouped afterwards.
     """
-    payments = dated_payments(bonus.where(F.col("bonus_amount") > 0))
-    series = OrderedGroups(payments, ["worker_id", "bonus_amount"], ["paid_at"])
-    occasions = payments.groupBy(payments.columns).agg(F.count("*").alias("payments"))
-    compared = series.annotate(occasions, previous=last_before(F.col("paid_at")))
-    is_recent = F.col("paid_at") - F.col("previous") <= days(within_days)
-    surplus = F.col("payments") - F.when(is_recent, 0).otherwise(1)
+    positive = bonus.where(F.col("bonus_amount") > 0)
+    paid_at = F.col("paid_at")
+    series = OrderedGroups(all_payments(positive), ["worker_id", "bonus_amount"], ["paid_at"])
+    compared = series.annotate(dated_payments(positive), payments=tied_rows(), before=last_before(paid_at))
+    is_recent = (F.col("before") < paid_at) & (paid_at - F.col("before") <= days(within_days))
+    suspects = (
+        compared.where(is_recent | (F.col("payments") > 1))
+        .groupBy("worker_id", "bonus_amount", "paid_at", "payments")
+        .agg(F.max(F.when(is_recent, F.col("before"))).alias("previous"))
+    )
+    surplus = F.col("payments") - F.col("previous").isNull().cast("long")
     # A valid date prints back as exactly the text it was read from, so the text need not be shuffled.
-    return compared.where(surplus > 0).select(
+    return suspects.select(
         F.col("worker_id").alias("worker_ref_id"),
         "bonus_amount",
-        F.col("paid_at").cast("string").alias("bonus_date"),
+        paid_at.cast("string").alias("bonus_date"),
         "payments",
-        F.when(is_recent, F.col("previous").cast("string")).alias("previous_date"),
+        F.col("previous").cast("string").alias("previous_date"),
         (F.col("bonus_amount") * surplus).alias("suspect_amount"),
     )

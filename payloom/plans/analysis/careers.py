@@ -4,35 +4,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payloom.functions.dates import valid_time
-from payloom.functions.evaluation import once
+from payloom.functions.evaluation import where_present
 from payloom.functions.money import or_zero
 from payloom.operators.graphs import shortest_paths
 from payloom.operators.groups import stack
 from payloom.operators.ordered import OrderedGroups, last_before, next_value
-from payloom.plans.analysis.bonuses import dated_payments
+from payloom.plans.analysis.bonuses import all_payments
 from payloom.schema import DEFAULT_TITLE
 from payloom.sources.scratch import materialize
 
 
-def _dated_titles(title: DataFrame) -> DataFrame:
-    rows = title.select(
+def _given_titles(title: DataFrame) -> DataFrame:
+    return title.select(
         F.col("worker_ref_id").alias("worker_id"),
-        once(valid_time("affected_from")).alias("at"),
+        valid_time("affected_from").alias("at"),
         F.col("worker_title").alias("title"),
     )
-    return rows.dropna(subset="at")
 
 
-def _one_per_time(dated: DataFrame) -> DataFrame:
-    """Of the titles that a worker was given at one time, the lowest counts."""
-    return dated.groupBy("worker_id", "at").agg(F.min("title").alias("title"))
+def _one_per_time(given: DataFrame) -> DataFrame:
+    """Only titles with a valid date count, and of those that a worker was given at once only the lowest."""
+    return where_present(given, "at").groupBy("worker_id", "at").agg(F.min("title").alias("title"))
 
 
 def _title_changes(title: DataFrame) -> tuple[DataFrame, OrderedGroups]:
     """The rows at which a worker's title differs from their ``previous_title``, and their grouping."""
-    dated = _dated_titles(title)
-    careers = OrderedGroups(dated, ["worker_id"], ["at"])
-    compared = careers.annotate(_one_per_time(dated), previous_title=last_before(F.col("title")))
+    given = _given_titles(title)
+    careers = OrderedGroups(given, ["worker_id"], ["at"])
+    compared = careers.annotate(_one_per_time(given), previous_title=last_before(F.col("title")))
     return compared.where(~F.col("title").eqNullSafe(F.col("previous_title"))), careers
 
 
@@ -71,14 +70,15 @@ def bonus_by_title_held(worker: DataFrame, bonus: DataFrame, title: DataFrame) -
     Titles and payments are merged into one timeline per worker, on which each payment takes the last title
     before it. Unlike a range join, this never pairs a worker's payments with all their titles.
     """
-    dated = _dated_titles(title)
-    payments = dated_payments(bonus).withColumnRenamed("paid_at", "at")
+    given = _given_titles(title)
+    paid = all_payments(bonus).select("worker_id", F.col("paid_at").alias("at"), "bonus_amount")
 
-    def timeline(titles: DataFrame) -> DataFrame:
-        return stack([titles, payments]).withColumn("is_payment", F.col("title").isNull())
+    def merged(*events: DataFrame) -> DataFrame:
+        return stack(events).withColumn("is_payment", F.col("title").isNull())
 
-    timelines = OrderedGroups(timeline(dated), ["worker_id"], ["at", "is_payment"])
-    events = timelines.annotate(timeline(_one_per_time(dated)), held=last_before(F.col("title")))
+    timelines = OrderedGroups(merged(given, paid), ["worker_id"], ["at", "is_payment"])
+    dated = merged(_one_per_time(given), where_present(paid, "at"))
+    events = timelines.annotate(dated, held=last_before(F.col("title")))
     per_worker = (
         events.where("is_payment")
         .groupBy("worker_id", F.coalesce("held", F.lit(DEFAULT_TITLE)).alias("title"))

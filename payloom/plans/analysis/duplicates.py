@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payloom.functions.dates import valid_time
-from payloom.functions.evaluation import once
+from payloom.functions.evaluation import where_present
 from payloom.operators.graphs import connected_components
 from payloom.operators.skew import with_group_aggregates
 
@@ -30,7 +30,7 @@ def _links(worker: DataFrame) -> DataFrame:
         one, other = (F.col(name).cast("string") for name in columns)
         return F.struct(F.lit(rule).alias("rule"), one.alias("one"), other.alias("other"))
 
-    dated = worker.withColumn("joined_at", once(valid_time("joining_date"))).dropna(subset="joined_at")
+    dated = where_present(worker.withColumn("joined_at", valid_time("joining_date")), "joined_at")
     rules = (agreement(*rule) for rule in enumerate(combinations(COMPARED_COLUMNS, 2)))
     claims = dated.select("worker_id", "joined_at", F.inline(F.array(*rules)))
     grouped = with_group_aggregates(

@@ -77,7 +77,7 @@ def approx_bonus_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_bonus_recipients(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Store a sketch of each month's bonus recipients, and estimate their number per month, year and overall."""
+    """Store a sketch of each month's bonus recipients; estimate their number by month, year and overall."""
     monthly = sketches.monthly_recipient_sketches(open_tables(spark, data_dir).bonus)
     with open_store(spark, store_dir).edit() as draft:
         draft.put(RECIPIENT_SKETCHES, draft.stage(monthly))

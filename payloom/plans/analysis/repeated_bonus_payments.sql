@@ -10,7 +10,8 @@ WITH payments AS (
     GROUP BY worker_ref_id, bonus_amount, bonus_date
 )
 SELECT * EXCLUDE (earlier),
-       CASE WHEN earlier::TIMESTAMP + INTERVAL 14 DAY >= bonus_date::TIMESTAMP THEN earlier END AS previous_date,
+       CASE WHEN earlier::TIMESTAMP + INTERVAL 14 DAY >= bonus_date::TIMESTAMP
+            THEN earlier END AS previous_date,
        bonus_amount * if(previous_date IS NULL, payments - 1, payments) AS suspect_amount
 FROM occasions
 WHERE payments > 1 OR previous_date IS NOT NULL

@@ -40,7 +40,11 @@ def payroll_rollup(worker: DataFrame, bonus: DataFrame) -> DataFrame:
     )
     sums = [sum_or_zero(name).alias(name) for name in ("worker_count", "total_salary", "total_bonus")]
     # Spark's rollup would copy every worker three times and give no total row for an empty table.
-    levels = {"cohort": cohorts, "department": cohorts.groupBy("department").agg(*sums), "total": cohorts.agg(*sums)}
+    levels = {
+        "cohort": cohorts,
+        "department": cohorts.groupBy("department").agg(*sums),
+        "total": cohorts.agg(*sums),
+    }
     return stack(rows.select(F.lit(level).alias("level"), "*") for level, rows in levels.items())
 
 

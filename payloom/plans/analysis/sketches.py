@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payloom.plans.analysis.bonuses import dated_payments, with_department
+from payloom.operators.skew import lookup_join
+from payloom.plans.analysis.bonuses import all_payments, dated_payments
 
 # A KLL sketch of this size places a quantile within about 0.04% of the rows.
 QUANTILE_SKETCH_SIZE = 8192
@@ -16,9 +17,8 @@ _COUNTERS_PER_CANDIDATE = 16
 
 def approx_bonus_percentiles(worker: DataFrame, bonus: DataFrame) -> DataFrame:
     """Per department: the exact number of payments, and paid amounts near the 50th, 90th and 99th percent."""
-    payments = bonus.select(F.col("worker_ref_id").alias("worker_id"), "bonus_amount")
-    departments = with_department(payments, worker).groupBy("department")
-    sketches = departments.agg(
+    payments = lookup_join(all_payments(bonus), worker.select("worker_id", "department"), ["worker_id"])
+    sketches = payments.groupBy("department").agg(
         F.count("*").alias("payments"),
         F.kll_sketch_agg_bigint("bonus_amount", QUANTILE_SKETCH_SIZE).alias("amounts"),
     )
@@ -33,13 +33,16 @@ def monthly_recipient_sketches(bonus: DataFrame) -> DataFrame:
     """Per ``year`` and ``month``: the number of ``payments`` and a sketch of their ``recipients``."""
     months = dated_payments(bonus).groupBy(F.year("paid_at").alias("year"), F.month("paid_at").alias("month"))
     return months.agg(
-        F.count("*").alias("payments"), F.hll_sketch_agg("worker_id", DISTINCT_SKETCH_BITS).alias("recipients")
+        F.count("*").alias("payments"),
+        F.hll_sketch_agg("worker_id", DISTINCT_SKETCH_BITS).alias("recipients"),
     )
 
 
 def recipients_by_period(sketches: DataFrame) -> DataFrame:
     """Payments and estimated distinct recipients per month, per year and in all, from monthly sketches."""
-    periods = F.array(F.format_string("%04d-%02d", "year", "month"), F.format_string("%04d", "year"), F.lit("all"))
+    periods = F.array(
+        F.format_string("%04d-%02d", "year", "month"), F.format_string("%04d", "year"), F.lit("all")
+    )
     return (
         sketches.withColumn("period", F.explode(periods))
         .groupBy("period")
@@ -60,6 +63,7 @@ def frequent_bonus_recipients(bonus: DataFrame, one_in: int = FREQUENT_ONE_IN) -
     counters = dict(bonus.groupBy(bucket).count().collect())
     total = sum(counters.values())
     busy = [number for number, count in counters.items() if count * one_in >= total]
-    accounts = bonus.where(bucket.isin(busy)).groupBy("worker_ref_id").agg(F.count("*").alias("payments_estimate"))
+    candidates = bonus.where(bucket.isin(busy))
+    accounts = candidates.groupBy("worker_ref_id").agg(F.count("*").alias("payments_estimate"))
     frequent = accounts.where(F.col("payments_estimate") * one_in >= total)
     return frequent.withColumn("total_payments", F.lit(total).cast("long"))

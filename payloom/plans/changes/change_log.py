@@ -44,27 +44,11 @@ def final_workers(worker: DataFrame, changes: DataFrame) -> DataFrame:
     after their last delete. Each field is then overwritten by its latest update within that life.
     """
     log = runnable_changes(changes).withColumn("at", F.struct(*_ORDER))
-    values = F.struct(*WORKER.value_columns)
-    deleted_at = F.max(F.when(_is("delete"), F.col("at"))).alias("deleted_at")
-
-    def last_update(name: str) -> Column:
-        sets_field = _is("update") & F.col(name).isNotNull()
-        return F.max(F.when(sets_field, F.struct("at", F.col(name).alias("value")))).alias(name)
-
-    edits = log.where(~_is("insert")).groupBy("worker_id").agg(deleted_at, *map(last_update, WORKER.value_columns))
-    deletes = log.where(_is("delete")).groupBy("worker_id").agg(deleted_at)
-    hires = (
-        lookup_join(log.where(_is("insert")), deletes, ["worker_id"], "left")
-        .where(F.col("deleted_at").isNull() | (F.col("at") > F.col("deleted_at")))
-        .groupBy("worker_id")
-        .agg(F.min("at").alias("hired_at"), F.min_by(values, "at").alias("hired"))
-    )
     lives = (
-        worker.select("worker_id", values.alias("stored"))
-        .join(hires, "worker_id", "full")
-        .join(edits, "worker_id", "left")
+        worker.select("worker_id", F.struct(*WORKER.value_columns).alias("stored"))
+        .join(_lasting_hires(log), "worker_id", "full")
+        .join(_last_edits(log), "worker_id", "left")
     )
-
     stays = F.col("stored").isNotNull() & F.col("deleted_at").isNull()
     first_row = F.when(stays, F.col("stored")).otherwise(F.col("hired"))
 
@@ -76,6 +60,28 @@ def final_workers(worker: DataFrame, changes: DataFrame) -> DataFrame:
     return lives.where(first_row.isNotNull()).select("worker_id", *map(final_value, WORKER.value_columns))
 
 
+def _last_edits(log: DataFrame) -> DataFrame:
+    """Per worker: when they were last deleted, and for each field the time and value of its last update."""
+
+    def last_update(name: str) -> Column:
+        sets_field = _is("update") & F.col(name).isNotNull()
+        return F.max(F.when(sets_field, F.struct("at", F.col(name).alias("value")))).alias(name)
+
+    deleted_at = F.max(F.when(_is("delete"), F.col("at"))).alias("deleted_at")
+    edits = log.where(~_is("insert"))
+    return edits.groupBy("worker_id").agg(deleted_at, *map(last_update, WORKER.value_columns))
+
+
+def _lasting_hires(log: DataFrame) -> DataFrame:
+    """Per worker: the time and values of the first insert that no delete follows."""
+    deletes = log.where(_is("delete")).groupBy("worker_id").agg(F.max("at").alias("deleted_at"))
+    inserts = lookup_join(log.where(_is("insert")), deletes, ["worker_id"], "left")
+    lasting = inserts.where(F.col("deleted_at").isNull() | (F.col("at") > F.col("deleted_at")))
+    return lasting.groupBy("worker_id").agg(
+        F.min("at").alias("hired_at"), F.min_by(F.struct(*WORKER.value_columns), "at").alias("hired")
+    )
+
+
 def replay_changes(draft: Draft, changes: DataFrame) -> None:
     """Apply the changes that the store has not seen yet to Worker, Bonus and Title.
 
@@ -107,7 +113,7 @@ def with_row_counts(worker: DataFrame, bonus: DataFrame, title: DataFrame) -> Da
     """Every worker with their ``bonus_count`` and ``title_count``."""
     counted = worker
     for name, child in (("bonus_count", bonus), ("title_count", title)):
-        counted = counted.join(rows_per_worker(child, name), "worker_id", "left").withColumn(name, or_zero(name))
+        counted = counted.join(rows_per_worker(child, name), "worker_id", "left").fillna({name: 0})
     return counted
 
 
@@ -118,9 +124,10 @@ def change_outcomes(worker: DataFrame, bonus: DataFrame, title: DataFrame, chang
     stored = with_row_counts(worker.select("worker_id"), bonus, title).select(
         "worker_id", (F.col("bonus_count") + F.col("title_count")).alias("stored_rows")
     )
-    histories = OrderedGroups(runnable, ["worker_id"], _ORDER)
-    in_context = histories.annotate(
+    in_context = OrderedGroups(runnable, ["worker_id"], _ORDER).annotate_and_join(
         runnable.distinct(),
+        stored,
+        "left",
         left_present=last_before(F.when(~_is("update"), _is("insert"))),
         was_deleted=last_before(F.when(_is("delete"), True)),
     )
@@ -131,12 +138,14 @@ def change_outcomes(worker: DataFrame, bonus: DataFrame, title: DataFrame, chang
         .otherwise("no_match")
     )
     cascaded = F.when(_is("delete") & F.col("was_deleted").isNull(), F.col("stored_rows"))
-    run = lookup_join(in_context, stored, ["worker_id"], "left", like=runnable).select(
-        "change_id", outcome.alias("outcome"), cascaded.alias("cascaded_rows")
-    )
+    run = in_context.select("change_id", outcome.alias("outcome"), cascaded.alias("cascaded_rows"))
 
-    reason = F.when(_is("insert"), "missing_value").when(_is("update") | _is("delete"), "no_match")
-    not_run = statements.where("NOT is_runnable").select("change_id", reason.otherwise("ignored").alias("outcome"))
+    reason = (
+        F.when(_is("insert"), "missing_value")
+        .when(_is("update") | _is("delete"), "no_match")
+        .otherwise("ignored")
+    )
+    not_run = statements.where("NOT is_runnable").select("change_id", reason.alias("outcome"))
     affected = F.when(F.col("outcome") == "applied", 1).when(F.col("outcome") == "no_match", 0)
     return run.unionByName(not_run.distinct(), allowMissingColumns=True).select(
         "change_id",
@@ -155,12 +164,14 @@ def salary_history(worker: DataFrame, changes: DataFrame) -> DataFrame:
         "worker_id", F.col("changed_at").alias("valid_from"), "change_id", "salary"
     )
     latest = updates.groupBy("worker_id", "valid_from").agg(F.max_by("salary", "change_id").alias("salary"))
-    opening = worker.select("worker_id", "salary")
-    careers = OrderedGroups(updates, ["worker_id"], ["valid_from"])
+    points = latest.unionByName(worker.select("worker_id", "salary"), allowMissingColumns=True)
+    # Inside a struct, the stored salary's missing start is a position like any other, and the first.
+    position = {"position": F.struct("valid_from")}
+    careers = OrderedGroups(updates.withColumns(position), ["worker_id"], ["position"])
 
     is_opening = F.col("valid_from").isNull()
     compared = careers.annotate(
-        latest.unionByName(opening, allowMissingColumns=True),
+        points.withColumns(position),
         salary_before=last_before(F.col("salary")),
         is_stored=last_before(F.when(is_opening, True)),
     )

@@ -145,4 +145,5 @@ def adhoc_change_statement(
             return None, error_text(error)
 
     rows = [(number, text, *outcome(text)) for number, text in enumerate(statements, start=1)]
-    return local_frame(spark, rows, "statement_no int, statement string, affected_rows long, error_text string")
+    columns = "statement_no int, statement string, affected_rows long, error_text string"
+    return local_frame(spark, rows, columns)

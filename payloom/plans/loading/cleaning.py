@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payloom.functions.evaluation import once
+from payloom.functions.evaluation import once, where_present
 from payloom.functions.text import strict_integer, trimmed
 from payloom.schema import Table
 
@@ -34,5 +34,4 @@ def well_formed(records: DataFrame, table: Table, *keep: Column | str) -> DataFr
 
 def carried_ids(records: DataFrame, table: Table, *keep: Column | str) -> DataFrame:
     """The ``worker_id`` of each record whose id field is an integer, whatever its other fields hold."""
-    ids = records.select(*keep, once(strict_integer(table.key)).alias("worker_id"))
-    return ids.dropna(subset="worker_id")
+    return where_present(records.select(*keep, strict_integer(table.key).alias("worker_id")), "worker_id")

@@ -15,7 +15,7 @@ from payloom.operators.groups import stack
 from payloom.operators.integrity import any_null
 from payloom.plans.loading.cleaning import carried_ids, cleaned, has_key
 from payloom.schema import BONUS, CHILD_TABLES, PAY_TABLES, TITLE, WORKER, Table
-from payloom.session import local_frame, run_concurrently
+from payloom.session import local_frame
 from payloom.sources.store import Draft, Store
 
 JOURNAL = "_Deliveries"
@@ -24,12 +24,14 @@ JOURNAL = "_Deliveries"
 DELIVERIES_PER_PASS = 16
 
 _ADDED_COLUMNS = {WORKER: "workers_added", BONUS: "bonuses_added", TITLE: "titles_added"}
-_JOURNAL_SCHEMA = "delivery_no long, outcome string, workers_added long, bonuses_added long, titles_added long"
+_JOURNAL_SCHEMA = (
+    "delivery_no long, outcome string, workers_added long, bonuses_added long, titles_added long"
+)
 
 
 @dataclass(frozen=True)
 class _IdPattern:
-    """Worker ids that are alike in being stored and in who hires them. The integers are sets of deliveries."""
+    """Worker ids alike in being stored and in who hires them. The integers are bit sets of deliveries."""
 
     is_stored: bool
     hired_by: int
@@ -125,14 +127,11 @@ def _append(
     draft: Draft, records: dict[Table, DataFrame], deliveries: list[Row], outcomes: dict[int, str]
 ) -> None:
     accepted = [number for number, outcome in outcomes.items() if outcome == "loaded"]
-    verdicts = [
-        (
-            delivery.delivery_no,
-            outcomes[delivery.delivery_no],
-            *(delivery[added] if delivery.delivery_no in accepted else 0 for added in _ADDED_COLUMNS.values()),
-        )
-        for delivery in deliveries
-    ]
+    verdicts = []
+    for delivery in deliveries:
+        outcome = outcomes[delivery.delivery_no]
+        added = [delivery[name] if outcome == "loaded" else 0 for name in _ADDED_COLUMNS.values()]
+        verdicts.append((delivery.delivery_no, outcome, *added))
     additions = {JOURNAL: local_frame(draft.spark, verdicts, _JOURNAL_SCHEMA).coalesce(1)}
     if accepted:
         for table in PAY_TABLES:

@@ -3,13 +3,14 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from payloom.operators.integrity import any_null
 from payloom.operators.skew import lookup_join, with_group_aggregates
 from payloom.plans.loading.cleaning import cleaned, has_key
-from payloom.schema import TEXT, WORKER, Table
+from payloom.schema import WORKER, Table
 from payloom.sources.scratch import cached
 from payloom.sources.store import Draft
 
@@ -18,7 +19,7 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RecordLoad:
-    """The rows that a load wrote to its table, and the unchanged records that it refused."""
+    """The rows that a load wrote and the unchanged records it refused, with their record and delivery."""
 
     table: Table
     loaded: DataFrame
@@ -34,57 +35,53 @@ class RecordLoad:
         return loaded.unionByName(refused.select("record_id", "status", *values))
 
 
-def quarantine_name(table: Table) -> str:
-    return f"{table.name}Quarantine"
-
-
-def ensure_quarantine(draft: Draft, table: Table) -> None:
-    """Create the pay tables and the table's quarantine where they are missing."""
-    draft.ensure_pay_tables()
-    draft.ensure(quarantine_name(table), table.raw_schema.add("status", TEXT))
-
-
 def load_records(draft: Draft, table: Table, records: DataFrame) -> RecordLoad:
-    """Add delivered records to a pay table, setting aside those that would break its rules.
+    """Add delivered records to a pay table, and those that would break its rules to ``<table>Quarantine``.
 
     Records without a key are skipped. A refused record is ``malformed``, a ``duplicate`` of a stored or
-    earlier worker, or an ``orphan`` whose worker is not stored. The files of the loaded rows also keep
-    ``record_id`` and ``delivery_no``, so that a row can be traced to its delivery.
+    earlier worker, or an ``orphan`` whose worker is not stored.
     """
-    ensure_quarantine(draft, table)
+    draft.ensure_pay_tables()
     original = F.struct(*table.raw_schema.names).alias("record")
     rows = cleaned(records.where(has_key(table)), table, original)
-    judged = _judge_workers(rows, draft.worker) if table is WORKER else _judge_children(rows, table, draft.worker)
+    judged = _with_status(rows, table, draft.worker)
+    quarantine = f"{table.name}Quarantine"
     is_loaded = F.col("status") == "loaded"
     with cached(judged):
         accepted = judged.where(is_loaded).select("record.record_id", "record.delivery_no", *table.columns)
         refused = judged.where(~is_loaded).select("record.*", "status")
-        staged = draft.stage_all({table.name: accepted, quarantine_name(table): refused})
+        staged = draft.stage_all({table.name: accepted, quarantine: refused})
     for name, files in staged.items():
         draft.add(name, files)
+        draft.add(_journal(table), files.with_schema(StructType([table.raw_schema["record_id"]])))
     loaded = staged[table.name].read()
-    load = RecordLoad(table, loaded, staged[quarantine_name(table)].read(), loaded.count())
+    load = RecordLoad(table, loaded, staged[quarantine].read(), loaded.count())
     logger.info("Loaded %d rows into %s", load.loaded_rows, table.name)
     return load
 
 
-def _judge_workers(rows: DataFrame, worker: DataFrame) -> DataFrame:
-    record_id = F.col("record.record_id")
-    first_usable = F.min(F.when(~any_null(WORKER.columns), record_id))
-    claims = with_group_aggregates(rows, ["worker_id"], first_record_id=first_usable)
-    is_taken = F.col("is_stored") | (record_id > F.col("first_record_id"))
-    return _with_stored_flag(claims, WORKER, worker).withColumn("status", _status(WORKER, is_taken, "duplicate"))
+def unseen_records(draft: Draft, table: Table, records: DataFrame) -> DataFrame:
+    """The records that no earlier load into this store has loaded or refused."""
+    if _journal(table) not in draft:
+        return records
+    return records.join(draft.read(_journal(table)), "record_id", "left_anti")
 
 
-def _judge_children(rows: DataFrame, table: Table, worker: DataFrame) -> DataFrame:
-    status = _status(table, F.col("is_stored").isNull(), "orphan")
-    return _with_stored_flag(rows, table, worker).withColumn("status", status)
+def _journal(table: Table) -> str:
+    """The ids of the records dealt with. It lists the files that the loads wrote, so it costs no write."""
+    return f"_{table.name}Records"
 
 
-def _with_stored_flag(rows: DataFrame, table: Table, worker: DataFrame) -> DataFrame:
+def _with_status(rows: DataFrame, table: Table, worker: DataFrame) -> DataFrame:
+    is_malformed = any_null(table.columns)
+    status = F.when(is_malformed, "malformed")
+    if table is WORKER:
+        record_id = F.col("record.record_id")
+        judged = with_group_aggregates(rows, [table.key], first_id=F.min(F.when(~is_malformed, record_id)))
+        status = status.when(F.col("is_stored") | (record_id > F.col("first_id")), "duplicate")
+    else:
+        judged = rows
+        status = status.when(F.col("is_stored").isNull(), "orphan")
     stored = worker.select(F.col("worker_id").alias(table.key), F.lit(True).alias("is_stored"))
-    return lookup_join(rows, stored, [table.key], "left")
-
-
-def _status(table: Table, is_refused: Column, reason: str) -> Column:
-    return F.when(any_null(table.columns), "malformed").when(is_refused, reason).otherwise("loaded")
+    flagged = lookup_join(judged, stored, [table.key], "left", like=rows)
+    return flagged.withColumn("status", status.otherwise("loaded"))

@@ -1,9 +1,13 @@
-"""Loads of a data folder's deliveries. They write to a new store unless ``store_dir`` names one."""
+"""Loads of a data folder's deliveries.
+
+They write to a new store unless ``store_dir`` names one. Run again on the same store, they add only what
+has been delivered since.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from payloom.plans.loading.deliveries import append_deliveries
-from payloom.plans.loading.quarantine import load_records
+from payloom.plans.loading.quarantine import load_records, unseen_records
 from payloom.schema import BONUS, TITLE, WORKER, Table
 from payloom.sources.data_folder import open_store, read_deliveries, read_input, writable_copy
 from payloom.sources.store import Store
@@ -31,4 +35,5 @@ def load_titles(spark: SparkSession, data_dir: str, store_dir: str | None = None
 
 def _load(store: Store, data_dir: str, table: Table) -> DataFrame:
     with store.edit() as draft:
-        return load_records(draft, table, read_input(store.spark, data_dir, table.raw_name)).report()
+        records = unseen_records(draft, table, read_input(store.spark, data_dir, table.raw_name))
+        return load_records(draft, table, records).report()

@@ -38,7 +38,9 @@ def salary_bands(worker: DataFrame, bands: int = BANDS) -> DataFrame:
 
 def _histogram(paid: DataFrame, *finer: Column) -> list[Row]:
     bins = paid.groupBy(F.floor(F.log("salary") * BINS_PER_LOG_UNIT), *finer).agg(
-        F.min("salary").alias("lowest"), F.count("*").alias("workers"), F.sum(F.log("salary")).alias("log_sum")
+        F.min("salary").alias("lowest"),
+        F.count("*").alias("workers"),
+        F.sum(F.log("salary")).alias("log_sum"),
     )
     return sorted(bins.collect(), key=lambda row: row.lowest)
 

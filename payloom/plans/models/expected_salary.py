@@ -1,25 +1,29 @@
-"""What salary goes with a department, title and time of joining.
+"""What salary goes with a department, title and year of joining.
 
 Pay is multiplicative, so a ridge regression learns log salary: a level per department, a level per title
-and a slope on joining time per title.
+and a slope on seniority per title. Workers who are alike in all three form one weighted cell, so the cost
+of fitting and predicting does not grow with the workforce.
 """
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import Interaction, OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payloom.functions.text import category
 from payloom.operators.skew import lookup_join, with_known_size
 from payloom.plans.models.profiles import ModelRun, worker_profiles
 from payloom.session import run_concurrently
+from payloom.sources.scratch import materialize
 
 # Rarer departments and titles share one level. This keeps the normal equations small enough for one pass.
 MAX_LEVELS = 300
 RIDGE_PENALTY = 1e-4
 
 _FACTORS = ["department_group", "title_group"]
+_CELL = [*_FACTORS, "joining_year"]
+_UNKNOWN_YEAR = 0
 
 
 def expected_salary_model(worker: DataFrame, title: DataFrame) -> ModelRun:
@@ -27,35 +31,46 @@ def expected_salary_model(worker: DataFrame, title: DataFrame) -> ModelRun:
 
     The score is the median absolute gap. The baseline is the department's median training salary.
     """
-    profiles = worker_profiles(worker, title).withColumn("title_group", category("title"))
-    predictions = _predict(profiles).withColumn("gap", F.col("salary") - F.col("expected_salary"))
+    profiles = (
+        worker_profiles(worker, title)
+        .withColumn("title_group", category("title"))
+        .fillna({"title_group": "untitled", "joining_year": _UNKNOWN_YEAR})
+    )
+    label = F.when(~F.col("held_out") & (F.col("salary") > 0), F.log("salary"))
+    cells = profiles.groupBy(_CELL).agg(F.avg(label).alias("label"), F.count(label).alias("weight"))
+    expectations = materialize(_predict(materialize(cells)))
+    gap = F.col("salary") - F.col("expected_salary")
+    predictions = lookup_join(profiles, expectations, _CELL).withColumn("gap", gap)
     columns = ["worker_id", "held_out", "salary", "expected_salary", "gap"]
-    return ModelRun(predictions.select(columns), _score(predictions))
+    return ModelRun(predictions.select(columns), _score(profiles.where("NOT held_out"), predictions))
 
 
-def _predict(profiles: DataFrame) -> DataFrame:
-    teaches = ~F.col("held_out") & (F.col("salary") > 0)
-    training = profiles.where(teaches)
-    lowest, highest, times = training.agg(
-        F.min(F.log("salary")), F.max(F.log("salary")), F.percentile_approx("joined", [0.005, 0.5, 0.995])
-    ).first()
+def _predict(cells: DataFrame) -> DataFrame:
+    teaches = F.col("weight") > 0
+    year = F.nullif("joining_year", F.lit(_UNKNOWN_YEAR))
+    ranges = cells.where(teaches).agg(F.min("label"), F.max("label"), F.percentile(year, [0.01, 0.5, 0.99]))
+    lowest, highest, years = ranges.first()
     if lowest is None:
-        return profiles.withColumn("expected_salary", F.lit(0.0))
+        return cells.select(*_CELL, F.lit(0.0).alias("expected_salary"))
 
     # A stray date such as the year 1 must neither tilt the fit nor be extrapolated to.
-    earliest, typical, latest = times or (0.0, 0.0, 0.0)
-    joined = F.least(F.greatest(F.coalesce("joined", F.lit(typical)), F.lit(earliest)), F.lit(latest))
-    inputs = profiles.withColumn("seniority", typical - joined)
-    model = _pipeline(training).fit(inputs.where(teaches).withColumn("label", F.log("salary")))
-    within_range = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
-    return model.transform(inputs).select(*profiles.columns, F.exp(within_range).alias("expected_salary"))
+    earliest, typical, latest = years or (0.0, 0.0, 0.0)
+    joined = _clip(F.coalesce(year, F.lit(typical)), earliest, latest)
+    inputs = cells.withColumn("seniority", typical - joined)
+    model = _pipeline(cells.where(teaches)).fit(inputs.where(teaches))
+    expected_salary = F.exp(_clip(F.col("prediction"), lowest, highest))
+    return model.transform(inputs).select(*_CELL, expected_salary.alias("expected_salary"))
+
+
+def _clip(value: Column, low: float, high: float) -> Column:
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
 def _pipeline(training: DataFrame) -> Pipeline:
     def indexer(factor: str) -> StringIndexerModel:
-        counts = training.dropna(subset=factor).groupBy(factor).count()
-        levels = [row[factor] for row in counts.orderBy(F.desc("count"), factor).take(MAX_LEVELS)]
-        return StringIndexerModel.from_labels(levels or ["none"], factor, f"{factor}_index", "keep")
+        sizes = training.groupBy(factor).agg(F.sum("weight").alias("workers"))
+        levels = [row[factor] for row in sizes.orderBy(F.desc("workers"), factor).take(MAX_LEVELS)]
+        return StringIndexerModel.from_labels(levels, factor, f"{factor}_index", handleInvalid="keep")
 
     indexes, flags = [f"{factor}_index" for factor in _FACTORS], ["department_flags", "title_flags"]
     return Pipeline(
@@ -64,13 +79,14 @@ def _pipeline(training: DataFrame) -> Pipeline:
             OneHotEncoder(inputCols=indexes, outputCols=flags, dropLast=False),
             Interaction(inputCols=["title_flags", "seniority"], outputCol="title_slopes"),
             VectorAssembler(inputCols=[*flags, "seniority", "title_slopes"], outputCol="features"),
-            LinearRegression(solver="normal", regParam=RIDGE_PENALTY, standardization=False),
+            LinearRegression(
+                weightCol="weight", solver="normal", regParam=RIDGE_PENALTY, standardization=False
+            ),
         ]
     )
 
 
-def _score(predictions: DataFrame) -> DataFrame:
-    training = predictions.where("NOT held_out")
+def _score(training: DataFrame, predictions: DataFrame) -> DataFrame:
     median = F.percentile_approx("salary", 0.5).alias("department_median")
     medians = with_known_size(training.groupBy("department").agg(median))
     held_out = lookup_join(predictions.where("held_out"), medians, ["department"], "left")

@@ -26,7 +26,6 @@ def missing_title_model(worker: DataFrame, title: DataFrame) -> ModelRun:
         {
             "known_title": F.when(F.col("title_since").isNotNull(), F.col("title")),
             "salary_step": F.floor(F.log("salary") / SALARY_STEP),
-            "joining_year": F.floor("joined"),
         }
     )
     teaches = F.col("known_title").isNotNull() & ~F.col("held_out")
@@ -42,7 +41,8 @@ def missing_title_model(worker: DataFrame, title: DataFrame) -> ModelRun:
 
     advised = others = profiles.where(~teaches)
     for name, (ballots, keys) in electorates.items():
-        advised = lookup_join(advised, with_known_size(_winner(ballots, keys, name)), keys, "left", like=others)
+        winners = with_known_size(_winner(ballots, keys, name))
+        advised = lookup_join(advised, winners, keys, "left", like=others)
     predicted = F.coalesce(*electorates, _winner(votes, [], "overall").scalar(), F.lit(DEFAULT_TITLE))
     answers = materialize(
         advised.select("worker_id", "known_title", predicted.alias("predicted_title"), "by_department")
@@ -67,4 +67,5 @@ def _with_neighbouring_steps(votes: DataFrame) -> DataFrame:
 def _winner(votes: DataFrame, keys: list[str], name: str) -> DataFrame:
     """The title with the most votes per group, the lowest on a tie."""
     totals = votes.groupBy(*keys, "known_title").agg(F.sum("votes").alias("votes"))
-    return totals.groupBy(keys).agg(F.min_by("known_title", F.struct(-F.col("votes"), "known_title")).alias(name))
+    standing = F.struct(-F.col("votes"), "known_title")
+    return totals.groupBy(keys).agg(F.min_by("known_title", standing).alias(name))

@@ -22,17 +22,16 @@ class ModelRun:
 
 
 def worker_profiles(worker: DataFrame, title: DataFrame) -> DataFrame:
-    """A stored row per worker with their latest title, their joining time in years, and ``held_out``."""
-    joined_at = F.col("joined_at")
+    """A stored row per worker with their latest title, their year of joining, and ``held_out``."""
     titled = worker.join(latest_titles(title), "worker_id", "left")
     return materialize(
-        titled.withColumn("joined_at", valid_time("joining_date")).select(
+        titled.select(
             "worker_id",
             (F.col("worker_id") % HOLD_OUT_ONE_IN == 0).alias("held_out"),
             "salary",
             "department",
             category("department").alias("department_group"),
-            (F.year(joined_at) + (F.dayofyear(joined_at) - 1) / 366).alias("joined"),
+            F.year(valid_time("joining_date")).alias("joining_year"),
             "title",
             "title_since",
         )

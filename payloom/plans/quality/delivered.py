@@ -48,11 +48,9 @@ def orphan_records(
     worker: DataFrame, bonus: DataFrame, title: DataFrame, records: dict[Table, DataFrame]
 ) -> DataFrame:
     """Per table and id: the stored and delivered rows whose worker is neither stored nor delivered."""
-    references = {
-        BONUS.folder: bonus.select("worker_ref_id"),
-        TITLE.folder: title.select("worker_ref_id"),
-        **{table.raw_name: carried_ids(records[table], table).toDF("worker_ref_id") for table in CHILD_TABLES},
-    }
+    references = {BONUS.folder: bonus.select("worker_ref_id"), TITLE.folder: title.select("worker_ref_id")}
+    for table in CHILD_TABLES:
+        references[table.raw_name] = carried_ids(records[table], table).toDF("worker_ref_id")
     known = worker.select("worker_id").union(carried_ids(records[WORKER], WORKER)).toDF("worker_ref_id")
     labelled = (ids.withColumn("table_name", F.lit(name)) for name, ids in references.items())
     # One aggregation over all ids takes the place of four anti-joins.
@@ -64,5 +62,6 @@ def orphan_records(
             *(F.count_if(F.col("table_name") == name).alias(name) for name in references),
         )
     )
-    orphans = per_id.where("NOT is_known").unpivot("worker_ref_id", [*references], "table_name", "orphan_rows")
+    unknown = per_id.where("NOT is_known")
+    orphans = unknown.unpivot("worker_ref_id", list(references), "table_name", "orphan_rows")
     return orphans.where(F.col("orphan_rows") > 0).select("table_name", "worker_ref_id", "orphan_rows")

@@ -16,19 +16,20 @@ def csv_file_audit(lines: DataFrame) -> DataFrame:
 
 def _audit_folder(lines: DataFrame, table: Table) -> DataFrame:
     expected = [name.upper() for name in table.columns]
-    headers = file_headers(lines, table).select(
+    headers = file_headers(lines, table)
+    header_faults = headers.select(
         "file_name",
         F.array_join(F.array_except(F.lit(expected), "names"), ",").alias("missing_columns"),
         F.size(F.filter("names", lambda name: ~name.isin(expected))).alias("unknown_columns"),
     )
-    files = records_from_lines(lines, table).groupBy("file_name")
+    files = records_from_lines(lines, table, headers).groupBy("file_name")
     counts = files.agg(
         F.count("*").alias("records"),
         F.count_if(~has_key(table)).alias("keyless_records"),
         F.count_if(F.col("surplus_fields") < 0).alias("short_records"),
         F.count_if(F.col("surplus_fields") > 0).alias("long_records"),
     )
-    return headers.join(counts, "file_name", "left").fillna(0)
+    return header_faults.join(counts, "file_name", "left").fillna(0)
 
 
 def reload_diff(worker: DataFrame, records: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Audits of the stored tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payloom.functions.dates import has_date_shape, valid_time
@@ -16,20 +16,31 @@ def date_text_audit(worker: DataFrame, bonus: DataFrame, title: DataFrame) -> Da
         "bonus": bonus.select("bonus_date"),
         "title": title.select("affected_from"),
     }
-    texts = stack(rows.toDF("text").withColumn("table_name", F.lit(name)) for name, rows in dates.items())
+    return stack(_date_forms(name, rows.toDF("text")) for name, rows in dates.items()).where("row_count > 0")
+
+
+def _date_forms(table_name: str, texts: DataFrame) -> DataFrame:
+    """All forms are tallied in one ungrouped aggregation; a grouped minimum of text would sort the table."""
+    text = F.col("text")
     form = (
-        F.when(valid_time("text").isNotNull(), "valid")
-        .when(has_date_shape("text"), "impossible")
-        .when(F.col("text") == "", "empty")
+        F.when(valid_time(text).isNotNull(), "valid")
+        .when(has_date_shape(text), "impossible")
+        .when(text == "", "empty")
         .otherwise("other")
     )
-    # Dates repeat heavily, so each distinct text is classified only once.
-    distinct_texts = texts.groupBy("table_name", "text").count()
-    return distinct_texts.groupBy("table_name", form.alias("form")).agg(
-        F.sum("count").alias("row_count"),
-        F.min("text").alias("lowest_text"),
-        F.max("text").alias("highest_text"),
-    )
+
+    def tally(name: str) -> Column:
+        of_this_form = F.when(F.col("form") == name, text)
+        return F.struct(
+            F.lit(table_name).alias("table_name"),
+            F.lit(name).alias("form"),
+            F.count(of_this_form).alias("row_count"),
+            F.min(of_this_form).alias("lowest_text"),
+            F.max(of_this_form).alias("highest_text"),
+        )
+
+    tallies = F.array(*map(tally, ["valid", "impossible", "empty", "other"]))
+    return texts.withColumn("form", form).agg(tallies.alias("tallies")).select(F.inline("tallies"))
 
 
 def uncovered_workers(worker: DataFrame, bonus: DataFrame, title: DataFrame) -> DataFrame:

@@ -5,10 +5,14 @@ WITH earnings AS (
 ), latest AS (
     SELECT worker_ref_id, worker_title,
            CASE WHEN strftime(try_cast(affected_from AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = affected_from
-                 AND length(affected_from) = 19 AND affected_from >= '0001' THEN affected_from END AS title_since
+                 AND length(affected_from) = 19 AND affected_from >= '0001'
+                THEN affected_from END AS title_since
     FROM title
-    QUALIFY row_number() OVER (PARTITION BY worker_ref_id ORDER BY title_since DESC NULLS LAST, worker_title) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY worker_ref_id ORDER BY title_since DESC NULLS LAST, worker_title
+    ) = 1
 )
 SELECT worker_id, department, coalesce(worker_title, 'Executive') AS title, title_since,
-       (worker_title IS NULL)::INTEGER AS is_title_defaulted, total_bonus, salary + total_bonus AS total_earnings
+       (worker_title IS NULL)::INTEGER AS is_title_defaulted,
+       total_bonus, salary + total_bonus AS total_earnings
 FROM earnings LEFT JOIN latest ON worker_ref_id = worker_id

@@ -36,7 +36,8 @@ def shared_salaries(worker: DataFrame) -> DataFrame:
     """
     names = worker.select("salary", "worker_id", full_name().alias("workers"))
     lists = ordered_lists(names, ["salary"], "worker_id", "workers", ", ")
-    return lists.where(F.col("count") > 1).withColumnRenamed("count", "worker_count").orderBy(F.desc("salary"))
+    shared = lists.withColumnRenamed("count", "worker_count").where("worker_count > 1")
+    return shared.orderBy(F.desc("salary"))
 
 
 def shared_salary_members(worker: DataFrame) -> DataFrame:
@@ -133,6 +134,12 @@ def catalogue() -> list[tuple[str, str, str]]:
     return [(preset_id, preset.title, preset.description) for preset_id, preset in PRESETS.items()]
 
 
+def register_preset_views(tables: Snapshot) -> None:
+    """Let SQL build on the presets: each becomes a view named by its id, as in ``SELECT * FROM Q5``."""
+    for preset_id, preset in PRESETS.items():
+        preset.report(*(tables.read(table.name) for table in preset.reads)).createOrReplaceTempView(preset_id)
+
+
 def write_presets(tables: Snapshot, output_dir: str, preset_ids: Sequence[str] = ()) -> DataFrame:
     """Write all presets, or the named ones, in full as JSON to ``output_dir/<id>``.
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from payloom.plans.reports import dashboard, directory, presets
 from payloom.sources.data_folder import open_tables
 from payloom.sources.json_lines import export_json
-from payloom.sources.scratch import new_location
+from payloom.sources.scratch import checkpoint, new_location
 
 
 def avg_salary_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +89,9 @@ def earnings_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def employee_directory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the staff directory, a row per worker and title, as JSON and return it."""
     tables = open_tables(spark, data_dir)
-    rows = directory.employee_directory(tables.worker, tables.bonus, tables.title)
-    return export_json(rows, output_dir or new_location(spark, "directory")).orderBy("worker_id", "title")
+    rows = checkpoint(directory.employee_directory(tables.worker, tables.bonus, tables.title))
+    export_json(rows, output_dir or new_location(spark, "directory"))
+    return rows
 
 
 def current_title_directory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,9 +39,9 @@ def read_records(spark: SparkSession, export_dir: str, table: Table) -> DataFram
     small_files, large_file_lines = _scan(spark, export_dir, table)
     header = without_suffix(F.get("lines", 0), "\r")
     lines = _with_layout(small_files.withColumn("names", header_names(header)), table).select(
-        "file_name", "width", "positions", F.posexplode("lines").alias("line_no", "line")
+        "file_name", "width", "positions", _numbered_lines()
     )
-    records = _bind(_without_line_ends(lines.where(F.col("line_no") > 0)), table)
+    records = _bind(_without_line_ends(lines.where(F.col("row") > 0)), table)
     if large_file_lines is None:
         return records
     return records.unionByName(records_from_lines(large_file_lines, table))
@@ -50,7 +50,7 @@ def read_records(spark: SparkSession, export_dir: str, table: Table) -> DataFram
 def read_lines(spark: SparkSession, export_dir: str, table: Table) -> DataFrame:
     """Read a table's folder as a line table."""
     small_files, large_file_lines = _scan(spark, export_dir, table)
-    numbered = small_files.select("file_name", F.posexplode("lines").alias("row", "line"))
+    numbered = small_files.select("file_name", _numbered_lines()).dropna()
     line_no = F.struct(F.lit(0).alias("split"), "row").alias("line_no")
     lines = _without_line_ends(numbered.select("file_name", line_no, "line"))
     return lines if large_file_lines is None else lines.unionByName(large_file_lines)
@@ -60,12 +60,15 @@ def file_headers(lines: DataFrame, table: Table) -> DataFrame:
     """Per file of the table's folder in a line table: its header's ``header_no`` and column ``names``."""
     files = _in_folder(lines, table).groupBy("file_name")
     first = files.agg(F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("header"))
-    return first.select("file_name", "header_no", header_names(F.col("header")).alias("names"))
+    return with_known_size(first).withColumn("names", header_names(F.col("header"))).drop("header")
 
 
-def records_from_lines(lines: DataFrame, table: Table) -> DataFrame:
-    """The records of the table's folder in a line table, in the form that ``read_records`` gives."""
-    layouts = with_known_size(_with_layout(file_headers(lines, table), table))
+def records_from_lines(lines: DataFrame, table: Table, headers: DataFrame | None = None) -> DataFrame:
+    """The records of the table's folder in a line table, in the form that ``read_records`` gives.
+
+    Pass the ``file_headers`` if you have them already.
+    """
+    layouts = _with_layout(file_headers(lines, table) if headers is None else headers, table)
     with_layout = lookup_join(_in_folder(lines, table), layouts, ["file_name"])
     return _bind(with_layout.where(F.col("line_no") > F.col("header_no")), table)
 
@@ -74,6 +77,11 @@ def _in_folder(lines: DataFrame, table: Table) -> DataFrame:
     return lines.where(F.col("file_name").startswith(f"{table.folder}/"))
 
 
+def _numbered_lines() -> Column:
+    # For the inner form, Spark would add a filter on the array and cut each file up again to evaluate it.
+    return F.posexplode_outer("lines").alias("row", "line")
+
+
 def _without_line_ends(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line", without_suffix(F.col("line"), "\r"))
 

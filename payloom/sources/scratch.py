@@ -41,6 +41,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(literal_glob(path))
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute the frame once, into a reliable checkpoint. Unlike a table, this keeps the rows' order."""
+    context = frame.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(frame.sparkSession))
+    return frame.checkpoint()
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache the frame for the actions inside the block. Lost partitions are computed again."""

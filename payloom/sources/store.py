@@ -193,6 +193,13 @@ class Store:
         if (draft.tables, draft.progress) != (base.tables, base.progress):
             self._publish(draft)
 
+    def compact(self) -> Snapshot:
+        """Rewrite each table as one folder inside the store, merging the small files of many appends."""
+        with self.edit() as draft:
+            for name, files in draft.stage_all({name: draft.read(name) for name in draft.tables}).items():
+                draft.put(name, files.with_schema(draft.files(name).schema))
+        return draft
+
     def _publish(self, draft: Draft) -> None:
         tables = {name: self._entry(files) for name, files in draft.tables.items()}
         listing = json.dumps({"tables": tables, "progress": draft.progress})

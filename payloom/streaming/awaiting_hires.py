@@ -48,11 +48,11 @@ def start(bonuses: DataFrame, hires: DataFrame, store: Store, interval: str | No
             carried_ids(bonuses, BONUS, "record_id", "received_at", *BONUS.value_columns),
             carried_ids(hires, WORKER, "received_at"),
         ]
-    )
-    return start_stream(arrivals.withColumnRenamed("worker_id", _KEY), store, "awaiting_hires", _sort, interval)
+    ).withColumnRenamed("worker_id", _KEY)
+    return start_stream(arrivals, store, "awaiting_hires", _settle_batch, interval)
 
 
-def _sort(draft: Draft, arrivals: DataFrame) -> None:
+def _settle_batch(draft: Draft, arrivals: DataFrame) -> None:
     latest = arrivals.agg(epoch_seconds(F.max("received_at"))).first()[0]
     if latest is None:
         return

@@ -3,43 +3,44 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from payloom.functions.money import sum_or_zero
 from payloom.operators.groups import stack
 from payloom.plans.loading.cleaning import has_key
-from payloom.plans.loading.quarantine import ensure_quarantine, load_records, quarantine_name
+from payloom.plans.loading.quarantine import load_records
 from payloom.schema import BONUS
 from payloom.sources.store import Draft, Snapshot, Store
 from payloom.streaming.sink import start_stream
 
-_SKIPPED = "_SkippedBonuses"
+_TALLIES = "_BonusTallies"
+_STATUSES = ("loaded", "skipped", "malformed", "orphan")
+_FIGURES = (*_STATUSES, "loaded_amount")
 
 
 def start(records: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Append good records to Bonus, and malformed and orphan ones with their reason to BonusQuarantine."""
     with store.edit() as draft:
-        ensure_quarantine(draft, BONUS)
-        draft.ensure(_SKIPPED, "delivery_no long, skipped long")
+        draft.ensure(_TALLIES, ", ".join(f"{name} long" for name in ("delivery_no", *_FIGURES)))
     return start_stream(records, store, "bonus_load", _load_batch, interval)
 
 
 def _load_batch(draft: Draft, records: DataFrame) -> None:
-    load_records(draft, BONUS, records)
-    skipped = records.where(~has_key(BONUS)).groupBy("delivery_no").agg(F.count("*").alias("skipped"))
-    draft.add(_SKIPPED, draft.stage(skipped))
+    """The tallies are counted in the files just written, and published with them."""
+    load = load_records(draft, BONUS, records)
+    outcomes = stack(
+        [
+            load.loaded.select("delivery_no", F.lit("loaded").alias("status"), "bonus_amount"),
+            load.refused.select("delivery_no", "status"),
+            records.where(~has_key(BONUS)).select("delivery_no", F.lit("skipped").alias("status")),
+        ]
+    )
+    tallies = outcomes.groupBy("delivery_no").agg(
+        *(F.count_if(F.col("status") == status).alias(status) for status in _STATUSES),
+        sum_or_zero("bonus_amount").alias("loaded_amount"),
+    )
+    draft.add(_TALLIES, draft.stage(tallies))
 
 
 def result(tables: Snapshot) -> DataFrame:
-    """Per delivery: where its records went and the amount loaded, counted in the written tables."""
-    traced = StructType.fromDDL("delivery_no long, bonus_amount long")
-    loaded = tables.files(BONUS.name).with_schema(traced).read().dropna(subset="delivery_no")
-    refused = tables.read(quarantine_name(BONUS)).select("delivery_no", "status")
-    deliveries = stack([loaded, refused, tables.read(_SKIPPED)]).groupBy("delivery_no")
-    return deliveries.agg(
-        F.count("bonus_amount").alias("loaded"),
-        sum_or_zero("skipped").alias("skipped"),
-        F.count_if(F.col("status") == "malformed").alias("malformed"),
-        F.count_if(F.col("status") == "orphan").alias("orphan"),
-        sum_or_zero("bonus_amount").alias("loaded_amount"),
-    )
+    """Per delivery: how many of its records went where, and the amount loaded."""
+    return tables.read(_TALLIES).groupBy("delivery_no").agg(*(F.sum(name).alias(name) for name in _FIGURES))

@@ -21,7 +21,9 @@ def start(bonus: DataFrame, store: Store, interval: str | None = None) -> Stream
     """Add each batch of payments to DepartmentBonus. The store's Worker table must stay as it is."""
     with store.edit() as draft:
         if RESULT not in draft:
-            unpaid = draft.worker.select("department", F.lit(1), F.lit(0), F.lit(0)).toDF("department", *_SUMS)
+            unpaid = draft.worker.withColumns(
+                {"worker_count": F.lit(1), "total_bonus": F.lit(0), "recipient_count": F.lit(0)}
+            )
             draft.put(RESULT, draft.stage(_add_up(unpaid)))
             draft.ensure(_RECIPIENTS, "worker_id long")
     return start_stream(bonus, store, "department_bonus", _add_batch, interval)
@@ -38,7 +40,8 @@ def _add_batch(draft: Draft, bonus: DataFrame) -> None:
     )
     with cached(paid):
         first_paid = paid.where(F.col("recipient_count") == 1).select("worker_id")
-        staged = draft.stage_all({RESULT: _add_up(stack([draft.read(RESULT), paid])), _RECIPIENTS: first_paid})
+        totals = _add_up(stack([draft.read(RESULT), paid]))
+        staged = draft.stage_all({RESULT: totals, _RECIPIENTS: first_paid})
     draft.put(RESULT, staged[RESULT])
     draft.add(_RECIPIENTS, staged[_RECIPIENTS])
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from payloom.functions.dates import days, valid_time, week_start
-from payloom.functions.evaluation import once
+from payloom.functions.evaluation import where_present
 from payloom.functions.money import sum_or_zero
 from payloom.plans.loading.cleaning import well_formed
 from payloom.schema import BONUS
@@ -22,9 +22,9 @@ def weekly_totals(records: DataFrame) -> DataFrame:
     Lateness is judged by each record's own arrival time. A watermark would drop late records and depend on
     the batching; without one the state is still only one row per calendar week.
     """
-    payments = well_formed(records, BONUS, "received_at").withColumn("paid_at", once(valid_time("bonus_date")))
+    payments = well_formed(records, BONUS, "received_at").withColumn("paid_at", valid_time("bonus_date"))
     is_late = F.col("received_at") - F.col("paid_at") > days(LATE_AFTER_DAYS)
-    weeks = payments.dropna(subset="paid_at").groupBy(week_start(F.col("paid_at")).alias("week_start"))
+    weeks = where_present(payments, "paid_at").groupBy(week_start(F.col("paid_at")).alias("week_start"))
     return weeks.agg(
         F.count_if(~is_late).alias("payments"),
         sum_or_zero(F.when(~is_late, F.col("bonus_amount"))).alias("total_bonus"),

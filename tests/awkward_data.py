@@ -7,7 +7,8 @@ HOT_ID = 7
 STORED_IDS = [-(2**63), -5, *range(90), 2**63 - 1]
 UNKNOWN_IDS = [100, 101, 102, 103, 104, 105]
 
-NAMES = ["Ada", "ada", "Bo", "", " ", "Ed, Jr.", 'The "Fox"', "a\\b", "x\ny\r\nz", "😀😀Ax", "ĉĉáb", "NULL", "\tta"]
+NAMES = ["Ada", "ada", "Bo", "", " ", "Ed, Jr.", 'The "Fox"', "a\\b", "x\ny\r\nz"]
+NAMES += ["😀😀Ax", "ĉĉáb", "NULL", "\tta"]
 DEPARTMENTS = ["Field"] * 5 + ["field ", "", "É", "E\N{COMBINING ACUTE ACCENT}", "😀", "～", "fİeld", "คลัง"]
 TITLES = ["Executive", "Lead", "lead", "", "Clerk", "Chief", "😀", "～"]
 SALARIES = [40_000] * 6 + [0, -3, 1, 49, 7_999, 29_000, 49_999, 50_000, 100_001, 300_001, 10**15]
@@ -133,17 +134,26 @@ def _csv_lines(chance, workers):
         quoted = ['"' + text.replace('"', '""') + '"' for text in texts]
         return ",".join(pair[choice] for *pair, choice in zip(texts, quoted, must_quote, strict=True))
 
-    exported = [worker if chance.random() < 0.7 else (worker[0], *_worker_values(chance)) for worker in workers]
+    exported = [row if chance.random() < 0.7 else (row[0], *_worker_values(chance)) for row in workers]
     header = ["WORKER_ID", "FIRST_NAME", "LAST_NAME", "SALARY", "JOINING_DATE", "DEPARTMENT"]
     files = {
-        "worker/a.csv": ["\N{BYTE ORDER MARK}" + line(header), *map(line, exported[5:50]), "", "500,a,b,1,,", '501,a,b,1,c,"d'],
-        "worker/b c/d.csv": [line(["SALARY", *header[::-1]]), *(line(["x", *row[::-1]]) for row in exported[45:])],
-        "worker/ragged.csv": [line(header), "600,short", ",,,,,,,", '601,"a"b"c,d"e,+5,f,g,surplus', "1.5,,,1,,"],
+        "worker/a.csv": [
+            "\N{BYTE ORDER MARK}" + line(header),
+            *map(line, exported[5:50]),
+            "",
+            "500,a,b,1,,",
+            '501,a,b,1,c,"d',
+        ],
+        "worker/b c/d.csv": [
+            line(["SALARY", *header[::-1]]),
+            *(line(["x", *row[::-1]]) for row in exported[45:]),
+        ],
+        "worker/ragged.csv": [line(header), "600,short", ",,,,,,,", '601,"a"b"c,d"e,+5,f,g,h', "1.5,,,1,,"],
         "worker/only_header.csv": ["WORKER_ID,,worker_id"],
         "bonus/blank_header.csv": ["", "1,2,3"],
         "title/no_key.csv": ["ID,WORKER_TITLE,AFFECTED_FROM", "1,Lead,", " "],
         "notes/ignored.csv": ["WORKER_ID", "1"],
     }
-    lines = [(name, 3 * number - 4, text) for name, texts in files.items() for number, text in enumerate(texts)]
+    lines = [(name, 3 * row - 4, text) for name, texts in files.items() for row, text in enumerate(texts)]
     chance.shuffle(lines)
     return lines

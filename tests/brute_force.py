@@ -49,7 +49,8 @@ def replay(data_dir):
     """The outcome of each change, and the final workers with their bonus and title counts."""
     workers = {worker_id: values for worker_id, *values in input_rows(data_dir, "worker")}
     bonuses, titles = (
-        Counter(row[0] for row in input_rows(data_dir, name) if row[0] in workers) for name in ("bonus", "title")
+        Counter(row[0] for row in input_rows(data_dir, name) if row[0] in workers)
+        for name in ("bonus", "title")
     )
     outcomes = []
     log = sorted(set(input_rows(data_dir, "worker_changes")), key=lambda change: (change[1], change[0]))
@@ -75,14 +76,14 @@ def replay(data_dir):
     return outcomes, [(key, *values, bonuses[key], titles[key]) for key, values in workers.items()]
 
 
-def department_payroll(workers):
+def department_payroll(data_dir):
+    _, workers = replay(data_dir)
     salaries = defaultdict(list)
     for worker in workers:
         salaries[worker[5]].append(worker[3])
-    return [
-        (name, len(pay), sum(pay), float((Decimal(sum(pay)) / len(pay)).quantize(Decimal("0.01"), ROUND_HALF_UP)))
-        for name, pay in salaries.items()
-    ]
+    for name, pay in salaries.items():
+        mean = (Decimal(sum(pay)) / len(pay)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        yield name, len(pay), sum(pay), float(mean)
 
 
 def csv_files(data_dir, table):
@@ -135,5 +136,6 @@ def reload_diff(data_dir):
         elif not copies:
             yield key, "removed", "", old[3], None
         elif old != copies[0]:
-            differing = [name for name, *pair in zip(WORKER.columns, old, copies[0], strict=True) if len({*pair}) > 1]
+            fields = zip(WORKER.columns, old, copies[0], strict=True)
+            differing = [name for name, before, after in fields if before != after]
             yield key, "changed", ",".join(differing), old[3], copies[0][3]

@@ -26,7 +26,8 @@ def test_inserts_take_values_parameters_and_queries(store):
 def test_all_assignments_see_the_old_row(store):
     swap = "UPDATE Worker w SET first_name = last_name, w.last_name = first_name"
     assert execute(store, f"{swap} WHERE w.salary = (SELECT min(salary) FROM Worker)") == 1
-    assert bag(store.snapshot().worker) == bag([*SMALL_COMPANY["worker"][:3], (4, "Dorn", "Di", 0, "", "Lab")])
+    swapped = (4, "Dorn", "Di", 0, "", "Lab")
+    assert bag(store.snapshot().worker) == bag([*SMALL_COMPANY["worker"][:3], swapped])
 
 
 def test_a_value_is_not_computed_for_rows_that_do_not_match(store):

@@ -30,6 +30,7 @@ def test_from_an_export_to_changed_reports(run, tmp_path):
     assert run("sql", store, "SELECT first_name FROM worker") == [{"first_name": "Eve"}]
     assert run("company_kpis", store) == [{"total_workers": 1, "avg_salary": 70.0, "total_bonus": 0}]
     assert [row["change"] for row in run("diff_export", store, export)] == ["added"]
+    assert [row["table_name"] for row in run("compact", store)] == ["Worker", "Bonus", "Title"]
     assert len(run("dump", store, tmp_path / "dump")) == 3
 
 
@@ -42,6 +43,10 @@ def test_presets_are_listed(run):
     assert [row["id"] for row in run("list_presets")] == ["Q1", "Q2", "Q3", "Q4", "Q5", "Q6"]
 
 
+def test_sql_can_build_on_the_presets(run, company_dir):
+    assert run("sql", company_dir, "SELECT count(*) AS leaders FROM Q5", "--preset-views") == [{"leaders": 3}]
+
+
 def test_failures_are_explained(run, company_dir, tmp_path):
     orphans = write_files(tmp_path / "export", {"bonus/a.csv": EXPORT["bonus/a.csv"]})
     assert "Bonus: unknown worker" in run("init", tmp_path / "store", orphans)

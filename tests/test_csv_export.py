@@ -12,7 +12,9 @@ HEADER = "WORKER_REF_ID,WORKER_TITLE,AFFECTED_FROM"
 
 # Deliberately irregular files, made up for the test.
 FILES = {
-    "title/plain.csv": f'\N{BYTE ORDER MARK}{HEADER}\r\n1,"Lead,\r\n\r\n""Ops""",\r\n\r\n2,NULL\r\n{HEADER}\r\n',
+    "title/plain.csv": (
+        f'\N{BYTE ORDER MARK}{HEADER}\r\n1,"Lead,\r\n\r\n""Ops""",\r\n\r\n2,NULL\r\n{HEADER}\r\n'
+    ),
     "title/a b+c%/reordered.csv": 'WORKER_TITLE,X,WORKER_REF_ID,WORKER_TITLE\nold,x,3,a\\"b,surplus\nold,x,4',
     "title/header_only.csv": HEADER,
     "title/empty.csv": "",

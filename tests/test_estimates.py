@@ -24,12 +24,18 @@ from tests.support import bag, json_lines, run_sql
 VALID_BONUSES = "bonus WHERE strftime(try_cast(bonus_date AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = bonus_date"
 
 
+def expected_salaries(worker, title):
+    predictions = expected_salary_model(worker, title).predictions
+    return dict(predictions.select("worker_id", "expected_salary").collect())
+
+
 def spread(groups):
     return sum(np.log(group).var() * len(group) for group in map(np.asarray, groups))
 
 
 def test_estimated_percentiles_are_paid_amounts_of_about_the_right_rank(spark, sample_dir):
-    paid = "SELECT department, list(bonus_amount) FROM bonus JOIN worker ON worker_id = worker_ref_id GROUP BY 1"
+    known = "bonus JOIN worker ON worker_id = worker_ref_id"
+    paid = f"SELECT department, list(bonus_amount) FROM {known} GROUP BY 1"
     departments = dict(run_sql(sample_dir, paid)[1])
     for department, payments, *estimates in analysis.approx_bonus_percentiles(spark, sample_dir).collect():
         amounts = sorted(departments.pop(department))
@@ -42,7 +48,8 @@ def test_estimated_percentiles_are_paid_amounts_of_about_the_right_rank(spark, s
 
 def test_stored_sketches_estimate_the_recipients_of_every_period(spark, sample_dir, tmp_path):
     periods = f"SELECT unnest([bonus_date[:7], bonus_date[:4], 'all']) AS period, * FROM {VALID_BONUSES}"
-    _, exact = run_sql(sample_dir, f"SELECT period, count(*), count(DISTINCT worker_ref_id) FROM ({periods}) GROUP BY 1")
+    counts = f"SELECT period, count(*), count(DISTINCT worker_ref_id) FROM ({periods}) GROUP BY 1"
+    _, exact = run_sql(sample_dir, counts)
     answered = analysis.approx_bonus_recipients(spark, sample_dir, str(tmp_path))
     stored = Store(spark, str(tmp_path)).snapshot().read(analysis.RECIPIENT_SKETCHES)
     for estimates in (answered, recipients_by_period(stored)):
@@ -62,17 +69,18 @@ def test_expected_salaries_beat_the_department_median(spark, sample_dir, tmp_pat
     baseline_error = (held_out.salary - baseline.fillna(training.salary.median())).abs().median()
     model_error = held_out.gap.abs().median()
     assert model_error < 0.4 * baseline_error
-    expected = {"HELD_OUT_WORKERS": len(held_out), "MODEL_ERROR": model_error, "BASELINE_ERROR": baseline_error}
+    expected = {
+        "HELD_OUT_WORKERS": len(held_out),
+        "MODEL_ERROR": model_error,
+        "BASELINE_ERROR": baseline_error,
+    }
     assert json.loads(*json_lines(tmp_path / "scores")) == pytest.approx(expected, rel=0.03)
 
 
 def test_expected_salaries_do_not_see_held_out_salaries(spark, awkward_dir):
     tables = open_tables(spark, awkward_dir)
     hidden = tables.worker.withColumn("salary", F.expr("if(worker_id % 5 = 0, 123, salary)"))
-    honest, blind = (
-        dict(expected_salary_model(worker, tables.title).predictions.select("worker_id", "expected_salary").collect())
-        for worker in (tables.worker, hidden)
-    )
+    honest, blind = (expected_salaries(worker, tables.title) for worker in (tables.worker, hidden))
     assert np.isfinite(list(honest.values())).all()
     assert honest == pytest.approx(blind)
 
@@ -83,7 +91,8 @@ def test_suggested_titles_beat_the_departments_commonest(spark, sample_dir, tmp_
     scores = json.loads(*json_lines(tmp_path / "scores"))
     assert predicted.worker_id.is_unique and predicted.predicted_title.notna().all()
     assert (held_out.worker_id % 5 == 0).all()
-    assert scores["MODEL_ACCURACY"] == pytest.approx((held_out.known_title == held_out.predicted_title).mean())
+    accuracy = (held_out.known_title == held_out.predicted_title).mean()
+    assert scores["MODEL_ACCURACY"] == pytest.approx(accuracy)
     assert scores["MODEL_ACCURACY"] > 2 * scores["BASELINE_ACCURACY"] > 0.4
 
 
@@ -99,7 +108,7 @@ def test_suggested_titles_do_not_see_a_workers_own_titles(spark, awkward_dir, ei
 def test_models_without_anyone_to_learn_from_give_defaults(spark, awkward_dir):
     tables = open_tables(spark, awkward_dir)
     held_out = tables.worker.where("worker_id % 5 = 0")
-    assert {row.expected_salary for row in expected_salary_model(held_out, tables.title).predictions.collect()} == {0}
+    assert set(expected_salaries(held_out, tables.title).values()) == {0}
     titles = missing_title_model(held_out, tables.title).predictions
     assert {row.predicted_title for row in titles.collect()} == {"Executive"}
 
@@ -107,7 +116,7 @@ def test_models_without_anyone_to_learn_from_give_defaults(spark, awkward_dir):
 def test_one_untitled_and_undated_worker_is_enough_to_learn_from(spark, company_dir):
     tables = open_tables(spark, company_dir)
     alone = tables.worker.where("worker_id = 3").withColumn("joining_date", F.lit(""))
-    assert expected_salary_model(alone, tables.title).predictions.first().expected_salary == pytest.approx(200)
+    assert expected_salaries(alone, tables.title) == pytest.approx({3: 200})
 
 
 def test_bands_are_tighter_than_groups_of_equal_size(spark, sample_dir):
@@ -121,7 +130,13 @@ def test_bands_are_tighter_than_groups_of_equal_size(spark, sample_dir):
 
 @pytest.mark.parametrize(
     "salaries",
-    [[], [0, -4], [7, 7, 9], [10**18 + step for step in range(9)], [1, 2, 3, 9, 10, 11, 50, 90, 90, 400, 900]],
+    [
+        [],
+        [0, -4],
+        [7, 7, 9],
+        [10**18 + step for step in range(9)],
+        [1, 2, 3, 9, 10, 11, 50, 90, 90, 400, 900],
+    ],
 )
 def test_bands_are_the_best_possible_and_never_empty(spark, salaries):
     rows = salary_bands(local_frame(spark, enumerate(salaries), "worker_id long, salary long")).collect()
@@ -129,7 +144,8 @@ def test_bands_are_the_best_possible_and_never_empty(spark, salaries):
     numbers = range(1, min(5, len(set(paid))) + 1)
     assert {row.band for row in rows} == set(numbers)
     if paid:
-        best = min(spread(np.split(paid, cuts)) for cuts in combinations(range(1, len(paid)), len(numbers) - 1))
+        all_cuts = combinations(range(1, len(paid)), len(numbers) - 1)
+        best = min(spread(np.split(paid, cuts)) for cuts in all_cuts)
         found = spread([row.salary for row in rows if row.band == number] for number in numbers)
         assert found == pytest.approx(best)
 
@@ -140,7 +156,9 @@ def test_the_forecast_beats_last_year_without_seeing_the_future(spark, sample_di
     errors = full[["forecast_total", "last_year_total"]].sub(full.actual_total, axis=0).abs().sum()
     assert errors.forecast_total < 0.8 * errors.last_year_total
 
-    sums = ", ".join(f"coalesce(sum(bonus_amount) FILTER (bonus_date[:4] = '{year}'), 0)" for year in (2023, 2024))
+    sums = ", ".join(
+        f"coalesce(sum(bonus_amount) FILTER (bonus_date[:4] = '{year}'), 0)" for year in (2023, 2024)
+    )
     joined = f"worker LEFT JOIN (FROM {VALID_BONUSES}) ON worker_id = worker_ref_id"
     _, totals = run_sql(sample_dir, f"SELECT department, {sums} FROM {joined} GROUP BY 1")
     assert bag(full[["last_year_total", "actual_total"]].itertuples()) == bag(totals)

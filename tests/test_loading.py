@@ -21,7 +21,8 @@ EXPORT = {
 
 def test_a_reload_replaces_all_three_tables(spark, store, tmp_path):
     outcome = reload_store(store, write_files(tmp_path / "export", EXPORT))
-    assert bag(outcome.report()) == bag([("Worker", True, 2, 100), ("Bonus", True, 2, 50), ("Title", True, 0, None)])
+    totals = [("Worker", True, 2, 100), ("Bonus", True, 2, 50), ("Title", True, 0, None)]
+    assert bag(outcome.report()) == bag(totals)
     expected = bag([(0, "Eve", "", 70, "soon", "Ops"), (8, "Flo", "Fox", 30, "", "Ops")])
     assert bag(store.snapshot().worker) == bag(spark.sql("SELECT * FROM Worker")) == expected
 
@@ -83,7 +84,12 @@ def test_a_stopped_append_resumes_without_repeating_a_delivery(spark, awkward_di
 
 
 def test_refused_records_are_quarantined_unchanged(spark, store, company_dir):
-    fields = {"loaded": ("05", "9"), "duplicate": (" 5", "8"), "malformed": ("6", "1e3"), "skipped": ("", "7")}
+    fields = {
+        "loaded": ("05", "9"),
+        "duplicate": (" 5", "8"),
+        "malformed": ("6", "1e3"),
+        "skipped": ("", "7"),
+    }
     records = {
         status: (number, 1, START, key, '"a"', "b", salary, "c", "d")
         for number, (status, (key, salary)) in enumerate(fields.items())
@@ -96,3 +102,11 @@ def test_refused_records_are_quarantined_unchanged(spark, store, company_dir):
     refused = [(*records[status], status) for status in ("duplicate", "malformed")]
     assert bag(store.snapshot().read("WorkerQuarantine")) == bag([*refused, (*already_stored, "duplicate")])
     assert bag(store.snapshot().worker) == bag([*SMALL_COMPANY["worker"], (5, "a", "b", 9, "c", "d")])
+
+
+def test_loading_again_adds_only_the_records_delivered_since(spark, store, company_dir):
+    for record_id in (2, 1):
+        add_file(company_dir, "bonus_raw", [(record_id, 1, START, "2", "5", "")])
+        report = queries.load_bonuses(spark, company_dir, store.location)
+        assert bag(report) == bag([(record_id, "loaded", 2, 5, "")])
+    assert bag(store.snapshot().bonus) == bag([*SMALL_COMPANY["bonus"], (2, 5, ""), (2, 5, "")])

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from payloom.operators.graphs import connected_components, shortest_paths
 from payloom.operators.groups import exact_percentiles
-from payloom.operators.ordered import SLICE, OrderedGroups, dense_rank, last_before, next_value, running_sum
+from payloom.operators.ordered import (
+    SLICE,
+    OrderedGroups,
+    dense_rank,
+    last_before,
+    next_value,
+    running_sum,
+    tied_rows,
+)
 from payloom.operators.skew import GROUP_ROWS_SETTING, find_hot_keys, lookup_join, with_group_aggregates
 from payloom.session import local_frame
 from tests.support import bag, settings
@@ -73,10 +81,11 @@ def test_running_sums_and_ranks_with_ties(spark, either_plan):
 
     def expected(key, at, value):
         so_far = [row for row in rows if row[0] == key and row[1] <= at]
-        return key, at, value, sum(row[2] for row in so_far), len({row[1] for row in so_far})
+        times_so_far = [row[1] for row in so_far]
+        return key, at, value, sum(row[2] for row in so_far), len(set(times_so_far)), times_so_far.count(at)
 
-    result = groups.annotate(frame, total=running_sum(F.col("value")), rank=dense_rank())
-    assert bag(result.select(*frame.columns, "total", "rank")) == bag(expected(*row) for row in rows)
+    result = groups.annotate(frame, total=running_sum(F.col("value")), rank=dense_rank(), ties=tied_rows())
+    assert bag(result.select(*frame.columns, "total", "rank", "ties")) == bag(expected(*row) for row in rows)
 
 
 def test_neighbours_are_found_across_slices_without_values(spark, either_plan):

@@ -13,7 +13,7 @@ BRUTE_FORCE = {
     "append_load": lambda data_dir: brute_force.append_load(data_dir)[0],
     "change_outcomes": lambda data_dir: brute_force.replay(data_dir)[0],
     "replay_changes": lambda data_dir: brute_force.replay(data_dir)[1],
-    "stream_department_payroll": lambda data_dir: brute_force.department_payroll(brute_force.replay(data_dir)[1]),
+    "stream_department_payroll": brute_force.department_payroll,
     "csv_file_audit": brute_force.csv_file_audit,
     "reload_diff": brute_force.reload_diff,
 }
@@ -41,7 +41,8 @@ def results(request, spark):
     """The data folder, and by name the pending columns and rows of the selected queries, run side by side."""
     folder_fixture, session_settings = CASES[request.param]
     data_dir = request.getfixturevalue(folder_fixture)
-    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = {test.callspec.params["name"] for test in tests}
 
     def run(name):
         frame = named_queries()[name](spark, data_dir)

@@ -38,11 +38,18 @@ def test_of_two_concurrent_edits_the_later_is_refused(store):
 def test_a_store_can_be_copied_elsewhere(spark, tmp_path):
     with Store(spark, str(tmp_path / "here")).edit() as draft:
         draft.put("Numbers", draft.stage(spark.range(3)))
-    numbers = Store(spark, str(shutil.copytree(tmp_path / "here", tmp_path / "there"))).snapshot().read("Numbers")
+    copy = shutil.copytree(tmp_path / "here", tmp_path / "there")
+    numbers = Store(spark, str(copy)).snapshot().read("Numbers")
     assert numbers.count() == 3
     assert all("/there/" in path for path in numbers.inputFiles())
 
 
+def test_compacting_makes_a_copy_independent_of_its_source(store):
+    tables = store.compact()
+    assert all(path.startswith(store.location) for files in tables.tables.values() for path in files.paths)
+    assert bag(store.snapshot().bonus) == bag(SMALL_COMPANY["bonus"])
+
+
 def test_locating_rows_names_only_their_files(store):
     located = store.snapshot().files("Worker").locate(lambda rows: rows.where("worker_id = 1"))
     assert located.row_count == 1

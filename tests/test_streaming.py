@@ -20,7 +20,7 @@ STREAMS = sorted(name for name in named_queries() if name.startswith("stream_"))
 
 @pytest.fixture(scope="module")
 def interrupted_runs(spark, tmp_path_factory):
-    """Feeds each stream in three parts. The second is interrupted before, then right after it is published."""
+    """Feeds each stream in three parts; the second is interrupted before, then just after publishing."""
     inputs, publish, crashes = awkward_data.inputs(seed=2), Store._publish, {}
 
     def publish_or_crash(store, draft):
@@ -59,7 +59,7 @@ def test_late_and_repeated_changes_give_the_same_workers(interrupted_runs):
     data_dir, store, payroll = interrupted_runs["stream_department_payroll"].result()
     _, workers = brute_force.replay(data_dir)
     assert bag(store.snapshot().worker) == bag(row[:6] for row in workers)
-    assert bag(payroll) == bag(brute_force.department_payroll(workers))
+    assert bag(payroll) == bag(brute_force.department_payroll(data_dir))
 
 
 def test_a_bonus_taken_back_hands_the_lead_to_a_worker_outside_the_batch(spark, company_dir, tmp_path):
