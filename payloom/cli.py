@@ -10,8 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from payloom.catalogue import named_queries
-from payloom.operators.groups import stack
 from payloom.operators.integrity import IntegrityError
+from payloom.operators.unions import stack
 from payloom.plans.adhoc.dump import dump_tables
 from payloom.plans.adhoc.sql import QueryError, query
 from payloom.plans.changes.statements import execute, is_change

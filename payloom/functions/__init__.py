@@ -1 +1,4 @@
-"""Column expressions shared by the jobs. All of them are Spark built-ins and run in the JVM."""
+"""Column expressions shared by the jobs. All of them are Spark built-ins and run in the JVM.
+
+Building a long expression takes hundreds of calls into the JVM, so those that take a column name are cached.
+"""

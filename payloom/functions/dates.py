@@ -1,21 +1,33 @@
 """Reading stored date text. Times have no zone, so no result depends on the session's time zone."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# In Spark's patterns, \d is an ASCII digit.
-_DATE_SHAPE = r"\A\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
+from payloom.functions.text import byte_at, ends_with_digit
+
+DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
+
 
+def has_date_shape(column: str) -> Column:
+    """Whether the text reads exactly ``DATE_FORMAT`` in ASCII digits, real time or not."""
+    return F.col(column).rlike(r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z")
 
-def has_date_shape(text: Column | str) -> Column:
-    """Whether the text reads exactly ``yyyy-MM-dd HH:mm:ss``, real time or not."""
-    return F.rlike(text, F.lit(_DATE_SHAPE))
 
+@cache
+def valid_time(column: str) -> Column:
+    """The time that the text names if it has the date shape and is real (year 1 or later), else null.
 
-def valid_time(text: Column | str) -> Column:
-    """The time that the text names if it has the date shape and is real (year 1 or later), else null."""
-    text = F.col(text) if isinstance(text, str) else text
-    return F.when(has_date_shape(text) & (text >= "0001"), text.try_cast("timestamp_ntz"))
+    Spark's cast checks the digits and the calendar, but also takes short, padded and zoned forms. Fixing
+    the length, the separators and both ends rules these out at a fraction of the cost of a pattern.
+    """
+    text = F.col(column)
+    is_exact = (F.octet_length(text) == len(DATE_FORMAT)) & (text >= "0001") & ends_with_digit(text)
+    for position, symbol in enumerate(DATE_FORMAT, start=1):
+        if not symbol.isalpha():
+            is_exact &= byte_at(text, position) == symbol.encode()
+    return F.when(is_exact, text.try_cast("timestamp_ntz"))
 
 
 def week_start(time: Column) -> Column:

@@ -1,5 +1,7 @@
 """Cleaning, parsing and matching text."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,15 +9,34 @@ _PADDING = ' "'
 _WILDCARDS = {"%": ".*", "_": "."}
 
 
-def trimmed(text: Column | str) -> Column:
+def byte_at(text: Column, position: int) -> Column:
+    """One byte of the text, counted from 1 or from -1. Unlike ``substr``, this decodes no UTF-8."""
+    return text.cast("binary").substr(position, 1)
+
+
+def ends_with_digit(text: Column) -> Column:
+    return byte_at(text, -1).between(b"0", b"9")
+
+
+@cache
+def trimmed(column: str) -> Column:
     """Remove spaces and double quotes from both ends. Tabs and inner characters stay."""
-    return F.btrim(text, F.lit(_PADDING))
+    text = F.col(column)
+    # Trimming a set of characters takes three times as long as trimming spaces, and few values need it.
+    return F.when(text.contains('"'), F.btrim(text, F.lit(_PADDING))).otherwise(F.trim(text))
 
 
-def strict_integer(text: Column | str) -> Column:
-    """Read trimmed text as a 64-bit integer: an optional sign and ASCII digits. Anything else is null."""
-    digits = trimmed(text)
-    return F.when(digits.rlike(r"\A[+-]?[0-9]+\z"), digits.try_cast("long"))
+@cache
+def strict_integer(column: str) -> Column:
+    """Read trimmed text as a 64-bit integer: an optional sign and ASCII digits. Anything else is null.
+
+    Spark's cast has the same rule, except that it skips tabs and other control characters at the ends.
+    Text that has clean ends therefore needs no pattern.
+    """
+    text = F.col(column)
+    has_clean_ends = (text >= "+") & (text < ":") & ends_with_digit(text)
+    is_padded_integer = text.rlike(rf"\A[{_PADDING}]*[+-]?[0-9]+[{_PADDING}]*\z")
+    return F.when(has_clean_ends, text).when(is_padded_integer, trimmed(column)).try_cast("long")
 
 
 def without_prefix(text: Column, prefix: str) -> Column:
@@ -38,8 +59,3 @@ def matches_wildcard(text: Column | str, pattern: str) -> Column:
     """
     body = "".join(_WILDCARDS.get(symbol, rf"\x{{{ord(symbol):x}}}") for symbol in pattern)
     return F.rlike(text, F.lit(rf"(?is)\A{body}\z"))
-
-
-def category(text: Column | str) -> Column:
-    """A label, never empty, that is the same for spellings which differ in case or outer white space."""
-    return F.concat(F.lit("="), F.lower(F.btrim(text, F.lit(" \t\r\n"))))

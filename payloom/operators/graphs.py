@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payloom.operators.skew import with_group_aggregates, with_known_size
+from payloom.operators.sizes import with_known_size
+from payloom.operators.skew import with_group_aggregates
 from payloom.sources.scratch import materialize
 
 

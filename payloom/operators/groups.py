@@ -1,28 +1,31 @@
 """Leaders, ranks, percentiles and lists per group, none of which sorts a whole group in one task."""
 
-from collections.abc import Iterable
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payloom.operators.ordered import SLICE, OrderedGroups, running_sum
-from payloom.operators.skew import with_group_aggregates, with_known_size
-
-
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """Union frames by column name. A column that a frame lacks is null in its rows."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+from payloom.operators.sizes import is_small, with_known_size
+from payloom.operators.skew import with_group_aggregates
+from payloom.sources.scratch import materialize
 
 
 def top_per_group(frame: DataFrame, keys: list[str], value: str) -> DataFrame:
     """The rows with the highest ``value`` in their group, all ties included.
 
-    The maximum comes from a partial aggregation and is matched on key and value together, so a large
-    group is never brought to one task as a ranking window would.
+    A large frame is computed once, and each task keeps its own leaders. Any number of them may tie, so they
+    are compared with their group's maximum without being brought together.
     """
-    highest = frame.groupBy(keys).agg(F.max(value).alias(value))
-    return frame.join(highest, [*keys, value], "left_semi").select(frame.columns)
+    if is_small(frame):
+        return _leaders(frame, keys, value)
+    in_task = frame.withColumn("_task", F.spark_partition_id())
+    candidates = materialize(_leaders(in_task, [*keys, "_task"], value).drop("_task"))
+    compared = with_group_aggregates(candidates, keys, _highest=F.max(value))
+    return compared.where(F.col(value) == F.col("_highest")).drop("_highest")
+
+
+def _leaders(frame: DataFrame, keys: list[str], value: str) -> DataFrame:
+    rank = F.rank().over(Window.partitionBy(keys).orderBy(F.desc(value)))
+    return frame.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
 def exact_percentiles(frame: DataFrame, keys: list[str], value: str, percents: list[int]) -> DataFrame:

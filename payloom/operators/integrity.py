@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payloom.operators.groups import stack
+from payloom.operators.unions import stack
 
 # What breaks each rule, keyed by the table's name and the rule's.
 Checks = dict[tuple[str, str], DataFrame]

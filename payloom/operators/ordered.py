@@ -7,24 +7,22 @@ are exact wherever the cuts fall. Without hot groups the plan is a plain window.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from payloom.operators.skew import (
-    SAMPLE_SEED,
-    SAMPLES_PER_GROUP,
-    attach_hot_summary,
-    find_hot_keys,
-    group_rows,
-)
+from payloom.operators.sizes import group_rows
+from payloom.operators.skew import SAMPLE_SEED, SAMPLES_PER_GROUP, attach_hot_summary, find_hot_keys
+from payloom.operators.unions import stack
 
 MAX_CUTS = 20_000
 
 SLICE = "_slice"
+_CUTS = "_cuts"
 _SPREAD = "_spread"
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_NULL_SLICE = -1
 
 
 @dataclass(frozen=True)
@@ -36,12 +34,14 @@ class Measure:
         summary: An aggregate of one slice, given the rows' position in the order.
         carry: What the other slices contribute, given the summaries and a window over them.
         merge: The result for a row, given its local value and its slice's carry.
+        contributes: The only rows that the summary depends on, if that is not all of them.
     """
 
     local: Callable[[WindowSpec], Column]
     summary: Callable[[Column], Column]
     carry: Callable[[Column, WindowSpec], Column]
     merge: Callable[[Column, Column], Column]
+    contributes: Column | None = None
 
 
 def running_sum(value: Column) -> Measure:
@@ -76,15 +76,12 @@ def tied_rows() -> Measure:
 
 def last_before(value: Column) -> Measure:
     """The nearest non-null value on an earlier row. A row may or may not see those that tie with it."""
-
-    def nearest(column: Column, window: WindowSpec) -> Column:
-        return F.last(column, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
-
     return Measure(
-        local=lambda rows: nearest(value, rows),
+        local=lambda rows: _nearest_earlier(value, rows),
         summary=lambda position: F.max_by(value, F.when(value.isNotNull(), position)),
-        carry=nearest,
+        carry=_nearest_earlier,
         merge=F.coalesce,
+        contributes=value.isNotNull(),
     )
 
 
@@ -93,55 +90,72 @@ def next_value(value: Column) -> Measure:
     return Measure(
         local=lambda rows: F.lead(value).over(rows),
         summary=lambda position: F.min_by(value, position),
-        carry=lambda first, slices: F.lead(first).over(slices),
+        carry=lambda first, slices: _nearest_earlier(first, slices.orderBy(F.desc(SLICE))),
         merge=F.coalesce,
     )
 
 
+def _nearest_earlier(value: Column, window: WindowSpec) -> Column:
+    return F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+
 def _on_cut() -> Column:
-    """Rows equal to a cut form an odd-numbered slice. They all tie, so they may be spread over tasks."""
-    return F.col(SLICE) % 2 == 1
+    """The rows of an odd-numbered slice all tie, so they may be spread over tasks."""
+    return F.col(SLICE) % 2 != 0
 
 
 class OrderedGroups:
     """Groups by ``keys``, each in ascending ``order``, with the hot ones cut into slices.
 
-    The cuts are learnt from a sample of ``rows``. They can be used on any frame with the same key and
-    order columns, so learn them from the cheapest frame that has a similar distribution. Only
-    ``running_sum`` allows nulls in the order; they come first.
+    The cuts are learnt from a sample of ``rows``, which may be given as the parts of a union. They can be
+    used on any frame with the same key and order columns, so learn them from the cheapest frame that has a
+    similar distribution. Only ``running_sum`` allows nulls in the order; they come first.
+
+    Example::
+
+        accounts = OrderedGroups(payments, ["worker_id"], ["paid_at"])
+        ledger = accounts.annotate(payments, balance=running_sum(F.col("bonus_amount")))
     """
 
-    def __init__(self, rows: DataFrame, keys: list[str], order: list[str]):
+    def __init__(self, rows: DataFrame | list[DataFrame], keys: list[str], order: list[str]):
+        parts = [part.select(*keys, *order) for part in (rows if isinstance(rows, list) else [rows])]
         self._keys = keys
         self._order = order
-        self._positions = rows.select(*keys, *order)
-        self._hot = find_hot_keys(rows, keys)
-        self._cuts = self._sample_cuts() if self._hot else []
+        # A plain column is compared and aggregated several times faster than a struct.
+        self._position = F.struct(*order) if len(order) > 1 else F.col(order[0])
+        self._hot = find_hot_keys(stack(parts), keys)
+        self._cuts, self._most_cuts = None, 0
+        if self._hot:
+            # The cuts are fetched once, so that every later stage and every retry sees the same ones.
+            sampled = self._sample_cuts(parts)
+            if cuts := sampled.toArrow():
+                self._cuts = sampled.sparkSession.createDataFrame(cuts, sampled.schema)
+                self._most_cuts = max(map(len, cuts[_CUTS]))
 
     @property
     def is_sliced(self) -> bool:
-        return bool(self._cuts)
+        return self._cuts is not None
 
     def with_slices(self, frame: DataFrame) -> DataFrame:
         """Add the column ``SLICE``, which rises along the order of a hot group and is 0 in the others.
 
-        It is twice the number of cuts below the row, plus one on a cut. The binary search for it is one
-        projection per step, which keeps it inside generated code.
+        It is twice the number of cuts below the row, plus one on a cut. That number is found by a binary
+        search with one projection per step, which keeps it inside generated code.
         """
         if SLICE in frame.columns:
             return frame
-        position, path = F.col("_position"), F.col(SLICE)
-        located = F.when(self._hot.match, F.struct(*self._positions.columns))
-        search = frame.withColumns({"_position": located, SLICE: F.lit(0)})
-        for bit in reversed(range(len(self._cuts).bit_length())):
-            middle = self._pick(self._cuts[(1 << bit) - 1 :: 2 << bit], path)
-            search = search.withColumn(SLICE, 2 * path + F.when(middle < position, 1).otherwise(0))
-        is_cut = self._pick(self._cuts, path) == position
-        sliced = search.withColumn(SLICE, 2 * path + F.when(is_cut, 1).otherwise(0)).drop("_position")
-
-        has_large_ties = len(set(self._cuts)) < len(self._cuts)
-        spread = F.spark_partition_id() if has_large_ties else F.lit(1)
-        return sliced.withColumn(_SPREAD, F.when(_on_cut(), spread).otherwise(0))
+        below = F.col(SLICE)
+        search = attach_hot_summary(frame, self._cuts, self._keys).withColumn(SLICE, F.lit(0))
+        for step in (2**power for power in reversed(range(self._most_cuts.bit_length()))):
+            is_beyond = self._position > F.get(_CUTS, below + (step - 1))
+            search = search.withColumn(SLICE, below + F.when(is_beyond, step).otherwise(0))
+        number = (
+            F.when(F.col(_CUTS).isNull(), 0)
+            .when(self._position.isNull(), _NULL_SLICE)
+            .when(self._position == F.get(_CUTS, below), 2 * below + 1)
+            .otherwise(2 * below)
+        )
+        return search.withColumn(SLICE, number).drop(_CUTS)
 
     def annotate(self, frame: DataFrame, **measures: Measure) -> DataFrame:
         """Add a column per measure.
@@ -151,8 +165,10 @@ class OrderedGroups:
         """
         if not self.is_sliced:
             return self._windowed(frame, self._keys, measures)
-        sliced = self.with_slices(frame)
-        local = self._windowed(sliced, [*self._keys, SLICE, _SPREAD], measures)
+        spread = sliced = self.with_slices(frame)
+        if _SPREAD not in frame.columns:
+            spread = sliced.withColumn(_SPREAD, F.when(_on_cut(), F.spark_partition_id()).otherwise(0))
+        local = self._windowed(spread, [*self._keys, SLICE, _SPREAD], measures)
         carries = {f"_carry_{name}": measure for name, measure in measures.items()}
         merged = {
             name: measure.merge(F.col(name), F.col(f"_carry_{name}")) for name, measure in measures.items()
@@ -180,29 +196,28 @@ class OrderedGroups:
         return frame.withColumns({name: measure.local(window) for name, measure in measures.items()})
 
     def _carries(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-        # A plain column keeps the aggregation hash-based; a struct makes Spark sort its input.
-        position = F.struct(*self._order) if len(self._order) > 1 else F.col(self._order[0])
-        summaries = (
-            sliced.where(self._hot.match)
-            .groupBy(*self._keys, SLICE)
-            .agg(*(measure.summary(position).alias(name) for name, measure in measures.items()))
+        """A row for every slice of every hot group, with the carry of each measure."""
+        rows = sliced.where(self._hot.match)
+        if all(measure.contributes is not None for measure in measures.values()):
+            rows = rows.where(reduce(or_, (measure.contributes for measure in measures.values())))
+        summaries = rows.groupBy(*self._keys, SLICE).agg(
+            *(measure.summary(self._position).alias(name) for name, measure in measures.items())
         )
-        slices = Window.partitionBy(self._keys).orderBy(SLICE)
-        return summaries.withColumns(
-            {name: measure.carry(F.col(name), slices) for name, measure in measures.items()}
+        numbers = F.explode(F.sequence(F.lit(_NULL_SLICE), 2 * F.size(_CUTS))).alias(SLICE)
+        slices = attach_hot_summary(self._cuts.select(*self._keys, numbers), summaries, [*self._keys, SLICE])
+        in_order = Window.partitionBy(self._keys).orderBy(SLICE)
+        return slices.withColumns(
+            {name: measure.carry(F.col(name), in_order) for name, measure in measures.items()}
         )
 
-    def _sample_cuts(self) -> list[str]:
-        """At most ``MAX_CUTS`` evenly spaced positions within the hot groups, ascending, as JSON."""
-        slice_rows = max(group_rows(self._positions), 2 * sum(self._hot.rows_by_hash.values()) // MAX_CUTS)
+    def _sample_cuts(self, parts: list[DataFrame]) -> DataFrame:
+        """Per hot group: evenly spaced positions, ascending. All groups together get at most ``MAX_CUTS``."""
+        slice_rows = max(group_rows(parts[0]), 2 * sum(self._hot.rows_by_hash.values()) // MAX_CUTS)
         samples = min(SAMPLES_PER_GROUP, slice_rows)
-        sample = self._positions.sample(samples / slice_rows, SAMPLE_SEED).where(self._hot.match)
+        # Sampled below the union, the order columns are computed only for the rows in the sample.
+        sample = stack(part.sample(samples / slice_rows, SAMPLE_SEED) for part in parts)
         number = F.row_number().over(Window.partitionBy(self._keys).orderBy(self._order))
-        spaced = sample.withColumn("_number", number).where(F.col("_number") % samples == 0).drop("_number")
-        cuts = spaced.orderBy(spaced.columns).limit(MAX_CUTS)
-        return [cut for (cut,) in cuts.select(F.to_json(F.struct("*"), _EXACT_TIMES)).collect()]
-
-    def _pick(self, cuts: list[str], index: Column) -> Column:
-        """The cut at an index, or null beyond the last. Spark parses the list once, while planning."""
-        text = F.lit(f"[{','.join(cuts)}]")
-        return F.get(F.from_json(text, ArrayType(self._positions.schema), _EXACT_TIMES), index)
+        numbered = sample.where(self._hot.match).withColumn("_number", number)
+        spaced = numbered.where(F.col("_number") % samples == 0).limit(MAX_CUTS)
+        cuts = F.sort_array(F.collect_set(self._position))
+        return spaced.groupBy(self._keys).agg(cuts.alias(_CUTS))

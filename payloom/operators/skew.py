@@ -12,10 +12,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payloom.sources.scratch import materialize
-
-GROUP_ROWS_SETTING = "spark.payloom.maxGroupRows"
-DEFAULT_GROUP_ROWS = 250_000
+from payloom.operators.sizes import group_rows, is_small, will_be_broadcast
 
 SAMPLES_PER_GROUP = 20
 SAMPLE_SEED = 1
@@ -24,38 +21,9 @@ SAMPLE_SEED = 1
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 4096
 
-_BYTES_PER_ROW = 32
 _SALT = "_salt"
 
 
-def group_rows(frame: DataFrame) -> int:
-    """The number of rows of one key that a single task may be given."""
-    return int(frame.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
-
-
-def is_small(frame: DataFrame) -> bool:
-    """Whether one task could take the whole frame."""
-    return _estimated_bytes(frame) <= group_rows(frame) * _BYTES_PER_ROW
-
-
-def _will_be_broadcast(frame: DataFrame) -> bool:
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(frame) <= limit
-
-
-def _estimated_bytes(frame: DataFrame) -> int:
-    """The size that Spark plans its joins with. It comes from file sizes, so no job is run."""
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def with_known_size(summary: DataFrame) -> DataFrame:
-    """Write out a summary of a large input, so that Spark sees its real size before planning a join.
-
-    If it turns out small, it is broadcast and the other side is never shuffled.
-    """
-    return summary if is_small(summary) else materialize(summary)
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """At most ``MAX_HOT_KEYS`` key hashes with the estimated rows of each. False if there are none."""
@@ -96,7 +64,8 @@ def lookup_join(
     names and types on both sides. If the facts are costly to compute, name a cheaper frame with about the
     same keys as ``like``; the hot keys are then looked for in that.
     """
-    hot = None if _will_be_broadcast(lookup) else find_hot_keys(facts if like is None else like, keys)
+    sampled = facts if like is None else like
+    hot = None if is_small(sampled) or will_be_broadcast(lookup) else find_hot_keys(sampled, keys)
     if not hot:
         return facts.join(lookup, keys, how)
     salts = min(MAX_SALTS, 2 * math.ceil(max(hot.rows_by_hash.values()) / group_rows(facts)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payloom.functions.money import or_zero, sum_or_zero
-from payloom.operators.groups import stack
+from payloom.operators.unions import stack
 from payloom.schema import TEXT
 from payloom.session import run_concurrently
 from payloom.sources.json_lines import export_json

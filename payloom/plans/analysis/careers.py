@@ -1,14 +1,14 @@
 """Titles over time: periods, the title held at each payment, and the paths between titles."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payloom.functions.dates import valid_time
+from payloom.functions.dates import epoch_seconds, valid_time
 from payloom.functions.evaluation import where_present
 from payloom.functions.money import or_zero
 from payloom.operators.graphs import shortest_paths
-from payloom.operators.groups import stack
 from payloom.operators.ordered import OrderedGroups, last_before, next_value
+from payloom.operators.unions import stack
 from payloom.plans.analysis.bonuses import all_payments
 from payloom.schema import DEFAULT_TITLE
 from payloom.sources.scratch import materialize
@@ -71,16 +71,13 @@ def bonus_by_title_held(worker: DataFrame, bonus: DataFrame, title: DataFrame) -
     before it. Unlike a range join, this never pairs a worker's payments with all their titles.
     """
     given = _given_titles(title)
-    paid = all_payments(bonus).select("worker_id", F.col("paid_at").alias("at"), "bonus_amount")
-
-    def merged(*events: DataFrame) -> DataFrame:
-        return stack(events).withColumn("is_payment", F.col("title").isNull())
-
-    timelines = OrderedGroups(merged(given, paid), ["worker_id"], ["at", "is_payment"])
-    dated = merged(_one_per_time(given), where_present(paid, "at"))
-    events = timelines.annotate(dated, held=last_before(F.col("title")))
+    paid = all_payments(bonus).select("worker_id", _turn("paid_at", 1), "bonus_amount")
+    timelines = OrderedGroups([given.select("worker_id", _turn("at", 0)), paid], ["worker_id"], ["turn"])
+    titles = _one_per_time(given).select("worker_id", _turn("at", 0), "title")
+    merged = stack([titles, where_present(paid, "turn")])
+    events = timelines.annotate(merged, held=last_before(F.col("title")))
     per_worker = (
-        events.where("is_payment")
+        events.where(F.col("title").isNull())
         .groupBy("worker_id", F.coalesce("held", F.lit(DEFAULT_TITLE)).alias("title"))
         .agg(F.count("*").alias("payments"), F.sum("bonus_amount").alias("total_bonus"))
     )
@@ -93,3 +90,8 @@ def bonus_by_title_held(worker: DataFrame, bonus: DataFrame, title: DataFrame) -
             F.sum("total_bonus").alias("total_bonus"),
         )
     )
+
+
+def _turn(time: str, tie_breaker: int) -> Column:
+    """A place on the timeline. Within one second, a title (0) comes before a payment (1)."""
+    return (2 * epoch_seconds(F.col(time)) + tie_breaker).alias("turn")

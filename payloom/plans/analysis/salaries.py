@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from payloom.functions.dates import valid_time
 from payloom.functions.money import sum_or_zero
-from payloom.operators.groups import exact_percentiles, stack
+from payloom.operators.groups import exact_percentiles
 from payloom.operators.ordered import OrderedGroups, dense_rank
-from payloom.operators.skew import lookup_join, with_known_size
+from payloom.operators.sizes import with_known_size
+from payloom.operators.skew import lookup_join
+from payloom.operators.unions import stack
 from payloom.plans.reports.earnings import with_earnings
 from payloom.sources.scratch import materialize
 

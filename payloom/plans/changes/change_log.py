@@ -44,11 +44,9 @@ def final_workers(worker: DataFrame, changes: DataFrame) -> DataFrame:
     after their last delete. Each field is then overwritten by its latest update within that life.
     """
     log = runnable_changes(changes).withColumn("at", F.struct(*_ORDER))
-    lives = (
-        worker.select("worker_id", F.struct(*WORKER.value_columns).alias("stored"))
-        .join(_lasting_hires(log), "worker_id", "full")
-        .join(_last_edits(log), "worker_id", "left")
-    )
+    stored = worker.select("worker_id", F.struct(*WORKER.value_columns).alias("stored"))
+    effects = _last_edits(log).join(_lasting_hires(log), "worker_id", "left")
+    lives = stored.join(effects, "worker_id", "full")
     stays = F.col("stored").isNotNull() & F.col("deleted_at").isNull()
     first_row = F.when(stays, F.col("stored")).otherwise(F.col("hired"))
 
@@ -68,8 +66,7 @@ def _last_edits(log: DataFrame) -> DataFrame:
         return F.max(F.when(sets_field, F.struct("at", F.col(name).alias("value")))).alias(name)
 
     deleted_at = F.max(F.when(_is("delete"), F.col("at"))).alias("deleted_at")
-    edits = log.where(~_is("insert"))
-    return edits.groupBy("worker_id").agg(deleted_at, *map(last_update, WORKER.value_columns))
+    return log.groupBy("worker_id").agg(deleted_at, *map(last_update, WORKER.value_columns))
 
 
 def _lasting_hires(log: DataFrame) -> DataFrame:

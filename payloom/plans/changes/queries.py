@@ -5,6 +5,7 @@ the folder's tables if it is new; without ``store_dir`` it is a trial run on a s
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,8 +77,10 @@ def delete_bonuses(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, before: str = "2017-01-01 00:00:00"
 ) -> DataFrame:
     """Purge bonuses older than a retention date, keeping those without a valid date; give what remains."""
+    # Valid dates sort as text, so the first test reaches the scan and skips the files of later years.
+    sorts_earlier = F.col("bonus_date") < datetime.fromisoformat(before).isoformat(" ")
     with writable_copy(spark, data_dir, store_dir).edit() as draft:
-        mutations.delete(draft, BONUS.name, valid_time("bonus_date") < F.lit(before).cast("timestamp_ntz"))
+        mutations.delete(draft, BONUS.name, sorts_earlier & valid_time("bonus_date").isNotNull())
     return draft.bonus
 
 

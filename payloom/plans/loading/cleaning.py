@@ -1,5 +1,7 @@
 """The rules by which every load turns a text record into a typed row."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from payloom.functions.text import strict_integer, trimmed
 from payloom.schema import Table
 
 
+@cache
 def has_key(table: Table) -> Column:
     """Whether the worker id field holds anything before trimming. Loads skip the other records."""
     return F.col(table.key).isNotNull() & (F.col(table.key) != "")
@@ -19,17 +22,18 @@ def cleaned(records: DataFrame, table: Table, *keep: Column | str) -> DataFrame:
     A field that is absent, or is no integer where one is needed, becomes null. A record is therefore
     malformed exactly if its row has a null.
     """
+    integers = F.struct(*(strict_integer(name).alias(name) for name in table.integer_columns))
     values = (
-        (strict_integer(name) if name in table.integer_columns else trimmed(name)).alias(name)
+        (F.col("_integers")[name] if name in table.integer_columns else trimmed(name)).alias(name)
         for name in table.columns
     )
-    rows = records.select(*keep, once(F.struct(*values)).alias("typed"))
-    return rows.select(*rows.columns[:-1], "typed.*")
+    return records.withColumn("_integers", once(integers)).select(*keep, *values)
 
 
 def well_formed(records: DataFrame, table: Table, *keep: Column | str) -> DataFrame:
     """The cleaned rows of the records that are not malformed."""
-    return cleaned(records, table, *keep).dropna(subset=table.columns)
+    complete = records.dropna(subset=table.columns)
+    return cleaned(complete, table, *keep).dropna(subset=table.integer_columns)
 
 
 def carried_ids(records: DataFrame, table: Table, *keep: Column | str) -> DataFrame:

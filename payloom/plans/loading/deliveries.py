@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from payloom.operators.groups import stack
 from payloom.operators.integrity import any_null
+from payloom.operators.unions import stack
 from payloom.plans.loading.cleaning import carried_ids, cleaned, has_key
 from payloom.schema import BONUS, CHILD_TABLES, PAY_TABLES, TITLE, WORKER, Table
 from payloom.session import local_frame

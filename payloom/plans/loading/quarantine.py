@@ -3,15 +3,16 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from payloom.functions.text import strict_integer
 from payloom.operators.integrity import any_null
-from payloom.operators.skew import lookup_join, with_group_aggregates
-from payloom.plans.loading.cleaning import cleaned, has_key
-from payloom.schema import WORKER, Table
-from payloom.sources.scratch import cached
+from payloom.operators.sizes import with_known_size
+from payloom.operators.skew import lookup_join
+from payloom.operators.unions import stack
+from payloom.plans.loading.cleaning import cleaned, has_key, well_formed
+from payloom.schema import ARRIVAL_COLUMNS, WORKER, Table
 from payloom.sources.store import Draft
 
 logger = logging.getLogger(__name__)
@@ -19,43 +20,48 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RecordLoad:
-    """The rows that a load wrote and the unchanged records it refused, with their record and delivery."""
+    """What a load did with its records. Each frame has ``record_id``, ``delivery_no`` and ``status``."""
 
     table: Table
     loaded: DataFrame
     refused: DataFrame
+    skipped: DataFrame
     loaded_rows: int
 
     def report(self) -> DataFrame:
-        """A row per record: ``record_id``, ``status`` and the cleaned values, all null if malformed."""
-        is_usable = F.col("status") != "malformed"
-        values = (F.when(is_usable, F.col(name)).alias(name) for name in self.table.columns)
-        loaded = self.loaded.select("record_id", F.lit("loaded").alias("status"), *self.table.columns)
-        refused = cleaned(self.refused, self.table, "record_id", "status")
-        return loaded.unionByName(refused.select("record_id", "status", *values))
+        """A row per keyed record: ``record_id``, ``status`` and the cleaned values, all null if malformed."""
+        return self.loaded.unionByName(self.refused).select("record_id", "status", *self.table.columns)
+
+
+def quarantine_name(table: Table) -> str:
+    return f"{table.name}Quarantine"
 
 
 def load_records(draft: Draft, table: Table, records: DataFrame) -> RecordLoad:
     """Add delivered records to a pay table, and those that would break its rules to ``<table>Quarantine``.
 
     Records without a key are skipped. A refused record is ``malformed``, a ``duplicate`` of a stored or
-    earlier worker, or an ``orphan`` whose worker is not stored.
+    earlier worker, or an ``orphan`` whose worker is not stored. The quarantine keeps its fields exactly as
+    they came, as ``raw_<column>``. One write serves both tables.
     """
     draft.ensure_pay_tables()
-    original = F.struct(*table.raw_schema.names).alias("record")
-    rows = cleaned(records.where(has_key(table)), table, original)
-    judged = _with_status(rows, table, draft.worker)
-    quarantine = f"{table.name}Quarantine"
-    is_loaded = F.col("status") == "loaded"
-    with cached(judged):
-        accepted = judged.where(is_loaded).select("record.record_id", "record.delivery_no", *table.columns)
-        refused = judged.where(~is_loaded).select("record.*", "status")
-        staged = draft.stage_all({table.name: accepted, quarantine: refused})
-    for name, files in staged.items():
-        draft.add(name, files)
-        draft.add(_journal(table), files.with_schema(StructType([table.raw_schema["record_id"]])))
-    loaded = staged[table.name].read()
-    load = RecordLoad(table, loaded, staged[quarantine].read(), loaded.count())
+    status, written = F.col("status"), Observation()
+    is_loaded, is_skipped = status == "loaded", status == "skipped"
+    judged = _with_status(records, table, draft.worker).select(
+        *ARRIVAL_COLUMNS,
+        *(F.when(~is_loaded, F.col(name)).alias(name) for name in _raw_columns(table)),
+        "status",
+        *(F.when(status != "malformed", F.col(name)).alias(name) for name in table.columns),
+    )
+    counted = judged.observe(written, F.count_if(is_loaded).alias("rows"))
+    parts = draft.stage_split(counted, loaded=is_loaded, skipped=is_skipped, refused=F.lit(True))
+
+    draft.add(table.name, parts["loaded"])
+    as_delivered = parts["refused"].select(*ARRIVAL_COLUMNS, *_raw_columns(table), "status")
+    draft.add(quarantine_name(table), as_delivered)
+    draft.add(_journal(table), (parts["loaded"] + parts["refused"]).select("record_id"))
+    frames = {name: files.read() for name, files in parts.items()}
+    load = RecordLoad(table, **frames, loaded_rows=written.get["rows"])
     logger.info("Loaded %d rows into %s", load.loaded_rows, table.name)
     return load
 
@@ -72,16 +78,31 @@ def _journal(table: Table) -> str:
     return f"_{table.name}Records"
 
 
-def _with_status(rows: DataFrame, table: Table, worker: DataFrame) -> DataFrame:
-    is_malformed = any_null(table.columns)
-    status = F.when(is_malformed, "malformed")
+def _raw_columns(table: Table) -> dict[str, str]:
+    return {f"raw_{name}": name for name in table.columns}
+
+
+def _with_status(records: DataFrame, table: Table, worker: DataFrame) -> DataFrame:
+    raw_fields = (F.col(name).alias(raw_name) for raw_name, name in _raw_columns(table).items())
+    rows = cleaned(records, table, *ARRIVAL_COLUMNS, *raw_fields, has_key(table).alias("has_key"))
+    status = F.when(~F.col("has_key"), "skipped").when(any_null(table.columns), "malformed")
     if table is WORKER:
-        record_id = F.col("record.record_id")
-        judged = with_group_aggregates(rows, [table.key], first_id=F.min(F.when(~is_malformed, record_id)))
-        status = status.when(F.col("is_stored") | (record_id > F.col("first_id")), "duplicate")
+        known_ids = _contested_ids(well_formed(records, table, "record_id"), worker)
+        status = status.when(F.col("is_stored") | (F.col("record_id") > F.col("first_record")), "duplicate")
     else:
-        judged = rows
+        known_ids = worker.select(F.col("worker_id").alias(table.key), F.lit(True).alias("is_stored"))
         status = status.when(F.col("is_stored").isNull(), "orphan")
-    stored = worker.select(F.col("worker_id").alias(table.key), F.lit(True).alias("is_stored"))
-    flagged = lookup_join(judged, stored, [table.key], "left", like=rows)
+    keys = records.select(strict_integer(table.key).alias(table.key))
+    flagged = lookup_join(rows, known_ids, [table.key], "left", like=keys)
     return flagged.withColumn("status", status.otherwise("loaded"))
+
+
+def _contested_ids(hires: DataFrame, worker: DataFrame) -> DataFrame:
+    """The ids claimed more than once. They are usually few, so that the records need not be shuffled."""
+    claims = stack([worker.select("worker_id"), hires.select("worker_id", "record_id")])
+    per_id = claims.groupBy("worker_id").agg(
+        F.count("*").alias("claims"),
+        F.bool_or(F.col("record_id").isNull()).alias("is_stored"),
+        F.min("record_id").alias("first_record"),
+    )
+    return with_known_size(per_id.where("claims > 1").drop("claims"))

@@ -10,8 +10,9 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payloom.functions.evaluation import where_present
 from payloom.functions.money import sum_or_zero
-from payloom.plans.analysis.bonuses import dated_payments
+from payloom.plans.analysis.bonuses import all_payments
 from payloom.sources.scratch import materialize
 
 HISTORY_YEARS = 6
@@ -46,7 +47,7 @@ def _spending_by_age(worker: DataFrame, bonus: DataFrame, year: int) -> DataFram
     ages = range(HISTORY_YEARS + 1)
     # Valid dates sort as text, so this range reaches the scan and skips the files of other years.
     recent = bonus.where(F.col("bonus_date").between(f"{year - HISTORY_YEARS:04d}", f"{year:04d}-13"))
-    payments = dated_payments(recent).withColumn("age", year - F.year("paid_at"))
+    payments = where_present(all_payments(recent).withColumn("age", year - F.year("paid_at")), "age")
     per_worker = payments.groupBy("worker_id").agg(
         *(F.sum(F.when(F.col("age") == age, F.col("bonus_amount"))).alias(_spent(age)) for age in ages)
     )

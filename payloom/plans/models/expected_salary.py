@@ -11,8 +11,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payloom.functions.text import category
-from payloom.operators.skew import lookup_join, with_known_size
+from payloom.operators.sizes import with_known_size
+from payloom.operators.skew import lookup_join
 from payloom.plans.models.profiles import ModelRun, worker_profiles
 from payloom.session import run_concurrently
 from payloom.sources.scratch import materialize
@@ -21,7 +21,7 @@ from payloom.sources.scratch import materialize
 MAX_LEVELS = 300
 RIDGE_PENALTY = 1e-4
 
-_FACTORS = ["department_group", "title_group"]
+_FACTORS = ["department_label", "title_label"]
 _CELL = [*_FACTORS, "joining_year"]
 _UNKNOWN_YEAR = 0
 
@@ -31,11 +31,10 @@ def expected_salary_model(worker: DataFrame, title: DataFrame) -> ModelRun:
 
     The score is the median absolute gap. The baseline is the department's median training salary.
     """
-    profiles = (
-        worker_profiles(worker, title)
-        .withColumn("title_group", category("title"))
-        .fillna({"title_group": "untitled", "joining_year": _UNKNOWN_YEAR})
-    )
+    # Spark ML refuses an empty label, and an empty name is a department or title like any other.
+    labels = {f"{name}_label": F.concat(F.lit("="), name) for name in ("department", "title")}
+    defaults = {"title_label": "untitled", "joining_year": _UNKNOWN_YEAR}
+    profiles = worker_profiles(worker, title).withColumns(labels).fillna(defaults)
     label = F.when(~F.col("held_out") & (F.col("salary") > 0), F.log("salary"))
     cells = profiles.groupBy(_CELL).agg(F.avg(label).alias("label"), F.count(label).alias("weight"))
     expectations = materialize(_predict(materialize(cells)))

@@ -8,7 +8,8 @@ counted per cell, so no worker is ever compared with another.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payloom.operators.skew import lookup_join, with_known_size
+from payloom.operators.sizes import with_known_size
+from payloom.operators.skew import lookup_join
 from payloom.plans.models.profiles import ModelRun, worker_profiles
 from payloom.schema import DEFAULT_TITLE
 from payloom.sources.scratch import materialize
@@ -29,13 +30,11 @@ def missing_title_model(worker: DataFrame, title: DataFrame) -> ModelRun:
         }
     )
     teaches = F.col("known_title").isNotNull() & ~F.col("held_out")
-    cells = profiles.where(teaches).groupBy(
-        "department", "department_group", "salary_step", "joining_year", "known_title"
-    )
+    cells = profiles.where(teaches).groupBy("department", "salary_step", "joining_year", "known_title")
     votes = materialize(cells.agg(F.count("*").alias("votes")))
     electorates = {
-        "by_salary": (_with_neighbouring_steps(votes), ["department_group", "salary_step"]),
-        "by_year": (votes, ["department_group", "joining_year"]),
+        "by_salary": (_with_neighbouring_steps(votes), ["department", "salary_step"]),
+        "by_year": (votes, ["department", "joining_year"]),
         "by_department": (votes, ["department"]),
     }
 

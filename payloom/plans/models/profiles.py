@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payloom.functions.dates import valid_time
-from payloom.functions.text import category
 from payloom.plans.reports.earnings import latest_titles
 from payloom.sources.scratch import materialize
 
@@ -30,7 +29,6 @@ def worker_profiles(worker: DataFrame, title: DataFrame) -> DataFrame:
             (F.col("worker_id") % HOLD_OUT_ONE_IN == 0).alias("held_out"),
             "salary",
             "department",
-            category("department").alias("department_group"),
             F.year(valid_time("joining_date")).alias("joining_year"),
             "title",
             "title_since",

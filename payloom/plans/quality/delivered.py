@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payloom.functions.text import strict_integer, trimmed
-from payloom.operators.groups import stack
+from payloom.operators.unions import stack
 from payloom.plans.loading.cleaning import carried_ids, has_key
 from payloom.schema import BONUS, CHILD_TABLES, TITLE, WORKER, Table
 

@@ -3,31 +3,34 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payloom.operators.groups import stack
-from payloom.plans.loading.cleaning import has_key, well_formed
-from payloom.schema import PAY_TABLES, WORKER, Table
-from payloom.sources.csv_export import file_headers, records_from_lines
+from payloom.functions.csv_text import field_value, header_position
+from payloom.operators.unions import stack
+from payloom.plans.loading.cleaning import well_formed
+from payloom.schema import PAY_TABLES, WORKER
+from payloom.sources.csv_export import belongs_to, below_headers, file_headers, with_fields
 
 
 def csv_file_audit(lines: DataFrame) -> DataFrame:
     """Per file of a line table: what its header lacks or adds, and the records a load would skip or cut."""
-    return stack(_audit_folder(lines, table) for table in PAY_TABLES)
-
-
-def _audit_folder(lines: DataFrame, table: Table) -> DataFrame:
-    expected = [name.upper() for name in table.columns]
-    headers = file_headers(lines, table)
+    expected = F.coalesce(
+        *(F.when(belongs_to(table), F.lit([name.upper() for name in table.columns])) for table in PAY_TABLES)
+    )
+    exported = lines.where(expected.isNotNull())
+    headers = file_headers(exported).withColumn("expected", expected)
     header_faults = headers.select(
         "file_name",
-        F.array_join(F.array_except(F.lit(expected), "names"), ",").alias("missing_columns"),
-        F.size(F.filter("names", lambda name: ~name.isin(expected))).alias("unknown_columns"),
+        F.array_join(F.array_except("expected", "names"), ",").alias("missing_columns"),
+        F.size(F.filter("names", lambda name: ~F.array_contains("expected", name))).alias("unknown_columns"),
     )
-    files = records_from_lines(lines, table, headers).groupBy("file_name")
+    key_position = header_position(F.col("names"), F.col("expected")[0]).alias("key_position")
+    layouts = headers.select("file_name", "header_no", key_position, F.size("names").alias("width"))
+    key = F.coalesce(field_value(F.get("fields", "key_position")), F.lit(""))
+    files = with_fields(below_headers(exported, layouts)).groupBy("file_name")
     counts = files.agg(
         F.count("*").alias("records"),
-        F.count_if(~has_key(table)).alias("keyless_records"),
-        F.count_if(F.col("surplus_fields") < 0).alias("short_records"),
-        F.count_if(F.col("surplus_fields") > 0).alias("long_records"),
+        F.count_if(key == "").alias("keyless_records"),
+        F.count_if(F.size("fields") < F.col("width")).alias("short_records"),
+        F.count_if(F.size("fields") > F.col("width")).alias("long_records"),
     )
     return header_faults.join(counts, "file_name", "left").fillna(0)
 

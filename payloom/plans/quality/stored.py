@@ -1,46 +1,39 @@
 """Audits of the stored tables."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payloom.functions.dates import has_date_shape, valid_time
 from payloom.functions.text import full_name
-from payloom.operators.groups import stack
+from payloom.operators.unions import stack
 from payloom.plans.reports.earnings import referenced_workers, rows_per_worker, with_earnings
 
 
 def date_text_audit(worker: DataFrame, bonus: DataFrame, title: DataFrame) -> DataFrame:
-    """Per table: how many dates are valid, impossible, empty or of another form, and their range."""
+    """Per table: how many dates are valid, impossible, empty or of another form, and their range.
+
+    Most rows share their date with many others, so the texts are counted first and judged once each.
+    """
     dates = {
-        "worker": worker.select("joining_date"),
-        "bonus": bonus.select("bonus_date"),
-        "title": title.select("affected_from"),
+        "worker": (worker, "joining_date"),
+        "bonus": (bonus, "bonus_date"),
+        "title": (title, "affected_from"),
     }
-    return stack(_date_forms(name, rows.toDF("text")) for name, rows in dates.items()).where("row_count > 0")
-
-
-def _date_forms(table_name: str, texts: DataFrame) -> DataFrame:
-    """All forms are tallied in one ungrouped aggregation; a grouped minimum of text would sort the table."""
-    text = F.col("text")
+    texts = stack(
+        rows.groupBy(F.col(column).alias("text")).count().withColumn("table_name", F.lit(name))
+        for name, (rows, column) in dates.items()
+    )
     form = (
-        F.when(valid_time(text).isNotNull(), "valid")
-        .when(has_date_shape(text), "impossible")
-        .when(text == "", "empty")
+        F.when(valid_time("text").isNotNull(), "valid")
+        .when(has_date_shape("text"), "impossible")
+        .when(F.col("text") == "", "empty")
         .otherwise("other")
     )
-
-    def tally(name: str) -> Column:
-        of_this_form = F.when(F.col("form") == name, text)
-        return F.struct(
-            F.lit(table_name).alias("table_name"),
-            F.lit(name).alias("form"),
-            F.count(of_this_form).alias("row_count"),
-            F.min(of_this_form).alias("lowest_text"),
-            F.max(of_this_form).alias("highest_text"),
-        )
-
-    tallies = F.array(*map(tally, ["valid", "impossible", "empty", "other"]))
-    return texts.withColumn("form", form).agg(tallies.alias("tallies")).select(F.inline("tallies"))
+    return texts.groupBy("table_name", form.alias("form")).agg(
+        F.sum("count").alias("row_count"),
+        F.min("text").alias("lowest_text"),
+        F.max("text").alias("highest_text"),
+    )
 
 
 def uncovered_workers(worker: DataFrame, bonus: DataFrame, title: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payloom.functions.money import rounded_mean, rounded_ratio, sum_or_zero
-from payloom.operators.groups import stack
+from payloom.operators.unions import side_by_side, stack
 from payloom.plans.reports.directory import earnings_leaderboard
 from payloom.plans.reports.earnings import summed_bonuses, with_earnings
 from payloom.session import run_concurrently
@@ -29,13 +29,13 @@ _OVERVIEW_COLUMNS = [
 def table_counts(worker: DataFrame, bonus: DataFrame, title: DataFrame) -> DataFrame:
     """One row with the number of rows in each pay table."""
     tables = {"worker_rows": worker, "bonus_rows": bonus, "title_rows": title}
-    return _side_by_side([rows.agg(F.count("*").alias(name)) for name, rows in tables.items()])
+    return side_by_side(rows.agg(F.count("*").alias(name)) for name, rows in tables.items())
 
 
 def company_kpis(worker: DataFrame, bonus: DataFrame) -> DataFrame:
     """One row: headcount, mean salary and the sum of all bonuses, those of unknown workers included."""
     staff = worker.agg(F.count("*").alias("total_workers"), rounded_mean("salary").alias("avg_salary"))
-    return _side_by_side([staff, bonus.agg(sum_or_zero("bonus_amount").alias("total_bonus"))])
+    return side_by_side([staff, bonus.agg(sum_or_zero("bonus_amount").alias("total_bonus"))])
 
 
 def department_payroll(worker: DataFrame) -> DataFrame:
@@ -89,9 +89,3 @@ def write_dashboard(tables: Snapshot, output_dir: str) -> DataFrame:
     }
     labelled = (rows.withColumn("section", F.lit(name)) for name, rows in sections.items())
     return stack(labelled).select(_OVERVIEW_COLUMNS)
-
-
-def _side_by_side(figures: list[DataFrame]) -> DataFrame:
-    """Merge frames of one row each, with different columns, into one row."""
-    rows = stack(figures)
-    return rows.agg(*(F.max(name).alias(name) for name in rows.columns))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from payloom.functions.money import rounded_mean
 from payloom.functions.text import full_name
-from payloom.operators.groups import ordered_lists, stack, top_per_group
+from payloom.operators.groups import ordered_lists, top_per_group
 from payloom.operators.skew import with_group_aggregates
+from payloom.operators.unions import stack
 from payloom.plans.reports.earnings import bonus_totals, summed_bonuses, with_earnings, with_titles
 from payloom.schema import BONUS, TITLE, WORKER, Table
 from payloom.session import run_concurrently
@@ -55,10 +56,10 @@ def top_bonus_department(worker: DataFrame, bonus: DataFrame) -> DataFrame:
 
 def top_earners_by_department(worker: DataFrame, bonus: DataFrame) -> DataFrame:
     """The workers with the highest salary plus bonuses in each department, ties kept."""
-    leaders = top_per_group(with_earnings(worker, bonus), ["department"], "total_earnings")
-    return leaders.select(
+    earners = with_earnings(worker, bonus).select(
         "department", "worker_id", full_name().alias("full_name"), "salary", "total_bonus", "total_earnings"
-    ).orderBy("department", "worker_id")
+    )
+    return top_per_group(earners, ["department"], "total_earnings").orderBy("department", "worker_id")
 
 
 def top_title_by_department(worker: DataFrame, title: DataFrame) -> DataFrame:

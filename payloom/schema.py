@@ -22,6 +22,9 @@ TIME = TimestampNTZType()
 
 DEFAULT_TITLE = "Executive"
 
+# What every delivered record is given on arrival.
+ARRIVAL_COLUMNS = {"record_id": INTEGER, "delivery_no": INTEGER, "received_at": TIME}
+
 
 def _struct(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
@@ -71,8 +74,7 @@ class Table:
 
     @property
     def raw_schema(self) -> StructType:
-        fields = dict.fromkeys(self.columns, TEXT)
-        return _struct(record_id=INTEGER, delivery_no=INTEGER, received_at=TIME, **fields)
+        return _struct(**ARRIVAL_COLUMNS, **dict.fromkeys(self.columns, TEXT))
 
 
 _WORKER_VALUES = dict(first_name=TEXT, last_name=TEXT, salary=INTEGER, joining_date=TEXT, department=TEXT)

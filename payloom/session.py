@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -54,8 +55,10 @@ def run_concurrently(
 ) -> list[Result]:
     """Run an independent Spark action per item side by side, so the tail of one job leaves no core idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        # Wrapping per item gives each job its own copy of the caller's job group and tags.
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        # Wrapping per item gives each job its own copy of the caller's job group, tags and scratch scope.
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items
+        ]
         return [future.result() for future in futures]
 
 

@@ -1,4 +1,4 @@
-"""Reading a CSV export: folders ``worker/``, ``bonus/`` and ``title/`` whose files each have a header.
+"""Reading a CSV export, which has per table a file such as ``worker.csv`` or a folder such as ``worker/``.
 
 The files go through Spark's text source because its CSV source cannot do three things that a load
 depends on: bind columns by each file's own header, tell an empty field from an absent one, and split a
@@ -12,16 +12,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.functions.csv_text import (
+    cut_fields,
     ends_inside_quotes,
+    field_value,
     header_names,
-    header_positions,
-    split_fields,
+    header_position,
     split_records,
 )
 from payloom.functions.evaluation import once
 from payloom.functions.text import without_suffix
 from payloom.operators.ordered import OrderedGroups, last_before, running_sum
-from payloom.operators.skew import lookup_join, with_known_size
+from payloom.operators.sizes import with_known_size
+from payloom.operators.skew import lookup_join
 from payloom.schema import Table
 from payloom.sources.filesystem import FileSystem, literal_glob
 from payloom.sources.scratch import materialize
@@ -31,10 +33,10 @@ DEFAULT_WHOLE_FILE_BYTES = 32 << 20
 
 
 def read_records(spark: SparkSession, export_dir: str, table: Table) -> DataFrame:
-    """Read a table's folder as text records: ``file_name``, the table's columns and ``surplus_fields``.
+    """Read a table's files as text records: ``file_name``, the table's columns and ``surplus_fields``.
 
     Nothing is trimmed or parsed. An empty field is ``''``; one that the header or a short line lacks is
-    null. A folder that is missing or has no files gives no records.
+    null. A table without files has no records.
     """
     small_files, large_file_lines = _scan(spark, export_dir, table)
     header = without_suffix(F.get("lines", 0), "\r")
@@ -48,7 +50,7 @@ def read_records(spark: SparkSession, export_dir: str, table: Table) -> DataFram
 
 
 def read_lines(spark: SparkSession, export_dir: str, table: Table) -> DataFrame:
-    """Read a table's folder as a line table."""
+    """Read a table's files as a line table."""
     small_files, large_file_lines = _scan(spark, export_dir, table)
     numbered = small_files.select("file_name", _numbered_lines()).dropna()
     line_no = F.struct(F.lit(0).alias("split"), "row").alias("line_no")
@@ -56,25 +58,32 @@ def read_lines(spark: SparkSession, export_dir: str, table: Table) -> DataFrame:
     return lines if large_file_lines is None else lines.unionByName(large_file_lines)
 
 
-def file_headers(lines: DataFrame, table: Table) -> DataFrame:
-    """Per file of the table's folder in a line table: its header's ``header_no`` and column ``names``."""
-    files = _in_folder(lines, table).groupBy("file_name")
+def belongs_to(table: Table) -> Column:
+    """Whether the row's ``file_name`` is one of the table's files."""
+    return F.col("file_name").startswith(f"{table.folder}/") | (F.col("file_name") == f"{table.folder}.csv")
+
+
+def file_headers(lines: DataFrame) -> DataFrame:
+    """Per file of a line table: its header's ``header_no`` and column ``names``."""
+    files = lines.groupBy("file_name")
     first = files.agg(F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("header"))
     return with_known_size(first).withColumn("names", header_names(F.col("header"))).drop("header")
 
 
-def records_from_lines(lines: DataFrame, table: Table, headers: DataFrame | None = None) -> DataFrame:
-    """The records of the table's folder in a line table, in the form that ``read_records`` gives.
+def below_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The lines that are not headers, each with the columns that ``headers`` has for its file."""
+    return lookup_join(lines, headers, ["file_name"]).where(F.col("line_no") > F.col("header_no"))
 
-    Pass the ``file_headers`` if you have them already.
-    """
-    layouts = _with_layout(file_headers(lines, table) if headers is None else headers, table)
-    with_layout = lookup_join(_in_folder(lines, table), layouts, ["file_name"])
-    return _bind(with_layout.where(F.col("line_no") > F.col("header_no")), table)
+
+def with_fields(lines: DataFrame) -> DataFrame:
+    """The lines that are not empty, with their ``fields`` as ``cut_fields`` gives them."""
+    return lines.where(F.col("line") != "").withColumn("fields", once(cut_fields(F.col("line"))))
 
 
-def _in_folder(lines: DataFrame, table: Table) -> DataFrame:
-    return lines.where(F.col("file_name").startswith(f"{table.folder}/"))
+def records_from_lines(lines: DataFrame, table: Table) -> DataFrame:
+    """The table's records in a line table, in the form that ``read_records`` gives."""
+    own = lines.where(belongs_to(table))
+    return _bind(below_headers(own, _with_layout(file_headers(own), table)), table)
 
 
 def _numbered_lines() -> Column:
@@ -88,25 +97,26 @@ def _without_line_ends(lines: DataFrame) -> DataFrame:
 
 def _with_layout(headers: DataFrame, table: Table) -> DataFrame:
     """Work out once per file where the table's columns are."""
-    positions = header_positions(F.col("names"), [name.upper() for name in table.columns])
+    wanted = F.lit([name.upper() for name in table.columns])
+    positions = F.transform(wanted, lambda name: header_position(F.col("names"), name))
     return headers.withColumns({"width": F.size("names"), "positions": positions}).drop("names")
 
 
 def _bind(lines: DataFrame, table: Table) -> DataFrame:
-    split = lines.where(F.col("line") != "").withColumn("fields", once(split_fields(F.col("line"))))
-    return split.select(
-        "file_name",
-        *(F.get("fields", F.col("positions")[index]).alias(name) for index, name in enumerate(table.columns)),
-        (F.size("fields") - F.col("width")).alias("surplus_fields"),
+    values = (
+        field_value(F.get("fields", F.col("positions")[index])).alias(name)
+        for index, name in enumerate(table.columns)
     )
+    surplus_fields = (F.size("fields") - F.col("width")).alias("surplus_fields")
+    return with_fields(lines).select("file_name", *values, surplus_fields)
 
 
 def _scan(spark: SparkSession, export_dir: str, table: Table) -> tuple[DataFrame, DataFrame | None]:
     """Small files as one row each with an array of ``lines``; the others, if any, as a line table."""
     filesystem = FileSystem(spark, export_dir)
     root = filesystem.qualify(export_dir).rstrip("/")
-    folder = f"{root}/{table.folder}"
-    paths = [literal_glob(folder)] if filesystem.exists(folder) else []
+    places = f"{root}/{table.folder}", f"{root}/{table.folder}.csv"
+    paths = [literal_glob(place) for place in places if filesystem.exists(place)]
     limit = int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
     is_large = F.col("_metadata.file_size") > limit
     file_name = _path_below(root).alias("file_name")

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterator
 from urllib.parse import unquote, urlsplit
 
 from py4j.protocol import Py4JJavaError
@@ -20,6 +21,12 @@ def path_from_uri(uri: str) -> str:
     return f"{parts.scheme}:{authority}{unquote(parts.path)}"
 
 
+def ancestors(path: str) -> Iterator[str]:
+    """The folders above a path, nearest first."""
+    while path := path.rpartition("/")[0]:
+        yield path
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``."""
 
@@ -70,9 +77,17 @@ class FileSystem:
             self._files.delete(pending, False)
             raise FileExistsError(path) from error
 
-    def make_temporary_folder(self, parent: str) -> str:
-        """Create a folder with a new name under ``parent``. It is removed when the application ends."""
-        folder = self._path(f"{parent}/temporary-{uuid.uuid4().hex}")
-        self._files.mkdirs(folder)
-        self._files.deleteOnExit(folder)
-        return folder.toString()
+
+class TemporaryFolder(FileSystem):
+    """A folder with a new name under ``parent``. It is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent)
+        self.path = f"{parent}/temporary-{uuid.uuid4().hex}"
+        self._folder = self._path(self.path)
+        self._files.mkdirs(self._folder)
+        self._files.deleteOnExit(self._folder)
+
+    def remove(self) -> None:
+        self._files.delete(self._folder, True)
+        self._files.cancelDeleteOnExit(self._folder)

@@ -3,14 +3,17 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payloom.sources.filesystem import FileSystem, literal_glob
+from payloom.sources.filesystem import TemporaryFolder, literal_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines of the cluster can reach. Only a local session may leave it unset."""
@@ -30,13 +33,16 @@ def new_location(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute the frame once, into a Parquet table that lasts as long as the application.
+    """Compute the frame once, into a Parquet table in the shared folder.
 
-    This cuts the lineage and gives Spark's planner the real size of the rows.
+    This cuts the lineage and gives Spark's planner the real size of the rows. The table lasts until the
+    enclosing ``scratch_scope`` ends, or else as long as the application.
     """
     spark = frame.sparkSession
-    parent = shared_folder(spark)
-    path = f"{FileSystem(spark, parent).make_temporary_folder(parent)}/rows"
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    path = f"{folder.path}/rows"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(literal_glob(path))
 
@@ -50,10 +56,8 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache the frame for the actions inside the block. Lost partitions are computed again."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()
+def scratch_scope() -> Iterator[None]:
+    """Remove what the block materializes when it ends, so that a job running for months leaves no litter."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield

@@ -14,18 +14,19 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from payloom.schema import BONUS, PAY_TABLES, TITLE, WORKER
+from payloom.schema import BONUS, PAY_TABLES, TITLE, WORKER, pay_table
 from payloom.session import run_concurrently
-from payloom.sources.filesystem import FileSystem, literal_glob, path_from_uri
+from payloom.sources.buckets import read_bucketed, write_bucketed
+from payloom.sources.filesystem import FileSystem, ancestors, literal_glob, path_from_uri
 
 INTERNAL_PREFIX = "_"
 
@@ -46,32 +47,47 @@ class Located(NamedTuple):
 
 @dataclass(frozen=True)
 class FileSet:
-    """Parquet files or folders that are read as one table."""
+    """Parquet files or folders that are read as one table. A single folder may be in ``buckets``."""
 
     spark: SparkSession
     schema: StructType
     paths: tuple[str, ...] = ()
+    buckets: int = 0
 
     def read(self) -> DataFrame:
+        if self.buckets:
+            return read_bucketed(self.spark, self.schema, *self.paths, self.buckets)
         return self.spark.read.schema(self.schema).parquet(*map(literal_glob, self.paths))
 
     def with_schema(self, schema: StructType) -> FileSet:
         """The same files read with other columns. Those that a file lacks are null."""
         return replace(self, schema=schema)
 
+    def select(self, *columns: str) -> FileSet:
+        """The same files read with only these columns."""
+        return self.with_schema(StructType([self.schema[name] for name in columns]))
+
     def __add__(self, other: FileSet) -> FileSet:
-        return replace(self, paths=self.paths + other.paths)
+        return self._with_paths(self.paths + other.paths)
 
     def locate(self, find: Callable[[DataFrame], DataFrame]) -> Located:
-        """Count the rows that ``find`` keeps and name their files, so that a change rewrites no others."""
+        """Count the rows that ``find`` keeps and name their files, so that a change rewrites no others.
+
+        Only the folders that hold such rows are listed file by file.
+        """
         if not self.paths:
             return Located(0, self, self)
-        rows = self.read()
-        per_file = find(rows.withColumn("_file", F.col("_metadata.file_path"))).groupBy("_file").count()
-        found = {path_from_uri(uri): count for uri, count in per_file.collect()}
-        others = set(map(path_from_uri, rows.inputFiles())) - found.keys()
-        touched, untouched = (replace(self, paths=tuple(sorted(paths))) for paths in (found, others))
-        return Located(sum(found.values()), touched, untouched)
+        rows = self.read().withColumn("_file", F.col("_metadata.file_path"))
+        found = {path_from_uri(uri): count for uri, count in find(rows).groupBy("_file").count().collect()}
+        above_found = {ancestor for path in found for ancestor in ancestors(path)}
+        kept = [path for path in self.paths if path not in found and path not in above_found]
+        if mixed := [path for path in self.paths if path in above_found]:
+            neighbours = map(path_from_uri, self._with_paths(mixed).read().inputFiles())
+            kept += sorted(path for path in neighbours if path not in found)
+        return Located(sum(found.values()), self._with_paths(sorted(found)), self._with_paths(kept))
+
+    def _with_paths(self, paths: Sequence[str]) -> FileSet:
+        return self if tuple(paths) == self.paths else FileSet(self.spark, self.schema, tuple(paths))
 
 
 @dataclass
@@ -131,11 +147,27 @@ class Draft(Snapshot):
 
     location: str
 
-    def stage(self, rows: DataFrame) -> FileSet:
+    def stage(self, rows: DataFrame, buckets: int = 0) -> FileSet:
         """Write rows to a new folder that belongs to no table yet, where they can be checked."""
-        path = f"{self.location}/data/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return FileSet(self.spark, rows.schema.toNullable(), (path,))
+        path = self._new_folder()
+        if buckets:
+            write_bucketed(rows, path, buckets)
+        else:
+            rows.write.parquet(path)
+        return FileSet(self.spark, rows.schema.toNullable(), (path,), buckets)
+
+    def stage_split(self, rows: DataFrame, **parts: Column) -> dict[str, FileSet]:
+        """Stage each row in the first part whose condition it meets, computing the rows only once."""
+        path = self._new_folder()
+        # Each task sorts its rows by part, which is quickest on a number.
+        part = F.coalesce(*(F.when(belongs, number) for number, belongs in enumerate(parts.values())))
+        rows.withColumn("part", part).write.partitionBy("part").parquet(path)
+        filesystem, schema = FileSystem(self.spark, path), rows.schema.toNullable()
+        folders = {name: f"{path}/part={number}" for number, name in enumerate(parts)}
+        return {
+            name: FileSet(self.spark, schema, (folder,) if filesystem.exists(folder) else ())
+            for name, folder in folders.items()
+        }
 
     def stage_all(self, frames: dict[str, DataFrame]) -> dict[str, FileSet]:
         """Stage several frames side by side."""
@@ -162,6 +194,9 @@ class Draft(Snapshot):
         for table in PAY_TABLES:
             self.ensure(table.name, table.schema)
 
+    def _new_folder(self) -> str:
+        return f"{self.location}/data/{uuid.uuid4().hex}"
+
 
 class Store:
     """The tables kept at one location. It exists once a first version has been published."""
@@ -193,11 +228,19 @@ class Store:
         if (draft.tables, draft.progress) != (base.tables, base.progress):
             self._publish(draft)
 
-    def compact(self) -> Snapshot:
-        """Rewrite each table as one folder inside the store, merging the small files of many appends."""
+    def compact(self, buckets: int = 0) -> Snapshot:
+        """Rewrite each table as one folder inside the store, merging the small files of many appends.
+
+        With ``buckets``, the pay tables are bucketed by worker id. Until a table is changed again, reports
+        then sum and join it without a shuffle.
+        """
         with self.edit() as draft:
-            for name, files in draft.stage_all({name: draft.read(name) for name in draft.tables}).items():
+
+            def rewrite(name: str) -> None:
+                files = draft.stage(draft.read(name), buckets if pay_table(name) else 0)
                 draft.put(name, files.with_schema(draft.files(name).schema))
+
+            run_concurrently(self.spark, rewrite, list(draft.tables))
         return draft
 
     def _publish(self, draft: Draft) -> None:
@@ -211,11 +254,11 @@ class Store:
     def _entry(self, files: FileSet) -> dict:
         """Paths inside the store are listed relative to it, so that the store can be moved."""
         paths = [path.removeprefix(f"{self.location}/") for path in files.paths]
-        return {"schema": files.schema.jsonValue(), "paths": paths}
+        return {"schema": files.schema.jsonValue(), "paths": paths, "buckets": files.buckets}
 
     def _file_set(self, entry: dict) -> FileSet:
         paths = (path if ":" in path else f"{self.location}/{path}" for path in entry["paths"])
-        return FileSet(self.spark, StructType.fromJson(entry["schema"]), tuple(paths))
+        return FileSet(self.spark, StructType.fromJson(entry["schema"]), tuple(paths), entry["buckets"])
 
     def _version_path(self, version: int) -> str:
         return f"{self.location}/versions/{version:012d}.json"

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from payloom.functions.dates import days, epoch_seconds
-from payloom.operators.groups import stack
 from payloom.operators.skew import lookup_join
+from payloom.operators.unions import stack
 from payloom.plans.changes.mutations import remove_keys
 from payloom.plans.loading.cleaning import carried_ids
 from payloom.schema import BONUS, WORKER
-from payloom.sources.scratch import cached
 from payloom.sources.store import Draft, Snapshot, Store
 from payloom.streaming.sink import start_stream
 
@@ -70,12 +69,11 @@ def _settle_batch(draft: Draft, arrivals: DataFrame) -> None:
 
     is_orphan = F.col("status") == "orphan"
     is_overdue = epoch_seconds(F.col("received_at") + days(WAIT_DAYS)) < now
-    with cached(_judge(stack(open_cases), draft.read(_HIRES))) as verdicts:
-        places = {RELEASED: ~is_orphan, HELD: is_orphan & ~is_overdue, ORPHANS: is_orphan & is_overdue}
-        staged = draft.stage_all({name: verdicts.where(belongs) for name, belongs in places.items()})
-    draft.add(RELEASED, staged[RELEASED])
-    draft.add(ORPHANS, staged[ORPHANS])
-    draft.put(HELD, staged[HELD])
+    verdicts = _judge(stack(open_cases), draft.read(_HIRES))
+    parts = draft.stage_split(verdicts, released=~is_orphan, overdue=is_overdue, held=~is_overdue)
+    draft.add(RELEASED, parts["released"])
+    draft.add(ORPHANS, parts["overdue"])
+    draft.put(HELD, parts["held"])
 
 
 def _reopen(draft: Draft, name: str, hired: DataFrame) -> DataFrame:

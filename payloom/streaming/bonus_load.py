@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from payloom.functions.money import sum_or_zero
-from payloom.operators.groups import stack
-from payloom.plans.loading.cleaning import has_key
+from payloom.operators.unions import stack
 from payloom.plans.loading.quarantine import load_records
 from payloom.schema import BONUS
 from payloom.sources.store import Draft, Snapshot, Store
@@ -27,16 +26,10 @@ def start(records: DataFrame, store: Store, interval: str | None = None) -> Stre
 def _load_batch(draft: Draft, records: DataFrame) -> None:
     """The tallies are counted in the files just written, and published with them."""
     load = load_records(draft, BONUS, records)
-    outcomes = stack(
-        [
-            load.loaded.select("delivery_no", F.lit("loaded").alias("status"), "bonus_amount"),
-            load.refused.select("delivery_no", "status"),
-            records.where(~has_key(BONUS)).select("delivery_no", F.lit("skipped").alias("status")),
-        ]
-    )
+    outcomes = stack([load.loaded, load.refused, load.skipped])
     tallies = outcomes.groupBy("delivery_no").agg(
         *(F.count_if(F.col("status") == status).alias(status) for status in _STATUSES),
-        sum_or_zero("bonus_amount").alias("loaded_amount"),
+        sum_or_zero(F.when(F.col("status") == "loaded", F.col("bonus_amount"))).alias("loaded_amount"),
     )
     draft.add(_TALLIES, draft.stage(tallies))
 

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from payloom.functions.money import rounded_ratio, sum_or_zero
-from payloom.operators.groups import stack
+from payloom.operators.unions import stack
 from payloom.plans.reports.earnings import bonus_totals
-from payloom.sources.scratch import cached
 from payloom.sources.store import Draft, Snapshot, Store
 from payloom.streaming.sink import start_stream
 
@@ -38,12 +37,10 @@ def _add_batch(draft: Draft, bonus: DataFrame) -> None:
         .join(counted_before, "worker_id", "left")
         .fillna({"recipient_count": 1})
     )
-    with cached(paid):
-        first_paid = paid.where(F.col("recipient_count") == 1).select("worker_id")
-        totals = _add_up(stack([draft.read(RESULT), paid]))
-        staged = draft.stage_all({RESULT: totals, _RECIPIENTS: first_paid})
-    draft.put(RESULT, staged[RESULT])
-    draft.add(_RECIPIENTS, staged[_RECIPIENTS])
+    parts = draft.stage_split(paid, first=F.col("recipient_count") == 1, again=F.lit(True))
+    draft.add(_RECIPIENTS, parts["first"])
+    contributions = stack([draft.read(RESULT), (parts["first"] + parts["again"]).read()])
+    draft.put(RESULT, draft.stage(_add_up(contributions)))
 
 
 def _add_up(contributions: DataFrame) -> DataFrame:

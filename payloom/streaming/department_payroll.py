@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from payloom.operators.groups import stack
 from payloom.operators.skew import lookup_join
+from payloom.operators.unions import stack
 from payloom.plans.changes.change_log import final_workers, runnable_changes
 from payloom.plans.changes.mutations import remove_keys
 from payloom.plans.reports.dashboard import department_payroll, with_mean_salary

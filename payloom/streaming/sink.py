@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from payloom.sources.filesystem import FileSystem
+from payloom.sources.scratch import scratch_scope
 from payloom.sources.store import Draft, Store, StoreError
 
 
@@ -27,7 +28,7 @@ def start_stream(
         raise StoreError(f"{checkpoint} is gone, so it is unknown which input the store has seen")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with store.edit() as draft:
+        with scratch_scope(), store.edit() as draft:
             if batch_id > draft.progress.get(name, -1):
                 draft.progress[name] = batch_id
                 apply_batch(draft, batch)

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from payloom.operators.skew import GROUP_ROWS_SETTING
+from payloom.operators.sizes import GROUP_ROWS_SETTING
 from payloom.schema import INPUT_SCHEMAS
 from payloom.sources.csv_export import WHOLE_FILE_BYTES_SETTING
 

@@ -1,6 +1,8 @@
 import csv
+import re
+from contextlib import suppress
 from datetime import date, datetime
-from itertools import product
+from itertools import combinations_with_replacement, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +17,19 @@ from tests.awkward_data import BAD_INTEGERS, INVALID_DATES, VALID_DATES
 
 def evaluate(spark, function, texts):
     frame = local_frame(spark, [(text,) for text in texts], "text string")
-    return dict(frame.select("text", function(F.col("text"))).collect())
+    return dict(frame.select("text", function("text")).collect())
+
+
+def fields_of(column):
+    return split_fields(F.col(column))
+
+
+def mutations(text, symbols):
+    """The text with any one or two of its characters replaced."""
+    for places in combinations_with_replacement(range(len(text)), 2):
+        for replacements in product(symbols, repeat=2):
+            changed = dict(zip(places, replacements, strict=True))
+            yield "".join(changed.get(place, symbol) for place, symbol in enumerate(text))
 
 
 def test_trimming_removes_only_outer_spaces_and_quotes(spark):
@@ -29,6 +43,23 @@ def test_integers_are_signed_ascii_digits_within_64_bits(spark):
     assert evaluate(spark, strict_integer, expected) == expected
 
 
+def test_every_short_text_is_an_integer_exactly_if_it_matches_the_pattern(spark, either_plan):
+    texts = ["".join(symbols) for length in range(5) for symbols in product('07+-. "\t\x7feL', repeat=length)]
+    matches = {text: re.fullmatch(r'[ "]*([+-]?[0-9]+)[ "]*', text) for text in texts}
+    expected = {text: match and int(match[1]) for text, match in matches.items()}
+    assert evaluate(spark, strict_integer, texts) == expected
+
+
+def test_no_near_miss_passes_as_a_date(spark):
+    def parsed(text):
+        if re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", text, re.ASCII):
+            with suppress(ValueError):
+                return datetime(*map(int, re.findall(r"\d+", text)))
+
+    texts = set(mutations("2024-02-29 10:20:30", [*"03-+:. \t\x7fTZé", ""]))
+    assert evaluate(spark, valid_time, texts) == {text: parsed(text) for text in texts}
+
+
 def test_dates_must_be_exact_and_real(spark, either_plan):
     expected = {text: datetime.fromisoformat(text) for text in VALID_DATES} | dict.fromkeys(INVALID_DATES)
     assert evaluate(spark, valid_time, expected) == expected
@@ -65,9 +96,9 @@ def test_wildcards_ignore_only_ascii_case(spark, pattern, expected):
 
 def test_every_short_record_splits_as_in_the_csv_module(spark):
     records = ["".join(symbols) for length in range(7) for symbols in product('a,"\\', repeat=length)]
-    assert evaluate(spark, split_fields, records) == {text: next(csv.reader([text])) for text in records}
+    assert evaluate(spark, fields_of, records) == {text: next(csv.reader([text])) for text in records}
 
 
 def test_a_very_long_field_is_kept_whole(spark):
     record = '"' + 'a"",' * 100_000 + '",z'
-    assert evaluate(spark, split_fields, [record]) == {record: ['a",' * 100_000, "z"]}
+    assert evaluate(spark, fields_of, [record]) == {record: ['a",' * 100_000, "z"]}

@@ -110,3 +110,10 @@ def test_loading_again_adds_only_the_records_delivered_since(spark, store, compa
         report = queries.load_bonuses(spark, company_dir, store.location)
         assert bag(report) == bag([(record_id, "loaded", 2, 5, "")])
     assert bag(store.snapshot().bonus) == bag([*SMALL_COMPANY["bonus"], (2, 5, ""), (2, 5, "")])
+
+
+def test_an_export_may_be_one_file_per_table(store, tmp_path, either_plan):
+    files = {name.replace("/a.csv", ".csv"): text for name, text in EXPORT.items()}
+    outcome = reload_store(store, write_files(tmp_path / "export", files))
+    totals = [("Worker", True, 2, 100), ("Bonus", True, 2, 50), ("Title", True, 0, None)]
+    assert bag(outcome.report()) == bag(totals)

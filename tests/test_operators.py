@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from payloom.operators.graphs import connected_components, shortest_paths
-from payloom.operators.groups import exact_percentiles
+from payloom.operators.groups import exact_percentiles, top_per_group
 from payloom.operators.ordered import (
     SLICE,
     OrderedGroups,
@@ -16,7 +16,8 @@ from payloom.operators.ordered import (
     running_sum,
     tied_rows,
 )
-from payloom.operators.skew import GROUP_ROWS_SETTING, find_hot_keys, lookup_join, with_group_aggregates
+from payloom.operators.sizes import GROUP_ROWS_SETTING
+from payloom.operators.skew import find_hot_keys, lookup_join, with_group_aggregates
 from payloom.session import local_frame
 from tests.support import bag, settings
 
@@ -119,3 +120,19 @@ def test_shortest_paths_around_a_ring(spark):
     edges = local_frame(spark, [(node, (node + 1) % 21) for node in ring], "source long, target long")
     expected = [(start, end, (end - start) % 21) for start in ring for end in ring if start != end]
     assert bag(shortest_paths(edges)) == bag(expected)
+
+
+def test_rows_without_a_position_are_spread_and_come_first(skewed):
+    undated = skewed.withColumn("at", F.when(F.col("id") < 4, F.col("id")))
+    totals = OrderedGroups(undated, ["key"], ["at"]).annotate(undated, total=running_sum(F.lit(1)))
+    assert largest_task_share(totals) < 0.5
+    expected = [(None, ROWS // 2 - 2), (0, ROWS // 2 - 1), (2, ROWS // 2)]
+    assert bag(totals.where("key = 0").select("at", "total").distinct()) == bag(expected)
+
+
+def test_leaders_that_all_tie_are_kept_and_spread(skewed):
+    scored = skewed.withColumn("score", F.when(F.col("key") == 0, 1).otherwise(F.col("id")))
+    leaders = top_per_group(scored, ["key"], "score")
+    highest = scored.groupBy("key").agg(F.max("score").alias("score"))
+    assert largest_task_share(leaders) < 0.5
+    assert bag(leaders.select("id")) == bag(scored.join(highest, ["key", "score"]).select("id"))

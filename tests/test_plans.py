@@ -42,8 +42,14 @@ def test_a_bound_value_reaches_the_scan(spark, company_dir):
 
 @pytest.mark.parametrize("name", ["monthly_bonus_trend", "repeated_bonus_payments", "bonus_ledger"])
 def test_each_date_is_parsed_once(spark, company_dir, name):
-    assert final_plan(spark, company_dir, name).count("RLIKE(") == 1
+    assert final_plan(spark, company_dir, name).count("try_cast(bonus_date") == 1
 
 
 def test_the_ledger_shuffles_each_table_once(spark, company_dir):
     assert final_plan(spark, company_dir, "bonus_ledger").count("Exchange hashpartitioning") == 2
+
+
+@pytest.mark.parametrize("name", ["department_bonus", "current_title_directory", "bonus_ledger"])
+def test_a_bucketed_store_is_summed_and_joined_without_a_shuffle(spark, store, name):
+    store.compact(buckets=4)
+    assert "Exchange hashpartitioning(worker" not in final_plan(spark, store.location, name)

@@ -3,9 +3,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from payloom.plans.analysis import queries as analysis
+from payloom.plans.changes.statements import execute
+from payloom.plans.reports import queries as reports
+from payloom.session import run_concurrently
 from payloom.sources.data_folder import open_tables, writable_copy
-from payloom.sources.scratch import materialize, shared_folder
+from payloom.sources.scratch import materialize, scratch_scope, shared_folder
 from payloom.sources.store import Store, StoreError
 from tests.support import SMALL_COMPANY, add_file, bag
 
@@ -79,3 +84,46 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_change_lists_files_only_in_the_folders_it_touches(spark, store):
+    with store.edit() as draft:
+        old, new = draft.stage(spark.range(0, 4, 1, 2)), draft.stage(spark.range(4, 8, 1, 2))
+    located = (old + new).locate(lambda rows: rows.where("id = 7"))
+    assert located.untouched.paths[:-1] == old.paths
+    assert bag(located.untouched.read()) == bag(spark.range(6))
+
+
+def test_a_split_puts_each_row_in_the_first_part_that_wants_it(spark, store):
+    number = F.col("id")
+    with store.edit() as draft:
+        parts = draft.stage_split(spark.range(5), low=number < 2, none=number < 0, rest=F.lit(True))
+    rows = {name: sorted(row.id for row in files.read().collect()) for name, files in parts.items()}
+    assert rows == {"low": [0, 1], "none": [], "rest": [2, 3, 4]}
+
+
+def test_a_scope_removes_its_own_intermediate_results_and_no_others(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        inside = run_concurrently(spark, materialize, [spark.range(1), spark.range(2)])
+        files = [Path(path.removeprefix("file:")) for frame in inside for path in frame.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert outside.count() == 3
+
+
+def test_a_bucketed_store_gives_the_same_reports(spark, awkward_dir, tmp_path, either_plan):
+    store = writable_copy(spark, awkward_dir, str(tmp_path))
+    store.compact(buckets=3)
+    for report in (reports.earnings_leaderboard, reports.top_earners_by_department, analysis.bonus_ledger):
+        assert bag(report(spark, store.location)) == bag(report(spark, awkward_dir))
+    assert not spark.catalog.listTables(pattern="payloom_*")
+
+
+def test_a_bucketed_table_can_be_changed(store):
+    store.compact(buckets=2)
+    assert execute(store, "DELETE FROM Worker WHERE worker_id = 3") == 1
+    assert execute(store, "INSERT INTO Bonus VALUES (2, 1, '')") == 1
+    tables = store.snapshot()
+    assert [tables.files(name).buckets for name in ("Worker", "Bonus", "Title")] == [0, 0, 2]
+    assert sorted(row.worker_ref_id for row in tables.bonus.collect()) == [1, 1, 2, 9]
