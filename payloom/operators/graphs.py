@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payloom.operators.sizes import with_known_size
+from payloom.operators.sizes import group_rows, with_known_size
 from payloom.operators.skew import with_group_aggregates
-from payloom.sources.scratch import materialize
+from payloom.sources.scratch import materialize, materialize_with_figures
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -53,17 +53,31 @@ def _is_star_forest(links: DataFrame) -> bool:
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """The fewest ``hops`` for each pair of different nodes that distinct edges ``(source, target)`` connect.
 
-    A shortest path longer than those known starts with a known one of the greatest length. Extending only
-    these doubles the covered length in each pass.
+    A shortest path longer than those known starts with a known one of the greatest length, so each pass
+    extends only these. Extending them by every known path doubles the covered length, which takes a long
+    chain in few passes. In a dense graph that join would be far larger than the answer, so there they are
+    extended by single edges, as in a breadth-first search.
     """
-    steps = edges.where(F.col("source") != F.col("target")).select("source", "target")
-    paths = materialize(steps.withColumn("hops", F.lit(1)))
-    covered = 1
-    while not (longest := paths.where(F.col("hops") == covered)).isEmpty():
-        first = longest.select("source", F.col("target").alias("via"))
-        rest = paths.select(F.col("source").alias("via"), "target", (F.col("hops") + covered).alias("hops"))
-        longer = first.join(rest, "via").where(F.col("source") != F.col("target")).drop("via")
-        candidates = paths.unionByName(longer)
-        paths = materialize(candidates.groupBy("source", "target").agg(F.min("hops").alias("hops")))
-        covered *= 2
+    proper = edges.where(F.col("source") != F.col("target")).select("source", "target")
+    steps, graph = materialize_with_figures(
+        proper.withColumn("hops", F.lit(1)), edges=F.count("*"), nodes=F.approx_count_distinct("source")
+    )
+    paths, covered, known, longest = steps, 1, graph.edges, graph.edges
+    while longest:
+        doubling_rows = longest * known / graph.nodes
+        can_double = doubling_rows <= max(graph.nodes**2, group_rows(paths))
+        candidates = paths.unionByName(_extended(paths, covered, paths if can_double else steps))
+        covered += covered if can_double else 1
+        paths, (known, longest) = materialize_with_figures(
+            candidates.groupBy("source", "target").agg(F.min("hops").alias("hops")),
+            known=F.count("*"),
+            longest=F.count_if(F.col("hops") == covered),
+        )
     return paths
+
+
+def _extended(paths: DataFrame, hops: int, extensions: DataFrame) -> DataFrame:
+    """The paths of exactly ``hops``, continued by the extensions that start where they end."""
+    first = paths.where(F.col("hops") == hops).select("source", F.col("target").alias("via"))
+    rest = extensions.select(F.col("source").alias("via"), "target", (F.col("hops") + hops).alias("hops"))
+    return first.join(rest, "via").where(F.col("source") != F.col("target")).drop("via")

@@ -5,27 +5,26 @@ from pyspark.sql import functions as F
 
 from payloom.operators.ordered import SLICE, OrderedGroups, running_sum
 from payloom.operators.sizes import is_small, with_known_size
-from payloom.operators.skew import with_group_aggregates
+from payloom.operators.skew import lookup_join, with_group_aggregates
 from payloom.sources.scratch import materialize
 
 
 def top_per_group(frame: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """The rows with the highest ``value`` in their group, all ties included.
+    """The rows with the highest ``value`` in their group, all ties included. Keys must not be null.
 
-    A large frame is computed once, and each task keeps its own leaders. Any number of them may tie, so they
-    are compared with their group's maximum without being brought together.
+    Any number of rows may tie, so they are matched with their group's maximum instead of being ranked in
+    one task. A large frame is first cut down to each task's own leaders, and so is computed only once.
     """
-    if is_small(frame):
-        return _leaders(frame, keys, value)
-    in_task = frame.withColumn("_task", F.spark_partition_id())
-    candidates = materialize(_leaders(in_task, [*keys, "_task"], value).drop("_task"))
-    compared = with_group_aggregates(candidates, keys, _highest=F.max(value))
-    return compared.where(F.col(value) == F.col("_highest")).drop("_highest")
+    candidates = frame if is_small(frame) else materialize(_task_leaders(frame, keys, value))
+    highest = candidates.groupBy(keys).agg(F.max(value).alias(value))
+    return lookup_join(candidates, highest, [*keys, value], "left_semi").select(frame.columns)
 
 
-def _leaders(frame: DataFrame, keys: list[str], value: str) -> DataFrame:
-    rank = F.rank().over(Window.partitionBy(keys).orderBy(F.desc(value)))
-    return frame.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+def _task_leaders(frame: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Spark applies the rank filter before it shuffles, so only the leaders leave their task."""
+    rank = F.rank().over(Window.partitionBy(*keys, "_task").orderBy(F.desc(value)))
+    ranked = frame.withColumn("_task", F.spark_partition_id()).withColumn("_rank", rank)
+    return ranked.where("_rank = 1").select(frame.columns)
 
 
 def exact_percentiles(frame: DataFrame, keys: list[str], value: str, percents: list[int]) -> DataFrame:

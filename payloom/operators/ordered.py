@@ -13,7 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from payloom.operators.sizes import group_rows
+from payloom.operators.sizes import group_rows, shuffle_partitions
 from payloom.operators.skew import SAMPLE_SEED, SAMPLES_PER_GROUP, attach_hot_summary, find_hot_keys
 from payloom.operators.unions import stack
 
@@ -165,9 +165,8 @@ class OrderedGroups:
         """
         if not self.is_sliced:
             return self._windowed(frame, self._keys, measures)
-        spread = sliced = self.with_slices(frame)
-        if _SPREAD not in frame.columns:
-            spread = sliced.withColumn(_SPREAD, F.when(_on_cut(), F.spark_partition_id()).otherwise(0))
+        sliced = self.with_slices(frame)
+        spread = sliced if _SPREAD in frame.columns else self._spread(sliced)
         local = self._windowed(spread, [*self._keys, SLICE, _SPREAD], measures)
         carries = {f"_carry_{name}": measure for name, measure in measures.items()}
         merged = {
@@ -191,6 +190,15 @@ class OrderedGroups:
         hot = self.annotate(frame.where(is_hot), **measures).drop(SLICE, _SPREAD)
         return ordinary.unionByName(hot.join(F.broadcast(lookup.where(is_hot)), self._keys, how))
 
+    def _spread(self, sliced: DataFrame) -> DataFrame:
+        """Shuffle by slice, scattering the rows that tie on a cut.
+
+        The number of partitions is fixed. Rows of one key compress so well that Spark, which goes by bytes,
+        would otherwise merge their slices back into a few tasks.
+        """
+        spread = sliced.withColumn(_SPREAD, F.when(_on_cut(), F.spark_partition_id()).otherwise(0))
+        return spread.repartition(shuffle_partitions(sliced), *self._keys, SLICE, _SPREAD)
+
     def _windowed(self, frame: DataFrame, partition: list[str], measures: dict[str, Measure]) -> DataFrame:
         window = Window.partitionBy(partition).orderBy(self._order)
         return frame.withColumns({name: measure.local(window) for name, measure in measures.items()})
@@ -212,7 +220,7 @@ class OrderedGroups:
 
     def _sample_cuts(self, parts: list[DataFrame]) -> DataFrame:
         """Per hot group: evenly spaced positions, ascending. All groups together get at most ``MAX_CUTS``."""
-        slice_rows = max(group_rows(parts[0]), 2 * sum(self._hot.rows_by_hash.values()) // MAX_CUTS)
+        slice_rows = max(group_rows(parts[0]), 2 * self._hot.total // MAX_CUTS)
         samples = min(SAMPLES_PER_GROUP, slice_rows)
         # Sampled below the union, the order columns are computed only for the rows in the sample.
         sample = stack(part.sample(samples / slice_rows, SAMPLE_SEED) for part in parts)

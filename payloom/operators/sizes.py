@@ -15,6 +15,13 @@ def group_rows(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    """The partitions that a shuffle starts with in this session, before Spark merges small ones."""
+    settings = frame.sparkSession.conf
+    adaptive = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or settings.get("spark.sql.shuffle.partitions"))
+
+
 def is_small(frame: DataFrame) -> bool:
     """Whether one task could take all the data that the frame is computed from."""
     inputs = frame._jdf.queryExecution().analyzed().collectLeaves()

@@ -34,6 +34,16 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.rows_by_hash)
 
+    @property
+    def largest(self) -> int:
+        """The estimated rows of the hottest key."""
+        return max(self.rows_by_hash.values())
+
+    @property
+    def total(self) -> int:
+        """The estimated rows of all hot keys together."""
+        return sum(self.rows_by_hash.values())
+
     @property
     def match(self) -> Column:
         """Whether a row has one of the keys."""
@@ -68,7 +78,7 @@ def lookup_join(
     hot = None if is_small(sampled) or will_be_broadcast(lookup) else find_hot_keys(sampled, keys)
     if not hot:
         return facts.join(lookup, keys, how)
-    salts = min(MAX_SALTS, 2 * math.ceil(max(hot.rows_by_hash.values()) / group_rows(facts)))
+    salts = min(MAX_SALTS, 2 * math.ceil(hot.largest / group_rows(facts)))
     # The partition id also separates identical rows and, unlike a random number, survives a task retry.
     spread = facts.withColumn(_SALT, F.when(hot.match, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(hot.match, salts - 1).otherwise(0)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from payloom.functions.money import rounded_mean
 from payloom.functions.text import full_name
 from payloom.operators.groups import ordered_lists, top_per_group
-from payloom.operators.skew import with_group_aggregates
+from payloom.operators.sizes import with_known_size
+from payloom.operators.skew import lookup_join
 from payloom.operators.unions import stack
 from payloom.plans.reports.earnings import bonus_totals, summed_bonuses, with_earnings, with_titles
 from payloom.schema import BONUS, TITLE, WORKER, Table
@@ -44,7 +45,8 @@ def shared_salaries(worker: DataFrame) -> DataFrame:
 def shared_salary_members(worker: DataFrame) -> DataFrame:
     """One row per worker whose salary is shared, with the number of workers who earn it."""
     names = worker.select("salary", "worker_id", full_name().alias("full_name"))
-    return with_group_aggregates(names, ["salary"], worker_count=F.count("*")).where("worker_count > 1")
+    shared = worker.groupBy("salary").agg(F.count("*").alias("worker_count")).where("worker_count > 1")
+    return lookup_join(names, with_known_size(shared), ["salary"])
 
 
 def top_bonus_department(worker: DataFrame, bonus: DataFrame) -> DataFrame:

@@ -9,23 +9,26 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from payloom.operators.skew import find_hot_keys
 from payloom.sources.filesystem import literal_glob
 
 
+def fills_buckets_evenly(rows: DataFrame, buckets: int) -> bool:
+    """Whether no hot key outweighs an average bucket. One task reads each bucket, so none may be huge."""
+    hot = find_hot_keys(rows, rows.columns[:1])
+    return not hot or hot.largest * buckets <= rows.count()
+
+
 def write_bucketed(rows: DataFrame, path: str, buckets: int) -> None:
-    """Write a new folder with one sorted file per bucket, and further files for the rows of hot keys."""
+    """Write a new folder with one sorted file per bucket."""
     key = rows.columns[0]
-    if hot := find_hot_keys(rows, [key]):
-        spread = rows.where(hot.match).repartition(buckets, key, F.spark_partition_id() % buckets)
-        arranged = rows.where(~hot.match).repartition(buckets, key).union(spread)
-    else:
-        arranged = rows.repartition(buckets, key)
+    arranged = rows.repartition(buckets, key)
+    # Spark reopens the folder after writing it, and would then take a path with brackets for a glob.
+    writer = arranged.write.option("__globPaths__", False).bucketBy(buckets, key).sortBy(key)
     with _catalog_entry(rows.sparkSession) as name:
-        arranged.write.bucketBy(buckets, key).sortBy(key).saveAsTable(name, format="parquet", path=path)
+        writer.saveAsTable(name, format="parquet", path=path)
 
 
 def read_bucketed(spark: SparkSession, schema: StructType, path: str, buckets: int) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 from payloom.sources.filesystem import TemporaryFolder, literal_glob
 
@@ -21,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="payloom-"))
     return context.getCheckpointDir()
@@ -47,6 +47,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(literal_glob(path))
 
 
+def materialize_with_figures(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
+    """``materialize``, and aggregates of the rows. They are taken during the write, so they cost no job."""
+    written = Observation()
+    table = materialize(frame.observe(written, *(value.alias(name) for name, value in aggregates.items())))
+    return table, Row(**written.get)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute the frame once, into a reliable checkpoint. Unlike a table, this keeps the rows' order."""
     context = frame.sparkSession.sparkContext

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from payloom.schema import BONUS, PAY_TABLES, TITLE, WORKER, pay_table
 from payloom.session import run_concurrently
-from payloom.sources.buckets import read_bucketed, write_bucketed
+from payloom.sources.buckets import fills_buckets_evenly, read_bucketed, write_bucketed
 from payloom.sources.filesystem import FileSystem, ancestors, literal_glob, path_from_uri
 
 INTERNAL_PREFIX = "_"
@@ -116,14 +116,13 @@ class Snapshot:
         return [name for name in self.tables if not name.startswith(INTERNAL_PREFIX)]
 
     def __contains__(self, name: str) -> bool:
-        return any(known.lower() == name.lower() for known in self.tables)
+        return name.lower() in self._spellings()
 
     def resolve(self, name: str) -> str:
         """The table's name as it was spelled when it was created."""
-        for known in self.tables:
-            if known.lower() == name.lower():
-                return known
-        raise StoreError(f"no such table: {name}")
+        if name not in self:
+            raise StoreError(f"no such table: {name}")
+        return self._spellings()[name.lower()]
 
     def files(self, name: str) -> FileSet:
         return self.tables[self.resolve(name)]
@@ -140,6 +139,10 @@ class Snapshot:
             self.read(name).createOrReplaceTempView(f"`{name}`")
         self.spark.conf.set(_REGISTERED_VIEWS_SETTING, json.dumps(self.user_tables))
 
+    def _spellings(self) -> dict[str, str]:
+        # The names are copied first, because a step that runs alongside may be adding a table.
+        return {name.lower(): name for name in list(self.tables)}
+
 
 @dataclass(kw_only=True)
 class Draft(Snapshot):
@@ -232,12 +235,15 @@ class Store:
         """Rewrite each table as one folder inside the store, merging the small files of many appends.
 
         With ``buckets``, the pay tables are bucketed by worker id. Until a table is changed again, reports
-        then sum and join it without a shuffle.
+        then sum and join it without a shuffle. A table in which one account would overfill its bucket is
+        left unbucketed; reports shrink that account before they shuffle.
         """
         with self.edit() as draft:
 
             def rewrite(name: str) -> None:
-                files = draft.stage(draft.read(name), buckets if pay_table(name) else 0)
+                rows = draft.read(name)
+                is_bucketed = buckets and pay_table(name) and fills_buckets_evenly(rows, buckets)
+                files = draft.stage(rows, buckets if is_bucketed else 0)
                 draft.put(name, files.with_schema(draft.files(name).schema))
 
             run_concurrently(self.spark, rewrite, list(draft.tables))

@@ -122,6 +122,26 @@ def test_shortest_paths_around_a_ring(spark):
     assert bag(shortest_paths(edges)) == bag(expected)
 
 
+def test_shortest_paths_through_a_dense_core_and_a_long_tail(spark, either_plan):
+    chance = random.Random(7)
+    edges = {(chance.randrange(40), chance.randrange(40)) for _ in range(300)} | set(pairwise(range(39, 52)))
+    hops, frontier = {}, edges
+    for length in range(1, 52):
+        frontier = {(start, end) for start, end in frontier if start != end} - hops.keys()
+        hops |= dict.fromkeys(frontier, length)
+        frontier = {(start, end) for start, via in frontier for source, end in edges if source == via}
+    paths = shortest_paths(local_frame(spark, edges, "source long, target long"))
+    assert bag(paths) == bag((*ends, length) for ends, length in hops.items())
+
+
+def test_adaptive_execution_does_not_merge_the_slices_of_a_hot_group(spark, skewed):
+    names = spark.range(9).toDF("key")
+    with settings(spark, {"spark.sql.adaptive.enabled": "true"}):
+        accounts = OrderedGroups(skewed, ["key"], ["id"])
+        totals = accounts.annotate_and_join(skewed, names, "inner", total=running_sum(F.col("id")))
+        assert largest_task_share(totals) < 0.5
+
+
 def test_rows_without_a_position_are_spread_and_come_first(skewed):
     undated = skewed.withColumn("at", F.when(F.col("id") < 4, F.col("id")))
     totals = OrderedGroups(undated, ["key"], ["at"]).annotate(undated, total=running_sum(F.lit(1)))

@@ -12,7 +12,7 @@ from payloom.session import run_concurrently
 from payloom.sources.data_folder import open_tables, writable_copy
 from payloom.sources.scratch import materialize, scratch_scope, shared_folder
 from payloom.sources.store import Store, StoreError
-from tests.support import SMALL_COMPANY, add_file, bag
+from tests.support import SMALL_COMPANY, SPLIT_EVERYTHING, add_file, bag, settings
 
 
 def test_an_edit_that_fails_publishes_nothing(spark, tmp_path):
@@ -127,3 +127,9 @@ def test_a_bucketed_table_can_be_changed(store):
     tables = store.snapshot()
     assert [tables.files(name).buckets for name in ("Worker", "Bonus", "Title")] == [0, 0, 2]
     assert sorted(row.worker_ref_id for row in tables.bonus.collect()) == [1, 1, 2, 9]
+
+
+def test_a_table_with_a_hot_account_is_left_unbucketed(spark, awkward_dir, tmp_path):
+    with settings(spark, SPLIT_EVERYTHING):
+        tables = writable_copy(spark, awkward_dir, str(tmp_path)).compact(buckets=8)
+    assert (tables.files("Worker").buckets, tables.files("Bonus").buckets) == (8, 0)
