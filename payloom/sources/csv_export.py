@@ -1,4 +1,4 @@
-"""Reading a CSV export, which has per table a file such as ``worker.csv`` or a folder such as ``worker/``.
+"""Reading a CSV export, which holds each table as a folder ``<table>/`` of files or as one ``<table>.csv``.
 
 The files go through Spark's text source because its CSV source cannot do three things that a load
 depends on: bind columns by each file's own header, tell an empty field from an absent one, and split a
@@ -22,7 +22,7 @@ from payloom.functions.csv_text import (
 from payloom.functions.evaluation import once
 from payloom.functions.text import without_suffix
 from payloom.operators.ordered import OrderedGroups, last_before, running_sum
-from payloom.operators.sizes import with_known_size
+from payloom.operators.sizes import is_small, with_known_size
 from payloom.operators.skew import lookup_join
 from payloom.schema import Table
 from payloom.sources.filesystem import FileSystem, literal_glob
@@ -31,6 +31,12 @@ from payloom.sources.scratch import materialize
 WHOLE_FILE_BYTES_SETTING = "spark.payloom.csv.wholeFileBytes"
 DEFAULT_WHOLE_FILE_BYTES = 32 << 20
 
+# Large files are searched for broken records in blocks of 2 ** _BLOCK_BITS lines.
+_BLOCK_BITS = 7
+# monotonically_increasing_id counts a task's rows in this many low bits.
+_ROW_BITS = 33
+_LAST_SPLIT = 2 ** (63 - _ROW_BITS) - 1
+
 
 def read_records(spark: SparkSession, export_dir: str, table: Table) -> DataFrame:
     """Read a table's files as text records: ``file_name``, the table's columns and ``surplus_fields``.
@@ -43,7 +49,7 @@ def read_records(spark: SparkSession, export_dir: str, table: Table) -> DataFram
     lines = _with_layout(small_files.withColumn("names", header_names(header)), table).select(
         "file_name", "width", "positions", _numbered_lines()
     )
-    records = _bind(_without_line_ends(lines.where(F.col("row") > 0)), table)
+    records = _bind(_without_line_ends(lines.where(F.col("line_no") > 0)), table)
     if large_file_lines is None:
         return records
     return records.unionByName(records_from_lines(large_file_lines, table))
@@ -52,9 +58,7 @@ def read_records(spark: SparkSession, export_dir: str, table: Table) -> DataFram
 def read_lines(spark: SparkSession, export_dir: str, table: Table) -> DataFrame:
     """Read a table's files as a line table."""
     small_files, large_file_lines = _scan(spark, export_dir, table)
-    numbered = small_files.select("file_name", _numbered_lines()).dropna()
-    line_no = F.struct(F.lit(0).alias("split"), "row").alias("line_no")
-    lines = _without_line_ends(numbered.select("file_name", line_no, "line"))
+    lines = _without_line_ends(small_files.select("file_name", _numbered_lines()).dropna())
     return lines if large_file_lines is None else lines.unionByName(large_file_lines)
 
 
@@ -65,6 +69,10 @@ def belongs_to(table: Table) -> Column:
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """Per file of a line table: its header's ``header_no`` and column ``names``."""
+    if not is_small(lines):
+        # This bound reaches the scan, which then skips the text of nearly all other lines.
+        starts = lines.groupBy("file_name").agg(F.min("line_no").alias("start"))
+        lines = lines.where(F.col("line_no") <= starts.agg(F.max("start")).first()[0])
     files = lines.groupBy("file_name")
     first = files.agg(F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("header"))
     return with_known_size(first).withColumn("names", header_names(F.col("header"))).drop("header")
@@ -88,7 +96,7 @@ def records_from_lines(lines: DataFrame, table: Table) -> DataFrame:
 
 def _numbered_lines() -> Column:
     # For the inner form, Spark would add a filter on the array and cut each file up again to evaluate it.
-    return F.posexplode_outer("lines").alias("row", "line")
+    return F.posexplode_outer("lines").alias("line_no", "line")
 
 
 def _without_line_ends(lines: DataFrame) -> DataFrame:
@@ -126,11 +134,20 @@ def _scan(spark: SparkSession, export_dir: str, table: Table) -> tuple[DataFrame
     text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(is_large)
     if text.isEmpty():
         return small_files, None
-    split = F.col("_metadata.file_block_start").alias("split")
-    numbered = text.select(file_name, split, F.monotonically_increasing_id().alias("row"), "value")
+    rows = text.select(
+        file_name, _split_number().alias("split"), F.monotonically_increasing_id().alias("row"), "value"
+    )
+    line_no = F.shiftleft("split", _ROW_BITS) + F.col("row") % 2**_ROW_BITS
+    numbered = rows.select("file_name", line_no.alias("line_no"), F.col("value").alias("line"), "row")
     return small_files, _without_line_ends(_join_broken_records(numbered))
 
 
+def _split_number() -> Column:
+    """A number that rises with the splits of a file. They are equally long, except that the last is short."""
+    start, length = F.col("_metadata.file_block_start"), F.col("_metadata.file_block_length")
+    return F.least(F.call_function("div", start, length), F.lit(_LAST_SPLIT))
+
+
 def _path_below(root: str) -> Column:
     """The path of the row's file relative to ``root``. Spark reports it as a percent-encoded URI."""
     uri = F.replace(F.col("_metadata.file_path"), F.lit(":///"), F.lit(":/"))
@@ -139,23 +156,45 @@ def _path_below(root: str) -> Column:
 
 
 def _join_broken_records(text: DataFrame) -> DataFrame:
-    """Turn the physical lines of files that many tasks read into a line table."""
-    value = F.col("value")
+    """Turn physical lines, each with a unique ``row`` number, into a line table."""
+    line = F.col("line")
     quote_states = {
-        "opens": ends_inside_quotes(value),
-        "stays_open": ~value.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), value)),
+        "opens": ends_inside_quotes(line),
+        "stays_open": ~line.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), line)),
     }
     # Row numbers depend on how Spark splits the files, so they are fixed before they are used as keys.
-    lines = materialize(text.withColumns(quote_states)).withColumn("line_no", F.struct("split", "row"))
-    fragments = materialize(_find_fragments(lines))
-    pieces = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
+    lines = materialize(text.withColumns(quote_states))
+    fragments = materialize(_find_fragments(materialize(_suspect_lines(lines.drop("line")))))
+    pieces = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
     joined = (
         lines.join(fragments, "row")
         .groupBy("file_name", "record_no")
         .agg(F.min("line_no").alias("line_no"), F.array_join(pieces, "\n").alias("line"))
     )
-    intact = lines.join(fragments, "row", "left_anti").select("file_name", "line_no", value.alias("line"))
-    return intact.unionByName(joined.drop("record_no"))
+    intact = lines.join(fragments, "row", "left_anti").select("file_name", "line_no", "line")
+    return intact.unionByName(materialize(joined.drop("record_no")))
+
+
+def _suspect_lines(lines: DataFrame) -> DataFrame:
+    """The lines of the blocks in which a quoted field may be open at a line end. All others are intact.
+
+    A block can start inside quotes only if a line that opens them is more recent than any that is sure to
+    close them. Working this out per block leaves few lines to be shuffled and ordered one by one.
+    """
+    in_blocks = lines.withColumn("block", F.shiftright("row", _BLOCK_BITS))
+    telling_line = F.when(F.col("opens") | ~F.col("stays_open"), F.col("line_no"))
+    split = F.shiftright("line_no", _ROW_BITS).alias("split")
+    summaries = in_blocks.groupBy("file_name", split, "block").agg(
+        F.min("line_no").alias("line_no"),
+        F.bool_or("opens").alias("opens"),
+        F.max_by("opens", telling_line).alias("may_end_inside"),
+    )
+    blocks = with_known_size(summaries)
+    in_order = OrderedGroups(blocks, ["file_name"], ["line_no"]).annotate(
+        blocks, may_start_inside=last_before(F.col("may_end_inside"))
+    )
+    suspects = with_known_size(in_order.where("opens OR may_start_inside").select("block"))
+    return in_blocks.join(suspects, "block", "left_semi").drop("block")
 
 
 def _find_fragments(lines: DataFrame) -> DataFrame:
@@ -165,16 +204,13 @@ def _find_fragments(lines: DataFrame) -> DataFrame:
     each line that would open a quote flips the state and the others keep it. So a line starts inside
     quotes if an odd number of such lines lie between the last anchor and itself. No text is shuffled.
     """
-    broken_files = with_known_size(lines.where("opens").select("file_name").distinct())
-    suspects = lookup_join(lines.drop("value"), broken_files, ["file_name"], "left_semi")
-    files = OrderedGroups(suspects, ["file_name"], ["split", "row"])
-
+    files = OrderedGroups(lines, ["file_name"], ["line_no"])
     opens = F.col("opens").cast("long")
     opened_before = F.col("opened") - opens
     is_anchor = F.col("opens") == F.col("stays_open")
     starts_inside = (opened_before - F.coalesce("at_anchor", F.lit(0))) % 2 == 1
 
-    counted = files.annotate(suspects, opened=running_sum(opens))
+    counted = files.annotate(lines, opened=running_sum(opens))
     anchored = files.annotate(counted, at_anchor=last_before(F.when(is_anchor, opened_before)))
     fragments = anchored.where(starts_inside | F.col("opens"))
     numbered = files.annotate(materialize(fragments), record_no=running_sum((~starts_inside).cast("long")))

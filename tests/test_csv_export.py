@@ -60,3 +60,16 @@ def test_random_text_reads_as_in_the_csv_module_wherever_files_are_split(spark,
     ]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         assert bag(read_records(spark, export_dir, TITLE)) == bag(expected)
+
+
+def test_rare_and_very_long_line_breaks_are_mended_among_intact_lines(spark, tmp_path, either_plan):
+    titles = {700: "a\nb", 1500: "x,y\n" * 900, 1501: '"\n"', 2999: "z\n"}
+    rows = [(str(number), titles.get(number, "Lead"), "") for number in range(3000)]
+    files = {}
+    for quoting in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL):
+        text = io.StringIO()
+        csv.writer(text, quoting=quoting).writerows([HEADER.split(","), *rows])
+        files[f"title/{quoting}.csv"] = text.getvalue()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        records = read_records(spark, write_files(tmp_path, files), TITLE)
+        assert bag(records) == bag((name, *row, 0) for name in files for row in rows)
