@@ -28,7 +28,7 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def reference_sql() -> dict[str, str]:
+def equivalent_sql() -> dict[str, str]:
     """By query name: DuckDB SQL over the inputs of a data folder that gives the same rows."""
     return {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")

@@ -30,7 +30,12 @@ from payloom.sources.store import Store, StoreError
 def init(
     spark: SparkSession, store_dir: str, export_dir: str, reset: bool = False, presets_dir: str | None = None
 ) -> DataFrame:
-    """Load a CSV export if the store is missing or a reset is asked, and optionally write the presets."""
+    """Load a CSV export if the store is missing or a reset is asked, and optionally write the presets.
+
+    The load is all or nothing: a malformed record, a repeated worker id or an unknown worker refuses it, and
+    the faults are named. A table without files loads empty. An existing store is kept without reading the
+    export, so this is safe to run at every start.
+    """
     outcome = start_store(Store(spark, store_dir), export_dir, reset)
     if outcome.faults:
         raise IntegrityError(outcome.faults)
@@ -79,9 +84,12 @@ def dump(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     return dump_tables(open_tables(spark, data_dir), output_dir)
 
 
-def compact(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Rewrite each table as one folder and list these. The store's latest state needs no other data."""
-    tables = Store(spark, store_dir).compact().tables
+def compact(spark: SparkSession, store_dir: str, buckets: int = 0) -> DataFrame:
+    """Rewrite each table as one folder and list these. The store's latest state needs no other data.
+
+    With ``buckets``, the pay tables are bucketed by worker id, so that reports join them without a shuffle.
+    """
+    tables = Store(spark, store_dir).compact(buckets).tables
     folders = [(name, path) for name, files in tables.items() for path in files.paths]
     return local_frame(spark, folders, "table_name string, folder string")
 
@@ -115,8 +123,14 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="payloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for function in (*_COMMANDS, *named_queries().values()):
-        summary = inspect.getdoc(function)
-        _add_arguments(commands.add_parser(function.__name__, help=summary, description=summary), function)
+        description = inspect.getdoc(function)
+        command = commands.add_parser(
+            function.__name__,
+            help=description.partition("\n")[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        _add_arguments(command, function)
     return parser
 
 

@@ -22,7 +22,11 @@ CREATE_HIGH_PAY = "CREATE TABLE HighPay AS SELECT WORKER_ID, SALARY FROM Worker
 def adhoc_query(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, text: str = WELL_PAID_WORKERS
 ) -> DataFrame:
-    """Run one SQL query over the pay tables and write its rows as JSON."""
+    """Run one SQL query over the pay tables and write its rows as JSON.
+
+    The text is Spark SQL, in which the tables go by their names in any case. It must be a single query, so it
+    cannot change anything. The columns are the query's own.
+    """
     rows = sql.query(open_tables(spark, data_dir), text)
     write_json(rows, output_dir or new_location(spark, "query"))
     return rows
@@ -34,12 +38,22 @@ def bound_parameter_query(
     text: str = WORKERS_BY_SALARY_AND_NAME,
     params: Sequence = (300_000, "x' OR '1'='1"),
 ) -> DataFrame:
-    """Run one SQL query with values for its ? marks. A value that looks like SQL is still only a value."""
+    """Run one SQL query with values for its ? marks. A value that looks like SQL is still only a value.
+
+    There must be exactly one value per mark, in order. The columns are the query's own.
+    """
     return sql.query(open_tables(spark, data_dir), text, params)
 
 
 def measured_sql_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Answer a batch of SQL requests as JSON, and give the row count or the error of each."""
+    """Answer a batch of SQL requests as JSON, and give the row count or the error of each.
+
+    The requests in ``sql_requests`` run side by side and cannot change the tables. Their rows go to
+    ``output_dir/results/<request_id>``, and their texts and times to ``output_dir/log``. The ``status`` is
+    ok, empty for a blank text, or error.
+
+    Columns: request_id, status, row_count, error_text.
+    """
     requests = read_input(spark, data_dir, "sql_requests")
     output_dir = output_dir or new_location(spark, "requests")
     log = sql.serve_requests(open_tables(spark, data_dir), requests, output_dir)
@@ -47,7 +61,13 @@ def measured_sql_requests(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def json_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export who holds which title as JSON, and give each written line beside the values parsed from it."""
+    """Export who holds which title as JSON, and give each written line beside the values parsed from it.
+
+    There is a line per title row, and one with a null title for each worker who has none. Nulls are written
+    out and non-ASCII text is not escaped. The result is read from the files, so it shows what they hold.
+
+    Columns: worker_id, full_name, worker_title, row_json.
+    """
     tables = open_tables(spark, data_dir)
     output_dir = output_dir or new_location(spark, "titles")
     columns = export_json(title_assignments(tables.worker, tables.title), output_dir).columns
@@ -62,7 +82,13 @@ def table_dump(
     output_dir: str | None = None,
     statements: Sequence[str] = (CREATE_HIGH_PAY,),
 ) -> DataFrame:
-    """Export the pay tables, and those that SQL statements derive from them, as JSON with control figures."""
+    """Export the pay tables, and those that SQL statements derive from them, as JSON with control figures.
+
+    The statements run on a copy in the shared folder. Every user table found there goes to
+    ``output_dir/<table>``, and is then read back to count its rows and the characters in its text.
+
+    Columns: table_name, column_names, row_count, text_chars.
+    """
     store = writable_copy(spark, data_dir)
     for text in statements:
         execute(store, text)

@@ -9,13 +9,25 @@ RECIPIENT_SKETCHES = "MonthlyRecipients"
 
 
 def bonus_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bonus payment with its worker's running total."""
+    """Every bonus payment with its worker's running total.
+
+    An account statement for each known worker. The total runs up to and including the payment's date, so
+    payments made at once show the same one. It is null where the date is not valid.
+
+    Columns: worker_id, full_name, department, bonus_date, bonus_amount, running_total.
+    """
     tables = open_tables(spark, data_dir)
     return bonuses.bonus_ledger(tables.worker, tables.bonus)
 
 
 def monthly_bonus_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each department's bonus spending by month, with the year to date and the year before."""
+    """Each department's bonus spending by month, with the year to date and the year before.
+
+    Payments to known workers with a valid date count. A month, written ``yyyy-MM``, appears only if it has
+    any; ``prior_year_total`` is null if the same month a year earlier had none.
+
+    Columns: department, month, payments, total_bonus, year_to_date, prior_year_total.
+    """
     tables = open_tables(spark, data_dir)
     return bonuses.monthly_bonus_trend(tables.worker, tables.bonus)
 
@@ -23,61 +35,128 @@ def monthly_bonus_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_bonus_payments(
     spark: SparkSession, data_dir: str, within_days: int = bonuses.REPEAT_WINDOW_DAYS
 ) -> DataFrame:
-    """Bonuses that may have been paid twice."""
+    """Bonuses that may have been paid twice.
+
+    A positive amount is suspect if one account got it several times at the same moment, or had it already
+    within the ``within_days`` before. ``suspect_amount`` is what there would be to reclaim.
+
+    Columns: worker_ref_id, bonus_amount, bonus_date, payments, previous_date, suspect_amount.
+    """
     return bonuses.repeated_bonus_payments(open_tables(spark, data_dir).bonus, within_days)
 
 
 def title_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each worker's career as periods in one title."""
+    """Each worker's career as periods in one title.
+
+    A period lasts until a different title takes effect, and the current one has no end. Titles without a
+    valid date are left out, and of several given at once the one that sorts first counts.
+
+    Columns: worker_ref_id, valid_from, title, valid_to, previous_title.
+    """
     return careers.title_periods(open_tables(spark, data_dir).title)
 
 
 def title_career_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which titles lead to which, and in how few moves."""
+    """Which titles lead to which, and in how few moves.
+
+    A move is a step from one of a worker's ``title_periods`` to the next. A path may string together the
+    moves of different people. ``direct_workers`` counts those who went straight from one title to the other.
+
+    Columns: from_title, to_title, min_moves, direct_workers.
+    """
     return careers.title_career_paths(open_tables(spark, data_dir).title)
 
 
 def bonus_by_title_held(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each department's bonuses by the title held on the day of payment."""
+    """Each department's bonuses by the title held on the day of payment.
+
+    Each dated payment to a known worker counts once, under the last title that had taken effect by then, or
+    under the default title if there was none yet.
+
+    Columns: department, title, payments, recipient_count, total_bonus.
+    """
     tables = open_tables(spark, data_dir)
     return careers.bonus_by_title_held(tables.worker, tables.bonus, tables.title)
 
 
 def earnings_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every worker's rank by earnings, in their department and overall."""
+    """Every worker's rank by earnings, in their department and overall.
+
+    Earnings are salary plus bonuses, and rank 1 is the highest. Ranks are dense: equal earners share one, and
+    the next follows without a gap.
+
+    Columns: worker_id, department, total_earnings, department_rank, overall_rank.
+    """
     tables = open_tables(spark, data_dir)
     return salaries.earnings_rank(tables.worker, tables.bonus)
 
 
 def payroll_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headcount, payroll and bonuses by department and year of joining, with subtotals."""
+    """Headcount, payroll and bonuses by department and year of joining, with subtotals.
+
+    ``level`` is cohort, department or total, and each level adds up to the same figures. A department's
+    workers without a valid joining date form a cohort whose year is null.
+
+    Columns: level, department, joining_year, worker_count, total_salary, total_bonus.
+    """
     tables = open_tables(spark, data_dir)
     return salaries.payroll_rollup(tables.worker, tables.bonus)
 
 
 def salary_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact spread of salaries in each department."""
+    """The exact spread of salaries in each department.
+
+    A mean hides how uneven pay is. These percentiles are interpolated between neighbouring salaries and are
+    not rounded.
+
+    Columns: department, worker_count, min_salary, p25, p50, p75, p90, max_salary.
+    """
     return salaries.salary_percentiles(open_tables(spark, data_dir).worker)
 
 
 def salary_outliers(spark: SparkSession, data_dir: str, factor: int = salaries.OUTLIER_FACTOR) -> DataFrame:
-    """Salaries so far from their department's median that they look like entry errors."""
+    """Salaries so far from their department's median that they look like entry errors.
+
+    ``direction`` is high for more than ``factor`` times the exact median, and low for less than that fraction
+    of it. A department whose median is not positive gives no yardstick and flags nobody.
+
+    Columns: worker_id, department, salary, median_salary, direction.
+    """
     return salaries.salary_outliers(open_tables(spark, data_dir).worker, factor)
 
 
 def duplicate_worker_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of worker rows that probably describe one person."""
+    """Groups of worker rows that probably describe one person.
+
+    Rows match if they have the same valid joining time and two of first name, last name and salary in common.
+    Matches chain into clusters, each named by its lowest id. Workers without a match are not listed.
+
+    Columns: worker_id, cluster_id, cluster_size.
+    """
     return duplicates.duplicate_worker_clusters(open_tables(spark, data_dir).worker)
 
 
 def approx_bonus_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the median and upper percentiles of each department's bonus payments."""
+    """Estimates of the median and upper percentiles of each department's bonus payments.
+
+    A sketch stands in for sorting the payments. Each estimate is an amount that was really paid, typically
+    within 0.05% of the wanted rank. The number of payments is exact.
+
+    Columns: department, payments, p50, p90, p99.
+    """
     tables = open_tables(spark, data_dir)
     return sketches.approx_bonus_percentiles(tables.worker, tables.bonus)
 
 
 def approx_bonus_recipients(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Store a sketch of each month's bonus recipients; estimate their number by month, year and overall."""
+    """Store a sketch of each month's bonus recipients; estimate their number by month, year and overall.
+
+    Distinct counts cannot be added up, but the sketches in MonthlyRecipients can be merged for any span of
+    months without reading Bonus again. ``period`` is ``yyyy-MM``, ``yyyy`` or ``all``. Estimates are
+    typically within 1%, and the number of payments is exact.
+
+    Columns: period, payments, recipient_estimate.
+    """
     monthly = sketches.monthly_recipient_sketches(open_tables(spark, data_dir).bonus)
     with open_store(spark, store_dir).edit() as draft:
         draft.put(RECIPIENT_SKETCHES, draft.stage(monthly))
@@ -87,5 +166,11 @@ def approx_bonus_recipients(spark: SparkSession, data_dir: str, store_dir: str |
 def frequent_bonus_recipients(
     spark: SparkSession, data_dir: str, one_in: int = sketches.FREQUENT_ONE_IN
 ) -> DataFrame:
-    """The accounts that take an outsized share of all bonus payments."""
+    """The accounts that take an outsized share of all bonus payments.
+
+    Pooled or misused accounts show up here. Every account with at least one in ``one_in`` payments is listed,
+    whether or not it is a known worker, and its count is exact.
+
+    Columns: worker_ref_id, payments_estimate, total_payments.
+    """
     return sketches.frequent_bonus_recipients(open_tables(spark, data_dir).bonus, one_in)

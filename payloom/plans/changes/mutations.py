@@ -8,12 +8,13 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from payloom.operators.integrity import Checks, enforce
 from payloom.operators.skew import lookup_join
+from payloom.plans.changes.new_ids import with_new_ids
 from payloom.plans.quality.rules import ids_unique, values_required, workers_exist
 from payloom.schema import CHILD_TABLES, PAY_TABLES, WORKER, Table, pay_table
 from payloom.session import run_concurrently
@@ -38,16 +39,20 @@ class Change:
 
 
 def insert(draft: Draft, name: str, rows: DataFrame) -> Change:
-    """Add rows to a table. Columns bind by name, and those left out are null."""
+    """Add rows to a table. Columns bind by name, and those left out are null.
+
+    Workers who come without an id get the next free ones, in the order of the rows.
+    """
     existing = draft.files(name)
     values = _by_column(existing.schema, {column: _column(column) for column in rows.columns})
     complete = (values.get(f.name, F.lit(None).cast(f.dataType)).alias(f.name) for f in existing.schema)
-    added = draft.stage(rows.select(*complete, F.lit(True).alias(_MATCHED)))
-    checks = _row_checks(draft, name, added)
+    added, affected_rows = _stage_marked(draft, rows.select(*complete, F.lit(True).alias(_MATCHED)))
+    checks = {}
     if pay_table(name) is WORKER:
-        checks |= ids_unique((existing + added).read())
-    enforce(checks)
-    return _accept(draft, name, existing, added)
+        added = _with_ids(draft, added)
+        checks = ids_unique((existing + added).read())
+    enforce(_row_checks(draft, name, added) | checks)
+    return _accept(draft, name, existing, added, affected_rows)
 
 
 def update(
@@ -61,14 +66,14 @@ def update(
     new_values = {
         column: F.when(F.col(_MATCHED), value).otherwise(_column(column)) for column, value in values.items()
     }
-    rewritten = draft.stage(marked.withColumns(new_values))
+    rewritten, affected_rows = _stage_marked(draft, marked.withColumns(new_values))
     checks = _row_checks(draft, name, rewritten)
     if pay_table(name) is WORKER and WORKER.key in values:
         checks |= _renumbering_checks(draft, (untouched + rewritten).read())
     elif pay_table(name) is WORKER:
         checks |= ids_unique(rewritten.read())
     enforce(checks)
-    return _accept(draft, name, untouched, rewritten)
+    return _accept(draft, name, untouched, rewritten, affected_rows)
 
 
 def delete(draft: Draft, name: str, condition: Column, alias: str | None = None) -> int:
@@ -84,15 +89,19 @@ def delete(draft: Draft, name: str, condition: Column, alias: str | None = None)
         return _mark(rows, alias or name, condition).where(~F.col(_MATCHED)).drop(_MATCHED)
 
     if pay_table(name) is WORKER:
-        return delete_workers(draft, matching(draft.worker))
-    return _remove(draft, name, matching, others)
+        return _cascade(draft, matching(draft.worker))
+    return _report(name, _remove(draft, name, matching, others))
 
 
 def delete_workers(draft: Draft, ids: DataFrame) -> int:
     """Delete the stored workers named in ``ids.worker_id`` with their bonuses and titles, and count them."""
     named = ids.select("worker_id").distinct()
-    leavers = materialize(draft.worker.select("worker_id").join(named, "worker_id", "left_semi"))
-    return remove_worker_rows(draft, PAY_TABLES, leavers)[WORKER]
+    return _cascade(draft, draft.worker.join(named, "worker_id", "left_semi"))
+
+
+def _cascade(draft: Draft, leavers: DataFrame) -> int:
+    removed = remove_worker_rows(draft, PAY_TABLES, materialize(leavers.select("worker_id")))
+    return _report(WORKER.name, removed[WORKER])
 
 
 def remove_worker_rows(draft: Draft, tables: tuple[Table, ...], ids: DataFrame) -> dict[Table, int]:
@@ -123,15 +132,34 @@ def _remove(
     removed, touched, untouched = draft.files(name).locate(matching)
     if removed:
         draft.put(name, untouched + draft.stage(others(touched.read())))
-    logger.info("Removed %d rows from %s", removed, name)
     return removed
 
 
-def _accept(draft: Draft, name: str, kept: FileSet, written: FileSet) -> Change:
-    draft.put(name, kept + written)
-    affected_rows = written.read().where(F.col(_MATCHED)).count()
+def _stage_marked(draft: Draft, marked: DataFrame) -> tuple[FileSet, int]:
+    """Stage the rows, and count the marked ones while they are written."""
+    written = Observation()
+    files = draft.stage(marked.observe(written, F.count_if(_MATCHED).alias("rows")))
+    return files, written.get["rows"]
+
+
+def _with_ids(draft: Draft, hires: FileSet) -> FileSet:
+    """The staged workers, staged again with new ids if any lacks one."""
+    rows = hires.read()
+    if rows.where(F.col(WORKER.key).isNull()).isEmpty():
+        return hires
+    place = {"_file": F.col("_metadata.file_name"), "_row": F.col("_metadata.row_index")}
+    return draft.stage(with_new_ids(rows.withColumns(place), list(place), draft.worker).drop(*place))
+
+
+def _report(name: str, affected_rows: int) -> int:
     logger.info("Changed %s: affected_rows=%d", name, affected_rows)
-    return Change(affected_rows, kept.read().withColumn(_MATCHED, F.lit(False)).unionByName(written.read()))
+    return affected_rows
+
+
+def _accept(draft: Draft, name: str, kept: FileSet, written: FileSet, affected_rows: int) -> Change:
+    draft.put(name, kept + written)
+    marked_rows = kept.read().withColumn(_MATCHED, F.lit(False)).unionByName(written.read())
+    return Change(_report(name, affected_rows), marked_rows)
 
 
 def _mark(rows: DataFrame, alias: str, condition: Column) -> DataFrame:

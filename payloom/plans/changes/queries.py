@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from payloom.functions.dates import valid_time
 from payloom.operators.integrity import IntegrityError
-from payloom.plans.changes import change_log, mutations, workers
+from payloom.plans.changes import bridge, change_log, mutations, workers
 from payloom.plans.changes.statements import execute
 from payloom.plans.loading.reload import table_totals
 from payloom.plans.reports.earnings import referenced_workers
@@ -39,7 +39,13 @@ def insert_bonuses(
     salary_divisor: int = 50,
     bonus_date: str = "2025-01-25 00:00:00",
 ) -> DataFrame:
-    """Award a share of their salary to every paid worker who never had a bonus; give totals per worker."""
+    """Award a share of their salary to every paid worker who never had a bonus; give totals per worker.
+
+    The award is the salary divided by ``salary_divisor``, rounded down. A second run finds nobody left to
+    pay. The result sums up the new Bonus table and flags the accounts that this run added.
+
+    Columns: worker_ref_id, bonus_count, total_bonus, inserted.
+    """
     with writable_copy(spark, data_dir, store_dir).edit() as draft:
         paid = draft.worker.where(F.col("salary") > 0)
         awards = paid.join(referenced_workers(draft.bonus), "worker_id", "left_anti").select(
@@ -63,7 +69,13 @@ def update_salaries(
     raise_by: int = 2_500,
     review_below: int = 30_000,
 ) -> DataFrame:
-    """Raise low salaries and move the lowest to the department 'Pay Review'; give the new Worker table."""
+    """Raise low salaries and move the lowest to the department 'Pay Review'; give the new Worker table.
+
+    Salaries under ``raise_below`` go up by ``raise_by``. Of these workers, those who earned less than
+    ``review_below`` before the raise are moved. The rows that the update matched are flagged.
+
+    Columns: worker_id, first_name, last_name, salary, joining_date, department, updated.
+    """
     salary = F.col("salary")
     assignments = {
         "salary": salary + raise_by,
@@ -76,7 +88,12 @@ def update_salaries(
 def delete_bonuses(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, before: str = "2017-01-01 00:00:00"
 ) -> DataFrame:
-    """Purge bonuses older than a retention date, keeping those without a valid date; give what remains."""
+    """Purge bonuses older than a retention date, keeping those without a valid date; give what remains.
+
+    A payment whose date cannot be read might be recent, so it is never purged.
+
+    Columns: worker_ref_id, bonus_amount, bonus_date.
+    """
     # Valid dates sort as text, so the first test reaches the scan and skips the files of later years.
     sorts_earlier = F.col("bonus_date") < datetime.fromisoformat(before).isoformat(" ")
     with writable_copy(spark, data_dir, store_dir).edit() as draft:
@@ -85,7 +102,13 @@ def delete_bonuses(
 
 
 def cascade_delete(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Delete the workers that the change log deletes, with their bonuses and titles; give control totals."""
+    """Delete the workers that the change log deletes, with their bonuses and titles; give control totals.
+
+    Only the ids of the log's deletes are used, not their order. The three tables change together, so a stop
+    cannot leave rows without their worker. Only the workers count as affected rows.
+
+    Columns: table_name, rows_before, rows_after, amount_after, affected_rows.
+    """
     leavers = read_input(spark, data_dir, "worker_changes").where(F.col("kind") == "delete")
     with writable_copy(spark, data_dir, store_dir).edit() as draft:
         before = table_totals(draft).select("table_name", F.col("row_count").alias("rows_before"))
@@ -101,33 +124,91 @@ def cascade_delete(spark: SparkSession, data_dir: str, store_dir: str | None = N
 
 
 def renumber_workers(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Apply the requested id changes that keep the key and references whole; give the verdict on each."""
+    """Apply the requested id changes that keep the key and references whole; give the verdict on each.
+
+    The requests are the log's changes of kind ``renumber``. The ``outcome`` is the first that applies of
+    no_match (unknown worker), missing_value (no new id), unchanged, duplicate (the new id is taken),
+    referenced (the worker has a bonus or title), conflict (with another sound request) and renumbered.
+
+    Columns: change_id, worker_id, new_worker_id, outcome.
+    """
     with writable_copy(spark, data_dir, store_dir).edit() as draft:
         return workers.renumber_workers(draft, read_input(spark, data_dir, "worker_changes"))
 
 
 def upsert_workers(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Add delivered workers and overwrite known ones with their latest record; give the merged table."""
+    """Add delivered workers and overwrite known ones with their latest record; give the merged table.
+
+    Use this when deliveries carry corrections, which ``append_load`` would refuse as duplicates. Malformed
+    records are ignored and nobody is removed. ``action`` is inserted, updated or unchanged.
+
+    Columns: worker_id, first_name, last_name, salary, joining_date, department, action.
+    """
     with writable_copy(spark, data_dir, store_dir).edit() as draft:
         return workers.upsert_workers(draft, read_input(spark, data_dir, WORKER.raw_name))
 
 
+def assign_worker_ids(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Hire the delivered workers who came without an id, giving them the next free ones.
+
+    Loads skip these records. Those whose other fields are sound are numbered in order of arrival, after the
+    highest id that is stored or delivered. A second run hires nobody twice.
+
+    Columns: record_id, worker_id, first_name, last_name, salary, joining_date, department.
+    """
+    with writable_copy(spark, data_dir, store_dir).edit() as draft:
+        return workers.hire_keyless_records(draft, read_input(spark, data_dir, WORKER.raw_name))
+
+
 def replay_changes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Apply the change log in time order; give the final workers with their bonus and title counts."""
+    """Apply the change log in time order; give the final workers with their bonus and title counts.
+
+    An insert needs all its values and a free id, an update sets the fields that it does not leave null, and a
+    delete takes the worker's bonuses and titles along. Other changes do nothing. A change that was delivered
+    twice, or that an earlier run applied, counts once.
+
+    Columns: worker_id, first_name, last_name, salary, joining_date, department, bonus_count, title_count.
+    """
     with writable_copy(spark, data_dir, store_dir).edit() as draft:
         change_log.replay_changes(draft, read_input(spark, data_dir, "worker_changes"))
     return change_log.with_row_counts(draft.worker, draft.bonus, draft.title)
 
 
 def change_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each statement of the change log would affect, or why it would be refused."""
+    """What each statement of the change log would affect, or why it would be refused.
+
+    This is a dry run of ``replay_changes``. The ``outcome`` is applied, no_match, duplicate, missing_value,
+    or ignored for other kinds. A statement that is refused or ignored has no ``affected_rows``, and
+    ``cascaded_rows`` are the bonuses and titles that a delete removes.
+
+    Columns: change_id, outcome, affected_rows, cascaded_rows.
+    """
     tables = open_tables(spark, data_dir)
     changes = read_input(spark, data_dir, "worker_changes")
     return change_log.change_outcomes(tables.worker, tables.bonus, tables.title, changes)
 
 
+def payroll_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain how the change log moves each department's payroll: by hires, leavers, transfers and pay.
+
+    It compares the stored workers with those that ``replay_changes`` would leave, and changes nothing.
+    Leavers and transfers out are negative, so each row adds up from ``opening`` to ``closing``.
+
+    Columns: department, opening, hires, leavers, transfers_in, transfers_out, pay_changes, closing.
+    """
+    worker = open_tables(spark, data_dir).worker
+    changes = read_input(spark, data_dir, "worker_changes")
+    return bridge.payroll_bridge(worker, change_log.final_workers(worker, changes))
+
+
 def salary_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Write each worker's salary periods, as the change log's updates make them, to SalaryHistory."""
+    """Write each worker's salary periods, as the change log's updates make them, to SalaryHistory.
+
+    Worker holds only the present salary, so run this before the log is applied. Period 1 is the stored salary
+    and has no start; each update to a different amount opens the next, and the last has no end.
+
+    Columns: worker_id, period_no, salary, valid_from, valid_to.
+    """
     changes = read_input(spark, data_dir, "worker_changes")
     history = change_log.salary_history(open_tables(spark, data_dir).worker, changes)
     with open_store(spark, store_dir).edit() as draft:
@@ -138,7 +219,13 @@ def salary_history(spark: SparkSession, data_dir: str, store_dir: str | None = N
 def adhoc_change_statement(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, statements: Sequence[str] = HOUSEKEEPING
 ) -> DataFrame:
-    """Run SQL changes one after another, each all or nothing; give their affected rows or their errors."""
+    """Run SQL changes one after another, each all or nothing; give their affected rows or their errors.
+
+    Any insert, update, delete or table definition can be given. One that breaks a rule of the tables changes
+    nothing, and the script goes on. The default script is ``HOUSEKEEPING``.
+
+    Columns: statement_no, statement, affected_rows, error_text.
+    """
     store = writable_copy(spark, data_dir, store_dir)
 
     def outcome(text: str) -> tuple[int | None, str | None]:

@@ -1,15 +1,19 @@
-"""Bulk maintenance of the Worker table: merging delivered records and changing ids."""
+"""Bulk maintenance of the Worker table: merging delivered records, and assigning and changing ids."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payloom.operators.skew import lookup_join, with_group_aggregates
-from payloom.plans.loading.cleaning import well_formed
+from payloom.plans.changes.mutations import insert
+from payloom.plans.changes.new_ids import with_new_ids
+from payloom.plans.loading.cleaning import carried_ids, cleaned, has_key, well_formed
 from payloom.plans.reports.earnings import referenced_workers
 from payloom.schema import WORKER
 from payloom.sources.scratch import materialize
 from payloom.sources.store import Draft
 
+ASSIGNED_IDS = "AssignedWorkerIds"
+
 
 def merge_workers(worker: DataFrame, records: DataFrame) -> DataFrame:
     """``worker`` with each id's latest well-formed record laid over it, and the ``action`` taken per row."""
@@ -29,6 +33,23 @@ def upsert_workers(draft: Draft, records: DataFrame) -> DataFrame:
     return merged.read()
 
 
+def hire_keyless_records(draft: Draft, records: DataFrame) -> DataFrame:
+    """Add the delivered workers who lack only an id, under new ids, and return them with their record.
+
+    The new ids follow the highest that is stored or that another record claims, so loading those records
+    later causes no clash. AssignedWorkerIds notes which record got which id; a second run leaves these out.
+    """
+    draft.ensure_pay_tables()
+    keyless = records.where(~has_key(WORKER))
+    if ASSIGNED_IDS in draft:
+        keyless = keyless.join(draft.read(ASSIGNED_IDS), "record_id", "left_anti")
+    usable = cleaned(keyless, WORKER, "record_id").dropna(subset=WORKER.value_columns)
+    hires = draft.stage(with_new_ids(usable, ["record_id"], draft.worker, carried_ids(records, WORKER)))
+    insert(draft, WORKER.name, hires.read().drop("record_id"))
+    draft.add(ASSIGNED_IDS, hires.select("record_id", "worker_id"))
+    return hires.read()
+
+
 def judge_renumbering(worker: DataFrame, bonus: DataFrame, title: DataFrame, changes: DataFrame) -> DataFrame:
     """The ``outcome`` of each ``renumber`` request, judged against the tables before any of them.
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from payloom.operators.integrity import any_null
+from payloom.operators.sizes import with_known_size
 from payloom.operators.unions import stack
 from payloom.plans.loading.cleaning import carried_ids, cleaned, has_key
 from payloom.schema import BONUS, CHILD_TABLES, PAY_TABLES, TITLE, WORKER, Table
@@ -46,20 +47,22 @@ def append_deliveries(store: Store, records: dict[Table, DataFrame]) -> DataFram
     Rows and verdicts are published together, so a run that was stopped can simply be started again. A
     verdict is final: send a corrected delivery under a new number.
     """
+    tallies = with_known_size(_tallies(records))
     while True:
         with store.edit() as draft:
             draft.ensure_pay_tables()
             draft.ensure(JOURNAL, _JOURNAL_SCHEMA)
-            deliveries = _next_deliveries(records, draft.read(JOURNAL))
+            pending = tallies.join(draft.read(JOURNAL), "delivery_no", "left_anti")
+            deliveries = pending.orderBy("delivery_no").take(DELIVERIES_PER_PASS)
             if deliveries:
                 _append(draft, records, deliveries, _judge(draft.worker, records, deliveries))
         if len(deliveries) < DELIVERIES_PER_PASS:
             return draft.read(JOURNAL)
 
 
-def _next_deliveries(records: dict[Table, DataFrame], journal: DataFrame) -> list[Row]:
-    """The lowest unjudged deliveries, with their records per table and whether any is malformed."""
-    tallies = stack(
+def _tallies(records: dict[Table, DataFrame]) -> DataFrame:
+    """Per delivery: its keyed records for each table, and whether any of them is malformed."""
+    flags = stack(
         cleaned(records[table], table, "delivery_no", has_key(table).alias("has_key")).select(
             "delivery_no",
             F.col("has_key").alias(added),
@@ -67,12 +70,10 @@ def _next_deliveries(records: dict[Table, DataFrame], journal: DataFrame) -> lis
         )
         for table, added in _ADDED_COLUMNS.items()
     )
-    deliveries = tallies.groupBy("delivery_no").agg(
+    return flags.groupBy("delivery_no").agg(
         F.bool_or("is_malformed").alias("is_malformed"),
         *(F.count_if(added).alias(added) for added in _ADDED_COLUMNS.values()),
     )
-    pending = deliveries.join(journal, "delivery_no", "left_anti")
-    return pending.orderBy("delivery_no").limit(DELIVERIES_PER_PASS).collect()
 
 
 def _judge(worker: DataFrame, records: dict[Table, DataFrame], deliveries: list[Row]) -> dict[int, str]:

@@ -11,8 +11,10 @@ from payloom.operators.integrity import any_null
 from payloom.operators.sizes import with_known_size
 from payloom.operators.skew import lookup_join
 from payloom.operators.unions import stack
+from payloom.plans.changes.mutations import remove_keys
 from payloom.plans.loading.cleaning import cleaned, has_key, well_formed
-from payloom.schema import ARRIVAL_COLUMNS, WORKER, Table
+from payloom.schema import ARRIVAL_COLUMNS, CHILD_TABLES, WORKER, Table
+from payloom.session import run_concurrently
 from payloom.sources.store import Draft
 
 logger = logging.getLogger(__name__)
@@ -66,6 +68,35 @@ def load_records(draft: Draft, table: Table, records: DataFrame) -> RecordLoad:
     return load
 
 
+def load_all_records(draft: Draft, records: dict[Table, DataFrame]) -> DataFrame:
+    """Load the new records of all three tables, and count them by ``table_name`` and ``status``.
+
+    Workers go first, so that bonuses and titles find the hires delivered with them. Orphans of earlier runs
+    whose worker has now arrived are loaded too, and counted as ``released``.
+    """
+
+    def load(table: Table) -> DataFrame:
+        has_orphans = table in CHILD_TABLES and quarantine_name(table) in draft
+        released = [release_orphans(draft, table)] if has_orphans else []
+        new = load_records(draft, table, unseen_records(draft, table, records[table]))
+        outcomes = stack([*released, new.loaded, new.refused, new.skipped])
+        return outcomes.select(F.lit(table.name).alias("table_name"), "status")
+
+    outcomes = stack([load(WORKER), *run_concurrently(draft.spark, load, CHILD_TABLES)])
+    return outcomes.groupBy("table_name", "status").agg(F.count("*").alias("records"))
+
+
+def release_orphans(draft: Draft, table: Table) -> DataFrame:
+    """Move the quarantined orphans whose worker is stored by now into their table, and return them."""
+    orphans = draft.read(quarantine_name(table)).where(F.col("status") == "orphan")
+    rows = cleaned(orphans.withColumnsRenamed(_raw_columns(table)), table, "record_id")
+    stored = draft.worker.select(F.col(WORKER.key).alias(table.key))
+    released = draft.stage(lookup_join(rows, stored, [table.key], "left_semi"))
+    if remove_keys(draft, quarantine_name(table), released.select("record_id").read()):
+        draft.add(table.name, released)
+    return released.read().withColumn("status", F.lit("released"))
+
+
 def unseen_records(draft: Draft, table: Table, records: DataFrame) -> DataFrame:
     """The records that no earlier load into this store has loaded or refused."""
     if _journal(table) not in draft:

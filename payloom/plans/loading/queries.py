@@ -7,32 +7,72 @@ has been delivered since.
 from pyspark.sql import DataFrame, SparkSession
 
 from payloom.plans.loading.deliveries import append_deliveries
-from payloom.plans.loading.quarantine import load_records, unseen_records
+from payloom.plans.loading.quarantine import load_all_records, load_records, unseen_records
 from payloom.schema import BONUS, TITLE, WORKER, Table
 from payloom.sources.data_folder import open_store, read_deliveries, read_input, writable_copy
 from payloom.sources.store import Store
 
 
 def append_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Append deliveries in order, each whole or not at all, and give the verdict on each."""
+    """Append deliveries in order, each whole or not at all, and give the verdict on each.
+
+    This is the strict way to add data: one bad record refuses its whole delivery. The ``outcome`` is the
+    first that applies of malformed (an absent field or a bad integer), duplicate (a worker id that repeats or
+    is stored), orphan (a bonus or title of an unknown worker) and loaded. Only loaded deliveries count as
+    stored for the later ones.
+
+    Columns: delivery_no, outcome, workers_added, bonuses_added, titles_added.
+    """
     return append_deliveries(writable_copy(spark, data_dir, store_dir), read_deliveries(spark, data_dir))
 
 
 def load_workers(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Build a Worker table from delivered records, setting malformed and repeated ones aside."""
+    """Build a Worker table from delivered records, setting malformed and repeated ones aside.
+
+    The table starts empty in a new store. Of the sound records for one id, the earliest is loaded and the
+    others are marked duplicate. Refused records go to WorkerQuarantine as they came. Records without an id
+    are skipped, and not listed.
+
+    Columns: record_id, status, worker_id, first_name, last_name, salary, joining_date, department.
+    """
     return _load(open_store(spark, store_dir), data_dir, WORKER)
 
 
 def load_bonuses(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Load delivered bonuses, setting malformed ones and those of unknown workers aside."""
+    """Load delivered bonuses, setting malformed ones and those of unknown workers aside.
+
+    The ``status`` is loaded, malformed or orphan, and refused records go to BonusQuarantine as they came.
+    Equal payments are all kept, since Bonus has no key. Records without an id are skipped, and not listed.
+
+    Columns: record_id, status, worker_ref_id, bonus_amount, bonus_date.
+    """
     return _load(writable_copy(spark, data_dir, store_dir, tables=(WORKER,)), data_dir, BONUS)
 
 
 def load_titles(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Load delivered titles, setting malformed ones and those of unknown workers aside."""
+    """Load delivered titles, setting malformed ones and those of unknown workers aside.
+
+    The ``status`` is loaded, malformed or orphan, and refused records go to TitleQuarantine as they came. A
+    worker may get any number of titles, even empty ones. Records without an id are skipped, and not listed.
+
+    Columns: record_id, status, worker_ref_id, worker_title, affected_from.
+    """
     return _load(writable_copy(spark, data_dir, store_dir, tables=(WORKER,)), data_dir, TITLE)
 
 
+def lenient_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load every sound worker, bonus and title record in one step, and quarantine the others.
+
+    This is the forgiving counterpart of ``append_load``: a bad record holds up only itself. Bonuses and
+    titles may name workers who are hired in the same run, and those that an earlier run quarantined as
+    orphans are released once their worker has arrived.
+
+    Columns: table_name, status, records.
+    """
+    with writable_copy(spark, data_dir, store_dir).edit() as draft:
+        return load_all_records(draft, read_deliveries(spark, data_dir))
+
+
 def _load(store: Store, data_dir: str, table: Table) -> DataFrame:
     with store.edit() as draft:
         records = unseen_records(draft, table, read_input(store.spark, data_dir, table.raw_name))

@@ -14,26 +14,51 @@ logger = logging.getLogger(__name__)
 
 
 def expected_salary_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each worker's gap to the salary expected of their profile; the held-out error is written as JSON."""
+    """Each worker's gap to the salary expected of their profile; the held-out error is written as JSON.
+
+    This is for pay reviews: a large negative gap marks someone who earns less than others of their
+    department, title and seniority. One worker in five is held out of training, to score the model against
+    the department's median.
+
+    Columns: worker_id, held_out, salary, expected_salary, gap.
+    """
     tables = open_tables(spark, data_dir)
     run = expected_salary.expected_salary_model(tables.worker, tables.title)
     return _report_scores(run, output_dir or new_location(spark, "salary-scores"))
 
 
 def missing_title_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """A likely title for workers who have none; the held-out accuracy is written as JSON."""
+    """A likely title for workers who have none; the held-out accuracy is written as JSON.
+
+    The reports give all untitled workers the same default; this suggests the title of colleagues with similar
+    pay instead. The held-out workers, one in five, are listed too, with the title they really have.
+
+    Columns: worker_id, known_title, predicted_title.
+    """
     tables = open_tables(spark, data_dir)
     run = missing_title.missing_title_model(tables.worker, tables.title)
     return _report_scores(run, output_dir or new_location(spark, "title-scores"))
 
 
 def salary_bands(spark: SparkSession, data_dir: str, band_count: int = bands.BANDS) -> DataFrame:
-    """Every paid worker's place in pay bands learnt from the salaries."""
+    """Every paid worker's place in pay bands learnt from the salaries.
+
+    The borders are those that make salaries within a band most alike in proportion. Band 1 is the lowest, and
+    a band's centre is its geometric mean.
+
+    Columns: worker_id, salary, band, band_centre.
+    """
     return bands.salary_bands(open_tables(spark, data_dir).worker, band_count)
 
 
 def bonus_budget_forecast(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
-    """Each department's forecast bonus spending for a year, beside what was paid."""
+    """Each department's forecast bonus spending for a year, beside what was paid.
+
+    The forecast sees only the payments dated before ``year``. For a coming year it is a budget; for a past
+    one it shows how good that budget would have been compared with repeating the year before.
+
+    Columns: department, last_year_total, forecast_total, actual_total.
+    """
     tables = open_tables(spark, data_dir)
     return bonus_forecast.bonus_budget_forecast(tables.worker, tables.bonus, year)
 

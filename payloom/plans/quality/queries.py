@@ -11,53 +11,119 @@ from payloom.sources.data_folder import open_tables, read_deliveries, read_input
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Header faults and keyless, short or long records in each file of an export."""
+    """Header faults and keyless, short or long records in each file of an export.
+
+    A load skips keyless records and ignores surplus fields without a word, so a misspelt id header loses a
+    whole file. Run this on ``csv_lines`` first to see what would be lost. A record can have several faults.
+
+    Columns: file_name, missing_columns, unknown_columns, records, keyless_records, short_records,
+    long_records.
+    """
     return exports.csv_file_audit(read_input(spark, data_dir, "csv_lines"))
 
 
 def reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The workers that reloading an export would add, remove or change."""
+    """The workers that reloading an export would add, remove or change.
+
+    A preview of the worker files in ``csv_lines``, before they replace the table. ``change`` is added,
+    removed, changed, or repeated if the export has the id more than once. Malformed records are left out.
+
+    Columns: worker_id, change, changed_columns, old_salary, new_salary.
+    """
     records = records_from_lines(read_input(spark, data_dir, "csv_lines"), WORKER)
     return exports.reload_diff(open_tables(spark, data_dir).worker, records)
 
 
 def duplicate_worker_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Worker ids that deliveries repeat or that are stored already."""
+    """Worker ids that deliveries repeat or that are stored already.
+
+    These would break the key of Worker. Ids are compared by value, so ``007`` clashes with ``7``, and a
+    record counts even if its other fields are faulty.
+
+    Columns: worker_id, is_stored, raw_records, first_record_id, last_record_id.
+    """
     hires = read_input(spark, data_dir, WORKER.raw_name)
     return delivered.duplicate_worker_ids(open_tables(spark, data_dir).worker, hires)
 
 
 def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Absent, empty and non-integer values in each delivered field."""
+    """Absent, empty and non-integer values in each delivered field.
+
+    One row per field, over the records that have an id. Absent values and bad integers would make a load
+    refuse the record and add up to ``violations``; empty text is merely shown.
+
+    Columns: table_name, column_name, records, null_values, empty_values, bad_integers, violations.
+    """
     return delivered.missing_values(read_deliveries(spark, data_dir))
 
 
 def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bonuses and titles, stored or delivered, that name a worker nobody knows."""
+    """Bonuses and titles, stored or delivered, that name a worker nobody knows.
+
+    A worker is known if they are stored or in any delivery, so waiting for pending hires will not mend these
+    references. One row per table and unknown id.
+
+    Columns: table_name, worker_ref_id, orphan_rows.
+    """
     tables = open_tables(spark, data_dir)
     records = read_deliveries(spark, data_dir)
     return delivered.orphan_records(tables.worker, tables.bonus, tables.title, records)
 
 
 def store_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rule of the pay tables, with how often the stored rows break it and an example."""
+    """Every rule of the pay tables, with how often the stored rows break it and an example.
+
+    Loads and changes check only the rows that they write. Use this on tables that were made elsewhere.
+
+    Columns: table_name, rule, cases, example.
+    """
     tables = open_tables(spark, data_dir)
     return summarize(all_rules({table: tables.read(table.name) for table in PAY_TABLES}))
 
 
 def date_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the stored date text is a real time, and the span it covers."""
+    """How much of the stored date text is a real time, and the span it covers.
+
+    Loads do not check dates, and the jobs that need a time pass over those that are not valid. This shows how
+    many that is. ``form`` is valid, impossible (well shaped, like 30 February), empty or other.
+
+    Columns: table_name, form, row_count, lowest_text, highest_text.
+    """
     tables = open_tables(spark, data_dir)
     return stored.date_text_audit(tables.worker, tables.bonus, tables.title)
 
 
 def uncovered_workers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Workers with no title on file or no bonus ever."""
+    """Workers with no title on file or no bonus ever.
+
+    These are the people for whom the reports fall back on the default title or on zero. Any row counts as
+    cover, whatever its title, amount or date.
+
+    Columns: worker_id, full_name, department, lacks_title, lacks_bonus.
+    """
     tables = open_tables(spark, data_dir)
     return stored.uncovered_workers(tables.worker, tables.bonus, tables.title)
 
 
+def records_before_joining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workers who have a bonus or title dated before the day they joined.
+
+    Such a row passes the reference rule, but points to a wrong date or to an id that was given out again.
+
+    Columns: worker_id, department, joined_at, first_bonus_at, first_title_at, days_early.
+    """
+    tables = open_tables(spark, data_dir)
+    return stored.records_before_joining(tables.worker, tables.bonus, tables.title)
+
+
 def title_overcount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the reports that count per title row overstate each department's salaries and bonuses."""
+    """How far the reports that count per title row overstate each department's salaries and bonuses.
+
+    The top-title preset repeats a salary, and the directory a worker's bonuses, for every title row. This
+    sets their sums beside the true ones, so that they can be reconciled with the payroll.
+
+    Columns: department, multi_title_workers, total_salary, salary_in_title_report, total_bonus,
+    bonus_in_directory.
+    """
     tables = open_tables(spark, data_dir)
     return stored.title_overcount_audit(tables.worker, tables.bonus, tables.title)

@@ -57,3 +57,18 @@ def title_overcount_audit(worker: DataFrame, bonus: DataFrame, title: DataFrame)
         F.sum("total_bonus").alias("total_bonus"),
         F.sum(times_counted * F.col("total_bonus")).alias("bonus_in_directory"),
     )
+
+
+def records_before_joining(worker: DataFrame, bonus: DataFrame, title: DataFrame) -> DataFrame:
+    """The workers whose first bonus or first title is dated before the day they joined.
+
+    Only valid dates count. Days are compared, not times, since a title is often dated at the midnight before
+    a first morning at work. Each child table is reduced to one time per worker before it is joined.
+    """
+    firsts = {"first_bonus_at": (bonus, "bonus_date"), "first_title_at": (title, "affected_from")}
+    dated = worker.select("worker_id", "department", valid_time("joining_date").alias("joined_at"))
+    for name, (child, column) in firsts.items():
+        accounts = child.groupBy(F.col("worker_ref_id").alias("worker_id"))
+        dated = dated.join(accounts.agg(F.min(valid_time(column)).alias(name)), "worker_id", "left")
+    days_early = F.datediff("joined_at", F.least(*firsts))
+    return dated.withColumn("days_early", days_early).where(F.col("days_early") > 0)

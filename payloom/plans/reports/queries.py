@@ -9,85 +9,172 @@ from payloom.sources.scratch import checkpoint, new_location
 
 
 def avg_salary_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean salary of each department, highest first."""
+    """The mean salary of each department, highest first.
+
+    Preset Q1. Every worker counts, whatever they earn, and the mean is rounded to two places.
+
+    Columns: department, avg_salary.
+    """
     return presets.avg_salary_by_department(open_tables(spark, data_dir).worker)
 
 
 def headcount_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of workers in each department, largest first."""
+    """The number of workers in each department, largest first.
+
+    Preset Q2. Departments of equal size follow each other by name.
+
+    Columns: department, worker_count.
+    """
     return presets.headcount_by_department(open_tables(spark, data_dir).worker)
 
 
 def shared_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Salaries that several workers earn, each with the list of their names."""
+    """Salaries that several workers earn, each with the list of their names.
+
+    Preset Q3, across the whole company and highest salary first. The list is complete: full names in order of
+    id, joined by a comma and a space.
+
+    Columns: salary, workers, worker_count.
+    """
     return presets.shared_salaries(open_tables(spark, data_dir).worker)
 
 
 def shared_salary_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Workers who share a salary, one per row, for groups too large to list in one value."""
+    """Workers who share a salary, one per row, for groups too large to list in one value.
+
+    Spark limits a value to 2 GB, which the names for a common salary can pass. This form has no such limit.
+
+    Columns: salary, worker_id, full_name, worker_count.
+    """
     return presets.shared_salary_members(open_tables(spark, data_dir).worker)
 
 
 def top_bonus_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The department that has spent the most on bonuses."""
+    """The department that has spent the most on bonuses.
+
+    Preset Q4. A tie goes to the name that sorts first. If no worker has a bonus, there is no row.
+
+    Columns: department, total_bonus.
+    """
     tables = open_tables(spark, data_dir)
     return presets.top_bonus_department(tables.worker, tables.bonus)
 
 
 def top_earners_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each department's workers with the highest salary plus bonuses."""
+    """Each department's workers with the highest salary plus bonuses.
+
+    Preset Q5, sorted by department and id. Everyone who ties for the lead is listed.
+
+    Columns: department, worker_id, full_name, salary, total_bonus, total_earnings.
+    """
     tables = open_tables(spark, data_dir)
     return presets.top_earners_by_department(tables.worker, tables.bonus)
 
 
 def top_title_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each department's titles with the largest salary sum."""
+    """Each department's titles with the largest salary sum.
+
+    Preset Q6, sorted by department and title, with ties kept. A worker's salary is added for each title row
+    they have, or once under the default title if they have none.
+
+    Columns: department, title, total_salary.
+    """
     tables = open_tables(spark, data_dir)
     return presets.top_title_by_department(tables.worker, tables.title)
 
 
 def run_presets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write all six presets as JSON and list their answers together."""
+    """Write all six presets as JSON and list their answers together.
+
+    All six see the same state of the tables, and each goes in full to ``output_dir/<id>``. The returned
+    overview boils every row down to what it is about and its main figure; unused labels are empty.
+
+    Columns: report, department, item, value.
+    """
     return presets.write_presets(open_tables(spark, data_dir), output_dir or new_location(spark, "presets"))
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of rows in each pay table."""
+    """The number of rows in each pay table.
+
+    A quick status check: one row, answered from the Parquet footers.
+
+    Columns: worker_rows, bonus_rows, title_rows.
+    """
     tables = open_tables(spark, data_dir)
     return dashboard.table_counts(tables.worker, tables.bonus, tables.title)
 
 
 def company_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headcount, mean salary and bonus spending of the whole company."""
+    """Headcount, mean salary and bonus spending of the whole company.
+
+    Always one row. The spending includes payments to ids that are not in Worker.
+
+    Columns: total_workers, avg_salary, total_bonus.
+    """
     tables = open_tables(spark, data_dir)
     return dashboard.company_kpis(tables.worker, tables.bonus)
 
 
 def department_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headcount, mean salary and payroll per department."""
+    """Headcount, mean salary and payroll per department.
+
+    The dashboard's staffing panel, with the largest department first.
+
+    Columns: department, worker_count, avg_salary, total_salary.
+    """
     return dashboard.department_summary(open_tables(spark, data_dir).worker)
 
 
 def department_bonus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bonus spending, recipients and spending per worker in each department."""
+    """Bonus spending, recipients and spending per worker in each department.
+
+    The dashboard's bonus panel, with the biggest spender first. Spending is divided by the whole headcount,
+    so that departments can be compared. One that pays no bonuses shows zeros.
+
+    Columns: department, total_bonus, recipient_count, bonus_per_employee.
+    """
     tables = open_tables(spark, data_dir)
     return dashboard.department_bonus(tables.worker, tables.bonus)
 
 
 def dashboard_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the dashboard's four panels as JSON and list their figures together."""
+    """Write the dashboard's four panels as JSON and list their figures together.
+
+    The panels are ``company_kpis``, ``department_summary``, ``department_bonus`` and
+    ``earnings_leaderboard``. They share one state of the tables and one pass over the bonuses. In the
+    returned overview, ``section`` is overall, department or earner, and the figures that a section lacks are
+    null.
+
+    Columns: section, department, worker_id, title, worker_count, avg_salary, total_salary, total_bonus,
+    recipient_count, bonus_per_employee, total_earnings.
+    """
     tables = open_tables(spark, data_dir)
     return dashboard.write_dashboard(tables, output_dir or new_location(spark, "dashboard"))
 
 
 def earnings_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every worker under each of their titles, highest earnings first."""
+    """Every worker under each of their titles, highest earnings first.
+
+    These are the rows of ``employee_directory`` in another order, so a title on file twice doubles the
+    bonuses here too. The list is not cut off.
+
+    Columns: worker_id, full_name, department, title, salary, total_bonus, total_earnings.
+    """
     tables = open_tables(spark, data_dir)
     return directory.earnings_leaderboard(tables.worker, tables.bonus, tables.title)
 
 
 def employee_directory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the staff directory, a row per worker and title, as JSON and return it."""
+    """Write the staff directory, a row per worker and title, as JSON and return it.
+
+    Rows are sorted by id and title. A worker without titles appears once, under the default title and with
+    the flag set. Bonuses are counted for each time that the title is on file; for true totals, see
+    ``current_title_directory``.
+
+    Columns: worker_id, full_name, first_name, last_name, department, title, salary, total_bonus,
+    total_earnings, joining_date, is_title_defaulted, bonus_count.
+    """
     tables = open_tables(spark, data_dir)
     rows = checkpoint(directory.employee_directory(tables.worker, tables.bonus, tables.title))
     export_json(rows, output_dir or new_location(spark, "directory"))
@@ -95,7 +182,13 @@ def employee_directory(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def current_title_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per worker, with the latest title and true earnings."""
+    """One row per worker, with the latest title and true earnings.
+
+    Use this where figures are added up, as each bonus counts once. A title without a valid date is taken only
+    if the worker has no dated one, and among equals the one that sorts first wins.
+
+    Columns: worker_id, department, title, title_since, is_title_defaulted, total_bonus, total_earnings.
+    """
     tables = open_tables(spark, data_dir)
     return directory.current_title_directory(tables.worker, tables.bonus, tables.title)
 
@@ -103,6 +196,12 @@ def current_title_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 def directory_search(
     spark: SparkSession, data_dir: str, last_name: str = "__A%", outside_department: str = "field%"
 ) -> DataFrame:
-    """Workers whose last name matches one wildcard pattern and whose department does not match another."""
+    """Workers whose last name matches one wildcard pattern and whose department does not match another.
+
+    A pattern must cover the whole text. ``%`` matches any run of characters and ``_`` a single one; only the
+    letters A to Z ignore case.
+
+    Columns: worker_id, full_name, department, salary.
+    """
     worker = open_tables(spark, data_dir).worker
     return directory.search(worker, like={"last_name": last_name}, unlike={"department": outside_department})

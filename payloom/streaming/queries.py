@@ -21,7 +21,13 @@ from payloom.streaming import (
 def stream_load_bonuses(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Clean, check and append bonus records as they arrive; give the tally of each delivery."""
+    """Clean, check and append bonus records as they arrive; give the tally of each delivery.
+
+    The rules are those of ``load_bonuses``: sound records go to Bonus, malformed and orphan ones to
+    BonusQuarantine, and those without an id are skipped.
+
+    Columns: delivery_no, loaded, skipped, malformed, orphan, loaded_amount.
+    """
     store = writable_copy(spark, data_dir, store_dir, tables=(WORKER,))
     bonus_load.start(stream_input(spark, data_dir, BONUS.raw_name), store, interval).awaitTermination()
     return bonus_load.result(store.snapshot())
@@ -30,7 +36,13 @@ def stream_load_bonuses(
 def stream_department_bonus(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep each department's bonus figures current as payments arrive."""
+    """Keep each department's bonus figures current as payments arrive.
+
+    After each batch, the table DepartmentBonus holds what ``department_bonus`` would give for the payments so
+    far. Each batch reads only its own payments.
+
+    Columns: department, total_bonus, recipient_count, bonus_per_employee.
+    """
     store = writable_copy(spark, data_dir, store_dir, tables=(WORKER,))
     department_bonus.start(stream_input(spark, data_dir, BONUS.folder), store, interval).awaitTermination()
     return department_bonus.result(store.snapshot())
@@ -39,7 +51,13 @@ def stream_department_bonus(
 def stream_top_earners(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep each department's top earners current as payments arrive."""
+    """Keep each department's top earners current as payments arrive.
+
+    After each batch, the table TopEarners names the workers that ``top_earners_by_department`` would. A bonus
+    that is taken back can hand the lead to someone else.
+
+    Columns: department, worker_id, total_bonus, total_earnings.
+    """
     store = writable_copy(spark, data_dir, store_dir, tables=(WORKER,))
     top_earners.start(stream_input(spark, data_dir, BONUS.folder), store, interval).awaitTermination()
     return top_earners.result(store.snapshot())
@@ -48,7 +66,14 @@ def stream_top_earners(
 def stream_weekly_bonus(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Total arriving bonus records by week of payment, keeping the late ones apart."""
+    """Total arriving bonus records by week of payment, keeping the late ones apart.
+
+    A record is late if it was received more than 30 days after its date; the late columns of the table
+    WeeklyBonus show how much a closed week has grown since. Weeks start on Monday. Records that are malformed
+    or have no valid date are left out.
+
+    Columns: week_start, payments, total_bonus, late_payments, late_bonus.
+    """
     store = open_store(spark, store_dir)
     weekly_bonus.start(stream_input(spark, data_dir, BONUS.raw_name), store, interval).awaitTermination()
     return weekly_bonus.result(store.snapshot())
@@ -57,7 +82,14 @@ def stream_weekly_bonus(
 def stream_department_payroll(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep the Worker table and each department's payroll current as changes arrive."""
+    """Keep the Worker table and each department's payroll current as changes arrive.
+
+    The rules are those of ``replay_changes``. A change takes its place by the time it was made, however late
+    or often it is delivered. The summary is the table DepartmentPayroll, from which a department vanishes
+    with its last worker.
+
+    Columns: department, worker_count, total_salary, avg_salary.
+    """
     store = writable_copy(spark, data_dir, store_dir, tables=(WORKER,))
     changes = stream_input(spark, data_dir, "worker_changes")
     department_payroll.start(changes, store, interval).awaitTermination()
@@ -67,7 +99,14 @@ def stream_department_payroll(
 def stream_bonuses_awaiting_hires(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Hold the bonuses of unstored workers until their hire arrives; give the verdict on each."""
+    """Hold the bonuses of unstored workers until their hire arrives; give the verdict on each.
+
+    A bonus can overtake its worker's record, and should not be refused for that. The ``status`` is known if
+    the hire was received first, waited if it followed within seven days, and otherwise orphan. The records
+    are sorted into the tables ReleasedBonus and OrphanBonus.
+
+    Columns: record_id, worker_ref_id, status, hire_received_at.
+    """
     store = writable_copy(spark, data_dir, store_dir, tables=(WORKER,))
     bonuses, hires = (stream_input(spark, data_dir, table.raw_name) for table in (BONUS, WORKER))
     awaiting_hires.start(bonuses, hires, store, interval).awaitTermination()

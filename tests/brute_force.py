@@ -45,6 +45,22 @@ def append_load(data_dir):
     return verdicts, tables
 
 
+def lenient_load(data_dir):
+    known, tally = {row[0] for row in input_rows(data_dir, "worker")}, Counter()
+    for table in PAY_TABLES:
+        for _, _, _, *fields in sorted(input_rows(data_dir, table.raw_name)):
+            row = typed(table, fields)
+            if not row:
+                status = "malformed" if fields[0] else "skipped"
+            elif table is WORKER:
+                status = "duplicate" if row[0] in known else "loaded"
+                known.add(row[0])
+            else:
+                status = "loaded" if row[0] in known else "orphan"
+            tally[table.name, status] += 1
+    return [(*outcome, records) for outcome, records in tally.items()]
+
+
 def replay(data_dir):
     """The outcome of each change, and the final workers with their bonus and title counts."""
     workers = {worker_id: values for worker_id, *values in input_rows(data_dir, "worker")}
@@ -86,6 +102,28 @@ def department_payroll(data_dir):
         yield name, len(pay), sum(pay), float(mean)
 
 
+def payroll_bridge(data_dir):
+    before, after = (
+        {row[0]: (row[5], row[3]) for row in rows}
+        for rows in (input_rows(data_dir, "worker"), replay(data_dir)[1])
+    )
+    books = defaultdict(Counter)
+    for key, (department, salary) in before.items():
+        books[department].update(opening=salary, leavers=0 if key in after else -salary)
+    for key, (department, salary) in after.items():
+        books[department].update(closing=salary, hires=0 if key in before else salary)
+    for key in before.keys() & after.keys():
+        (origin, old), (destination, new) = before[key], after[key]
+        books[destination].update(pay_changes=new - old)
+        if origin != destination:
+            books[origin].update(transfers_out=-old)
+            books[destination].update(transfers_in=old)
+    steps = ("opening", "hires", "leavers", "transfers_in", "transfers_out", "pay_changes")
+    for department, book in books.items():
+        assert sum(book[step] for step in steps) == book["closing"]
+        yield department, *(book[step] for step in steps), book["closing"]
+
+
 def csv_files(data_dir, table):
     """By file name: the fields of the header, and those of each record."""
     files = defaultdict(list)

@@ -2,8 +2,10 @@ import pytest
 
 from payloom.operators.integrity import IntegrityError
 from payloom.plans.changes import queries
+from payloom.plans.changes.new_ids import HIGHEST_ID, with_new_ids
 from payloom.plans.changes.statements import execute
 from payloom.plans.quality.queries import store_integrity
+from payloom.session import local_frame
 from payloom.sources.store import Store, StoreError
 from tests import brute_force
 from tests.awkward_data import START
@@ -23,6 +25,34 @@ def test_inserts_take_values_parameters_and_queries(store):
     assert column(store, "Bonus", "worker_ref_id") == [1, 1, 3, 4, 5, 9]
 
 
+def test_workers_inserted_without_an_id_get_the_next_ones_in_order(store):
+    rows = "(NULL, 'Z', '', 1, '', ''), (20, 'M', '', 1, '', ''), (NULL, 'A', '', 1, '', '')"
+    assert execute(store, f"INSERT INTO Worker VALUES {rows}") == 3
+    hired = store.snapshot().worker.where("salary = 1").select("worker_id", "first_name")
+    assert bag(hired) == bag([(20, "M"), (21, "Z"), (22, "A")])
+
+
+@pytest.mark.parametrize(
+    ("taken", "first"),
+    [
+        ([], 1),
+        ([-7], -6),
+        ([HIGHEST_ID - 3], HIGHEST_ID - 2),
+        ([5, HIGHEST_ID - 7, HIGHEST_ID - 3, HIGHEST_ID], HIGHEST_ID - 6),
+        ([HIGHEST_ID - 1], HIGHEST_ID - 4),
+    ],
+)
+def test_new_ids_are_consecutive_and_free_even_at_the_end_of_the_range(spark, taken, first):
+    hires = local_frame(spark, [(None, place) for place in range(3)], "worker_id long, place long")
+    numbered = with_new_ids(hires, ["place"], local_frame(spark, zip(taken), "worker_id long"))
+    assert bag(numbered) == bag((first + place, place) for place in range(3))
+
+
+def test_many_hires_are_numbered_without_gaps(spark, either_plan):
+    hires = local_frame(spark, [(None, -place) for place in range(500)], "worker_id long, place long")
+    assert bag(with_new_ids(hires, ["place"])) == bag((500 - place, -place) for place in range(500))
+
+
 def test_all_assignments_see_the_old_row(store):
     swap = "UPDATE Worker w SET first_name = last_name, w.last_name = first_name"
     assert execute(store, f"{swap} WHERE w.salary = (SELECT min(salary) FROM Worker)") == 1
@@ -143,7 +173,11 @@ def test_replaying_a_log_again_applies_nothing_twice(spark, awkward_dir, tmp_pat
 
 @pytest.mark.parametrize(
     ("job", "is_changed"),
-    [(queries.insert_bonuses, "inserted"), (queries.upsert_workers, "action <> 'unchanged'")],
+    [
+        (queries.insert_bonuses, "inserted"),
+        (queries.upsert_workers, "action <> 'unchanged'"),
+        (queries.assign_worker_ids, "true"),
+    ],
 )
 def test_a_second_run_finds_nothing_to_change(spark, awkward_dir, tmp_path, job, is_changed):
     first, second = (job(spark, awkward_dir, str(tmp_path)).where(is_changed).count() for _ in range(2))

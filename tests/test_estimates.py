@@ -21,7 +21,15 @@ from payloom.sources.data_folder import open_tables
 from payloom.sources.store import Store
 from tests.support import bag, json_lines, run_sql
 
-VALID_BONUSES = "bonus WHERE strftime(try_cast(bonus_date AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = bonus_date"
+VALID_BONUSES = (
+    "bonus WHERE strftime(try_cast(bonus_date AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = bonus_date "
+    "AND bonus_date >= '0001'"
+)
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
 
 def expected_salaries(worker, title):
@@ -33,11 +41,11 @@ def spread(groups):
     return sum(np.log(group).var() * len(group) for group in map(np.asarray, groups))
 
 
-def test_estimated_percentiles_are_paid_amounts_of_about_the_right_rank(spark, sample_dir):
+def test_estimated_percentiles_are_paid_amounts_of_about_the_right_rank(spark, data_dir):
     known = "bonus JOIN worker ON worker_id = worker_ref_id"
     paid = f"SELECT department, list(bonus_amount) FROM {known} GROUP BY 1"
-    departments = dict(run_sql(sample_dir, paid)[1])
-    for department, payments, *estimates in analysis.approx_bonus_percentiles(spark, sample_dir).collect():
+    departments = dict(run_sql(data_dir, paid)[1])
+    for department, payments, *estimates in analysis.approx_bonus_percentiles(spark, data_dir).collect():
         amounts = sorted(departments.pop(department))
         assert payments == len(amounts)
         for share, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
@@ -46,11 +54,11 @@ def test_estimated_percentiles_are_paid_amounts_of_about_the_right_rank(spark, s
     assert not departments
 
 
-def test_stored_sketches_estimate_the_recipients_of_every_period(spark, sample_dir, tmp_path):
+def test_stored_sketches_estimate_the_recipients_of_every_period(spark, data_dir, tmp_path):
     periods = f"SELECT unnest([bonus_date[:7], bonus_date[:4], 'all']) AS period, * FROM {VALID_BONUSES}"
     counts = f"SELECT period, count(*), count(DISTINCT worker_ref_id) FROM ({periods}) GROUP BY 1"
-    _, exact = run_sql(sample_dir, counts)
-    answered = analysis.approx_bonus_recipients(spark, sample_dir, str(tmp_path))
+    _, exact = run_sql(data_dir, counts)
+    answered = analysis.approx_bonus_recipients(spark, data_dir, str(tmp_path))
     stored = Store(spark, str(tmp_path)).snapshot().read(analysis.RECIPIENT_SKETCHES)
     for estimates in (answered, recipients_by_period(stored)):
         for estimate, truth in zip(sorted(estimates.collect()), sorted(exact), strict=True):
@@ -150,17 +158,22 @@ def test_bands_are_the_best_possible_and_never_empty(spark, salaries):
         assert found == pytest.approx(best)
 
 
-def test_the_forecast_beats_last_year_without_seeing_the_future(spark, sample_dir):
-    tables = open_tables(spark, sample_dir)
-    full = models.bonus_budget_forecast(spark, sample_dir).toPandas().set_index("department")
+def test_the_forecast_beats_repeating_last_year(spark, sample_dir):
+    full = models.bonus_budget_forecast(spark, sample_dir).toPandas()
     errors = full[["forecast_total", "last_year_total"]].sub(full.actual_total, axis=0).abs().sum()
     assert errors.forecast_total < 0.8 * errors.last_year_total
 
+
+def test_the_forecast_shows_true_totals_and_does_not_see_the_future(spark, data_dir):
+    tables = open_tables(spark, data_dir)
+    full = models.bonus_budget_forecast(spark, data_dir).toPandas().set_index("department")
+    assert np.isfinite(full.forecast_total).all()
+
     sums = ", ".join(
         f"coalesce(sum(bonus_amount) FILTER (bonus_date[:4] = '{year}'), 0)" for year in (2023, 2024)
     )
     joined = f"worker LEFT JOIN (FROM {VALID_BONUSES}) ON worker_id = worker_ref_id"
-    _, totals = run_sql(sample_dir, f"SELECT department, {sums} FROM {joined} GROUP BY 1")
+    _, totals = run_sql(data_dir, f"SELECT department, {sums} FROM {joined} GROUP BY 1")
     assert bag(full[["last_year_total", "actual_total"]].itertuples()) == bag(totals)
 
     blind = bonus_budget_forecast(tables.worker, tables.bonus.where("bonus_date < '2024'"), 2024)

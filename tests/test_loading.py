@@ -117,3 +117,15 @@ def test_an_export_may_be_one_file_per_table(store, tmp_path, either_plan):
     outcome = reload_store(store, write_files(tmp_path / "export", files))
     totals = [("Worker", True, 2, 100), ("Bonus", True, 2, 50), ("Title", True, 0, None)]
     assert bag(outcome.report()) == bag(totals)
+
+
+def test_a_quarantined_orphan_is_released_once_when_its_worker_arrives(spark, store, company_dir):
+    add_file(company_dir, "bonus_raw", [(1, 1, START, " 050", "5", ""), (2, 1, START, "60", "6", "")])
+    assert bag(queries.lenient_load(spark, company_dir, store.location)) == bag([("Bonus", "orphan", 2)])
+
+    add_file(company_dir, "worker_raw", [(1, 2, START, "50", "a", "b", "1", "c", "d")])
+    expected = [("Worker", "loaded", 1), ("Bonus", "released", 1)]
+    assert bag(queries.lenient_load(spark, company_dir, store.location)) == bag(expected)
+    assert queries.lenient_load(spark, company_dir, store.location).isEmpty()
+    assert bag(store.snapshot().bonus) == bag([*SMALL_COMPANY["bonus"], (50, 5, "")])
+    assert bag(store.snapshot().read("BonusQuarantine")) == bag([(2, 1, START, "60", "6", "", "orphan")])

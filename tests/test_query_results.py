@@ -4,13 +4,15 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from payloom.catalogue import named_queries, reference_sql
+from payloom.catalogue import named_queries, equivalent_sql
 from tests import brute_force
 from tests.support import SPLIT_EVERYTHING, bag, run_sql, settings
 
-SQL = reference_sql()
+SQL = equivalent_sql()
 BRUTE_FORCE = {
     "append_load": lambda data_dir: brute_force.append_load(data_dir)[0],
+    "lenient_load": brute_force.lenient_load,
+    "payroll_bridge": brute_force.payroll_bridge,
     "change_outcomes": lambda data_dir: brute_force.replay(data_dir)[0],
     "replay_changes": lambda data_dir: brute_force.replay(data_dir)[1],
     "stream_department_payroll": brute_force.department_payroll,

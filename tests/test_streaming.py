@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from payloom.catalogue import named_queries, reference_sql
+from payloom.catalogue import named_queries, equivalent_sql
 from payloom.schema import INPUT_SCHEMAS
 from payloom.sources.data_folder import stream_input
 from payloom.sources.store import Store, StoreError
@@ -49,10 +49,10 @@ def interrupted_runs(spark, tmp_path_factory):
         return {name: pool.submit(run, name) for name in STREAMS}
 
 
-@pytest.mark.parametrize("name", [name for name in STREAMS if name in reference_sql()])
+@pytest.mark.parametrize("name", [name for name in STREAMS if name in equivalent_sql()])
 def test_an_interrupted_stream_neither_loses_nor_repeats_rows(interrupted_runs, name):
     data_dir, _, rows = interrupted_runs[name].result()
-    assert bag(rows) == bag(run_sql(data_dir, reference_sql()[name])[1])
+    assert bag(rows) == bag(run_sql(data_dir, equivalent_sql()[name])[1])
 
 
 def test_late_and_repeated_changes_give_the_same_workers(interrupted_runs):
