@@ -19,7 +19,7 @@ from payloom.plans.loading.reload import start_store
 from payloom.plans.quality.exports import csv_file_audit, reload_diff
 from payloom.plans.reports import presets
 from payloom.plans.reports.dashboard import table_counts
-from payloom.schema import PAY_TABLES, WORKER
+from payloom.schema import PAY_TABLES, WORKER, pay_table
 from payloom.session import SPARK_ERRORS, build_session, error_text, local_frame
 from payloom.sources.csv_export import read_lines, read_records
 from payloom.sources.data_folder import open_tables
@@ -45,6 +45,13 @@ def init(
     return table_counts(tables.worker, tables.bonus, tables.title)
 
 
+def scan_export(spark: SparkSession, export_dir: str, table: str = WORKER.name) -> DataFrame:
+    """Show one table's CSV records as a load sees them: bound by header, but not yet trimmed or checked."""
+    if not (definition := pay_table(table)):
+        raise ValueError(f"no such pay table: {table}")
+    return read_records(spark, export_dir, definition)
+
+
 def audit_export(spark: SparkSession, export_dir: str) -> DataFrame:
     """Check the headers and record lengths of a folder of CSV files."""
     return csv_file_audit(stack(read_lines(spark, export_dir, table) for table in PAY_TABLES))
@@ -60,11 +67,6 @@ def list_presets(spark: SparkSession) -> DataFrame:
     return local_frame(spark, presets.catalogue(), "id string, title string, description string")
 
 
-def write_presets(spark: SparkSession, data_dir: str, output_dir: str, ids: Sequence[str] = ()) -> DataFrame:
-    """Write all presets, or those with the given ids, as JSON."""
-    return presets.write_presets(open_tables(spark, data_dir), output_dir, ids)
-
-
 def sql(
     spark: SparkSession, data_dir: str, text: str, params: Sequence = (), preset_views: bool = False
 ) -> DataFrame:
@@ -94,7 +96,7 @@ def compact(spark: SparkSession, store_dir: str, buckets: int = 0) -> DataFrame:
     return local_frame(spark, folders, "table_name string, folder string")
 
 
-_COMMANDS = (init, audit_export, diff_export, list_presets, write_presets, sql, dump, compact)
+_COMMANDS = (init, scan_export, audit_export, diff_export, list_presets, sql, dump, compact)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -1,7 +1,7 @@
 """Answering callers' queries in Spark SQL, one at a time or as a measured batch."""
 
 import time
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -27,13 +27,14 @@ class _Answer(NamedTuple):
     error_text: str | None = None
 
 
-def query(tables: Snapshot, text: str, params: Sequence = ()) -> DataFrame:
+def query(tables: Snapshot, text: str, params: Sequence | Mapping = ()) -> DataFrame:
     """The rows of one query over the tables, with ``params`` bound to its ``?`` marks in order.
 
-    Anything but a single query is rejected before it can run.
+    A mapping binds ``:name`` marks instead. Anything but a single query is rejected before it can run.
     """
     tables.register_views()
-    return _checked_query(tables.spark, text.strip(), list(params))
+    values = dict(params) if isinstance(params, Mapping) else list(params)
+    return _checked_query(tables.spark, text.strip(), values)
 
 
 def serve_requests(tables: Snapshot, requests: DataFrame, output_dir: str) -> DataFrame:
@@ -66,13 +67,13 @@ def _answer(spark: SparkSession, text: str, params: list, folder: str) -> _Answe
     return _Answer("ok", row_count=written.get["rows"])
 
 
-def _checked_query(spark: SparkSession, text: str, params: list) -> DataFrame:
+def _checked_query(spark: SparkSession, text: str, params: list | dict) -> DataFrame:
     if not text:
         raise QueryError("the query is empty")
     # spark.sql runs commands at once. DESCRIBE QUERY takes nothing but a query, and only analyses it.
     described = f"DESCRIBE QUERY {text}"
     spark.sql(described, params)
-    if params and _is_accepted(spark, described, params[:-1]):
+    if params and isinstance(params, list) and _is_accepted(spark, described, params[:-1]):
         raise QueryError("there are more values than ? marks")
     return spark.sql(text, params)
 

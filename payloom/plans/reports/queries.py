@@ -1,5 +1,7 @@
 """The standard reports over a store or data folder. JSON goes to a new shared folder unless one is named."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from payloom.plans.reports import dashboard, directory, presets
@@ -83,15 +85,18 @@ def top_title_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     return presets.top_title_by_department(tables.worker, tables.title)
 
 
-def run_presets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write all six presets as JSON and list their answers together.
+def run_presets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, ids: Sequence[str] = ()
+) -> DataFrame:
+    """Write all six presets, or those with the given ``ids``, as JSON and list their answers together.
 
-    All six see the same state of the tables, and each goes in full to ``output_dir/<id>``. The returned
+    They see the same state of the tables, and each goes in full to ``output_dir/<id>``. The returned
     overview boils every row down to what it is about and its main figure; unused labels are empty.
 
     Columns: report, department, item, value.
     """
-    return presets.write_presets(open_tables(spark, data_dir), output_dir or new_location(spark, "presets"))
+    tables = open_tables(spark, data_dir)
+    return presets.write_presets(tables, output_dir or new_location(spark, "presets"), ids)
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:

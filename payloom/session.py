@@ -1,7 +1,8 @@
 """Starting a Spark session, and small helpers for driving one."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -23,11 +24,8 @@ SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 # Tuning only: every job gives the same rows on a session with Spark's own defaults.
 PREFERRED_SETTINGS = {
-    # Keeps streaming state off the executor heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A join whose partitions turn out to be no larger than this is hashed instead of sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One sketch per month or department fits in memory; the default of 128 would sort the input instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
 }
@@ -40,16 +38,39 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # No job adds code to its session, so all of them can share the classes that Spark generates.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "1000",
             **(settings or {}),
         }
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in PREFERRED_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    for key, value in not_yet_chosen(spark, PREFERRED_SETTINGS).items():
+        spark.conf.set(key, value)
     return spark
 
 
+def not_yet_chosen(spark: SparkSession, settings: dict[str, str]) -> dict[str, str]:
+    """Those of the settings for which the session has no value of its own."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings to the session for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

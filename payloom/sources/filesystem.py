@@ -78,16 +78,26 @@ class FileSystem:
             raise FileExistsError(path) from error
 
 
-class TemporaryFolder(FileSystem):
-    """A folder with a new name under ``parent``. It is removed when the application ends, if not before."""
+class NewFolder(FileSystem):
+    """A place under ``parent`` with a name never used before, so that removing it can harm nothing else."""
 
-    def __init__(self, spark: SparkSession, parent: str):
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
         super().__init__(spark, parent)
-        self.path = f"{parent}/temporary-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{prefix}{uuid.uuid4().hex}"
         self._folder = self._path(self.path)
+
+    def remove(self) -> None:
+        self._files.delete(self._folder, True)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent, "temporary-")
         self._files.mkdirs(self._folder)
         self._files.deleteOnExit(self._folder)
 
     def remove(self) -> None:
-        self._files.delete(self._folder, True)
+        super().remove()
         self._files.cancelDeleteOnExit(self._folder)

@@ -6,14 +6,14 @@ table, and creating that file is the commit::
     <location>/data/<random name>/part-*.parquet
     <location>/versions/000000000001.json
 
-No file is ever changed or removed, so a reader keeps a consistent state for as long as it needs, and a
-job that stops midway leaves only folders that no version names.
+No published file is ever changed or removed, so a reader keeps a consistent state for as long as it needs.
+A change that is refused removes the folders it wrote; a job that is killed leaves folders that no version
+names.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from payloom.schema import BONUS, PAY_TABLES, TITLE, WORKER, pay_table
 from payloom.session import run_concurrently
 from payloom.sources.buckets import fills_buckets_evenly, read_bucketed, write_bucketed
-from payloom.sources.filesystem import FileSystem, ancestors, literal_glob, path_from_uri
+from payloom.sources.filesystem import FileSystem, NewFolder, ancestors, literal_glob, path_from_uri
 
 INTERNAL_PREFIX = "_"
 
@@ -149,10 +149,11 @@ class Draft(Snapshot):
     """The next state of a store. Reads see its changes; nobody else does until it is published."""
 
     location: str
+    _staged: list[NewFolder] = field(default_factory=list, init=False, repr=False)
 
     def stage(self, rows: DataFrame, buckets: int = 0) -> FileSet:
         """Write rows to a new folder that belongs to no table yet, where they can be checked."""
-        path = self._new_folder()
+        path = self._new_folder().path
         if buckets:
             write_bucketed(rows, path, buckets)
         else:
@@ -161,14 +162,13 @@ class Draft(Snapshot):
 
     def stage_split(self, rows: DataFrame, **parts: Column) -> dict[str, FileSet]:
         """Stage each row in the first part whose condition it meets, computing the rows only once."""
-        path = self._new_folder()
+        parent = self._new_folder()
         # Each task sorts its rows by part, which is quickest on a number.
         part = F.coalesce(*(F.when(belongs, number) for number, belongs in enumerate(parts.values())))
-        rows.withColumn("part", part).write.partitionBy("part").parquet(path)
-        filesystem, schema = FileSystem(self.spark, path), rows.schema.toNullable()
-        folders = {name: f"{path}/part={number}" for number, name in enumerate(parts)}
+        rows.withColumn("part", part).write.partitionBy("part").parquet(parent.path)
+        folders = {name: f"{parent.path}/part={number}" for number, name in enumerate(parts)}
         return {
-            name: FileSet(self.spark, schema, (folder,) if filesystem.exists(folder) else ())
+            name: FileSet(self.spark, rows.schema.toNullable(), (folder,) if parent.exists(folder) else ())
             for name, folder in folders.items()
         }
 
@@ -197,8 +197,15 @@ class Draft(Snapshot):
         for table in PAY_TABLES:
             self.ensure(table.name, table.schema)
 
-    def _new_folder(self) -> str:
-        return f"{self.location}/data/{uuid.uuid4().hex}"
+    def discard(self) -> None:
+        """Remove the folders that this draft has staged. It must not be published afterwards."""
+        for folder in self._staged:
+            folder.remove()
+
+    def _new_folder(self) -> NewFolder:
+        folder = NewFolder(self.spark, f"{self.location}/data")
+        self._staged.append(folder)
+        return folder
 
 
 class Store:
@@ -227,7 +234,11 @@ class Store:
         base = self.snapshot()
         tables, progress = dict(base.tables), dict(base.progress)
         draft = Draft(self.spark, tables, progress, base.version + 1, location=self.location)
-        yield draft
+        try:
+            yield draft
+        except Exception:
+            draft.discard()
+            raise
         if (draft.tables, draft.progress) != (base.tables, base.progress):
             self._publish(draft)
 

@@ -4,7 +4,7 @@ Verdicts depend on the records' ``received_at`` alone, never on the order in whi
 with watermarks would drop a hire that is read late; here it reopens the verdicts on that worker's bonuses.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,6 +14,7 @@ from payloom.operators.unions import stack
 from payloom.plans.changes.mutations import remove_keys
 from payloom.plans.loading.cleaning import carried_ids
 from payloom.schema import BONUS, WORKER
+from payloom.sources.scratch import materialize
 from payloom.sources.store import Draft, Snapshot, Store
 from payloom.streaming.sink import start_stream
 
@@ -52,17 +53,16 @@ def start(bonuses: DataFrame, hires: DataFrame, store: Store, interval: str | No
 
 
 def _settle_batch(draft: Draft, arrivals: DataFrame) -> None:
-    latest = arrivals.agg(epoch_seconds(F.max("received_at"))).first()[0]
+    unstored, latest = _of_unstored_workers(arrivals, draft.worker)
     if latest is None:
         return
     now = draft.progress[_CLOCK] = max(latest, draft.progress.get(_CLOCK, latest))
 
     is_hire = F.col("record_id").isNull()
-    new_hires = draft.stage(arrivals.where(is_hire).groupBy(_KEY).agg(F.min("received_at").alias("hired_at")))
+    new_hires = draft.stage(unstored.where(is_hire).groupBy(_KEY).agg(F.min("received_at").alias("hired_at")))
     draft.add(_HIRES, new_hires)
-    stored = draft.worker.select(F.col("worker_id").alias(_KEY))
     open_cases = [
-        lookup_join(arrivals.where(~is_hire), stored, [_KEY], "left_anti"),
+        unstored.where(~is_hire),
         draft.read(HELD),
         *(_reopen(draft, name, new_hires.read().select(_KEY)) for name in (RELEASED, ORPHANS)),
     ]
@@ -76,6 +76,15 @@ def _settle_batch(draft: Draft, arrivals: DataFrame) -> None:
     draft.put(HELD, parts["held"])
 
 
+def _of_unstored_workers(arrivals: DataFrame, worker: DataFrame) -> tuple[DataFrame, int | None]:
+    """The arrivals whose worker is not stored, and the second of the latest of all, from one pass."""
+    stored = worker.select(F.col("worker_id").alias(_KEY), F.lit(True).alias("is_stored"))
+    clock = Observation()
+    flagged = lookup_join(arrivals, stored, [_KEY], "left")
+    timed = flagged.observe(clock, epoch_seconds(F.max("received_at")).alias("latest"))
+    return materialize(timed.where(F.col("is_stored").isNull()).drop("is_stored")), clock.get["latest"]
+
+
 def _reopen(draft: Draft, name: str, hired: DataFrame) -> DataFrame:
     """Take the bonuses of the given workers out of a table."""
     cases = lookup_join(draft.read(name), hired, [_KEY], "left_semi")

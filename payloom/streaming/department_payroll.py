@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from payloom.operators.sizes import with_known_size
 from payloom.operators.skew import lookup_join
 from payloom.operators.unions import stack
 from payloom.plans.changes.change_log import final_workers, runnable_changes
@@ -36,7 +37,7 @@ def start(changes: DataFrame, store: Store, interval: str | None = None) -> Stre
 def _merge_batch(draft: Draft, changes: DataFrame) -> None:
     arrived = draft.stage(changes)
     draft.add(_CHANGES, arrived)
-    mentioned = arrived.read().select("worker_id").distinct()
+    mentioned = with_known_size(arrived.read().select("worker_id").distinct())
     before = draft.worker.join(mentioned, "worker_id", "left_semi")
     after = draft.stage(
         final_workers(

@@ -13,6 +13,7 @@ from payloom.functions.money import or_zero
 from payloom.operators.groups import top_per_group
 from payloom.operators.skew import lookup_join
 from payloom.plans.reports.earnings import bonus_totals
+from payloom.session import not_yet_chosen, temporary_settings
 from payloom.sources.store import Draft, Snapshot, Store
 from payloom.streaming.sink import start_stream
 
@@ -21,14 +22,24 @@ RESULT = "TopEarners"
 _TOTALS = "_BonusTotals"
 _MAX_TOTALS_FOLDERS = 32
 
+# The state has a row per worker, so it is kept off the executor heap and saved as changes only.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start(bonus: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Keep TopEarners current. The store's Worker table must stay as it is."""
     with store.edit() as draft:
         if RESULT not in draft:
             draft.ensure(_TOTALS, "worker_id long, total_bonus long, bonus_count long")
-            draft.put(RESULT, draft.stage(_leaders(_earners(draft.worker, draft.read(_TOTALS), "left"))))
-    return start_stream(bonus_totals(bonus), store, "top_earners", _update_leaders, interval, "update")
+            unpaid = draft.worker.withColumn("total_bonus", F.lit(0).cast("long"))
+            draft.put(RESULT, draft.stage(_leaders(_with_earnings(unpaid))))
+    with temporary_settings(bonus.sparkSession, not_yet_chosen(bonus.sparkSession, _STATE_SETTINGS)):
+        return start_stream(bonus_totals(bonus), store, "top_earners", _update_leaders, interval, "update")
 
 
 def _update_leaders(draft: Draft, changed_totals: DataFrame) -> None:
@@ -59,8 +70,12 @@ def _latest_totals(draft: Draft) -> DataFrame:
 
 
 def _earners(worker: DataFrame, totals: DataFrame, how: str) -> DataFrame:
+    return _with_earnings(worker.join(totals, "worker_id", how))
+
+
+def _with_earnings(workers: DataFrame) -> DataFrame:
     total_bonus = or_zero("total_bonus")
-    return worker.join(totals, "worker_id", how).select(
+    return workers.select(
         "department",
         "worker_id",
         total_bonus.alias("total_bonus"),

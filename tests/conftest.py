@@ -4,9 +4,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from payloom.session import temporary_settings
 from payloom.sources.data_folder import writable_copy
 from tests import awkward_data
-from tests.support import SMALL_COMPANY, SPLIT_EVERYTHING, settings, write_inputs
+from tests.support import SMALL_COMPANY, SPLIT_EVERYTHING, write_inputs
 
 # The tests run many short jobs, for which the JVM's optimizing compiler costs more than it saves.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -49,7 +50,7 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture(params=["whole", "split"])
 def either_plan(request, spark):
     """Runs a test with the plain plans, and again with those for hot keys and large files."""
-    with settings(spark, SPLIT_EVERYTHING if request.param == "split" else {}):
+    with temporary_settings(spark, SPLIT_EVERYTHING if request.param == "split" else {}):
         yield request.param
 
 

@@ -1,7 +1,6 @@
 """Helpers for building inputs and comparing results."""
 
 from collections import Counter
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -37,21 +36,6 @@ SMALL_COMPANY = {
 }
 
 
-@contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def add_file(data_dir, name, rows):
     """Add one Parquet file to an input of a data folder."""
     schema = to_arrow_schema(INPUT_SCHEMAS[name].toNullable())

@@ -4,6 +4,7 @@ import pytest
 
 from payloom.plans.adhoc import queries
 from payloom.plans.adhoc.dump import dump_tables
+from payloom.plans.adhoc.sql import query
 from payloom.plans.changes.statements import execute
 from tests.support import SMALL_COMPANY, add_file, bag, input_rows, json_lines, run_sql
 
@@ -47,6 +48,11 @@ def test_a_query_is_delivered_under_its_own_column_names(spark, company_dir, tmp
     assert json_lines(tmp_path / "out") == ['{"Top":"Ås"}']
 
 
+def test_values_can_be_bound_by_name(store):
+    text = "SELECT worker_id FROM Worker WHERE salary >= :floor AND department = :unit"
+    assert bag(query(store.snapshot(), text, {"unit": "Lab", "floor": 1})) == bag([(3,)])
+
+
 def test_an_export_never_overwrites(spark, company_dir):
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         queries.json_export(spark, company_dir, company_dir)

@@ -23,6 +23,7 @@ def run(spark, capsys, monkeypatch):
 def test_from_an_export_to_changed_reports(run, tmp_path):
     store, export = tmp_path / "store", write_files(tmp_path / "export", EXPORT)
     assert {row["file_name"] for row in run("audit_export", export)} == set(EXPORT)
+    assert [row["worker_ref_id"] for row in run("scan_export", export, "--table", "bonus")] == ["8", "008"]
     assert run("init", store, export) == [{"worker_rows": 2, "bonus_rows": 2, "title_rows": 0}]
     delete = "DELETE FROM Worker WHERE salary < ? AND last_name = ?"
     assert run("sql", store, delete, "--params", 50, "Fox") == [{"affected_rows": 1}]
@@ -43,6 +44,11 @@ def test_presets_are_listed(run):
     assert [row["id"] for row in run("list_presets")] == ["Q1", "Q2", "Q3", "Q4", "Q5", "Q6"]
 
 
+def test_one_preset_runs_by_id(run, company_dir):
+    top_department = {"report": "Q4", "department": "Ops", "item": "", "value": 100}
+    assert run("run_presets", company_dir, "--ids", "Q4") == [top_department]
+
+
 def test_sql_can_build_on_the_presets(run, company_dir):
     assert run("sql", company_dir, "SELECT count(*) AS leaders FROM Q5", "--preset-views") == [{"leaders": 3}]
 

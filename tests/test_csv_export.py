@@ -4,9 +4,10 @@ import random
 
 from payloom.plans.quality.exports import csv_file_audit
 from payloom.schema import TITLE
+from payloom.session import temporary_settings
 from payloom.sources.csv_export import read_lines, read_records
 from tests.brute_force import bind
-from tests.support import bag, settings, write_files
+from tests.support import bag, write_files
 
 HEADER = "WORKER_REF_ID,WORKER_TITLE,AFFECTED_FROM"
 
@@ -58,7 +59,7 @@ def test_random_text_reads_as_in_the_csv_module_wherever_files_are_split(spark,
         for fields in csv.reader(io.StringIO(body))
         if fields
     ]
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         assert bag(read_records(spark, export_dir, TITLE)) == bag(expected)
 
 
@@ -70,6 +71,6 @@ def test_rare_and_very_long_line_breaks_are_mended_among_intact_lines(spark, tmp
         text = io.StringIO()
         csv.writer(text, quoting=quoting).writerows([HEADER.split(","), *rows])
         files[f"title/{quoting}.csv"] = text.getvalue()
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
         records = read_records(spark, write_files(tmp_path, files), TITLE)
         assert bag(records) == bag((name, *row, 0) for name in files for row in rows)

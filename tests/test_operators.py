@@ -18,8 +18,8 @@ from payloom.operators.ordered import (
 )
 from payloom.operators.sizes import GROUP_ROWS_SETTING
 from payloom.operators.skew import find_hot_keys, lookup_join, with_group_aggregates
-from payloom.session import local_frame
-from tests.support import bag, settings
+from payloom.session import local_frame, temporary_settings
+from tests.support import bag
 
 ROWS = 30_000
 
@@ -28,7 +28,7 @@ ROWS = 30_000
 def skewed(spark):
     """Rows of which half have key 0, on a session that neither broadcasts nor merges partitions."""
     plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    with settings(spark, {GROUP_ROWS_SETTING: "500", **plain}):
+    with temporary_settings(spark, {GROUP_ROWS_SETTING: "500", **plain}):
         key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 1001 + 1)
         yield spark.range(ROWS, numPartitions=24).withColumn("key", key)
 
@@ -136,7 +136,7 @@ def test_shortest_paths_through_a_dense_core_and_a_long_tail(spark, either_plan)
 
 def test_adaptive_execution_does_not_merge_the_slices_of_a_hot_group(spark, skewed):
     names = spark.range(9).toDF("key")
-    with settings(spark, {"spark.sql.adaptive.enabled": "true"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "true"}):
         accounts = OrderedGroups(skewed, ["key"], ["id"])
         totals = accounts.annotate_and_join(skewed, names, "inner", total=running_sum(F.col("id")))
         assert largest_task_share(totals) < 0.5

@@ -5,13 +5,13 @@ import re
 import pytest
 
 from payloom.catalogue import named_queries
-from tests.support import settings
+from payloom.session import temporary_settings
 
 
 def final_plan(spark, data_dir, name):
     """The plan that ran, with joins planned as they are when no table is small."""
     large_tables = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
-    with settings(spark, large_tables):
+    with temporary_settings(spark, large_tables):
         frame = named_queries()[name](spark, data_dir)
         frame.collect()
         return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]

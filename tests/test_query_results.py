@@ -5,8 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from payloom.catalogue import named_queries, equivalent_sql
+from payloom.session import temporary_settings
 from tests import brute_force
-from tests.support import SPLIT_EVERYTHING, bag, run_sql, settings
+from tests.support import SPLIT_EVERYTHING, bag, run_sql
 
 SQL = equivalent_sql()
 BRUTE_FORCE = {
@@ -50,7 +51,7 @@ def results(request, spark):
         frame = named_queries()[name](spark, data_dir)
         return frame.columns, frame.collect()
 
-    with settings(spark, session_settings), ThreadPoolExecutor(4) as pool:
+    with temporary_settings(spark, session_settings), ThreadPoolExecutor(4) as pool:
         return data_dir, {name: pool.submit(run, name) for name in sorted(selected, reverse=True)}
 
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from payloom.plans.analysis import queries as analysis
 from payloom.plans.changes.statements import execute
 from payloom.plans.reports import queries as reports
-from payloom.session import run_concurrently
+from payloom.session import run_concurrently, temporary_settings
 from payloom.sources.data_folder import open_tables, writable_copy
 from payloom.sources.scratch import materialize, scratch_scope, shared_folder
 from payloom.sources.store import Store, StoreError
-from tests.support import SMALL_COMPANY, SPLIT_EVERYTHING, add_file, bag, settings
+from tests.support import SMALL_COMPANY, SPLIT_EVERYTHING, add_file, bag
 
 
 def test_an_edit_that_fails_publishes_nothing(spark, tmp_path):
@@ -24,6 +24,17 @@ def test_an_edit_that_fails_publishes_nothing(spark, tmp_path):
     assert not store.exists()
 
 
+def test_a_refused_edit_removes_what_it_staged_and_nothing_else(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    with store.edit() as draft:
+        draft.put("Numbers", draft.stage(spark.range(3)))
+    published = set(tmp_path.rglob("*"))
+    with pytest.raises(StoreError), store.edit() as draft:
+        draft.add("Numbers", draft.stage(spark.range(5)))
+        draft.drop("Missing")
+    assert set(tmp_path.rglob("*")) == published
+
+
 def test_a_reader_keeps_its_state_while_the_store_changes(store):
     before = store.snapshot()
     with store.edit() as draft:
@@ -130,6 +141,6 @@ def test_a_bucketed_table_can_be_changed(store):
 
 
 def test_a_table_with_a_hot_account_is_left_unbucketed(spark, awkward_dir, tmp_path):
-    with settings(spark, SPLIT_EVERYTHING):
+    with temporary_settings(spark, SPLIT_EVERYTHING):
         tables = writable_copy(spark, awkward_dir, str(tmp_path)).compact(buckets=8)
     assert (tables.files("Worker").buckets, tables.files("Bonus").buckets) == (8, 0)

@@ -8,9 +8,10 @@ from pyspark.errors import StreamingQueryException
 
 from payloom.catalogue import named_queries, equivalent_sql
 from payloom.schema import INPUT_SCHEMAS
+from payloom.session import temporary_settings
 from payloom.sources.data_folder import stream_input
 from payloom.sources.store import Store, StoreError
-from payloom.streaming import awaiting_hires, queries
+from payloom.streaming import awaiting_hires, queries, weekly_bonus
 from tests import awkward_data, brute_force
 from tests.awkward_data import START
 from tests.support import add_file, bag, run_sql, write_inputs
@@ -92,3 +93,10 @@ def test_a_stream_refuses_to_resume_without_its_checkpoint(spark, company_dir, s
         draft.progress["weekly_bonus"] = 4
     with pytest.raises(StoreError, match="is gone"):
         queries.stream_weekly_bonus(spark, company_dir, store.location)
+
+
+def test_the_weekly_state_stays_in_few_partitions_on_a_wide_session(spark, company_dir, tmp_path):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        queries.stream_weekly_bonus(spark, company_dir, str(tmp_path / "store"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    assert len(list(tmp_path.glob("store/streams/*/state/0/[0-9]*"))) == weekly_bonus.STATE_PARTITIONS
