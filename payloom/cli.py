@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 import sys
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +24,11 @@ from payloom.schema import PAY_TABLES, WORKER, pay_table
 from payloom.session import SPARK_ERRORS, build_session, error_text, local_frame
 from payloom.sources.csv_export import read_lines, read_records
 from payloom.sources.data_folder import open_tables
-from payloom.sources.json_lines import as_json_text, write_json
+from payloom.sources.json_lines import as_json_text, write_counted_json
 from payloom.sources.store import Store, StoreError
 
+logger = logging.getLogger(__name__)
+
 
 def init(
     spark: SparkSession, store_dir: str, export_dir: str, reset: bool = False, presets_dir: str | None = None
@@ -105,20 +108,26 @@ def main(argv: Sequence[str] | None = None) -> int:
     command, result_dir = options.pop("command"), options.pop("result")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("payloom").setLevel(logging.INFO)
+    spark = build_session()
+    started = time.perf_counter()
     try:
-        _deliver(command(build_session(), **options), result_dir)
+        row_count = _deliver(command(spark, **options), result_dir)
     except (IntegrityError, QueryError, StoreError, ValueError, *SPARK_ERRORS) as error:
         print(f"error: {error_text(error)}", file=sys.stderr)
         return 1
+    logger.info("%s gave %d rows in %.2f s", command.__name__, row_count, time.perf_counter() - started)
     return 0
 
 
-def _deliver(rows: DataFrame, result_dir: str | None) -> None:
+def _deliver(rows: DataFrame, result_dir: str | None) -> int:
+    """Write the rows, or print them one partition at a time, and count them."""
     if result_dir:
-        write_json(rows, result_dir)
-    else:
-        for row in as_json_text(rows).toLocalIterator():
-            print(row.row_json)
+        return write_counted_json(rows, result_dir)
+    row_count = 0
+    for row in as_json_text(rows).toLocalIterator():
+        print(row.row_json)
+        row_count += 1
+    return row_count
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -5,11 +5,10 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from payloom.session import SPARK_ERRORS, error_text, local_frame, run_concurrently
-from payloom.sources.json_lines import write_json
+from payloom.sources.json_lines import write_counted_json, write_json
 from payloom.sources.store import Snapshot
 
 _ANSWER_SCHEMA = (
@@ -60,11 +59,9 @@ def serve_requests(tables: Snapshot, requests: DataFrame, output_dir: str) -> Da
 
 def _answer(spark: SparkSession, text: str, params: list, folder: str) -> _Answer:
     try:
-        written = Observation()
-        write_json(_checked_query(spark, text, params).observe(written, F.count("*").alias("rows")), folder)
+        return _Answer("ok", row_count=write_counted_json(_checked_query(spark, text, params), folder))
     except (QueryError, *SPARK_ERRORS) as error:
         return _Answer("error" if text else "empty", error_text=error_text(error))
-    return _Answer("ok", row_count=written.get["rows"])
 
 
 def _checked_query(spark: SparkSession, text: str, params: list | dict) -> DataFrame:

@@ -18,15 +18,20 @@ REPORTED_PERCENTS = [25, 50, 75, 90]
 
 
 def earnings_rank(worker: DataFrame, bonus: DataFrame) -> DataFrame:
-    """Every worker's dense rank by salary plus bonuses, in their department and in the company."""
-    earnings = with_earnings(worker, bonus).select("worker_id", "department", "total_earnings")
+    """Every worker's dense rank by salary plus bonuses, in their department and in the company.
+
+    Only each department's distinct totals are ranked. The workers then look their ranks up.
+    """
+    level = ["department", "total_earnings"]
+    earners = materialize(with_earnings(worker, bonus).select("worker_id", *level))
     # The complement reverses the order and, unlike negation, cannot overflow.
     helpers = {"company": F.lit(0), "descending": F.bitwise_not("total_earnings")}
-    ranked = stored = materialize(earnings.withColumns(helpers))
-    for scope, name in (("department", "department_rank"), ("company", "overall_rank")):
-        groups = OrderedGroups(stored, [scope], ["descending"])
+    ranked = levels = materialize(earners.select(level).distinct().withColumns(helpers))
+    ranks = {"department_rank": "department", "overall_rank": "company"}
+    for name, scope in ranks.items():
+        groups = OrderedGroups(levels, [scope], ["descending"])
         ranked = groups.annotate(ranked, **{name: dense_rank()}).select(*ranked.columns, name)
-    return ranked.drop(*helpers)
+    return lookup_join(earners, ranked, level).select(*earners.columns, *ranks)
 
 
 def payroll_rollup(worker: DataFrame, bonus: DataFrame) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from payloom.functions.money import or_zero
 from payloom.operators.integrity import any_null
 from payloom.operators.ordered import OrderedGroups, last_before, next_value, running_sum
+from payloom.operators.sizes import with_known_size
 from payloom.operators.skew import lookup_join
 from payloom.plans.changes.mutations import remove_worker_rows
-from payloom.plans.reports.earnings import rows_per_worker
+from payloom.plans.reports.earnings import references_to, rows_per_worker
 from payloom.schema import CHILD_TABLES, WORKER
 from payloom.sources.store import Draft
 
@@ -118,7 +119,9 @@ def change_outcomes(worker: DataFrame, bonus: DataFrame, title: DataFrame, chang
     """Per change: its ``outcome``, the workers it affected, and the bonuses and titles it took along."""
     statements = changes.select(*_ORDER, "worker_id", "kind", _is_runnable().alias("is_runnable"))
     runnable = statements.where("is_runnable")
-    stored = with_row_counts(worker.select("worker_id"), bonus, title).select(
+    deleted_ids = with_known_size(runnable.where(_is("delete")).select("worker_id").distinct())
+    at_stake = (references_to(child, deleted_ids) for child in (bonus, title))
+    stored = with_row_counts(worker.select("worker_id"), *at_stake).select(
         "worker_id", (F.col("bonus_count") + F.col("title_count")).alias("stored_rows")
     )
     in_context = OrderedGroups(runnable, ["worker_id"], _ORDER).annotate_and_join(

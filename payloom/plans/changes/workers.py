@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payloom.operators.sizes import with_known_size
 from payloom.operators.skew import lookup_join, with_group_aggregates
+from payloom.operators.unions import stack
 from payloom.plans.changes.mutations import insert
 from payloom.plans.changes.new_ids import with_new_ids
 from payloom.plans.loading.cleaning import carried_ids, cleaned, has_key, well_formed
-from payloom.plans.reports.earnings import referenced_workers
+from payloom.plans.reports.earnings import referenced_workers, references_to
 from payloom.schema import WORKER
 from payloom.sources.scratch import materialize
 from payloom.sources.store import Draft
@@ -57,7 +59,8 @@ def judge_renumbering(worker: DataFrame, bonus: DataFrame, title: DataFrame, cha
     but share their old or new id are all refused as a ``conflict``.
     """
     requests = changes.where(F.col("kind") == "renumber").select("change_id", "worker_id", "new_worker_id")
-    references = referenced_workers(bonus.select("worker_ref_id").union(title.select("worker_ref_id")))
+    named_ids = with_known_size(requests.select("worker_id").distinct())
+    references = referenced_workers(references_to(stack([bonus, title]), named_ids))
     old_ids = worker.select("worker_id", F.lit(True).alias("is_stored")).join(
         references.withColumn("is_referenced", F.lit(True)), "worker_id", "left"
     )

@@ -1,6 +1,7 @@
 """Audits of a data folder. None of them changes anything."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payloom.operators.integrity import summarize
 from payloom.plans.quality import delivered, exports, stored
@@ -19,7 +20,7 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns: file_name, missing_columns, unknown_columns, records, keyless_records, short_records,
     long_records.
     """
-    return exports.csv_file_audit(read_input(spark, data_dir, "csv_lines"))
+    return exports.csv_file_audit(_exported_lines(spark, data_dir))
 
 
 def reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +31,7 @@ def reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: worker_id, change, changed_columns, old_salary, new_salary.
     """
-    records = records_from_lines(read_input(spark, data_dir, "csv_lines"), WORKER)
+    records = records_from_lines(_exported_lines(spark, data_dir), WORKER)
     return exports.reload_diff(open_tables(spark, data_dir).worker, records)
 
 
@@ -127,3 +128,8 @@ def title_overcount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = open_tables(spark, data_dir)
     return stored.title_overcount_audit(tables.worker, tables.bonus, tables.title)
+
+
+def _exported_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In ``csv_lines`` a file's folder names its table, so a file outside all folders belongs to none."""
+    return read_input(spark, data_dir, "csv_lines").where(F.col("file_name").contains("/"))

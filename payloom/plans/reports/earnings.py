@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from payloom.functions.dates import epoch_seconds, valid_time
 from payloom.functions.money import or_zero
+from payloom.operators.skew import lookup_join
 from payloom.schema import DEFAULT_TITLE
 from payloom.sources.scratch import materialize
 
@@ -18,6 +19,12 @@ def referenced_workers(child: DataFrame) -> DataFrame:
     return child.select(F.col("worker_ref_id").alias("worker_id")).distinct()
 
 
+def references_to(child: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``worker_ref_id`` of each bonus or title row that names one of some distinct worker ids."""
+    reference = ["worker_ref_id"]
+    return lookup_join(child.select(reference), ids.toDF(*reference), reference, "left_semi")
+
+
 def rows_per_worker(child: DataFrame, name: str) -> DataFrame:
     """Each ``worker_id`` that a bonus or title table names, with its number of rows as ``name``."""
     return child.groupBy(F.col("worker_ref_id").alias("worker_id")).agg(F.count("*").alias(name))

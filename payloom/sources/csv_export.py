@@ -8,6 +8,8 @@ A *line table* has one row per whole CSV record, header included: ``file_name``,
 ascending order within the file) and ``line``.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +17,12 @@ from payloom.functions.csv_text import (
     cut_fields,
     ends_inside_quotes,
     field_value,
-    header_names,
     header_position,
+    split_fields,
     split_records,
 )
 from payloom.functions.evaluation import once
-from payloom.functions.text import without_suffix
+from payloom.functions.text import without_prefix, without_suffix
 from payloom.operators.ordered import OrderedGroups, last_before, running_sum
 from payloom.operators.sizes import is_small, with_known_size
 from payloom.operators.skew import lookup_join
@@ -45,10 +47,8 @@ def read_records(spark: SparkSession, export_dir: str, table: Table) -> DataFram
     null. A table without files has no records.
     """
     small_files, large_file_lines = _scan(spark, export_dir, table)
-    header = without_suffix(F.get("lines", 0), "\r")
-    lines = _with_layout(small_files.withColumn("names", header_names(header)), table).select(
-        "file_name", "width", "positions", _numbered_lines()
-    )
+    headers = _with_names(_without_line_ends(small_files.withColumn("line", F.get("lines", 0))))
+    lines = _with_layout(headers, table).select("file_name", "width", "positions", _numbered_lines())
     records = _bind(_without_line_ends(lines.where(F.col("line_no") > 0)), table)
     if large_file_lines is None:
         return records
@@ -74,8 +74,8 @@ def file_headers(lines: DataFrame) -> DataFrame:
         starts = lines.groupBy("file_name").agg(F.min("line_no").alias("start"))
         lines = lines.where(F.col("line_no") <= starts.agg(F.max("start")).first()[0])
     files = lines.groupBy("file_name")
-    first = files.agg(F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("header"))
-    return with_known_size(first).withColumn("names", header_names(F.col("header"))).drop("header")
+    first = files.agg(F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("line"))
+    return _with_names(with_known_size(first))
 
 
 def below_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def below_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 def with_fields(lines: DataFrame) -> DataFrame:
     """The lines that are not empty, with their ``fields`` as ``cut_fields`` gives them."""
-    return lines.where(F.col("line") != "").withColumn("fields", once(cut_fields(F.col("line"))))
+    return lines.where(F.col("line") != "").withColumn("fields", once(cut_fields("line")))
 
 
 def records_from_lines(lines: DataFrame, table: Table) -> DataFrame:
@@ -103,6 +103,12 @@ def _without_line_ends(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line", without_suffix(F.col("line"), "\r"))
 
 
+def _with_names(headers: DataFrame) -> DataFrame:
+    """Replace a header ``line``, which may open with a byte-order mark, by its column ``names``."""
+    unmarked = headers.withColumn("line", without_prefix(F.col("line"), "\N{BYTE ORDER MARK}"))
+    return unmarked.withColumn("names", split_fields("line")).drop("line")
+
+
 def _with_layout(headers: DataFrame, table: Table) -> DataFrame:
     """Work out once per file where the table's columns are."""
     wanted = F.lit([name.upper() for name in table.columns])
@@ -111,12 +117,16 @@ def _with_layout(headers: DataFrame, table: Table) -> DataFrame:
 
 
 def _bind(lines: DataFrame, table: Table) -> DataFrame:
-    values = (
+    surplus_fields = (F.size("fields") - F.col("width")).alias("surplus_fields")
+    return with_fields(lines).select("file_name", *_bound_values(table), surplus_fields)
+
+
+@cache
+def _bound_values(table: Table) -> tuple[Column, ...]:
+    return tuple(
         field_value(F.get("fields", F.col("positions")[index])).alias(name)
         for index, name in enumerate(table.columns)
     )
-    surplus_fields = (F.size("fields") - F.col("width")).alias("surplus_fields")
-    return with_fields(lines).select("file_name", *values, surplus_fields)
 
 
 def _scan(spark: SparkSession, export_dir: str, table: Table) -> tuple[DataFrame, DataFrame | None]:

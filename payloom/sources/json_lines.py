@@ -1,6 +1,6 @@
 """Results as folders of UTF-8 JSON lines: one object per row, nulls kept, non-ASCII text unescaped."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from payloom.sources.filesystem import literal_glob
@@ -17,6 +17,13 @@ def write_json(rows: DataFrame, folder: str) -> None:
     _with_distinct_names(rows).write.options(**_OPTIONS).json(folder)
 
 
+def write_counted_json(rows: DataFrame, folder: str) -> int:
+    """``write_json``, and the number of rows written."""
+    written = Observation()
+    write_json(rows.observe(written, F.count("*").alias("rows")), folder)
+    return written.get["rows"]
+
+
 def export_json(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows with upper-case member names and return them as read back from the export."""
     members = _with_distinct_names(rows.toDF(*(name.upper() for name in rows.columns)))

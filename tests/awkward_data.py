@@ -3,6 +3,8 @@
 import random
 from datetime import datetime, timedelta
 
+from payloom.schema import WORKER
+
 HOT_ID = 7
 STORED_IDS = [-(2**63), -5, *range(90), 2**63 - 1]
 UNKNOWN_IDS = [100, 101, 102, 103, 104, 105]
@@ -153,6 +155,7 @@ def _csv_lines(chance, workers):
         "bonus/blank_header.csv": ["", "1,2,3"],
         "title/no_key.csv": ["ID,WORKER_TITLE,AFFECTED_FROM", "1,Lead,", " "],
         "notes/ignored.csv": ["WORKER_ID", "1"],
+        f"{WORKER.folder}.csv": [line(header), "700,a,b,1,c,d"],
     }
     lines = [(name, 3 * row - 4, text) for name, texts in files.items() for row, text in enumerate(texts)]
     chance.shuffle(lines)
