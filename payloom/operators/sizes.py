@@ -31,8 +31,17 @@ def is_small(frame: DataFrame) -> bool:
 
 def will_be_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's own estimate of the frame is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return _estimated_bytes(frame) <= _hash_table_bytes(frame)
+
+
+def hashed_if_it_fits(lookup: DataFrame) -> DataFrame:
+    """Have a join hash this side's partitions, so that the other and larger side need not be sorted.
+
+    That is asked for only if each partition is within the broadcast limit. The keys must be unique, which
+    makes the partitions equally large.
+    """
+    fits = _estimated_bytes(lookup) <= _hash_table_bytes(lookup) * shuffle_partitions(lookup)
+    return lookup.hint("shuffle_hash") if fits else lookup
 
 
 def with_known_size(summary: DataFrame) -> DataFrame:
@@ -41,3 +50,11 @@ def with_known_size(summary: DataFrame) -> DataFrame:
     If it turns out small, it is broadcast and the other side is never shuffled.
     """
     return summary if is_small(summary) else materialize(summary)
+
+
+def _estimated_bytes(frame: DataFrame) -> int:
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _hash_table_bytes(frame: DataFrame) -> int:
+    return frame.sparkSession._jconf.autoBroadcastJoinThreshold()
