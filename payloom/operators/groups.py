@@ -3,11 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payloom.operators.ordered import SLICE, OrderedGroups, running_sum
+from payloom.operators.ordered import SLICE, OrderedGroups, group_size, running_sum
 from payloom.operators.sizes import is_small, with_known_size
-from payloom.operators.skew import lookup_join, with_group_aggregates
+from payloom.operators.skew import attach_hot_summary, lookup_join, with_group_aggregates
 from payloom.sources.scratch import materialize
 
+LIST_BYTES_SETTING = "spark.payloom.maxListBytes"
+# Spark cannot hold a value of 2 GB, and building one takes several times its size in memory.
+DEFAULT_LIST_BYTES = 512 << 20
+
 
 def top_per_group(frame: DataFrame, keys: list[str], value: str) -> DataFrame:
     """The rows with the highest ``value`` in their group, all ties included. Keys must not be null.
@@ -56,18 +60,27 @@ def exact_percentiles(frame: DataFrame, keys: list[str], value: str, percents: l
 
 
 def ordered_lists(frame: DataFrame, keys: list[str], order: str, text: str, separator: str) -> DataFrame:
-    """Per group: its ``text`` values joined in ascending ``order``, and their ``count``.
+    """Per group: its ``text`` values joined in ascending ``order``, their ``count``, and ``part`` 0.
 
-    A hot group is sorted and joined slice by slice, which leaves only the gluing of the finished pieces
-    to the task that emits its row.
+    A hot group is sorted and joined slice by slice, and the finished pieces are then glued together. If
+    they are too long for one value, the list goes on in further rows with a rising ``part``. Each of these
+    has the ``count`` of the whole group.
     """
 
     def joined(position: str) -> Column:
-        return F.array_join(F.sort_array(F.collect_list(F.struct(position, text)))[text], separator)
+        values = F.sort_array(F.collect_list(F.struct(position, text)))[text]
+        return F.array_join(values, separator).alias(text)
 
     groups = OrderedGroups(frame, keys, [order])
-    figures = joined(order).alias(text), F.count("*").alias("count")
+    figures = joined(order), F.count("*").alias("count")
     if not groups.is_sliced:
-        return frame.groupBy(keys).agg(*figures)
-    pieces = groups.with_slices(frame).groupBy(*keys, SLICE).agg(*figures)
-    return pieces.groupBy(keys).agg(joined(SLICE).alias(text), F.sum("count").alias("count"))
+        return frame.groupBy(keys).agg(*figures, F.lit(0).cast("long").alias("part"))
+
+    sliced = groups.with_slices(frame)
+    length = F.octet_length(text) + len(separator.encode())
+    places = groups.carries(sliced, _offset=running_sum(length), _count=group_size())
+    pieces = attach_hot_summary(sliced.groupBy(*keys, SLICE).agg(*figures), places, [*keys, SLICE])
+    list_bytes = int(frame.sparkSession.conf.get(LIST_BYTES_SETTING, str(DEFAULT_LIST_BYTES)))
+    part = F.floor(F.coalesce("_offset", F.lit(0)) / list_bytes).alias("part")
+    lists = pieces.groupBy(*keys, F.coalesce("_count", "count").alias("count"), part).agg(joined(SLICE))
+    return lists.select(*keys, text, "count", "part")

@@ -74,6 +74,17 @@ def tied_rows() -> Measure:
     )
 
 
+def group_size() -> Measure:
+    """The number of rows in the row's whole group."""
+    everything = Window.unboundedPreceding, Window.unboundedFollowing
+    return Measure(
+        local=lambda rows: F.count("*").over(rows.rowsBetween(*everything)),
+        summary=lambda position: F.count("*"),
+        carry=lambda count, slices: F.sum(count).over(slices.rowsBetween(*everything)),
+        merge=lambda local, carry: F.coalesce(carry, local),
+    )
+
+
 def last_before(value: Column) -> Measure:
     """The nearest non-null value on an earlier row. A row may or may not see those that tie with it."""
     return Measure(
@@ -172,7 +183,7 @@ class OrderedGroups:
         merged = {
             name: measure.merge(F.col(name), F.col(f"_carry_{name}")) for name, measure in measures.items()
         }
-        with_carries = attach_hot_summary(local, self._carries(sliced, carries), [*self._keys, SLICE])
+        with_carries = attach_hot_summary(local, self.carries(sliced, **carries), [*self._keys, SLICE])
         return with_carries.withColumns(merged).drop(*carries)
 
     def annotate_and_join(
@@ -190,21 +201,8 @@ class OrderedGroups:
         hot = self.annotate(frame.where(is_hot), **measures).drop(SLICE, _SPREAD)
         return ordinary.unionByName(hot.join(F.broadcast(lookup.where(is_hot)), self._keys, how))
 
-    def _spread(self, sliced: DataFrame) -> DataFrame:
-        """Shuffle by slice, scattering the rows that tie on a cut.
-
-        The number of partitions is fixed. Rows of one key compress so well that Spark, which goes by bytes,
-        would otherwise merge their slices back into a few tasks.
-        """
-        spread = sliced.withColumn(_SPREAD, F.when(_on_cut(), F.spark_partition_id()).otherwise(0))
-        return spread.repartition(shuffle_partitions(sliced), *self._keys, SLICE, _SPREAD)
-
-    def _windowed(self, frame: DataFrame, partition: list[str], measures: dict[str, Measure]) -> DataFrame:
-        window = Window.partitionBy(partition).orderBy(self._order)
-        return frame.withColumns({name: measure.local(window) for name, measure in measures.items()})
-
-    def _carries(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-        """A row for every slice of every hot group, with the carry of each measure."""
+    def carries(self, sliced: DataFrame, **measures: Measure) -> DataFrame:
+        """For a frame from ``with_slices``: a row per slice of each hot group, with each measure's carry."""
         rows = sliced.where(self._hot.match)
         if all(measure.contributes is not None for measure in measures.values()):
             rows = rows.where(reduce(or_, (measure.contributes for measure in measures.values())))
@@ -218,6 +216,19 @@ class OrderedGroups:
             {name: measure.carry(F.col(name), in_order) for name, measure in measures.items()}
         )
 
+    def _spread(self, sliced: DataFrame) -> DataFrame:
+        """Shuffle by slice, scattering the rows that tie on a cut.
+
+        The number of partitions is fixed. Rows of one key compress so well that Spark, which goes by bytes,
+        would otherwise merge their slices back into a few tasks.
+        """
+        spread = sliced.withColumn(_SPREAD, F.when(_on_cut(), F.spark_partition_id()).otherwise(0))
+        return spread.repartition(shuffle_partitions(sliced), *self._keys, SLICE, _SPREAD)
+
+    def _windowed(self, frame: DataFrame, partition: list[str], measures: dict[str, Measure]) -> DataFrame:
+        window = Window.partitionBy(partition).orderBy(self._order)
+        return frame.withColumns({name: measure.local(window) for name, measure in measures.items()})
+
     def _sample_cuts(self, parts: list[DataFrame]) -> DataFrame:
         """Per hot group: evenly spaced positions, ascending. All groups together get at most ``MAX_CUTS``."""
         slice_rows = max(group_rows(parts[0]), 2 * self._hot.total // MAX_CUTS)

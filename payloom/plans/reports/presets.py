@@ -34,12 +34,12 @@ def headcount_by_department(worker: DataFrame) -> DataFrame:
 def shared_salaries(worker: DataFrame) -> DataFrame:
     """Salaries that several workers earn, highest first, with all their names in order of id.
 
-    A list is one value, which Spark limits to 2 GB. ``shared_salary_members`` has no such limit.
+    A list that is too long for one value, at hundreds of megabytes, goes on in the next rows.
     """
     names = worker.select("salary", "worker_id", full_name().alias("workers"))
     lists = ordered_lists(names, ["salary"], "worker_id", "workers", ", ")
     shared = lists.withColumnRenamed("count", "worker_count").where("worker_count > 1")
-    return shared.orderBy(F.desc("salary"))
+    return shared.orderBy(F.desc("salary"), "part").drop("part")
 
 
 def shared_salary_members(worker: DataFrame) -> DataFrame:
@@ -73,7 +73,11 @@ def top_title_by_department(worker: DataFrame, title: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Preset:
-    """A preset question. ``item`` and ``value`` name the columns that stand for a row in the overview."""
+    """A preset question, answered by calling ``report`` with the tables that it ``reads``.
+
+    ``item`` and ``value`` name the columns that stand for an answer in the overview. ``may_continue`` is set
+    if one answer can take several rows.
+    """
 
     title: str
     description: str
@@ -81,6 +85,7 @@ class Preset:
     reads: tuple[Table, ...]
     value: str
     item: str | None = None
+    may_continue: bool = False
 
 
 PRESETS = {
@@ -105,6 +110,7 @@ PRESETS = {
         reads=(WORKER,),
         item="salary",
         value="worker_count",
+        may_continue=True,
     ),
     "Q4": Preset(
         "Top bonus department",
@@ -168,9 +174,10 @@ def _overview(preset_id: str, answer: DataFrame) -> DataFrame:
     preset = PRESETS[preset_id]
     department = F.col("department") if "department" in answer.columns else F.lit("")
     item = F.col(preset.item).cast("string") if preset.item else F.lit("")
-    return answer.select(
+    overview = answer.select(
         F.lit(preset_id).alias("report"),
         department.alias("department"),
         item.alias("item"),
         F.col(preset.value).cast("double").alias("value"),
     )
+    return overview.distinct() if preset.may_continue else overview

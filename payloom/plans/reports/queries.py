@@ -34,7 +34,8 @@ def shared_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salaries that several workers earn, each with the list of their names.
 
     Preset Q3, across the whole company and highest salary first. The list is complete: full names in order of
-    id, joined by a comma and a space.
+    id, joined by a comma and a space. Only one that passes ``spark.payloom.maxListBytes`` takes more than one
+    row.
 
     Columns: salary, workers, worker_count.
     """
@@ -42,9 +43,10 @@ def shared_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_salary_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Workers who share a salary, one per row, for groups too large to list in one value.
+    """Workers who share a salary, one per row.
 
-    Spark limits a value to 2 GB, which the names for a common salary can pass. This form has no such limit.
+    This is ``shared_salaries`` in a form that can be filtered and joined, and that stays handy when a salary
+    has millions of earners.
 
     Columns: salary, worker_id, full_name, worker_count.
     """

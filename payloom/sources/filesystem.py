@@ -47,6 +47,10 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._files.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._files.getContentSummary(self._path(path)).getLength()
+
     def last_name(self, folder: str, pattern: str) -> str | None:
         """The greatest name in the folder that matches the glob pattern, if there is one."""
         matches = self._files.globStatus(self._path(f"{literal_glob(folder)}/{pattern}"))

@@ -67,8 +67,12 @@ class FileSet:
         """The same files read with only these columns."""
         return self.with_schema(StructType([self.schema[name] for name in columns]))
 
+    def with_paths(self, paths: Sequence[str]) -> FileSet:
+        """Other files read with the same columns."""
+        return self if tuple(paths) == self.paths else FileSet(self.spark, self.schema, tuple(paths))
+
     def __add__(self, other: FileSet) -> FileSet:
-        return self._with_paths(self.paths + other.paths)
+        return self.with_paths(self.paths + other.paths)
 
     def locate(self, find: Callable[[DataFrame], DataFrame]) -> Located:
         """Count the rows that ``find`` keeps and name their files, so that a change rewrites no others.
@@ -82,12 +86,9 @@ class FileSet:
         above_found = {ancestor for path in found for ancestor in ancestors(path)}
         kept = [path for path in self.paths if path not in found and path not in above_found]
         if mixed := [path for path in self.paths if path in above_found]:
-            neighbours = map(path_from_uri, self._with_paths(mixed).read().inputFiles())
+            neighbours = map(path_from_uri, self.with_paths(mixed).read().inputFiles())
             kept += sorted(path for path in neighbours if path not in found)
-        return Located(sum(found.values()), self._with_paths(sorted(found)), self._with_paths(kept))
-
-    def _with_paths(self, paths: Sequence[str]) -> FileSet:
-        return self if tuple(paths) == self.paths else FileSet(self.spark, self.schema, tuple(paths))
+        return Located(sum(found.values()), self.with_paths(sorted(found)), self.with_paths(kept))
 
 
 @dataclass
@@ -215,6 +216,7 @@ class Store:
         self.spark = spark
         self._filesystem = FileSystem(spark, location)
         self.location = self._filesystem.qualify(location)
+        self._version_seen = 0
 
     def exists(self) -> bool:
         return self._latest_version() > 0
@@ -281,5 +283,11 @@ class Store:
         return f"{self.location}/versions/{version:012d}.json"
 
     def _latest_version(self) -> int:
-        name = self._filesystem.last_name(f"{self.location}/versions", "[0-9]*.json")
-        return int(name.removesuffix(".json")) if name else 0
+        """The versions are listed only once, as a stream makes many. Later ones follow without gaps."""
+        version = self._version_seen
+        if not version and (name := self._filesystem.last_name(f"{self.location}/versions", "[0-9]*.json")):
+            version = int(name.removesuffix(".json"))
+        while self._filesystem.exists(self._version_path(version + 1)):
+            version += 1
+        self._version_seen = version
+        return version

@@ -9,6 +9,10 @@ from payloom.sources.filesystem import FileSystem
 from payloom.sources.scratch import scratch_scope
 from payloom.sources.store import Draft, Store, StoreError
 
+# Every batch adds a folder to the tables that it appends to. At these intervals the small ones are merged.
+BATCHES_PER_MERGE = 32
+SMALL_FOLDER_BYTES = 128 << 20
+
 
 def start_stream(
     rows: DataFrame,
@@ -32,6 +36,8 @@ def start_stream(
             if batch_id > draft.progress.get(name, -1):
                 draft.progress[name] = batch_id
                 apply_batch(draft, batch)
+                if (batch_id + 1) % BATCHES_PER_MERGE == 0:
+                    _merge_small_folders(draft)
             else:
                 # Spark's own aggregation state advances only if the batch is read to its end.
                 batch.write.format("noop").mode("append").save()
@@ -39,3 +45,14 @@ def start_stream(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     return writer.foreachBatch(write).trigger(**trigger).start()
+
+
+def _merge_small_folders(draft: Draft) -> None:
+    """Rewrite each table's recent small folders as one, so that their number grows with data, not time."""
+    filesystem = FileSystem(draft.spark, draft.location)
+    for name, files in list(draft.tables.items()):
+        recent = [path for path in files.paths[-2 * BATCHES_PER_MERGE :] if path.startswith(draft.location)]
+        small = [path for path in recent if filesystem.size(path) < SMALL_FOLDER_BYTES]
+        if len(small) > 1:
+            kept = files.with_paths([path for path in files.paths if path not in small])
+            draft.put(name, kept + draft.stage(files.with_paths(small).read().hint("rebalance")))

@@ -2,9 +2,11 @@ import json
 
 import pytest
 
+from payloom.operators.groups import LIST_BYTES_SETTING
 from payloom.plans.reports import presets, queries
+from payloom.session import temporary_settings
 from payloom.sources.data_folder import open_tables
-from tests.support import add_file, bag, json_lines
+from tests.support import SPLIT_EVERYTHING, add_file, bag, json_lines
 
 
 def values(folder):
@@ -34,6 +36,18 @@ def test_one_preset_runs_by_id(spark, company_dir, tmp_path):
         presets.write_presets(tables, str(tmp_path / "out"), ["Q7"])
 
 
+def test_a_list_too_long_for_one_value_goes_on_in_the_next_rows(spark, company_dir, tmp_path):
+    crowd = range(100, 400)
+    add_file(company_dir, "worker", [(number, "Nº", str(number), 50, "", "") for number in reversed(crowd)])
+    with temporary_settings(spark, SPLIT_EVERYTHING | {LIST_BYTES_SETTING: "500"}):
+        overview = queries.run_presets(spark, company_dir, str(tmp_path / "out"), ["Q3"])
+    short, *parts = values(tmp_path / "out" / "Q3")
+    assert short == [200, "Bo Bell, Cy Cole", 2]
+    assert ", ".join(names for _, names, _ in parts) == ", ".join(f"Nº {number}" for number in crowd)
+    assert all((salary, count) == (50, 300) and len(names) < 650 for salary, names, count in parts)
+    assert bag(overview) == bag([("Q3", "", "200", 2), ("Q3", "", "50", 300)])
+
+
 def test_a_tie_for_top_bonus_department_goes_to_the_lowest_name(spark, company_dir):
     add_file(company_dir, "bonus", [(4, 105, "")])
     assert bag(queries.top_bonus_department(spark, company_dir)) == bag([("Lab", 100)])

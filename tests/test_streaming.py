@@ -11,7 +11,7 @@ from payloom.schema import INPUT_SCHEMAS
 from payloom.session import temporary_settings
 from payloom.sources.data_folder import stream_input
 from payloom.sources.store import Store, StoreError
-from payloom.streaming import awaiting_hires, queries, weekly_bonus
+from payloom.streaming import awaiting_hires, queries, sink, weekly_bonus
 from tests import awkward_data, brute_force
 from tests.awkward_data import START
 from tests.support import add_file, bag, run_sql, write_inputs
@@ -100,3 +100,14 @@ def test_the_weekly_state_stays_in_few_partitions_on_a_wide_session(spark, compa
         queries.stream_weekly_bonus(spark, company_dir, str(tmp_path / "store"))
         assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
     assert len(list(tmp_path.glob("store/streams/*/state/0/[0-9]*"))) == weekly_bonus.STATE_PARTITIONS
+
+
+def test_the_small_folders_of_many_batches_are_merged(spark, company_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(sink, "BATCHES_PER_MERGE", 3)
+    store = Store(spark, str(tmp_path / "store"))
+    for number in range(4):
+        add_file(company_dir, "bonus_raw", [(number, 1, START, "2", str(number), "")])
+        tally = queries.stream_load_bonuses(spark, company_dir, store.location)
+    assert len(store.snapshot().files("Bonus").paths) == 2
+    assert bag(store.snapshot().bonus) == bag((2, number, "") for number in range(4))
+    assert bag(tally) == bag([(1, 4, 0, 0, 0, 6)])
