@@ -65,6 +65,13 @@ def diff_export(spark: SparkSession, data_dir: str, export_dir: str) -> DataFram
     return reload_diff(open_tables(spark, data_dir).worker, read_records(spark, export_dir, WORKER))
 
 
+def list_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the tables that SQL can use, with their columns. These include quarantines and stream results."""
+    tables = open_tables(spark, data_dir)
+    definitions = [(name, tables.files(name).schema.toDDL()) for name in tables.user_tables]
+    return local_frame(spark, definitions, "table_name string, columns string")
+
+
 def list_presets(spark: SparkSession) -> DataFrame:
     """List the preset questions."""
     return local_frame(spark, presets.catalogue(), "id string, title string, description string")
@@ -99,7 +106,7 @@ def compact(spark: SparkSession, store_dir: str, buckets: int = 0) -> DataFrame:
     return local_frame(spark, folders, "table_name string, folder string")
 
 
-_COMMANDS = (init, scan_export, audit_export, diff_export, list_presets, sql, dump, compact)
+_COMMANDS = (init, scan_export, audit_export, diff_export, list_tables, list_presets, sql, dump, compact)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -7,6 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payloom.operators.sizes import narrowed
 from payloom.operators.unions import stack
 
 # What breaks each rule, keyed by the table's name and the rule's.
@@ -30,7 +31,8 @@ def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
 def orphan_keys(child: DataFrame, reference: str, parent: DataFrame, key: str) -> DataFrame:
     """The references that name no parent, with their ``count``. Counting first shrinks a hot reference."""
     references = child.where(F.col(reference).isNotNull()).groupBy(reference).count()
-    return references.join(parent.select(F.col(key).alias(reference)), reference, "left_anti")
+    known = narrowed(parent.select(F.col(key).alias(reference)), child, [reference])
+    return references.join(known, reference, "left_anti")
 
 
 @dataclass(frozen=True)

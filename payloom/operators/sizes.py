@@ -44,6 +44,18 @@ def hashed_if_it_fits(lookup: DataFrame) -> DataFrame:
     return lookup.hint("shuffle_hash") if fits else lookup
 
 
+def narrowed(lookup: DataFrame, facts: DataFrame, keys: list[str]) -> DataFrame:
+    """Cut a large lookup table down to the keys of a few facts, before an outer, semi or anti join.
+
+    Such a join cannot broadcast the facts, so Spark would shuffle the whole table for one small batch. A
+    semi join the other way round can. Where the sizes are otherwise, the table is returned as it is.
+    """
+    if is_small(lookup) or will_be_broadcast(lookup):
+        return lookup
+    wanted = facts.select(keys).distinct()
+    return lookup.join(wanted, keys, "left_semi") if will_be_broadcast(wanted) else lookup
+
+
 def with_known_size(summary: DataFrame) -> DataFrame:
     """Write out a summary of a large input, so that Spark sees its real size before planning a join.
 

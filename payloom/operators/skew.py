@@ -12,7 +12,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payloom.operators.sizes import group_rows, hashed_if_it_fits, is_small, will_be_broadcast
+from payloom.operators.sizes import group_rows, hashed_if_it_fits, is_small, narrowed, will_be_broadcast
 
 SAMPLES_PER_GROUP = 20
 SAMPLE_SEED = 1
@@ -75,6 +75,7 @@ def lookup_join(
     same keys as ``like``; the hot keys are then looked for in that.
     """
     sampled = facts if like is None else like
+    lookup = narrowed(lookup, facts, keys)
     if is_small(sampled) or will_be_broadcast(lookup):
         return facts.join(lookup, keys, how)
     lookup, hot = hashed_if_it_fits(lookup), find_hot_keys(sampled, keys)

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from payloom.operators.integrity import Checks, enforce
+from payloom.operators.sizes import with_known_size
 from payloom.operators.skew import lookup_join
 from payloom.plans.changes.new_ids import with_new_ids
 from payloom.plans.quality.rules import ids_unique, values_required, workers_exist
+from payloom.plans.reports.earnings import references_to
 from payloom.schema import CHILD_TABLES, PAY_TABLES, WORKER, Table, pay_table
 from payloom.session import run_concurrently
 from payloom.sources.scratch import materialize
@@ -50,7 +52,7 @@ def insert(draft: Draft, name: str, rows: DataFrame) -> Change:
     checks = {}
     if pay_table(name) is WORKER:
         added = _with_ids(draft, added)
-        checks = ids_unique((existing + added).read())
+        checks = ids_unique(added.read(), existing.read())
     enforce(_row_checks(draft, name, added) | checks)
     return _accept(draft, name, existing, added, affected_rows)
 
@@ -61,7 +63,7 @@ def update(
     """Assign new values where the condition is true. The condition and all values see the old row."""
     files = draft.files(name)
     values = _by_column(files.schema, assignments)
-    _, touched, untouched = files.locate(lambda rows: rows.alias(alias or name).where(condition))
+    _, touched, untouched = files.locate(_matching(alias or name, condition))
     marked = _mark(touched.read(), alias or name, condition)
     new_values = {
         column: F.when(F.col(_MATCHED), value).otherwise(_column(column)) for column, value in values.items()
@@ -69,7 +71,7 @@ def update(
     rewritten, affected_rows = _stage_marked(draft, marked.withColumns(new_values))
     checks = _row_checks(draft, name, rewritten)
     if pay_table(name) is WORKER and WORKER.key in values:
-        checks |= _renumbering_checks(draft, (untouched + rewritten).read())
+        checks |= _renumbering_checks(draft, touched.read(), rewritten.read(), untouched.read())
     elif pay_table(name) is WORKER:
         checks |= ids_unique(rewritten.read())
     enforce(checks)
@@ -81,16 +83,14 @@ def delete(draft: Draft, name: str, condition: Column, alias: str | None = None)
 
     Deleted workers take their bonuses and titles along; these are not counted.
     """
-
-    def matching(rows: DataFrame) -> DataFrame:
-        return rows.alias(alias or name).where(condition)
-
-    def others(rows: DataFrame) -> DataFrame:
-        return _mark(rows, alias or name, condition).where(~F.col(_MATCHED)).drop(_MATCHED)
-
     if pay_table(name) is WORKER:
-        return _cascade(draft, matching(draft.worker))
-    return _report(name, _remove(draft, name, matching, others))
+        return _cascade(draft, draft.worker.alias(alias or name).where(condition))
+    removed, touched, untouched = draft.files(name).locate(_matching(alias or name, condition))
+    if removed:
+        marked = _mark(touched.read(), alias or name, condition)
+        rest, removed = _stage_marked(draft, marked, keep_marked=False)
+        draft.put(name, untouched + rest)
+    return _report(name, removed)
 
 
 def delete_workers(draft: Draft, ids: DataFrame) -> int:
@@ -115,31 +115,20 @@ def remove_worker_rows(draft: Draft, tables: tuple[Table, ...], ids: DataFrame)
 
 def remove_keys(draft: Draft, name: str, keys: DataFrame) -> int:
     """Remove the rows that match a frame of distinct keys, and count them. Nothing cascades."""
-    return _remove(
-        draft,
-        name,
-        lambda rows: lookup_join(rows, keys, keys.columns, "left_semi"),
-        lambda rows: lookup_join(rows, keys, keys.columns, "left_anti"),
+    removed, touched, untouched = draft.files(name).locate(
+        lambda rows: lookup_join(rows, keys, keys.columns, "left_semi")
     )
-
-
-def _remove(
-    draft: Draft,
-    name: str,
-    matching: Callable[[DataFrame], DataFrame],
-    others: Callable[[DataFrame], DataFrame],
-) -> int:
-    removed, touched, untouched = draft.files(name).locate(matching)
     if removed:
-        draft.put(name, untouched + draft.stage(others(touched.read())))
+        draft.put(name, untouched + draft.stage(lookup_join(touched.read(), keys, keys.columns, "left_anti")))
     return removed
 
 
-def _stage_marked(draft: Draft, marked: DataFrame) -> tuple[FileSet, int]:
-    """Stage the rows, and count the marked ones while they are written."""
-    written = Observation()
-    files = draft.stage(marked.observe(written, F.count_if(_MATCHED).alias("rows")))
-    return files, written.get["rows"]
+def _stage_marked(draft: Draft, marked: DataFrame, keep_marked: bool = True) -> tuple[FileSet, int]:
+    """Stage the rows, with or without the marked ones, and count those in the same pass."""
+    seen = Observation()
+    counted = marked.observe(seen, F.count_if(_MATCHED).alias("rows"))
+    files = draft.stage(counted if keep_marked else counted.where(~F.col(_MATCHED)).drop(_MATCHED))
+    return files, seen.get["rows"]
 
 
 def _with_ids(draft: Draft, hires: FileSet) -> FileSet:
@@ -162,6 +151,10 @@ def _accept(draft: Draft, name: str, kept: FileSet, written: FileSet, affected_r
     return Change(_report(name, affected_rows), marked_rows)
 
 
+def _matching(alias: str, condition: Column) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: rows.alias(alias).where(condition)
+
+
 def _mark(rows: DataFrame, alias: str, condition: Column) -> DataFrame:
     return rows.alias(alias).withColumn(_MATCHED, F.coalesce(condition, F.lit(False)))
 
@@ -187,12 +180,11 @@ def _row_checks(draft: Draft, name: str, written: FileSet) -> Checks:
     return checks | workers_exist(table, rows, draft.worker) if table in CHILD_TABLES else checks
 
 
-def _renumbering_checks(draft: Draft, worker: DataFrame) -> Checks:
+def _renumbering_checks(draft: Draft, before: DataFrame, after: DataFrame, others: DataFrame) -> Checks:
     """New ids must be unique and, as they do not cascade, must leave no bonus or title behind."""
-    checks = ids_unique(worker)
+    checks = ids_unique(after, others)
+    vacated = with_known_size(before.select(WORKER.key).join(after, WORKER.key, "left_anti"))
     for table in CHILD_TABLES:
         if table.name in draft:
-            old_ids = draft.worker.select(F.col(WORKER.key).alias(table.key))
-            references = draft.read(table.name).select(table.key).distinct()
-            checks |= workers_exist(table, references.join(old_ids, table.key, "left_semi"), worker)
+            checks |= workers_exist(table, references_to(draft.read(table.name), vacated), after)
     return checks

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from payloom.functions.money import rounded_ratio, sum_or_zero
+from payloom.operators.sizes import narrowed
 from payloom.operators.unions import stack
-from payloom.plans.reports.earnings import bonus_totals
+from payloom.plans.reports.earnings import bonus_totals, referenced_workers
 from payloom.sources.store import Draft, Snapshot, Store
 from payloom.streaming.sink import start_stream
 
@@ -30,7 +31,8 @@ def start(bonus: DataFrame, store: Store, interval: str | None = None) -> Stream
 
 def _add_batch(draft: Draft, bonus: DataFrame) -> None:
     """A worker adds to the recipients only in the batch that pays them for the first time."""
-    counted_before = draft.read(_RECIPIENTS).withColumn("recipient_count", F.lit(0))
+    recipients = narrowed(draft.read(_RECIPIENTS), referenced_workers(bonus), ["worker_id"])
+    counted_before = recipients.withColumn("recipient_count", F.lit(0))
     paid = (
         draft.worker.select("worker_id", "department")
         .join(bonus_totals(bonus).drop("bonus_count"), "worker_id")

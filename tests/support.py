@@ -81,6 +81,11 @@ def run_sql(data_dir, sql):
         return result.columns, result.fetchall()
 
 
+def physical_plan(frame):
+    """The plan as text; once the frame has been collected, the one that adaptive execution settled on."""
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def bag(rows):
     """Rows, or those of a DataFrame, as a multiset. Floats are compared to 12 significant digits."""
     rows = rows.collect() if hasattr(rows, "collect") else rows

@@ -86,6 +86,12 @@ def test_a_delete_keeps_rows_whose_condition_is_unknown(store):
     assert column(store, "Bonus", "bonus_amount") == [-5]
 
 
+def test_a_delete_counts_what_it_removed_even_if_its_condition_is_random(store):
+    execute(store, "CREATE TABLE Numbers AS SELECT * FROM range(5000)")
+    removed = execute(store, "DELETE FROM Numbers WHERE rand() < 0.5")
+    assert 0 < removed == 5000 - store.snapshot().read("Numbers").count()
+
+
 def test_an_unreferenced_worker_may_change_id_despite_old_orphans(store):
     assert execute(store, "UPDATE Worker SET worker_id = 40 WHERE worker_id = 4") == 1
 

@@ -40,6 +40,12 @@ def test_options_come_from_the_querys_parameters(run, company_dir):
     assert sorted(row["worker_id"] for row in found) == [3, 4]
 
 
+def test_tables_are_listed_with_their_columns(run, company_dir):
+    listed = {row["table_name"]: row["columns"] for row in run("list_tables", company_dir)}
+    assert list(listed) == ["Worker", "Bonus", "Title"]
+    assert listed["Bonus"].startswith("worker_ref_id BIGINT NOT NULL")
+
+
 def test_presets_are_listed(run):
     assert [row["id"] for row in run("list_presets")] == ["Q1", "Q2", "Q3", "Q4", "Q5", "Q6"]
 

@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import pairwise
 
 import numpy as np
@@ -19,7 +20,7 @@ from payloom.operators.ordered import (
 from payloom.operators.sizes import GROUP_ROWS_SETTING
 from payloom.operators.skew import find_hot_keys, lookup_join, with_group_aggregates
 from payloom.session import local_frame, temporary_settings
-from tests.support import bag
+from tests.support import bag, physical_plan
 
 ROWS = 30_000
 
@@ -50,6 +51,25 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     assert bag(lookup_join(skewed, lookup, ["key"], how)) == bag(skewed.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_table_too_large_to_broadcast_is_hashed_if_its_partitions_fit(spark, skewed, how):
+    lookup = spark.range(0, 1000, 3).toDF("key")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        joined = lookup_join(skewed, lookup, ["key"], how)
+        assert bag(joined) == bag(skewed.join(lookup, "key", how))
+        assert "ShuffledHashJoin" in physical_plan(joined)
+
+
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+def test_a_few_facts_narrow_a_large_lookup_table_before_it_is_shuffled(spark, how):
+    facts = local_frame(spark, [(1,), (1,), (-1,), (None,)], "key long")
+    lookup = spark.range(3_000_000).toDF("key")
+    joined = lookup_join(facts, lookup, ["key"], how)
+    step_after_scan = re.search(r"(.*)\n.*Range", physical_plan(joined))[1]
+    assert re.search("BroadcastHashJoin.*LeftSemi", step_after_scan)
+    assert bag(joined) == bag(facts.join(lookup.where("key < 9"), "key", how))
+
+
 def test_a_join_spreads_the_hot_key(spark, skewed):
     assert largest_task_share(lookup_join(skewed, spark.range(9).toDF("key"), ["key"])) < 0.5
 

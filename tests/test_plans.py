@@ -6,6 +6,7 @@ import pytest
 
 from payloom.catalogue import named_queries
 from payloom.session import temporary_settings
+from tests.support import physical_plan
 
 
 def final_plan(spark, data_dir, name):
@@ -14,7 +15,7 @@ def final_plan(spark, data_dir, name):
     with temporary_settings(spark, large_tables):
         frame = named_queries()[name](spark, data_dir)
         frame.collect()
-        return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+        return physical_plan(frame)
 
 
 @pytest.mark.parametrize(
