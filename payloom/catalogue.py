@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,9 +21,13 @@ _MODULES = (reports, loading, quality, changes, adhoc, analysis, models, streami
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the ``queries`` modules. Each takes ``(spark, data_dir)`` and options."""
+    return {name: function for module in _MODULES for name, function in public_functions(module).items()}
+
+
+def public_functions(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The functions that the module itself defines, without the private ones."""
     return {
         name: function
-        for module in _MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
     }

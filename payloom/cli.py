@@ -8,105 +8,27 @@ import sys
 import time
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from payloom.catalogue import named_queries
+from payloom import commands
+from payloom.catalogue import named_queries, public_functions
 from payloom.operators.integrity import IntegrityError
-from payloom.operators.unions import stack
-from payloom.plans.adhoc.dump import dump_tables
-from payloom.plans.adhoc.sql import QueryError, query
-from payloom.plans.changes.statements import execute, is_change
-from payloom.plans.loading.reload import start_store
-from payloom.plans.quality.exports import csv_file_audit, reload_diff
-from payloom.plans.reports import presets
-from payloom.plans.reports.dashboard import table_counts
-from payloom.schema import PAY_TABLES, WORKER, pay_table
-from payloom.session import SPARK_ERRORS, build_session, error_text, local_frame
-from payloom.sources.csv_export import read_lines, read_records
-from payloom.sources.data_folder import open_tables
+from payloom.plans.adhoc.sql import QueryError
+from payloom.session import SPARK_ERRORS, build_session, error_text
 from payloom.sources.json_lines import as_json_text, write_counted_json
-from payloom.sources.store import Store, StoreError
+from payloom.sources.store import StoreError
 
 logger = logging.getLogger(__name__)
 
-
-def init(
-    spark: SparkSession, store_dir: str, export_dir: str, reset: bool = False, presets_dir: str | None = None
-) -> DataFrame:
-    """Load a CSV export if the store is missing or a reset is asked, and optionally write the presets.
-
-    The load is all or nothing: a malformed record, a repeated worker id or an unknown worker refuses it, and
-    the faults are named. A table without files loads empty. An existing store is kept without reading the
-    export, so this is safe to run at every start.
-    """
-    outcome = start_store(Store(spark, store_dir), export_dir, reset)
-    if outcome.faults:
-        raise IntegrityError(outcome.faults)
-    tables = outcome.tables
-    if presets_dir:
-        presets.write_presets(tables, presets_dir)
-    return table_counts(tables.worker, tables.bonus, tables.title)
-
-
-def scan_export(spark: SparkSession, export_dir: str, table: str = WORKER.name) -> DataFrame:
-    """Show one table's CSV records as a load sees them: bound by header, but not yet trimmed or checked."""
-    if not (definition := pay_table(table)):
-        raise ValueError(f"no such pay table: {table}")
-    return read_records(spark, export_dir, definition)
-
-
-def audit_export(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Check the headers and record lengths of a folder of CSV files."""
-    return csv_file_audit(stack(read_lines(spark, export_dir, table) for table in PAY_TABLES))
-
-
-def diff_export(spark: SparkSession, data_dir: str, export_dir: str) -> DataFrame:
-    """Show the workers that loading a folder of CSV files would add, remove or change."""
-    return reload_diff(open_tables(spark, data_dir).worker, read_records(spark, export_dir, WORKER))
-
-
-def list_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the tables that SQL can use, with their columns. These include quarantines and stream results."""
-    tables = open_tables(spark, data_dir)
-    definitions = [(name, tables.files(name).schema.toDDL()) for name in tables.user_tables]
-    return local_frame(spark, definitions, "table_name string, columns string")
-
-
-def list_presets(spark: SparkSession) -> DataFrame:
-    """List the preset questions."""
-    return local_frame(spark, presets.catalogue(), "id string, title string, description string")
-
-
-def sql(
-    spark: SparkSession, data_dir: str, text: str, params: Sequence = (), preset_views: bool = False
-) -> DataFrame:
-    """Run one SQL query, or one change to a store. The presets can be made available as views Q1 to Q6."""
-    tables = open_tables(spark, data_dir)
-    if preset_views:
-        presets.register_preset_views(tables)
-    if not is_change(spark, text, params):
-        return query(tables, text, params)
-    if not tables.version:
-        raise StoreError(f"only a store can be changed, and there is none at {data_dir}")
-    return local_frame(spark, [(execute(Store(spark, data_dir), text, params),)], "affected_rows long")
-
-
-def dump(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Export every user table as JSON."""
-    return dump_tables(open_tables(spark, data_dir), output_dir)
-
-
-def compact(spark: SparkSession, store_dir: str, buckets: int = 0) -> DataFrame:
-    """Rewrite each table as one folder and list these. The store's latest state needs no other data.
-
-    With ``buckets``, the pay tables are bucketed by worker id, so that reports join them without a shuffle.
-    """
-    tables = Store(spark, store_dir).compact(buckets).tables
-    folders = [(name, path) for name, files in tables.items() for path in files.paths]
-    return local_frame(spark, folders, "table_name string, folder string")
-
-
-_COMMANDS = (init, scan_export, audit_export, diff_export, list_tables, list_presets, sql, dump, compact)
+# What the parameters mean that many commands share. The others are explained in their command's docstring.
+_PARAMETER_HELP = {
+    "data_dir": "a data folder; a store will do for jobs that read only the pay tables",
+    "export_dir": "a folder with the CSV files of each table",
+    "store_dir": "the store to work on; where it is optional, the default is a trial store",
+    "output_dir": "a new folder for JSON output; where it is optional, the default is in the shared folder",
+    "interval": "keep running, with a batch this often, such as '1 minute'",
+    "params": "values for the ? marks, each read as JSON or else as text",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -122,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (IntegrityError, QueryError, StoreError, ValueError, *SPARK_ERRORS) as error:
         print(f"error: {error_text(error)}", file=sys.stderr)
         return 1
-    logger.info("%s gave %d rows in %.2f s", command.__name__, row_count, time.perf_counter() - started)
+    logger.info("Finished: row_count=%d, seconds=%.2f", row_count, time.perf_counter() - started)
     return 0
 
 
@@ -139,11 +61,11 @@ def _deliver(rows: DataFrame, result_dir: str | None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="payloom", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for function in (*_COMMANDS, *named_queries().values()):
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, function in (public_functions(commands) | named_queries()).items():
         description = inspect.getdoc(function)
-        command = commands.add_parser(
-            function.__name__,
+        command = subparsers.add_parser(
+            name,
             help=description.partition("\n")[0],
             description=description,
             formatter_class=argparse.RawDescriptionHelpFormatter,
@@ -159,15 +81,16 @@ def _add_arguments(parser: argparse.ArgumentParser, function: Callable[..., Data
     _, *parameters = inspect.signature(function).parameters.values()
     for parameter in parameters:
         flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
+        meaning = _PARAMETER_HELP.get(parameter.name)
         if default is parameter.empty:
-            parser.add_argument(parameter.name)
+            parser.add_argument(parameter.name, help=meaning)
         elif default is False:
             parser.add_argument(flag, action="store_true")
         elif isinstance(default, tuple):
-            parser.add_argument(flag, nargs="*", type=_json_or_text, default=default)
+            parser.add_argument(flag, nargs="*", type=_json_or_text, default=default, help=meaning)
         else:
             kind = int if isinstance(default, int) else str
-            parser.add_argument(flag, type=kind, default=default, help="default: %(default)s")
+            parser.add_argument(flag, type=kind, default=default, help=meaning or "default: %(default)s")
 
 
 def _json_or_text(argument: str) -> object:

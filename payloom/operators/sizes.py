@@ -7,7 +7,10 @@ from payloom.sources.scratch import materialize
 GROUP_ROWS_SETTING = "spark.payloom.maxGroupRows"
 DEFAULT_GROUP_ROWS = 250_000
 
+# A generous size for one row in compressed Parquet.
 _BYTES_PER_ROW = 32
+# Narrowing reads the facts once more, which pays only if the lookup table is this many times larger.
+_NARROWING_RATIO = 10
 
 
 def group_rows(frame: DataFrame) -> int:
@@ -24,9 +27,7 @@ def shuffle_partitions(frame: DataFrame) -> int:
 
 def is_small(frame: DataFrame) -> bool:
     """Whether one task could take all the data that the frame is computed from."""
-    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
-    input_bytes = sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
-    return input_bytes <= group_rows(frame) * _BYTES_PER_ROW
+    return _input_bytes(frame) <= group_rows(frame) * _BYTES_PER_ROW
 
 
 def will_be_broadcast(frame: DataFrame) -> bool:
@@ -50,7 +51,7 @@ def narrowed(lookup: DataFrame, facts: DataFrame, keys: list[str]) -> DataFrame:
     Such a join cannot broadcast the facts, so Spark would shuffle the whole table for one small batch. A
     semi join the other way round can. Where the sizes are otherwise, the table is returned as it is.
     """
-    if is_small(lookup) or will_be_broadcast(lookup):
+    if is_small(lookup) or _input_bytes(lookup) < _NARROWING_RATIO * _input_bytes(facts):
         return lookup
     wanted = facts.select(keys).distinct()
     return lookup.join(wanted, keys, "left_semi") if will_be_broadcast(wanted) else lookup
@@ -64,6 +65,11 @@ def with_known_size(summary: DataFrame) -> DataFrame:
     return summary if is_small(summary) else materialize(summary)
 
 
+def _input_bytes(frame: DataFrame) -> int:
+    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
+
+
 def _estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 

@@ -1,5 +1,6 @@
 """Intermediate results, kept where the loss of an executor cannot take them away."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -10,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 from payloom.sources.filesystem import TemporaryFolder, literal_glob
 
+logger = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
@@ -29,7 +32,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_location(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for output that the caller has named no place for."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    location = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    logger.info("No place was named for the %s, so %s is used", purpose, location)
+    return location
 
 
 def materialize(frame: DataFrame) -> DataFrame:

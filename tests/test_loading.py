@@ -2,9 +2,10 @@ import json
 
 import pytest
 
+from payloom.operators.integrity import IntegrityError
 from payloom.plans.loading import deliveries, queries
 from payloom.plans.loading.quarantine import load_records
-from payloom.plans.loading.reload import reload_and_report, reload_store, start_store
+from payloom.plans.loading.reload import append_export, reload_and_report, reload_store, start_store
 from payloom.schema import PAY_TABLES, WORKER
 from payloom.sources.data_folder import read_input
 from payloom.sources.store import Store
@@ -44,6 +45,16 @@ def test_a_faulty_export_changes_nothing_and_names_every_fault(store, tmp_path):
     assert bag(store.snapshot().worker) == bag(SMALL_COMPANY["worker"])
 
 
+def test_an_export_is_appended_once_and_may_name_stored_workers(store, tmp_path):
+    promotion = {"title/a.csv": "WORKER_REF_ID,WORKER_TITLE,AFFECTED_FROM\n4,Lead,\n"}
+    export_dir = write_files(tmp_path / "export", EXPORT | promotion)
+    added = [("Worker", 2, 100), ("Bonus", 2, 50), ("Title", 1, None)]
+    assert bag(append_export(store, export_dir)) == bag(added)
+    with pytest.raises(IntegrityError, match="repeated worker id"):
+        append_export(store, export_dir)
+    assert [store.snapshot().read(table.name).count() for table in PAY_TABLES] == [6, 6, 4]
+
+
 def test_a_start_loads_only_a_missing_store_or_on_reset(spark, tmp_path):
     store = Store(spark, str(tmp_path / "store"))
     only_bonuses = write_files(tmp_path / "orphans", {"bonus/a.csv": EXPORT["bonus/a.csv"]})
