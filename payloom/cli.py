@@ -14,7 +14,7 @@ from payloom import commands
 from payloom.catalogue import named_queries, public_functions
 from payloom.operators.integrity import IntegrityError
 from payloom.plans.adhoc.sql import QueryError
-from payloom.session import SPARK_ERRORS, build_session, error_text
+from payloom.runtime.session import SPARK_ERRORS, build_session, error_text
 from payloom.sources.json_lines import as_json_text, write_counted_json
 from payloom.sources.store import StoreError
 

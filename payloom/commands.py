@@ -13,8 +13,8 @@ from payloom.plans.loading import reload
 from payloom.plans.quality.exports import csv_file_audit, reload_diff
 from payloom.plans.reports import presets
 from payloom.plans.reports.dashboard import table_counts
+from payloom.runtime.session import local_frame
 from payloom.schema import PAY_TABLES, WORKER, pay_table
-from payloom.session import local_frame
 from payloom.sources.csv_export import read_lines, read_records
 from payloom.sources.data_folder import open_tables
 from payloom.sources.store import Store, StoreError

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from payloom.operators.sizes import group_rows, with_known_size
 from payloom.operators.skew import with_group_aggregates
-from payloom.sources.scratch import materialize, materialize_with_figures
+from payloom.runtime.scratch import materialize, materialize_with_figures
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

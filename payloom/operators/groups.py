@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from payloom.operators.ordered import SLICE, OrderedGroups, group_size, running_sum
 from payloom.operators.sizes import is_small, with_known_size
 from payloom.operators.skew import attach_hot_summary, lookup_join, with_group_aggregates
-from payloom.sources.scratch import materialize
+from payloom.runtime.scratch import materialize
 
 LIST_BYTES_SETTING = "spark.payloom.maxListBytes"
 # Spark cannot hold a value of 2 GB, and building one takes several times its size in memory.

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from payloom.sources.scratch import materialize
+from payloom.runtime.scratch import materialize
 
 GROUP_ROWS_SETTING = "spark.payloom.maxGroupRows"
 DEFAULT_GROUP_ROWS = 250_000
@@ -49,7 +49,7 @@ def narrowed(lookup: DataFrame, facts: DataFrame, keys: list[str]) -> DataFrame:
     """Cut a large lookup table down to the keys of a few facts, before an outer, semi or anti join.
 
     Such a join cannot broadcast the facts, so Spark would shuffle the whole table for one small batch. A
-    semi join the other way round can. Where the sizes are otherwise, the table is returned as it is.
+    semi join from the table to the facts can. With other sizes, the table is returned as it is.
     """
     if is_small(lookup) or _input_bytes(lookup) < _NARROWING_RATIO * _input_bytes(facts):
         return lookup

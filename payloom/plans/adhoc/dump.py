@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from payloom.functions.money import or_zero, sum_or_zero
 from payloom.operators.unions import stack
+from payloom.runtime.session import run_concurrently
 from payloom.schema import TEXT
-from payloom.session import run_concurrently
 from payloom.sources.json_lines import export_json
 from payloom.sources.store import Snapshot
 

@@ -9,10 +9,10 @@ from payloom.plans.adhoc import sql
 from payloom.plans.adhoc.dump import dump_tables
 from payloom.plans.changes.statements import execute
 from payloom.plans.reports.directory import title_assignments
+from payloom.runtime.filesystem import literal_glob
+from payloom.runtime.scratch import new_location
 from payloom.sources.data_folder import open_tables, read_input, writable_copy
-from payloom.sources.filesystem import literal_glob
 from payloom.sources.json_lines import export_json, write_json
-from payloom.sources.scratch import new_location
 
 WELL_PAID_WORKERS = "SELECT * FROM Worker WHERE SALARY > 100000;"
 WORKERS_BY_SALARY_AND_NAME = "SELECT * FROM Worker WHERE SALARY > ? AND LAST_NAME <> ?"

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from payloom.session import SPARK_ERRORS, error_text, local_frame, run_concurrently
+from payloom.runtime.session import SPARK_ERRORS, error_text, local_frame, run_concurrently
 from payloom.sources.json_lines import write_counted_json, write_json
 from payloom.sources.store import Snapshot
 

@@ -10,8 +10,8 @@ from payloom.operators.graphs import shortest_paths
 from payloom.operators.ordered import OrderedGroups, last_before, next_value
 from payloom.operators.unions import stack
 from payloom.plans.analysis.bonuses import all_payments
+from payloom.runtime.scratch import materialize
 from payloom.schema import DEFAULT_TITLE
-from payloom.sources.scratch import materialize
 
 
 def _given_titles(title: DataFrame) -> DataFrame:

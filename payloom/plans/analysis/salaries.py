@@ -11,7 +11,7 @@ from payloom.operators.sizes import with_known_size
 from payloom.operators.skew import lookup_join
 from payloom.operators.unions import stack
 from payloom.plans.reports.earnings import with_earnings
-from payloom.sources.scratch import materialize
+from payloom.runtime.scratch import materialize
 
 OUTLIER_FACTOR = 5
 REPORTED_PERCENTS = [25, 50, 75, 90]

@@ -18,9 +18,9 @@ from payloom.operators.skew import lookup_join
 from payloom.plans.changes.new_ids import with_new_ids
 from payloom.plans.quality.rules import ids_unique, values_required, workers_exist
 from payloom.plans.reports.earnings import references_to
+from payloom.runtime.scratch import materialize
+from payloom.runtime.session import run_concurrently
 from payloom.schema import CHILD_TABLES, PAY_TABLES, WORKER, Table, pay_table
-from payloom.session import run_concurrently
-from payloom.sources.scratch import materialize
 from payloom.sources.store import Draft, FileSet, StoreError
 
 logger = logging.getLogger(__name__)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from payloom.operators.ordered import OrderedGroups, next_value, running_sum
 from payloom.operators.unions import stack
-from payloom.sources.scratch import materialize
+from payloom.runtime.scratch import materialize
 
 HIGHEST_ID = 2**63 - 1
 

@@ -16,8 +16,8 @@ from payloom.plans.changes import bridge, change_log, mutations, workers
 from payloom.plans.changes.statements import execute
 from payloom.plans.loading.reload import table_totals
 from payloom.plans.reports.earnings import referenced_workers
+from payloom.runtime.session import SPARK_ERRORS, error_text, local_frame
 from payloom.schema import BONUS, WORKER
-from payloom.session import SPARK_ERRORS, error_text, local_frame
 from payloom.sources.data_folder import open_store, open_tables, read_input, writable_copy
 from payloom.sources.store import StoreError
 

@@ -10,8 +10,8 @@ from payloom.plans.changes.mutations import insert
 from payloom.plans.changes.new_ids import with_new_ids
 from payloom.plans.loading.cleaning import carried_ids, cleaned, has_key, well_formed
 from payloom.plans.reports.earnings import referenced_workers, references_to
+from payloom.runtime.scratch import materialize
 from payloom.schema import WORKER
-from payloom.sources.scratch import materialize
 from payloom.sources.store import Draft
 
 ASSIGNED_IDS = "AssignedWorkerIds"

@@ -15,8 +15,8 @@ from payloom.operators.integrity import any_null
 from payloom.operators.sizes import with_known_size
 from payloom.operators.unions import stack
 from payloom.plans.loading.cleaning import carried_ids, cleaned, has_key
+from payloom.runtime.session import local_frame
 from payloom.schema import BONUS, CHILD_TABLES, PAY_TABLES, TITLE, WORKER, Table
-from payloom.session import local_frame
 from payloom.sources.store import Draft, Store
 
 JOURNAL = "_Deliveries"

@@ -13,8 +13,8 @@ from payloom.operators.skew import lookup_join
 from payloom.operators.unions import stack
 from payloom.plans.changes.mutations import remove_keys
 from payloom.plans.loading.cleaning import cleaned, has_key, well_formed
+from payloom.runtime.session import run_concurrently
 from payloom.schema import ARRIVAL_COLUMNS, CHILD_TABLES, WORKER, Table
-from payloom.session import run_concurrently
 from payloom.sources.store import Draft
 
 logger = logging.getLogger(__name__)

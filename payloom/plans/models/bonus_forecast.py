@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from payloom.functions.evaluation import where_present
 from payloom.functions.money import sum_or_zero
 from payloom.plans.analysis.bonuses import all_payments
-from payloom.sources.scratch import materialize
+from payloom.runtime.scratch import materialize
 
 HISTORY_YEARS = 6
 # A year counts this much relative to the one after it.

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from payloom.operators.sizes import with_known_size
 from payloom.operators.skew import lookup_join
 from payloom.plans.models.profiles import ModelRun, worker_profiles
-from payloom.session import run_concurrently
-from payloom.sources.scratch import materialize
+from payloom.runtime.scratch import materialize
+from payloom.runtime.session import run_concurrently
 
 # Rarer departments and titles share one level. This keeps the normal equations small enough for one pass.
 MAX_LEVELS = 300

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from payloom.operators.sizes import with_known_size
 from payloom.operators.skew import lookup_join
 from payloom.plans.models.profiles import ModelRun, worker_profiles
+from payloom.runtime.scratch import materialize
 from payloom.schema import DEFAULT_TITLE
-from payloom.sources.scratch import materialize
 
 # Salary steps are this wide on the natural log scale, about 7%.
 SALARY_STEP = 0.07

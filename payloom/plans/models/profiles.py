@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from payloom.functions.dates import valid_time
 from payloom.plans.reports.earnings import latest_titles
-from payloom.sources.scratch import materialize
+from payloom.runtime.scratch import materialize
 
 HOLD_OUT_ONE_IN = 5
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payloom.plans.models import bands, bonus_forecast, expected_salary, missing_title
 from payloom.plans.models.profiles import ModelRun
+from payloom.runtime.scratch import new_location
 from payloom.sources.data_folder import open_tables
 from payloom.sources.json_lines import export_json
-from payloom.sources.scratch import new_location
 
 logger = logging.getLogger(__name__)
 

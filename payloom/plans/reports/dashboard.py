@@ -7,7 +7,7 @@ from payloom.functions.money import rounded_mean, rounded_ratio, sum_or_zero
 from payloom.operators.unions import side_by_side, stack
 from payloom.plans.reports.directory import earnings_leaderboard
 from payloom.plans.reports.earnings import summed_bonuses, with_earnings
-from payloom.session import run_concurrently
+from payloom.runtime.session import run_concurrently
 from payloom.sources.json_lines import export_json
 from payloom.sources.store import Snapshot
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from payloom.functions.dates import epoch_seconds, valid_time
 from payloom.functions.money import or_zero
 from payloom.operators.skew import lookup_join
+from payloom.runtime.scratch import materialize
 from payloom.schema import DEFAULT_TITLE
-from payloom.sources.scratch import materialize
 
 
 def referenced_workers(child: DataFrame) -> DataFrame:

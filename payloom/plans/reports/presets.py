@@ -13,8 +13,8 @@ from payloom.operators.sizes import with_known_size
 from payloom.operators.skew import lookup_join
 from payloom.operators.unions import stack
 from payloom.plans.reports.earnings import bonus_totals, summed_bonuses, with_earnings, with_titles
+from payloom.runtime.session import run_concurrently
 from payloom.schema import BONUS, TITLE, WORKER, Table
-from payloom.session import run_concurrently
 from payloom.sources.json_lines import export_json
 from payloom.sources.store import Snapshot
 

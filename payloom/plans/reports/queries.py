@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from payloom.plans.reports import dashboard, directory, presets
+from payloom.runtime.scratch import checkpoint, new_location
 from payloom.sources.data_folder import open_tables
 from payloom.sources.json_lines import export_json
-from payloom.sources.scratch import checkpoint, new_location
 
 
 def avg_salary_by_department(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
-from payloom.sources.filesystem import TemporaryFolder, literal_glob
+from payloom.runtime.filesystem import TemporaryFolder, literal_glob
 
 logger = logging.getLogger(__name__)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from payloom.operators.skew import find_hot_keys
-from payloom.sources.filesystem import literal_glob
+from payloom.runtime.filesystem import literal_glob
 
 
 def fills_buckets_evenly(rows: DataFrame, buckets: int) -> bool:

@@ -13,32 +13,18 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payloom.functions.csv_text import (
-    cut_fields,
-    ends_inside_quotes,
-    field_value,
-    header_position,
-    split_fields,
-    split_records,
-)
+from payloom.functions.csv_text import cut_fields, field_value, header_position, split_fields, split_records
 from payloom.functions.evaluation import once
 from payloom.functions.text import without_prefix, without_suffix
-from payloom.operators.ordered import OrderedGroups, last_before, running_sum
 from payloom.operators.sizes import is_small, with_known_size
 from payloom.operators.skew import lookup_join
+from payloom.runtime.filesystem import FileSystem, literal_glob
 from payloom.schema import Table
-from payloom.sources.filesystem import FileSystem, literal_glob
-from payloom.sources.scratch import materialize
+from payloom.sources.large_csv import whole_records
 
 WHOLE_FILE_BYTES_SETTING = "spark.payloom.csv.wholeFileBytes"
 DEFAULT_WHOLE_FILE_BYTES = 32 << 20
 
-# Large files are searched for broken records in blocks of 2 ** _BLOCK_BITS lines.
-_BLOCK_BITS = 7
-# monotonically_increasing_id counts a task's rows in this many low bits.
-_ROW_BITS = 33
-_LAST_SPLIT = 2 ** (63 - _ROW_BITS) - 1
-
 
 def read_records(spark: SparkSession, export_dir: str, table: Table) -> DataFrame:
     """Read a table's files as text records: ``file_name``, the table's columns and ``surplus_fields``.
@@ -144,18 +130,7 @@ def _scan(spark: SparkSession, export_dir: str, table: Table) -> tuple[DataFrame
     text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(is_large)
     if text.isEmpty():
         return small_files, None
-    rows = text.select(
-        file_name, _split_number().alias("split"), F.monotonically_increasing_id().alias("row"), "value"
-    )
-    line_no = F.shiftleft("split", _ROW_BITS) + F.col("row") % 2**_ROW_BITS
-    numbered = rows.select("file_name", line_no.alias("line_no"), F.col("value").alias("line"), "row")
-    return small_files, _without_line_ends(_join_broken_records(numbered))
-
-
-def _split_number() -> Column:
-    """A number that rises with the splits of a file. They are equally long, except that the last is short."""
-    start, length = F.col("_metadata.file_block_start"), F.col("_metadata.file_block_length")
-    return F.least(F.call_function("div", start, length), F.lit(_LAST_SPLIT))
+    return small_files, _without_line_ends(whole_records(text, file_name))
 
 
 def _path_below(root: str) -> Column:
@@ -163,65 +138,3 @@ def _path_below(root: str) -> Column:
     uri = F.replace(F.col("_metadata.file_path"), F.lit(":///"), F.lit(":/"))
     path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     return F.substr(path, F.lit(len(root) + 2))
-
-
-def _join_broken_records(text: DataFrame) -> DataFrame:
-    """Turn physical lines, each with a unique ``row`` number, into a line table."""
-    line = F.col("line")
-    quote_states = {
-        "opens": ends_inside_quotes(line),
-        "stays_open": ~line.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), line)),
-    }
-    # Row numbers depend on how Spark splits the files, so they are fixed before they are used as keys.
-    lines = materialize(text.withColumns(quote_states))
-    fragments = materialize(_find_fragments(materialize(_suspect_lines(lines.drop("line")))))
-    pieces = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    joined = (
-        lines.join(fragments, "row")
-        .groupBy("file_name", "record_no")
-        .agg(F.min("line_no").alias("line_no"), F.array_join(pieces, "\n").alias("line"))
-    )
-    intact = lines.join(fragments, "row", "left_anti").select("file_name", "line_no", "line")
-    return intact.unionByName(materialize(joined.drop("record_no")))
-
-
-def _suspect_lines(lines: DataFrame) -> DataFrame:
-    """The lines of the blocks in which a quoted field may be open at a line end. All others are intact.
-
-    A block can start inside quotes only if a line that opens them is more recent than any that is sure to
-    close them. Working this out per block leaves few lines to be shuffled and ordered one by one.
-    """
-    in_blocks = lines.withColumn("block", F.shiftright("row", _BLOCK_BITS))
-    telling_line = F.when(F.col("opens") | ~F.col("stays_open"), F.col("line_no"))
-    split = F.shiftright("line_no", _ROW_BITS).alias("split")
-    summaries = in_blocks.groupBy("file_name", split, "block").agg(
-        F.min("line_no").alias("line_no"),
-        F.bool_or("opens").alias("opens"),
-        F.max_by("opens", telling_line).alias("may_end_inside"),
-    )
-    blocks = with_known_size(summaries)
-    in_order = OrderedGroups(blocks, ["file_name"], ["line_no"]).annotate(
-        blocks, may_start_inside=last_before(F.col("may_end_inside"))
-    )
-    suspects = with_known_size(in_order.where("opens OR may_start_inside").select("block"))
-    return in_blocks.join(suspects, "block", "left_semi").drop("block")
-
-
-def _find_fragments(lines: DataFrame) -> DataFrame:
-    """The ``row`` and ``record_no`` of each physical line that is only part of a record.
-
-    A line that ends in the same quote state whichever state it starts in is an anchor. From an anchor on,
-    each line that would open a quote flips the state and the others keep it. So a line starts inside
-    quotes if an odd number of such lines lie between the last anchor and itself. No text is shuffled.
-    """
-    files = OrderedGroups(lines, ["file_name"], ["line_no"])
-    opens = F.col("opens").cast("long")
-    opened_before = F.col("opened") - opens
-    is_anchor = F.col("opens") == F.col("stays_open")
-    starts_inside = (opened_before - F.coalesce("at_anchor", F.lit(0))) % 2 == 1
-
-    counted = files.annotate(lines, opened=running_sum(opens))
-    anchored = files.annotate(counted, at_anchor=last_before(F.when(is_anchor, opened_before)))
-    fragments = anchored.where(starts_inside | F.col("opens"))
-    numbered = files.annotate(materialize(fragments), record_no=running_sum((~starts_inside).cast("long")))
-    return numbered.select("row", "record_no")

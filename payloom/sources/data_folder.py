@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from payloom.runtime.filesystem import FileSystem, literal_glob
+from payloom.runtime.scratch import new_location
 from payloom.schema import INPUT_SCHEMAS, PAY_TABLES, Table
-from payloom.sources.filesystem import FileSystem, literal_glob
-from payloom.sources.scratch import new_location
 from payloom.sources.store import FileSet, Snapshot, Store
 
 DEFAULT_BYTES_PER_BATCH = 64 << 30

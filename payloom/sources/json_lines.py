@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from payloom.sources.filesystem import literal_glob
+from payloom.runtime.filesystem import literal_glob
 
 _OPTIONS = {
     "ignoreNullFields": "false",

@@ -23,10 +23,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from payloom.runtime.filesystem import FileSystem, NewFolder, ancestors, literal_glob, path_from_uri
+from payloom.runtime.session import run_concurrently
 from payloom.schema import BONUS, PAY_TABLES, TITLE, WORKER, pay_table
-from payloom.session import run_concurrently
 from payloom.sources.buckets import fills_buckets_evenly, read_bucketed, write_bucketed
-from payloom.sources.filesystem import FileSystem, NewFolder, ancestors, literal_glob, path_from_uri
 
 INTERNAL_PREFIX = "_"
 

@@ -13,8 +13,8 @@ from payloom.operators.skew import lookup_join
 from payloom.operators.unions import stack
 from payloom.plans.changes.mutations import remove_keys
 from payloom.plans.loading.cleaning import carried_ids
+from payloom.runtime.scratch import materialize
 from payloom.schema import BONUS, WORKER
-from payloom.sources.scratch import materialize
 from payloom.sources.store import Draft, Snapshot, Store
 from payloom.streaming.sink import start_stream
 

@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from payloom.sources.filesystem import FileSystem
-from payloom.sources.scratch import scratch_scope
+from payloom.runtime.filesystem import FileSystem
+from payloom.runtime.scratch import scratch_scope
 from payloom.sources.store import Draft, Store, StoreError
 
 # Every batch adds a folder to the tables that it appends to. At these intervals the small ones are merged.

@@ -13,7 +13,7 @@ from payloom.functions.money import or_zero
 from payloom.operators.groups import top_per_group
 from payloom.operators.skew import lookup_join
 from payloom.plans.reports.earnings import bonus_totals
-from payloom.session import not_yet_chosen, temporary_settings
+from payloom.runtime.session import not_yet_chosen, temporary_settings
 from payloom.sources.store import Draft, Snapshot, Store
 from payloom.streaming.sink import start_stream
 

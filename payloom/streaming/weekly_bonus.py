@@ -9,8 +9,8 @@ from payloom.functions.evaluation import where_present
 from payloom.functions.money import sum_or_zero
 from payloom.operators.sizes import shuffle_partitions
 from payloom.plans.loading.cleaning import well_formed
+from payloom.runtime.session import temporary_settings
 from payloom.schema import BONUS
-from payloom.session import temporary_settings
 from payloom.sources.store import Draft, Snapshot, Store
 from payloom.streaming.sink import start_stream
 

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from payloom.session import temporary_settings
+from payloom.runtime.session import temporary_settings
 from payloom.sources.data_folder import writable_copy
 from tests import awkward_data
 from tests.support import SMALL_COMPANY, SPLIT_EVERYTHING, write_inputs

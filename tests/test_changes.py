@@ -5,7 +5,7 @@ from payloom.plans.changes import queries
 from payloom.plans.changes.new_ids import HIGHEST_ID, with_new_ids
 from payloom.plans.changes.statements import execute
 from payloom.plans.quality.queries import store_integrity
-from payloom.session import local_frame
+from payloom.runtime.session import local_frame
 from payloom.sources.store import Store, StoreError
 from tests import brute_force
 from tests.awkward_data import START

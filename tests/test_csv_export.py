@@ -3,8 +3,8 @@ import io
 import random
 
 from payloom.plans.quality.exports import csv_file_audit
+from payloom.runtime.session import temporary_settings
 from payloom.schema import TITLE
-from payloom.session import temporary_settings
 from payloom.sources.csv_export import read_lines, read_records
 from tests.brute_force import bind
 from tests.support import bag, write_files

@@ -16,7 +16,7 @@ from payloom.plans.models.bands import salary_bands
 from payloom.plans.models.bonus_forecast import bonus_budget_forecast
 from payloom.plans.models.expected_salary import expected_salary_model
 from payloom.plans.models.missing_title import missing_title_model
-from payloom.session import local_frame
+from payloom.runtime.session import local_frame
 from payloom.sources.data_folder import open_tables
 from payloom.sources.store import Store
 from tests.support import bag, json_lines, run_sql

@@ -11,7 +11,7 @@ from payloom.functions.csv_text import split_fields
 from payloom.functions.dates import valid_time, week_start
 from payloom.functions.money import rounded_mean, rounded_ratio
 from payloom.functions.text import matches_wildcard, strict_integer, trimmed
-from payloom.session import local_frame
+from payloom.runtime.session import local_frame
 from tests.awkward_data import BAD_INTEGERS, INVALID_DATES, VALID_DATES
 
 

@@ -19,7 +19,7 @@ from payloom.operators.ordered import (
 )
 from payloom.operators.sizes import GROUP_ROWS_SETTING
 from payloom.operators.skew import find_hot_keys, lookup_join, with_group_aggregates
-from payloom.session import local_frame, temporary_settings
+from payloom.runtime.session import local_frame, temporary_settings
 from tests.support import bag, physical_plan
 
 ROWS = 30_000

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from payloom.catalogue import named_queries
-from payloom.session import temporary_settings
+from payloom.runtime.session import temporary_settings
 from tests.support import physical_plan
 
 

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from payloom.catalogue import named_queries, equivalent_sql
-from payloom.session import temporary_settings
+from payloom.runtime.session import temporary_settings
 from tests import brute_force
 from tests.support import SPLIT_EVERYTHING, bag, run_sql
 

@@ -4,7 +4,7 @@ import pytest
 
 from payloom.operators.groups import LIST_BYTES_SETTING
 from payloom.plans.reports import presets, queries
-from payloom.session import temporary_settings
+from payloom.runtime.session import temporary_settings
 from payloom.sources.data_folder import open_tables
 from tests.support import SPLIT_EVERYTHING, add_file, bag, json_lines
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from payloom.plans.analysis import queries as analysis
 from payloom.plans.changes.statements import execute
 from payloom.plans.reports import queries as reports
-from payloom.session import run_concurrently, temporary_settings
+from payloom.runtime.scratch import materialize, scratch_scope, shared_folder
+from payloom.runtime.session import run_concurrently, temporary_settings
 from payloom.sources.data_folder import open_tables, writable_copy
-from payloom.sources.scratch import materialize, scratch_scope, shared_folder
 from payloom.sources.store import Store, StoreError
 from tests.support import SMALL_COMPANY, SPLIT_EVERYTHING, add_file, bag
 

@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from payloom.catalogue import named_queries, equivalent_sql
+from payloom.runtime.session import temporary_settings
 from payloom.schema import INPUT_SCHEMAS
-from payloom.session import temporary_settings
 from payloom.sources.data_folder import stream_input
 from payloom.sources.store import Store, StoreError
 from payloom.streaming import awaiting_hires, queries, sink, weekly_bonus
