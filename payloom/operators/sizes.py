@@ -1,6 +1,7 @@
 """Choosing a plan by the size of its input. The sizes come from file listings, so no job is run for them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from payloom.runtime.scratch import materialize
 
@@ -57,6 +58,17 @@ def narrowed(lookup: DataFrame, facts: DataFrame, keys: list[str]) -> DataFrame:
     return lookup.join(wanted, keys, "left_semi") if will_be_broadcast(wanted) else lookup
 
 
+def split_by_mention(table: DataFrame, changes: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of a table that changes may affect, and the rest, which can skip the shuffle of a merge.
+
+    Unless the changes are few enough for ``narrowed``, all rows are in the first part.
+    """
+    affected = narrowed(table, changes, keys)
+    if affected is table:
+        return table, table.where(F.lit(False))
+    return affected, table.join(changes.select(keys).distinct(), keys, "left_anti")
+
+
 def with_known_size(summary: DataFrame) -> DataFrame:
     """Write out a summary of a large input, so that Spark sees its real size before planning a join.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from payloom.functions.money import or_zero
 from payloom.operators.integrity import any_null
 from payloom.operators.ordered import OrderedGroups, last_before, next_value, running_sum
-from payloom.operators.sizes import with_known_size
+from payloom.operators.sizes import narrowed, split_by_mention, with_known_size
 from payloom.operators.skew import lookup_join
 from payloom.plans.changes.mutations import remove_worker_rows
 from payloom.plans.reports.earnings import references_to, rows_per_worker
@@ -45,7 +45,8 @@ def final_workers(worker: DataFrame, changes: DataFrame) -> DataFrame:
     after their last delete. Each field is then overwritten by its latest update within that life.
     """
     log = runnable_changes(changes).withColumn("at", F.struct(*_ORDER))
-    stored = worker.select("worker_id", F.struct(*WORKER.value_columns).alias("stored"))
+    mentioned, others = split_by_mention(worker, log, ["worker_id"])
+    stored = mentioned.select("worker_id", F.struct(*WORKER.value_columns).alias("stored"))
     effects = _last_edits(log).join(_lasting_hires(log), "worker_id", "left")
     lives = stored.join(effects, "worker_id", "full")
     stays = F.col("stored").isNotNull() & F.col("deleted_at").isNull()
@@ -56,7 +57,8 @@ def final_workers(worker: DataFrame, changes: DataFrame) -> DataFrame:
         updated = F.when(stays | (update["at"] > F.col("hired_at")), update["value"])
         return F.coalesce(updated, first_row[name]).alias(name)
 
-    return lives.where(first_row.isNotNull()).select("worker_id", *map(final_value, WORKER.value_columns))
+    present = lives.where(first_row.isNotNull()).select("worker_id", *map(final_value, WORKER.value_columns))
+    return present.unionByName(others)
 
 
 def _last_edits(log: DataFrame) -> DataFrame:
@@ -93,7 +95,7 @@ def replay_changes(draft: Draft, changes: DataFrame) -> None:
     kinds = pending.groupBy("worker_id").agg(
         F.bool_or(_is("delete")).alias("is_deleted"), F.bool_or(_is("insert")).alias("is_inserted")
     )
-    stored = draft.worker.select("worker_id", F.lit(True).alias("is_stored"))
+    stored = narrowed(draft.worker, pending, ["worker_id"]).withColumn("is_stored", F.lit(True))
     starts_afresh = F.when(F.col("is_stored"), F.col("is_deleted")).otherwise(F.col("is_inserted"))
     staged = draft.stage_all(
         {

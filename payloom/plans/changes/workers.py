@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payloom.operators.sizes import with_known_size
+from payloom.operators.sizes import split_by_mention, with_known_size
 from payloom.operators.skew import lookup_join, with_group_aggregates
 from payloom.operators.unions import stack
 from payloom.plans.changes.mutations import insert
@@ -22,10 +22,12 @@ def merge_workers(worker: DataFrame, records: DataFrame) -> DataFrame:
     values = F.struct(*WORKER.value_columns)
     usable = well_formed(records, WORKER, "record_id")
     latest = usable.groupBy("worker_id").agg(F.max_by(values, "record_id").alias("new"))
-    pairs = worker.select("worker_id", values.alias("old")).join(latest, "worker_id", "full")
-    old, new = F.col("old"), F.col("new")
-    action = F.when(old.isNull(), "inserted").when(old != new, "updated").otherwise("unchanged")
-    return pairs.withColumn("row", F.coalesce(new, old)).select("worker_id", "row.*", action.alias("action"))
+    mentioned, others = split_by_mention(worker, usable, ["worker_id"])
+    pairs = mentioned.select("worker_id", values.alias("old")).join(latest, "worker_id", "full")
+    old, new, unchanged = F.col("old"), F.col("new"), F.lit("unchanged")
+    action = F.when(old.isNull(), "inserted").when(old != new, "updated").otherwise(unchanged)
+    merged = pairs.withColumns({"row": F.coalesce(new, old), "action": action})
+    return merged.select("worker_id", "row.*", "action").unionByName(others.withColumn("action", unchanged))
 
 
 def upsert_workers(draft: Draft, records: DataFrame) -> DataFrame:

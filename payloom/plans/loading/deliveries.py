@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from payloom.operators.integrity import any_null
-from payloom.operators.sizes import with_known_size
+from payloom.operators.sizes import narrowed, with_known_size
 from payloom.operators.unions import stack
 from payloom.plans.loading.cleaning import carried_ids, cleaned, has_key
 from payloom.runtime.session import local_frame
@@ -103,23 +103,19 @@ def _id_patterns(worker: DataFrame, records: dict[Table, DataFrame], numbers: li
     bits = F.map_from_arrays(F.lit(numbers), F.lit([1 << index for index in range(len(numbers))]))
 
     def mentions(table: Table, role: str) -> DataFrame:
-        delivered = records[table].where(F.col("delivery_no").isin(numbers))
-        return carried_ids(delivered, table, F.element_at(bits, F.col("delivery_no")).alias(role))
+        in_pass = records[table].where(F.col("delivery_no").isin(numbers))
+        return carried_ids(in_pass, table, F.element_at(bits, F.col("delivery_no")).alias(role))
 
     repeated_by = F.when(F.count("*") > 1, F.col("hired_by")).alias("repeated_by")
-    sightings = stack(
-        [
-            worker.select("worker_id", F.lit(True).alias("is_stored")),
-            mentions(WORKER, "hired_by").groupBy("worker_id", "hired_by").agg(repeated_by),
-            *(mentions(table, "referenced_by") for table in CHILD_TABLES),
-        ]
-    )
+    hires = mentions(WORKER, "hired_by").groupBy("worker_id", "hired_by").agg(repeated_by)
+    delivered = stack([hires, *(mentions(table, "referenced_by") for table in CHILD_TABLES)])
+    stored = narrowed(worker, delivered, ["worker_id"]).select("worker_id", F.lit(True).alias("is_stored"))
     hired, repeated, referenced = (
         F.coalesce(F.bit_or(role), F.lit(0)).alias(role)
         for role in ("hired_by", "repeated_by", "referenced_by")
     )
     is_stored = (F.count("is_stored") > 0).alias("is_stored")
-    per_id = sightings.groupBy("worker_id").agg(is_stored, hired, repeated, referenced)
+    per_id = stack([stored, delivered]).groupBy("worker_id").agg(is_stored, hired, repeated, referenced)
     patterns = per_id.groupBy("is_stored", "hired_by").agg(repeated, referenced)
     return [_IdPattern(*row) for row in patterns.collect()]
 

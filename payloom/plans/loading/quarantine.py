@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from payloom.functions.text import strict_integer
 from payloom.operators.integrity import any_null
-from payloom.operators.sizes import with_known_size
+from payloom.operators.sizes import narrowed, with_known_size
 from payloom.operators.skew import lookup_join
 from payloom.operators.unions import stack
 from payloom.plans.changes.mutations import remove_keys
@@ -130,7 +130,8 @@ def _with_status(records: DataFrame, table: Table, worker: DataFrame) -> DataFra
 
 def _contested_ids(hires: DataFrame, worker: DataFrame) -> DataFrame:
     """The ids claimed more than once. They are usually few, so that the records need not be shuffled."""
-    claims = stack([worker.select("worker_id"), hires.select("worker_id", "record_id")])
+    stored = narrowed(worker, hires, ["worker_id"])
+    claims = stack([stored.select("worker_id"), hires.select("worker_id", "record_id")])
     per_id = claims.groupBy("worker_id").agg(
         F.count("*").alias("claims"),
         F.bool_or(F.col("record_id").isNull()).alias("is_stored"),

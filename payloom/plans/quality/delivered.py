@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payloom.functions.text import strict_integer, trimmed
+from payloom.operators.sizes import narrowed
 from payloom.operators.unions import stack
 from payloom.plans.loading.cleaning import carried_ids, has_key
 from payloom.schema import BONUS, CHILD_TABLES, TITLE, WORKER, Table
@@ -11,7 +12,8 @@ from payloom.schema import BONUS, CHILD_TABLES, TITLE, WORKER, Table
 
 def duplicate_worker_ids(worker: DataFrame, hires: DataFrame) -> DataFrame:
     """The ids that would occur more than once if all delivered worker records were added to ``worker``."""
-    sightings = stack([worker.select("worker_id"), carried_ids(hires, WORKER, "record_id")])
+    claimed = carried_ids(hires, WORKER, "record_id")
+    sightings = stack([narrowed(worker.select("worker_id"), claimed, ["worker_id"]), claimed])
     per_id = sightings.groupBy("worker_id").agg(
         (F.count("*") > F.count("record_id")).alias("is_stored"),
         F.count("record_id").alias("raw_records"),
