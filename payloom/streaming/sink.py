@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from payloom.operators.sizes import shuffle_partitions
 from payloom.runtime.filesystem import FileSystem
 from payloom.runtime.scratch import scratch_scope
 from payloom.sources.store import Draft, Store, StoreError
@@ -13,6 +14,8 @@ from payloom.sources.store import Draft, Store, StoreError
 BATCHES_PER_MERGE = 32
 SMALL_FOLDER_BYTES = 128 << 20
 
+SMALL_STATE_PARTITIONS = 8
+
 
 def start_stream(
     rows: DataFrame,
@@ -47,6 +50,11 @@ def start_stream(
     return writer.foreachBatch(write).trigger(**trigger).start()
 
 
+def small_state_settings(rows: DataFrame) -> dict[str, str]:
+    """Settings that keep a small state in few partitions, as Spark saves each of them after every batch."""
+    return {"spark.sql.shuffle.partitions": str(min(SMALL_STATE_PARTITIONS, shuffle_partitions(rows)))}
+
+
 def _merge_small_folders(draft: Draft) -> None:
     """Rewrite each table's recent small folders as one, so that their number grows with data, not time."""
     filesystem = FileSystem(draft.spark, draft.location)

@@ -11,11 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from payloom.functions.money import or_zero
 from payloom.operators.groups import top_per_group
+from payloom.operators.sizes import is_small
 from payloom.operators.skew import lookup_join
 from payloom.plans.reports.earnings import bonus_totals
+from payloom.runtime.scratch import materialize_with_figures
 from payloom.runtime.session import not_yet_chosen, temporary_settings
 from payloom.sources.store import Draft, Snapshot, Store
-from payloom.streaming.sink import start_stream
+from payloom.streaming.sink import small_state_settings, start_stream
 
 RESULT = "TopEarners"
 
@@ -38,7 +40,10 @@ def start(bonus: DataFrame, store: Store, interval: str | None = None) -> Stream
             draft.ensure(_TOTALS, "worker_id long, total_bonus long, bonus_count long")
             unpaid = draft.worker.withColumn("total_bonus", F.lit(0).cast("long"))
             draft.put(RESULT, draft.stage(_leaders(_with_earnings(unpaid))))
-    with temporary_settings(bonus.sparkSession, not_yet_chosen(bonus.sparkSession, _STATE_SETTINGS)):
+    settings = not_yet_chosen(store.spark, _STATE_SETTINGS)
+    if is_small(draft.worker):
+        settings |= small_state_settings(bonus)
+    with temporary_settings(store.spark, settings):
         return start_stream(bonus_totals(bonus), store, "top_earners", _update_leaders, interval, "update")
 
 
@@ -53,8 +58,9 @@ def _update_leaders(draft: Draft, changed_totals: DataFrame) -> None:
     after = draft.stage(_leaders(_earners(draft.worker, changed.read(), "inner").unionByName(unchanged)))
 
     best = _best(before, "best_before").join(_best(after.read(), "best_after"), "department")
-    fallen = best.where(F.col("best_after") < F.col("best_before")).select("department")
-    if not fallen.isEmpty():
+    setbacks = best.where(F.col("best_after") < F.col("best_before")).select("department")
+    fallen, found = materialize_with_figures(setbacks, departments=F.count("*"))
+    if found.departments:
         staff = lookup_join(draft.worker, fallen, ["department"], "left_semi")
         settled = lookup_join(after.read(), fallen, ["department"], "left_anti")
         after = draft.stage(_leaders(_earners(staff, _latest_totals(draft), "left")).unionByName(settled))

@@ -7,19 +7,15 @@ from pyspark.sql.streaming import StreamingQuery
 from payloom.functions.dates import days, valid_time, week_start
 from payloom.functions.evaluation import where_present
 from payloom.functions.money import sum_or_zero
-from payloom.operators.sizes import shuffle_partitions
 from payloom.plans.loading.cleaning import well_formed
 from payloom.runtime.session import temporary_settings
 from payloom.schema import BONUS
 from payloom.sources.store import Draft, Snapshot, Store
-from payloom.streaming.sink import start_stream
+from payloom.streaming.sink import small_state_settings, start_stream
 
 RESULT = "WeeklyBonus"
 LATE_AFTER_DAYS = 30
 
-# Spark saves each partition of the state after every batch, and a row per week needs only a few.
-STATE_PARTITIONS = 8
-
 
 def weekly_totals(records: DataFrame) -> DataFrame:
     """Count and sum usable records per week, apart by whether they arrived late. Takes a batch or a stream.
@@ -43,8 +39,7 @@ def start(records: DataFrame, store: Store, interval: str | None = None) -> Stre
     totals = weekly_totals(records)
     with store.edit() as draft:
         draft.ensure(RESULT, totals.schema)
-    partitions = min(STATE_PARTITIONS, shuffle_partitions(totals))
-    with temporary_settings(totals.sparkSession, {"spark.sql.shuffle.partitions": str(partitions)}):
+    with temporary_settings(store.spark, small_state_settings(totals)):
         return start_stream(totals, store, "weekly_bonus", _replace_totals, interval, "complete")
 
 

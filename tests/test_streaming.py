@@ -11,7 +11,7 @@ from payloom.runtime.session import temporary_settings
 from payloom.schema import INPUT_SCHEMAS
 from payloom.sources.data_folder import stream_input
 from payloom.sources.store import Store, StoreError
-from payloom.streaming import awaiting_hires, queries, sink, weekly_bonus
+from payloom.streaming import awaiting_hires, queries, sink
 from tests import awkward_data, brute_force
 from tests.awkward_data import START
 from tests.support import add_file, bag, run_sql, write_inputs
@@ -95,11 +95,12 @@ def test_a_stream_refuses_to_resume_without_its_checkpoint(spark, company_dir, s
         queries.stream_weekly_bonus(spark, company_dir, store.location)
 
 
-def test_the_weekly_state_stays_in_few_partitions_on_a_wide_session(spark, company_dir, tmp_path):
+@pytest.mark.parametrize("job", [queries.stream_weekly_bonus, queries.stream_top_earners])
+def test_a_small_state_stays_in_few_partitions_on_a_wide_session(spark, company_dir, tmp_path, job):
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": "500"}):
-        queries.stream_weekly_bonus(spark, company_dir, str(tmp_path / "store"))
+        job(spark, company_dir, str(tmp_path / "store"))
         assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
-    assert len(list(tmp_path.glob("store/streams/*/state/0/[0-9]*"))) == weekly_bonus.STATE_PARTITIONS
+    assert len(list(tmp_path.glob("store/streams/*/state/0/[0-9]*"))) == sink.SMALL_STATE_PARTITIONS
 
 
 def test_the_small_folders_of_many_batches_are_merged(spark, company_dir, tmp_path, monkeypatch):
