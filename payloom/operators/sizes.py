@@ -1,15 +1,20 @@
-"""Choosing a plan by the size of its input. The sizes come from file listings, so no job is run for them."""
+"""Choosing a plan by the size of its input. Sizes come from listings and footers, so they cost no job."""
 
-from pyspark.sql import DataFrame
+from functools import lru_cache
+from urllib.parse import urlsplit
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payloom.runtime.filesystem import FileSystem, path_from_uri
 from payloom.runtime.scratch import materialize
 
 GROUP_ROWS_SETTING = "spark.payloom.maxGroupRows"
 DEFAULT_GROUP_ROWS = 250_000
 
-# A generous size for one row in compressed Parquet.
+# Input of more bytes per allowed row, or of more files, counts as large without a look at its footers.
 _BYTES_PER_ROW = 32
+_MAX_FOOTERS = 64
 # Narrowing reads the facts once more, which pays only if the lookup table is this many times larger.
 _NARROWING_RATIO = 10
 
@@ -27,8 +32,15 @@ def shuffle_partitions(frame: DataFrame) -> int:
 
 
 def is_small(frame: DataFrame) -> bool:
-    """Whether one task could take all the data that the frame is computed from."""
-    return _input_bytes(frame) <= group_rows(frame) * _BYTES_PER_ROW
+    """Whether one task could take all the rows that the frame is computed from.
+
+    Bytes alone do not prove it, since Parquet stores millions of rows of one key in a few kilobytes.
+    """
+    limit, size = group_rows(frame), input_bytes(frame)
+    if size > limit * _BYTES_PER_ROW:
+        return False
+    files = tuple(sorted(name for name in frame.inputFiles() if name.endswith(".parquet")))
+    return len(files) <= _MAX_FOOTERS and _parquet_rows(frame.sparkSession, files, size) <= limit
 
 
 def will_be_broadcast(frame: DataFrame) -> bool:
@@ -52,7 +64,7 @@ def narrowed(lookup: DataFrame, facts: DataFrame, keys: list[str]) -> DataFrame:
     Such a join cannot broadcast the facts, so Spark would shuffle the whole table for one small batch. A
     semi join from the table to the facts can. With other sizes, the table is returned as it is.
     """
-    if is_small(lookup) or _input_bytes(lookup) < _NARROWING_RATIO * _input_bytes(facts):
+    if is_small(lookup) or input_bytes(lookup) < _NARROWING_RATIO * input_bytes(facts):
         return lookup
     wanted = facts.select(keys).distinct()
     return lookup.join(wanted, keys, "left_semi") if will_be_broadcast(wanted) else lookup
@@ -77,11 +89,20 @@ def with_known_size(summary: DataFrame) -> DataFrame:
     return summary if is_small(summary) else materialize(summary)
 
 
-def _input_bytes(frame: DataFrame) -> int:
+def input_bytes(frame: DataFrame) -> int:
+    """The stored size of everything that the frame is computed from."""
     inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
 
 
+@lru_cache(maxsize=256)
+def _parquet_rows(spark: SparkSession, files: tuple[str, ...], size: int) -> int:
+    """``size`` is only a part of the cache key, so that files written anew are counted anew."""
+    roots = {urlsplit(name)[:2]: path_from_uri(name) for name in files}
+    systems = {root: FileSystem(spark, path) for root, path in roots.items()}
+    return sum(systems[urlsplit(name)[:2]].parquet_rows(path_from_uri(name)) for name in files)
+
+
 def _estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 

@@ -78,15 +78,19 @@ def lookup_join(
     lookup = narrowed(lookup, facts, keys)
     if is_small(sampled) or will_be_broadcast(lookup):
         return facts.join(lookup, keys, how)
-    lookup, hot = hashed_if_it_fits(lookup), find_hot_keys(sampled, keys)
+    return salted_join(facts, hashed_if_it_fits(lookup), find_hot_keys(sampled, keys), how)
+
+
+def salted_join(facts: DataFrame, lookup: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
+    """``lookup_join`` for a caller who already knows the hot keys."""
     if not hot:
-        return facts.join(lookup, keys, how)
+        return facts.join(lookup, hot.keys, how)
     salts = min(MAX_SALTS, 2 * math.ceil(hot.largest / group_rows(facts)))
     # The partition id also separates identical rows and, unlike a random number, survives a task retry.
     spread = facts.withColumn(_SALT, F.when(hot.match, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(hot.match, salts - 1).otherwise(0)
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    return spread.join(copied, [*keys, _SALT], how).drop(_SALT)
+    return spread.join(copied, [*hot.keys, _SALT], how).drop(_SALT)
 
 
 def with_group_aggregates(frame: DataFrame, keys: list[str], **aggregates: Column) -> DataFrame:

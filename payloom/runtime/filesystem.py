@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
+from functools import cached_property
 from urllib.parse import unquote, urlsplit
 
 from py4j.protocol import Py4JJavaError
@@ -63,12 +64,27 @@ class FileSystem:
         finally:
             stream.close()
 
+    def parquet_rows(self, path: str) -> int:
+        """The number of rows that the footer of a Parquet file states."""
+        reader = self._open_parquet(self._settings, self._path(path))
+        try:
+            return reader.getRecordCount()
+        finally:
+            reader.close()
+
+    @cached_property
+    def _open_parquet(self):
+        return getattr(self._gateway.jvm, "org.apache.parquet.hadoop.ParquetFileReader").open
+
     def create_text(self, path: str, text: str) -> None:
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Create a file that appears complete or not at all. Raises ``FileExistsError`` if it is taken."""
         pending = self._path(f"{path}.{uuid.uuid4().hex}.pending")
         stream = self._files.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         context = self._hadoop.FileContext.getFileContext(self._files.getUri(), self._settings)
