@@ -1,0 +1,62 @@
+"""Running numpy code on the executors."""
+
+import io
+import zipfile
+from collections.abc import Callable, Iterable, Iterator
+from pathlib import Path
+from typing import Any
+from weakref import WeakSet
+
+import pyarrow as pa
+from pyspark import SparkContext
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+import payloom
+from payloom.operators.sizes import input_bytes
+from payloom.runtime.filesystem import TemporaryFolder
+from payloom.runtime.scratch import shared_folder
+
+Batches = Iterator[pa.RecordBatch]
+Columns = dict[str, Any]
+
+_SMALL_BYTES_PER_CORE = 4 << 20
+
+_supplied: WeakSet[SparkContext] = WeakSet()
+
+
+def map_batches(
+    frame: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str | StructType
+) -> DataFrame:
+    """``mapInArrow`` for a function that yields its batches as arrays or lists by column name."""
+    _supply_package(frame.sparkSession)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Batches) -> Batches:
+        return (pa.RecordBatch.from_pydict(columns, arrow_schema) for columns in function(batches))
+
+    return frame.mapInArrow(run, schema)
+
+
+def on_all_cores(frame: DataFrame) -> DataFrame:
+    """Deal out an input of a few megabytes, which may be one row group, before costly work on its rows."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores) if input_bytes(frame) < cores * _SMALL_BYTES_PER_CORE else frame
+
+
+def _supply_package(spark: SparkSession) -> None:
+    """Send payloom's sources to the executors, unless it runs from a zip and so came with the job."""
+    context, package = spark.sparkContext, Path(payloom.__file__).parent
+    if context in _supplied or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in package.rglob("*.py"):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    path = folder.qualify(f"{folder.path}/payloom-sources.zip")
+    folder.create(path, content.getvalue())
+    context.addPyFile(path)
+    _supplied.add(context)
