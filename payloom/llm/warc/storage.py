@@ -1,0 +1,74 @@
+"""Byte ranges of files, for tasks. Any store that Arrow can open will do: a mount, HDFS, S3, GCS or Azure."""
+
+import io
+import os
+import re
+import zlib
+from typing import BinaryIO
+
+from pyarrow import NativeFile, fs
+
+_BUFFER_BYTES = 1 << 20
+_SCHEME_AND_HOST = re.compile(r"([a-z][a-z0-9+.-]*):(?://([^/]*))?(/.*)", re.DOTALL)
+
+
+def locate(path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a path as Hadoop spells it, and the path within that system."""
+    match = _SCHEME_AND_HOST.fullmatch(path)
+    if not match or match[1] == "file":
+        return fs.LocalFileSystem(), match[3] if match else os.path.abspath(path)
+    scheme = "s3" if match[1] == "s3a" else match[1]
+    system, root = fs.FileSystem.from_uri(f"{scheme}://{match[2] or ''}/")
+    return system, root.rstrip("/") + match[3]
+
+
+def open_file(path: str) -> NativeFile:
+    """Open a file for reading at any position."""
+    system, inner = locate(path)
+    return system.open_input_file(inner)
+
+
+def read_exactly(file: NativeFile, offset: int, length: int) -> bytes:
+    content = file.read_at(length, offset)
+    if len(content) != length:
+        raise ValueError(f"the file ends within the {length} bytes from {offset} on")
+    return content
+
+
+def open_range(file: NativeFile, offset: int, length: int, deflated: bool = False) -> BinaryIO:
+    """A stream of just these bytes, which are fetched as it is read."""
+    stream = io.BufferedReader(_Range(file, offset, offset + length), max(1, min(length, _BUFFER_BYTES)))
+    return io.BufferedReader(_Inflated(stream)) if deflated else stream
+
+
+class _Range(io.RawIOBase):
+    def __init__(self, file: NativeFile, position: int, end: int):
+        self._file, self._position, self._end = file, position, end
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        length = min(len(buffer), self._end - self._position)
+        if length:
+            buffer[:length] = read_exactly(self._file, self._position, length)
+        self._position += length
+        return length
+
+
+class _Inflated(io.RawIOBase):
+    def __init__(self, source: BinaryIO):
+        self._source, self._inflater = source, zlib.decompressobj(-zlib.MAX_WBITS)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        content = b""
+        while not content and not self._inflater.eof:
+            packed = self._inflater.unconsumed_tail or self._source.read(len(buffer))
+            content = self._inflater.decompress(packed, len(buffer))
+            if not packed and not content and not self._inflater.eof:
+                raise ValueError("a deflated member is cut short")
+        buffer[: len(content)] = content
+        return len(content)
