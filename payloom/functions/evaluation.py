@@ -1,9 +1,14 @@
-"""Control over how often Spark evaluates an expression."""
+"""Control over how Spark resolves a name, and how often it evaluates an expression."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def named(name: str) -> Column:
+    """The column with exactly this name, even if that holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def once(costly: Column) -> Column:
     """The same value, computed once per row however often later steps use it.
 

@@ -2,7 +2,7 @@
 
 from functools import cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _PADDING = ' "'
@@ -47,6 +47,17 @@ def without_suffix(text: Column, suffix: str) -> Column:
     return F.when(text.endswith(suffix), F.left(text, F.length(text) - len(suffix))).otherwise(text)
 
 
+def with_line_feeds(text: Column) -> Column:
+    """The text with a line feed for each line break, be that CR LF or a lone CR."""
+    return F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+
+
+def text_length(rows: DataFrame) -> Column:
+    """The code points in all text columns of a row of the frame."""
+    texts = (rows[number] for number, (_, kind) in enumerate(rows.dtypes) if kind == "string")
+    return F.length(F.concat_ws("", *texts))
+
+
 def full_name() -> Column:
     """First name, one space and last name, exactly as stored."""
     return F.concat("first_name", F.lit(" "), "last_name")

@@ -69,8 +69,12 @@ def summarize(checks: Checks) -> DataFrame:
     )
 
 
+def find_faults(checks: Checks) -> list[Fault]:
+    """Run the checks as one query and describe those that fail."""
+    return [Fault(*row) for row in summarize(checks).collect() if row.cases] if checks else []
+
+
 def enforce(checks: Checks) -> None:
-    """Run the checks as one query and raise ``IntegrityError`` naming all that fail."""
-    faults = [Fault(*row) for row in summarize(checks).collect() if row.cases]
-    if faults:
+    """Raise ``IntegrityError`` naming all checks that fail."""
+    if faults := find_faults(checks):
         raise IntegrityError(faults)

@@ -20,6 +20,7 @@ SAMPLE_SEED = 1
 # The largest keys are split. Any other key holds less than 1 / MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 4096
+MAX_LISTED_IDS = 1000
 
 _SALT = "_salt"
 
@@ -81,6 +82,21 @@ def lookup_join(
     return salted_join(facts, hashed_if_it_fits(lookup), find_hot_keys(sampled, keys), how)
 
 
+def rows_with_ids(table: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose id is in a one-column table of distinct integers.
+
+    The ids reach the scan, as a list if they are few and else as their range. So where the table is laid out
+    by id, it reads only the row groups and pages that may hold them.
+    """
+    (key,) = ids.columns
+    listed = [value for (value,) in ids.take(MAX_LISTED_IDS + 1)]
+    if len(listed) <= MAX_LISTED_IDS:
+        literals = ", ".join(f"{value}L" for value in listed)
+        return table.where(f"`{key}` IN ({literals})" if listed else "false")
+    in_range = F.col(key).between(*ids.agg(F.min(key), F.max(key)).first())
+    return lookup_join(table.where(in_range), ids, [key], "left_semi")
+
+
 def salted_join(facts: DataFrame, lookup: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
     """``lookup_join`` for a caller who already knows the hot keys."""
     if not hot:

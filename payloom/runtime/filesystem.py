@@ -52,6 +52,12 @@ class FileSystem:
         """The bytes in a file, or in all files below a folder."""
         return self._files.getContentSummary(self._path(path)).getLength()
 
+    def walk(self, path: str) -> Iterator[tuple[str, int]]:
+        """The path and size of a file, or of every file below a folder, whatever it is called."""
+        for status in self._files.listStatus(self._path(path)):
+            found = status.getPath().toString()
+            yield from self.walk(found) if status.isDirectory() else [(found, status.getLen())]
+
     def last_name(self, folder: str, pattern: str) -> str | None:
         """The greatest name in the folder that matches the glob pattern, if there is one."""
         matches = self._files.globStatus(self._path(f"{literal_glob(folder)}/{pattern}"))

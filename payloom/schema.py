@@ -62,6 +62,10 @@ class Table:
     def integer_columns(self) -> list[str]:
         return [field.name for field in self.schema if field.dataType == INTEGER]
 
+    @property
+    def text_columns(self) -> list[str]:
+        return [field.name for field in self.schema if field.dataType == TEXT]
+
     @property
     def folder(self) -> str:
         """The table's name in a data folder or a CSV export."""
@@ -93,6 +97,7 @@ INPUT_SCHEMAS = {
     **{table.raw_name: table.raw_schema for table in PAY_TABLES},
     "csv_lines": _struct(file_name=TEXT, line_no=INTEGER, line=TEXT),
     "sql_requests": _struct(request_id=INTEGER, sql_text=TEXT, params=ArrayType(INTEGER)),
+    "sql_changes": _struct(statement_no=INTEGER, sql_text=TEXT, params=ArrayType(INTEGER)),
     "worker_changes": _struct(
         change_id=INTEGER,
         changed_at=TIME,
