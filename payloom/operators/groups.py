@@ -3,14 +3,17 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payloom.operators.ordered import SLICE, OrderedGroups, group_size, running_sum
+from payloom.operators.ordered import SLICE, OrderedGroups, running_sum
 from payloom.operators.sizes import is_small, with_known_size
-from payloom.operators.skew import attach_hot_summary, lookup_join, with_group_aggregates
+from payloom.operators.skew import lookup_join, with_group_aggregates
 from payloom.runtime.scratch import materialize
 
-LIST_BYTES_SETTING = "spark.payloom.maxListBytes"
-# Spark cannot hold a value of 2 GB, and building one takes several times its size in memory.
-DEFAULT_LIST_BYTES = 512 << 20
+# A Spark row ends at 2 GB. This leaves room for the other columns.
+MAX_VALUE_BYTES = 2000 << 20
+
+
+class ListTooLong(ValueError):
+    """A group's list would not fit into one Spark value."""
 
 
 def top_per_group(frame: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -60,11 +63,10 @@ def exact_percentiles(frame: DataFrame, keys: list[str], value: str, percents: l
 
 
 def ordered_lists(frame: DataFrame, keys: list[str], order: str, text: str, separator: str) -> DataFrame:
-    """Per group: its ``text`` values joined in ascending ``order``, their ``count``, and ``part`` 0.
+    """One row per group: its ``text`` values joined in ascending ``order``, and their ``count``.
 
-    A hot group is sorted and joined slice by slice, and the finished pieces are then glued together. If
-    they are too long for one value, the list goes on in further rows with a rising ``part``. Each of these
-    has the ``count`` of the whole group.
+    A hot group is sorted and joined slice by slice, and only the finished pieces meet in one task. Its length
+    is summed beforehand, so that ``ListTooLong`` is raised before any text is shuffled.
     """
 
     def joined(position: str) -> Column:
@@ -74,13 +76,11 @@ def ordered_lists(frame: DataFrame, keys: list[str], order: str, text: str, sepa
     groups = OrderedGroups(frame, keys, [order])
     figures = joined(order), F.count("*").alias("count")
     if not groups.is_sliced:
-        return frame.groupBy(keys).agg(*figures, F.lit(0).cast("long").alias("part"))
-
-    sliced = groups.with_slices(frame)
-    length = F.octet_length(text) + len(separator.encode())
-    places = groups.carries(sliced, _offset=running_sum(length), _count=group_size())
-    pieces = attach_hot_summary(sliced.groupBy(*keys, SLICE).agg(*figures), places, [*keys, SLICE])
-    list_bytes = int(frame.sparkSession.conf.get(LIST_BYTES_SETTING, str(DEFAULT_LIST_BYTES)))
-    part = F.floor(F.coalesce("_offset", F.lit(0)) / list_bytes).alias("part")
-    lists = pieces.groupBy(*keys, F.coalesce("_count", "count").alias("count"), part).agg(joined(SLICE))
-    return lists.select(*keys, text, "count", "part")
+        return frame.groupBy(keys).agg(*figures)
+
+    length = F.sum(F.octet_length(text) + len(separator.encode())).alias("bytes")
+    lengths = frame.where(groups.is_hot).groupBy(keys).agg(length)
+    if too_long := lengths.where(F.col("bytes") > MAX_VALUE_BYTES).first():
+        raise ListTooLong(f"the list for {too_long.asDict()} is longer than a Spark value can be")
+    pieces = groups.with_slices(frame).groupBy(*keys, SLICE).agg(*figures)
+    return pieces.groupBy(keys).agg(joined(SLICE), F.sum("count").alias("count"))

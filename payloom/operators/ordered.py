@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from payloom.operators.sizes import group_rows, shuffle_partitions
 from payloom.operators.skew import SAMPLE_SEED, SAMPLES_PER_GROUP, attach_hot_summary, find_hot_keys
 from payloom.operators.unions import stack
+from payloom.runtime.scratch import materialize
 
 MAX_CUTS = 20_000
 
@@ -74,17 +75,6 @@ def tied_rows() -> Measure:
     )
 
 
-def group_size() -> Measure:
-    """The number of rows in the row's whole group."""
-    everything = Window.unboundedPreceding, Window.unboundedFollowing
-    return Measure(
-        local=lambda rows: F.count("*").over(rows.rowsBetween(*everything)),
-        summary=lambda position: F.count("*"),
-        carry=lambda count, slices: F.sum(count).over(slices.rowsBetween(*everything)),
-        merge=lambda local, carry: F.coalesce(carry, local),
-    )
-
-
 def last_before(value: Column) -> Measure:
     """The nearest non-null value on an earlier row. A row may or may not see those that tie with it."""
     return Measure(
@@ -147,6 +137,11 @@ class OrderedGroups:
     def is_sliced(self) -> bool:
         return self._cuts is not None
 
+    @property
+    def is_hot(self) -> Column:
+        """Whether a row belongs to one of the groups that are sliced."""
+        return self._hot.match
+
     def with_slices(self, frame: DataFrame) -> DataFrame:
         """Add the column ``SLICE``, which rises along the order of a hot group and is 0 in the others.
 
@@ -192,13 +187,13 @@ class OrderedGroups:
         """Add a column per measure, then join a table with one row per key, in one shuffle of the frame.
 
         Ordinary groups are already where the join needs them. Hot ones get their lookup rows by broadcast,
-        which the cap on hot keys bounds.
+        which the cap on hot keys bounds. Their rows are written out, since the carries need them too.
         """
         if not self.is_sliced:
             return self.annotate(frame, **measures).join(lookup, self._keys, how)
-        is_hot = self._hot.match
+        is_hot = self.is_hot
         ordinary = self._windowed(frame.where(~is_hot), self._keys, measures).join(lookup, self._keys, how)
-        hot = self.annotate(frame.where(is_hot), **measures).drop(SLICE, _SPREAD)
+        hot = self.annotate(materialize(frame.where(is_hot)), **measures).drop(SLICE, _SPREAD)
         return ordinary.unionByName(hot.join(F.broadcast(lookup.where(is_hot)), self._keys, how))
 
     def carries(self, sliced: DataFrame, **measures: Measure) -> DataFrame:

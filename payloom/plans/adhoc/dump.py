@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payloom.functions.money import or_zero, sum_or_zero
+from payloom.functions.money import sum_or_zero
+from payloom.functions.text import text_length
 from payloom.operators.unions import stack
 from payloom.runtime.session import run_concurrently
-from payloom.schema import TEXT
 from payloom.sources.json_lines import export_json
 from payloom.sources.store import Snapshot
 
@@ -20,13 +20,11 @@ def dump_tables(tables: Snapshot, output_dir: str) -> DataFrame:
 
     def dump(name: str) -> DataFrame:
         rows = export_json(tables.read(name), f"{output_dir}/{name}")
-        texts = [rows[index] for index, field in enumerate(rows.schema) if field.dataType == TEXT]
-        characters = sum((or_zero(F.length(text)) for text in texts), F.lit(0).cast("long"))
         return rows.agg(
             F.lit(name).alias("table_name"),
             F.lit(",".join(rows.columns).upper()).alias("column_names"),
             F.count("*").alias("row_count"),
-            sum_or_zero(characters).alias("text_chars"),
+            sum_or_zero(text_length(rows)).alias("text_chars"),
         )
 
     return stack(run_concurrently(tables.spark, dump, tables.user_tables))

@@ -1,18 +1,24 @@
 """SQL and exports over a store or data folder. JSON goes to a new shared folder unless one is named."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payloom.functions.money import sum_or_zero
+from payloom.functions.text import text_length
+from payloom.operators.unions import stack
 from payloom.plans.adhoc import sql
 from payloom.plans.adhoc.dump import dump_tables
 from payloom.plans.changes.statements import execute
+from payloom.plans.reports import presets
 from payloom.plans.reports.directory import title_assignments
 from payloom.runtime.filesystem import literal_glob
 from payloom.runtime.scratch import new_location
+from payloom.runtime.session import run_concurrently
 from payloom.sources.data_folder import open_tables, read_input, writable_copy
-from payloom.sources.json_lines import export_json, write_json
+from payloom.sources.json_lines import export_json, write_and_read_json
 
 WELL_PAID_WORKERS = "SELECT * FROM Worker WHERE SALARY > 100000;"
 WORKERS_BY_SALARY_AND_NAME = "SELECT * FROM Worker WHERE SALARY > ? AND LAST_NAME <> ?"
@@ -25,11 +31,37 @@ def adhoc_query(
     """Run one SQL query over the pay tables and write its rows as JSON.
 
     The text is Spark SQL, in which the tables go by their names in any case. It must be a single query, so it
-    cannot change anything. The columns are the query's own.
+    cannot change anything. It runs once: the rows returned are those written. The columns are its own.
     """
     rows = sql.query(open_tables(spark, data_dir), text)
-    write_json(rows, output_dir or new_location(spark, "query"))
-    return rows
+    may_be_sorted = bool(re.search(r"(?i)\border\b", text))
+    return write_and_read_json(rows, output_dir or new_location(spark, "query"), keep_order=may_be_sorted)
+
+
+def preset_catalogue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Deliver the six presets with their SQL, and run each text as a user's own query would be run.
+
+    The titles, descriptions and texts go to ``output_dir/catalogue`` as JSON, and each answer in full to
+    ``output_dir/<id>``. Control figures describe each answer: its columns, its rows, the sum of its last
+    column and the characters in its text.
+
+    Columns: preset_id, report, title, description, sql_text, column_names, row_count, value_total, text_chars.
+    """
+    tables, output_dir = open_tables(spark, data_dir), output_dir or new_location(spark, "catalogue")
+    presets.write_catalogue(spark, output_dir)
+
+    def answer(preset_id: str) -> DataFrame:
+        rows = export_json(sql.query(tables, presets.PRESETS[preset_id].sql), f"{output_dir}/{preset_id}")
+        return rows.agg(
+            F.lit(preset_id).alias("preset_id"),
+            F.lit(",".join(rows.columns)).alias("column_names"),
+            F.count("*").alias("row_count"),
+            sum_or_zero(F.col(rows.columns[-1]).cast("decimal(28,2)")).cast("double").alias("value_total"),
+            sum_or_zero(text_length(rows)).alias("text_chars"),
+        )
+
+    figures = stack(run_concurrently(spark, answer, presets.PRESETS))
+    return presets.catalogue(spark).join(figures, "preset_id").orderBy("preset_id")
 
 
 def bound_parameter_query(

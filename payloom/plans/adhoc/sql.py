@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from payloom.plans.reports.presets import register_preset_views
 from payloom.runtime.session import SPARK_ERRORS, error_text, local_frame, run_concurrently
 from payloom.sources.json_lines import write_counted_json, write_json
 from payloom.sources.store import Snapshot
@@ -29,11 +30,12 @@ class _Answer(NamedTuple):
 def query(tables: Snapshot, text: str, params: Sequence | Mapping = ()) -> DataFrame:
     """The rows of one query over the tables, with ``params`` bound to its ``?`` marks in order.
 
-    A mapping binds ``:name`` marks instead. Anything but a single query is rejected before it can run.
+    A mapping binds ``:name`` marks instead. Anything but a single query is rejected before it can run. The
+    presets can be read as the views ``Q1`` to ``Q6``.
     """
     tables.register_views()
     values = dict(params) if isinstance(params, Mapping) else list(params)
-    return _checked_query(tables.spark, text.strip(), values)
+    return _checked_query(tables, text.strip(), values)
 
 
 def serve_requests(tables: Snapshot, requests: DataFrame, output_dir: str) -> DataFrame:
@@ -48,7 +50,7 @@ def serve_requests(tables: Snapshot, requests: DataFrame, output_dir: str) -> Da
     def serve(request: Row) -> tuple:
         text = (request.sql_text or "").strip()
         started = time.perf_counter()
-        answer = _answer(spark, text, request.params or [], f"{output_dir}/results/{request.request_id}")
+        answer = _answer(tables, text, request.params or [], f"{output_dir}/results/{request.request_id}")
         return request.request_id, *answer, text, round((time.perf_counter() - started) * 1000, 2)
 
     # Only the texts leave the cluster; each becomes a distributed job of its own.
@@ -57,16 +59,18 @@ def serve_requests(tables: Snapshot, requests: DataFrame, output_dir: str) -> Da
     return log
 
 
-def _answer(spark: SparkSession, text: str, params: list, folder: str) -> _Answer:
+def _answer(tables: Snapshot, text: str, params: list, folder: str) -> _Answer:
     try:
-        return _Answer("ok", row_count=write_counted_json(_checked_query(spark, text, params), folder))
+        return _Answer("ok", row_count=write_counted_json(_checked_query(tables, text, params), folder))
     except (QueryError, *SPARK_ERRORS) as error:
         return _Answer("error" if text else "empty", error_text=error_text(error))
 
 
-def _checked_query(spark: SparkSession, text: str, params: list | dict) -> DataFrame:
+def _checked_query(tables: Snapshot, text: str, params: list | dict) -> DataFrame:
     if not text:
         raise QueryError("the query is empty")
+    spark = tables.spark
+    register_preset_views(tables, text)
     # spark.sql runs commands at once. DESCRIBE QUERY takes nothing but a query, and only analyses it.
     described = f"DESCRIBE QUERY {text}"
     spark.sql(described, params)

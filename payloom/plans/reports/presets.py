@@ -1,21 +1,22 @@
 """The six preset pay questions and their catalogue."""
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.functions.money import rounded_mean
 from payloom.functions.text import full_name
-from payloom.operators.groups import ordered_lists, top_per_group
+from payloom.operators.groups import ListTooLong, ordered_lists, top_per_group
 from payloom.operators.sizes import with_known_size
 from payloom.operators.skew import lookup_join
 from payloom.operators.unions import stack
 from payloom.plans.reports.earnings import bonus_totals, summed_bonuses, with_earnings, with_titles
-from payloom.runtime.session import run_concurrently
+from payloom.runtime.session import local_frame, run_concurrently
 from payloom.schema import BONUS, TITLE, WORKER, Table
-from payloom.sources.json_lines import export_json
+from payloom.sources.json_lines import export_json, write_json
 from payloom.sources.store import Snapshot
 
 
@@ -34,12 +35,14 @@ def headcount_by_department(worker: DataFrame) -> DataFrame:
 def shared_salaries(worker: DataFrame) -> DataFrame:
     """Salaries that several workers earn, highest first, with all their names in order of id.
 
-    A list that is too long for one value, at hundreds of megabytes, goes on in the next rows.
+    No list is cut. If one is too long for a Spark value, ``ListTooLong`` is raised before it is built.
     """
     names = worker.select("salary", "worker_id", full_name().alias("workers"))
-    lists = ordered_lists(names, ["salary"], "worker_id", "workers", ", ")
-    shared = lists.withColumnRenamed("count", "worker_count").where("worker_count > 1")
-    return shared.orderBy(F.desc("salary"), "part").drop("part")
+    try:
+        lists = ordered_lists(names, ["salary"], "worker_id", "workers", ", ")
+    except ListTooLong as error:
+        raise ListTooLong(f"{error}; shared_salary_members gives the same workers as rows") from error
+    return lists.withColumnRenamed("count", "worker_count").where("worker_count > 1").orderBy(F.desc("salary"))
 
 
 def shared_salary_members(worker: DataFrame) -> DataFrame:
@@ -75,23 +78,24 @@ def top_title_by_department(worker: DataFrame, title: DataFrame) -> DataFrame:
 class Preset:
     """A preset question, answered by calling ``report`` with the tables that it ``reads``.
 
-    ``item`` and ``value`` name the columns that stand for an answer in the overview. ``may_continue`` is set
-    if one answer can take several rows.
+    ``sql`` asks the same of the view that goes by the preset's id, and so gets the report's own plan. ``item``
+    and ``value`` name the columns that stand for an answer in the overview.
     """
 
     title: str
     description: str
+    sql: str
     report: Callable[..., DataFrame]
     reads: tuple[Table, ...]
     value: str
     item: str | None = None
-    may_continue: bool = False
 
 
 PRESETS = {
     "Q1": Preset(
         "Mean salary by department",
         "What each department pays on average, highest first.",
+        "SELECT department, avg_salary FROM Q1 ORDER BY avg_salary DESC, department",
         avg_salary_by_department,
         reads=(WORKER,),
         value="avg_salary",
@@ -99,6 +103,7 @@ PRESETS = {
     "Q2": Preset(
         "Headcount by department",
         "How many people work in each department, largest first.",
+        "SELECT department, worker_count FROM Q2 ORDER BY worker_count DESC, department",
         headcount_by_department,
         reads=(WORKER,),
         value="worker_count",
@@ -106,15 +111,16 @@ PRESETS = {
     "Q3": Preset(
         "Shared salaries",
         "Which salaries two or more people earn, and who they are.",
+        "SELECT salary, workers, worker_count FROM Q3 ORDER BY salary DESC",
         shared_salaries,
         reads=(WORKER,),
         item="salary",
         value="worker_count",
-        may_continue=True,
     ),
     "Q4": Preset(
         "Top bonus department",
         "Which department has spent the most on bonuses.",
+        "SELECT department, total_bonus FROM Q4",
         top_bonus_department,
         reads=(WORKER, BONUS),
         value="total_bonus",
@@ -122,6 +128,8 @@ PRESETS = {
     "Q5": Preset(
         "Top earners by department",
         "Who has the highest salary plus bonuses in each department.",
+        "SELECT department, worker_id, full_name, salary, total_bonus, total_earnings FROM Q5 "
+        "ORDER BY department, worker_id",
         top_earners_by_department,
         reads=(WORKER, BONUS),
         item="worker_id",
@@ -130,6 +138,7 @@ PRESETS = {
     "Q6": Preset(
         "Top title by department",
         "Which title takes the most salary in each department; untitled workers count as Executive.",
+        "SELECT department, title, total_salary FROM Q6 ORDER BY department, title",
         top_title_by_department,
         reads=(WORKER, TITLE),
         item="title",
@@ -138,25 +147,38 @@ PRESETS = {
 }
 
 
-def catalogue() -> list[tuple[str, str, str]]:
-    """The id, title and description of each preset."""
-    return [(preset_id, preset.title, preset.description) for preset_id, preset in PRESETS.items()]
+def catalogue(spark: SparkSession) -> DataFrame:
+    """``preset_id``, ``report``, ``title``, ``description`` and ``sql_text`` of each preset. None is run."""
+    rows = [(key, own.report.__name__, own.title, own.description, own.sql) for key, own in PRESETS.items()]
+    columns = "preset_id string, report string, title string, description string, sql_text string"
+    return local_frame(spark, rows, columns)
 
 
-def register_preset_views(tables: Snapshot) -> None:
-    """Let SQL build on the presets: each becomes a view named by its id, as in ``SELECT * FROM Q5``."""
+def write_catalogue(spark: SparkSession, output_dir: str) -> None:
+    """Write the catalogue as JSON to ``output_dir/catalogue``, beside the answers."""
+    write_json(catalogue(spark).coalesce(1), f"{output_dir}/catalogue")
+
+
+def register_preset_views(tables: Snapshot, text: str) -> None:
+    """Let a SQL text build on the presets, as in ``SELECT * FROM Q5``, unless a table has such a name.
+
+    Planning a report on large tables runs jobs, so only the presets that the text mentions become views.
+    """
     for preset_id, preset in PRESETS.items():
-        preset.report(*(tables.read(table.name) for table in preset.reads)).createOrReplaceTempView(preset_id)
+        if preset_id not in tables and re.search(rf"(?i)\b{preset_id}\b", text):
+            inputs = (tables.read(table.name) for table in preset.reads)
+            preset.report(*inputs).createOrReplaceTempView(preset_id)
 
 
 def write_presets(tables: Snapshot, output_dir: str, preset_ids: Sequence[str] = ()) -> DataFrame:
-    """Write all presets, or the named ones, in full as JSON to ``output_dir/<id>``.
+    """Write the catalogue, and all presets or the named ones in full, as JSON to ``output_dir/<id>``.
 
     Returns an overview of what was written: ``report``, ``department``, ``item`` and ``value`` per row.
     """
     if unknown := [preset_id for preset_id in preset_ids if preset_id not in PRESETS]:
         raise ValueError(f"no such preset: {unknown}; choose from {list(PRESETS)}")
     chosen = {preset_id: PRESETS[preset_id] for preset_id in preset_ids or PRESETS}
+    write_catalogue(tables.spark, output_dir)
     needed = [table for preset in chosen.values() for table in preset.reads]
     inputs = {table: tables.read(table.name) for table in set(needed)}
     if needed.count(BONUS) > 1:
@@ -174,10 +196,9 @@ def _overview(preset_id: str, answer: DataFrame) -> DataFrame:
     preset = PRESETS[preset_id]
     department = F.col("department") if "department" in answer.columns else F.lit("")
     item = F.col(preset.item).cast("string") if preset.item else F.lit("")
-    overview = answer.select(
+    return answer.select(
         F.lit(preset_id).alias("report"),
         department.alias("department"),
         item.alias("item"),
         F.col(preset.value).cast("double").alias("value"),
     )
-    return overview.distinct() if preset.may_continue else overview

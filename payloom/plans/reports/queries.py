@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from payloom.plans.reports import dashboard, directory, presets
-from payloom.runtime.scratch import checkpoint, new_location
+from payloom.runtime.scratch import new_location
 from payloom.sources.data_folder import open_tables
 from payloom.sources.json_lines import export_json
 
@@ -34,8 +34,8 @@ def shared_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salaries that several workers earn, each with the list of their names.
 
     Preset Q3, across the whole company and highest salary first. The list is complete: full names in order of
-    id, joined by a comma and a space. Only one that passes ``spark.payloom.maxListBytes`` takes more than one
-    row.
+    id, joined by a comma and a space. Spark cannot hold a list of 2 GB; the job then fails at once, and
+    ``shared_salary_members`` gives the answer.
 
     Columns: salary, workers, worker_count.
     """
@@ -92,8 +92,9 @@ def run_presets(
 ) -> DataFrame:
     """Write all six presets, or those with the given ``ids``, as JSON and list their answers together.
 
-    They see the same state of the tables, and each goes in full to ``output_dir/<id>``. The returned
-    overview boils every row down to what it is about and its main figure; unused labels are empty.
+    They see the same state of the tables, and each goes in full to ``output_dir/<id>``, beside their titles
+    and descriptions in ``output_dir/catalogue``. The returned overview boils every row down to what it is
+    about and its main figure; unused labels are empty.
 
     Columns: report, department, item, value.
     """
@@ -183,7 +184,7 @@ def employee_directory(spark: SparkSession, data_dir: str, output_dir: str | Non
     total_earnings, joining_date, is_title_defaulted, bonus_count.
     """
     tables = open_tables(spark, data_dir)
-    rows = checkpoint(directory.employee_directory(tables.worker, tables.bonus, tables.title))
+    rows = directory.employee_directory(tables.worker, tables.bonus, tables.title)
     export_json(rows, output_dir or new_location(spark, "directory"))
     return rows
 

@@ -59,14 +59,6 @@ def materialize_with_figures(frame: DataFrame, **aggregates: Column) -> tuple[Da
     return table, Row(**written.get)
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute the frame once, into a reliable checkpoint. Unlike a table, this keeps the rows' order."""
-    context = frame.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(frame.sparkSession))
-    return frame.checkpoint()
-
-
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove what the block materializes when it ends, so that a job running for months leaves no litter."""

@@ -2,6 +2,15 @@
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    CalendarIntervalType,
+    DataType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from payloom.runtime.filesystem import literal_glob
 
@@ -14,7 +23,7 @@ _OPTIONS = {
 
 def write_json(rows: DataFrame, folder: str) -> None:
     """Write rows to a folder that must not exist yet. Sorted rows keep their order across the part files."""
-    _with_distinct_names(rows).write.options(**_OPTIONS).json(folder)
+    _as_members(rows).write.options(**_OPTIONS).json(folder)
 
 
 def write_counted_json(rows: DataFrame, folder: str) -> int:
@@ -26,15 +35,51 @@ def write_counted_json(rows: DataFrame, folder: str) -> int:
 
 def export_json(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows with upper-case member names and return them as read back from the export."""
-    members = _with_distinct_names(rows.toDF(*(name.upper() for name in rows.columns)))
-    write_json(members, folder)
+    return write_and_read_json(rows.toDF(*(name.upper() for name in rows.columns)), folder).toDF(*rows.columns)
+
+
+def write_and_read_json(rows: DataFrame, folder: str, keep_order: bool = False) -> DataFrame:
+    """``write_json``, and the rows as read back, so that they are computed once. Their order costs a sort."""
+    write_json(rows, folder)
+    members = _as_members(rows)
     reader = rows.sparkSession.read.schema(members.schema).options(mode="FAILFAST", **_OPTIONS)
-    return reader.json(literal_glob(folder)).toDF(*rows.columns)
+    written = reader.json(literal_glob(folder))
+    if keep_order:
+        task = F.split("_metadata.file_name", "-")[1].cast("long")
+        split = task, "_metadata.file_name", "_metadata.file_block_start"
+        place = F.struct(*split, F.monotonically_increasing_id())
+        written = written.select(F.struct("*"), place).toDF("row", "place").orderBy("place").select("row.*")
+    return _with_types(written, [field.dataType for field in rows.schema.toNullable()]).toDF(*rows.columns)
 
 
 def as_json_text(rows: DataFrame) -> DataFrame:
     """The line that ``write_json`` would write for each row, in a column ``row_json``."""
-    return _with_distinct_names(rows).select(F.to_json(F.struct("*"), _OPTIONS).alias("row_json"))
+    return _as_members(rows).select(F.to_json(F.struct("*"), _OPTIONS).alias("row_json"))
+
+
+def _as_members(rows: DataFrame) -> DataFrame:
+    return _with_distinct_names(_with_types(rows, [_json_type(field.dataType) for field in rows.schema]))
+
+
+def _json_type(kind: DataType) -> DataType:
+    """The type with text in place of what JSON cannot hold: calendar intervals, and other keys of maps."""
+    match kind:
+        case CalendarIntervalType():
+            return StringType()
+        case ArrayType():
+            return ArrayType(_json_type(kind.elementType))
+        case MapType():
+            return MapType(StringType(), _json_type(kind.valueType))
+        case StructType():
+            return StructType([StructField(field.name, _json_type(field.dataType)) for field in kind])
+    return kind
+
+
+def _with_types(rows: DataFrame, types: list[DataType]) -> DataFrame:
+    if types == [field.dataType for field in rows.schema]:
+        return rows
+    numbered = rows.toDF(*(f"column_{number}" for number in range(len(types))))
+    return numbered.select([numbered[number].cast(kind) for number, kind in enumerate(types)]).toDF(*rows.columns)
 
 
 def _with_distinct_names(rows: DataFrame) -> DataFrame:

@@ -2,10 +2,12 @@ import json
 
 import pytest
 
+from payloom.catalogue import equivalent_sql
 from payloom.plans.adhoc import queries
 from payloom.plans.adhoc.dump import dump_tables
 from payloom.plans.adhoc.sql import query
 from payloom.plans.changes.statements import execute
+from payloom.runtime.session import temporary_settings
 from tests.support import SMALL_COMPANY, add_file, bag, input_rows, json_lines, run_sql
 
 # Text, values, and the expected status and row count. The hostile ones are made up for the test.
@@ -14,6 +16,8 @@ REQUESTS = [
     ("SELECT '?' FROM worker /* ? */ WHERE salary BETWEEN ? AND ?", [1, 100], "ok", 1),
     ("SELECT * FROM worker WHERE salary = ?", [None], "ok", 0),
     ("SELECT * FROM bonus b JOIN title t ON b.worker_ref_id = t.worker_ref_id ORDER BY 2", [], "ok", 4),
+    ("SELECT make_interval(1, 2, 3), array(make_interval(4))", None, "ok", 1),
+    ("SELECT * FROM q2", None, "ok", 2),
     (None, None, "empty", None),
     (" \n\t", [1], "empty", None),
     ("SELECT ?", [], "error", None),
@@ -78,3 +82,26 @@ def test_a_dump_finds_user_tables_and_hides_bookkeeping(store, tmp_path):
     summary = dump_tables(store.snapshot(), str(tmp_path / "out"))
     assert {path.name for path in (tmp_path / "out").iterdir()} == {"Worker", "Bonus", "Title", "NoOne"}
     assert ("NoOne", "LAST_NAME", 0, 0) in bag(summary)
+
+
+def test_a_query_runs_once_and_keeps_its_order_and_types(spark, company_dir, tmp_path):
+    columns = "reflect('java.util.UUID', 'randomUUID') AS token, id, map(id, now()) AS seen"
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        text = f"SELECT {columns} FROM range(300) ORDER BY id DESC"
+        rows = queries.adhoc_query(spark, company_dir, str(tmp_path / "out"), text).collect()
+    assert [row.token for row in rows] == [json.loads(line)["token"] for line in json_lines(tmp_path / "out")]
+    assert [(row.id, *row.seen) for row in rows] == [(key, key) for key in reversed(range(300))]
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
+def test_each_presets_sql_gives_its_report(spark, request, tmp_path, folder):
+    data_dir = request.getfixturevalue(folder)
+    listed = queries.preset_catalogue(spark, data_dir, str(tmp_path)).collect()
+    assert [json.loads(line)["sql_text"] for line in json_lines(tmp_path / "catalogue")] == [row.sql_text for row in listed]
+    assert len({row.title for row in listed}) == len({row.description for row in listed}) == 6
+    for preset in listed:
+        columns, rows = run_sql(data_dir, equivalent_sql()[preset.report])
+        assert [tuple(json.loads(line).values()) for line in json_lines(tmp_path / preset.preset_id)] == rows
+        assert (preset.column_names, preset.row_count) == (",".join(columns), len(rows))
+        assert preset.value_total == pytest.approx(sum(row[-1] for row in rows))
+        assert preset.text_chars == sum(len(value) for row in rows for value in row if isinstance(value, str))

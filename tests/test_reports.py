@@ -2,7 +2,7 @@ import json
 
 import pytest
 
-from payloom.operators.groups import LIST_BYTES_SETTING
+from payloom.operators import groups
 from payloom.plans.reports import presets, queries
 from payloom.runtime.session import temporary_settings
 from payloom.sources.data_folder import open_tables
@@ -15,7 +15,8 @@ def values(folder):
 
 def test_presets_are_written_in_full_and_in_order(spark, company_dir, tmp_path):
     queries.run_presets(spark, company_dir, str(tmp_path / "out"))
-    assert {preset_id: values(tmp_path / "out" / preset_id) for preset_id, *_ in presets.catalogue()} == {
+    assert values(tmp_path / "out" / "catalogue") == list(map(list, presets.catalogue(spark).collect()))
+    assert {preset_id: values(tmp_path / "out" / preset_id) for preset_id in presets.PRESETS} == {
         "Q1": [["Ops", 150.0], ["Lab", 100.0]],
         "Q2": [["Lab", 2], ["Ops", 2]],
         "Q3": [[200, "Bo Bell, Cy Cole", 2]],
@@ -36,16 +37,15 @@ def test_one_preset_runs_by_id(spark, company_dir, tmp_path):
         presets.write_presets(tables, str(tmp_path / "out"), ["Q7"])
 
 
-def test_a_list_too_long_for_one_value_goes_on_in_the_next_rows(spark, company_dir, tmp_path):
+def test_a_hot_salary_has_one_whole_list_or_fails_clearly(spark, company_dir, monkeypatch):
     crowd = range(100, 400)
     add_file(company_dir, "worker", [(number, "Nº", str(number), 50, "", "") for number in reversed(crowd)])
-    with temporary_settings(spark, SPLIT_EVERYTHING | {LIST_BYTES_SETTING: "500"}):
-        overview = queries.run_presets(spark, company_dir, str(tmp_path / "out"), ["Q3"])
-    short, *parts = values(tmp_path / "out" / "Q3")
-    assert short == [200, "Bo Bell, Cy Cole", 2]
-    assert ", ".join(names for _, names, _ in parts) == ", ".join(f"Nº {number}" for number in crowd)
-    assert all((salary, count) == (50, 300) and len(names) < 650 for salary, names, count in parts)
-    assert bag(overview) == bag([("Q3", "", "200", 2), ("Q3", "", "50", 300)])
+    expected = [(200, "Bo Bell, Cy Cole", 2), (50, ", ".join(f"Nº {number}" for number in crowd), 300)]
+    with temporary_settings(spark, SPLIT_EVERYTHING):
+        assert queries.shared_salaries(spark, company_dir).collect() == expected
+        monkeypatch.setattr(groups, "MAX_VALUE_BYTES", 500)
+        with pytest.raises(groups.ListTooLong, match="'salary': 50.*shared_salary_members"):
+            queries.shared_salaries(spark, company_dir)
 
 
 def test_a_tie_for_top_bonus_department_goes_to_the_lowest_name(spark, company_dir):
