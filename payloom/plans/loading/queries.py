@@ -1,4 +1,4 @@
-"""Loads of a data folder's deliveries.
+"""Loads of a data folder's deliveries, and the proof of a backup.
 
 They write to a new store unless ``store_dir`` names one. Run again on the same store, they add only what
 has been delivered since.
@@ -6,10 +6,12 @@ has been delivered since.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from payloom.plans.loading import backup
 from payloom.plans.loading.deliveries import append_deliveries
 from payloom.plans.loading.quarantine import load_all_records, load_records, unseen_records
+from payloom.runtime.scratch import new_location
 from payloom.schema import BONUS, TITLE, WORKER, Table
-from payloom.sources.data_folder import open_store, read_deliveries, read_input, writable_copy
+from payloom.sources.data_folder import open_store, open_tables, read_deliveries, read_input, writable_copy
 from payloom.sources.store import Store
 
 
@@ -77,3 +79,19 @@ def _load(store: Store, data_dir: str, table: Table) -> DataFrame:
     with store.edit() as draft:
         records = unseen_records(draft, table, read_input(store.spark, data_dir, table.raw_name))
         return load_records(draft, table, records).report()
+
+
+def csv_backup_restore(
+    spark: SparkSession, data_dir: str, export_dir: str | None = None, store_dir: str | None = None
+) -> DataFrame:
+    """Back the pay tables up as a CSV export, and prove it by loading that into another store.
+
+    Changes made to a store survive a reset only through such a backup. The restore follows the rules of any
+    load, so it fails if a bonus or title names no worker. A row is altered if a text loses outer spaces or
+    double quotes, or has a line break other than a line feed. The source is left as it is.
+
+    Columns: table_name, exported_rows, succeeded, restored_rows, altered_rows, text_chars.
+    """
+    tables, export_dir = open_tables(spark, data_dir), export_dir or new_location(spark, "backup")
+    backup.write_export(tables, export_dir)
+    return backup.prove_restore(tables, export_dir, open_store(spark, store_dir))

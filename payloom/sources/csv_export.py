@@ -1,51 +1,74 @@
 """Reading a CSV export, which holds each table as a folder ``<table>/`` of files or as one ``<table>.csv``.
 
-The files go through Spark's text source because its CSV source cannot do three things that a load
-depends on: bind columns by each file's own header, tell an empty field from an absent one, and split a
-large file whose quoted fields contain line breaks.
+Spark's CSV source cannot do three things that a load depends on: bind columns by each file's own header, tell
+an empty field from an absent one, and split a large file whose quoted fields contain line breaks. So an
+ordinary file is read whole by the text source and cut up by expressions. Large files, and those with names
+that Spark's sources hide, are read in byte ranges by ``csv_ranges``. Neither way shuffles a record.
 
 A *line table* has one row per whole CSV record, header included: ``file_name``, ``line_no`` (any
 ascending order within the file) and ``line``.
 """
 
+import re
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payloom.functions.csv_text import cut_fields, field_value, header_position, split_fields, split_records
+from payloom.functions.csv_text import (
+    cut_fields,
+    ends_inside_quotes,
+    field_value,
+    has_line_break,
+    header_position,
+    split_fields,
+    split_records,
+)
 from payloom.functions.evaluation import once
-from payloom.functions.text import without_prefix, without_suffix
+from payloom.functions.text import without_prefix
 from payloom.operators.sizes import is_small, with_known_size
 from payloom.operators.skew import lookup_join
 from payloom.runtime.filesystem import FileSystem, literal_glob
 from payloom.schema import Table
-from payloom.sources.large_csv import whole_records
+from payloom.sources.csv_ranges import read_in_ranges
 
 WHOLE_FILE_BYTES_SETTING = "spark.payloom.csv.wholeFileBytes"
 DEFAULT_WHOLE_FILE_BYTES = 32 << 20
 
+_HIDDEN_FROM_SPARK = "/[_.]"
+# What Hadoop and Spark leave beside the files that they write.
+_JOB_LITTER = re.compile(r"/(_SUCCESS$|_temporary/|_spark_metadata/|\.[^/]*\.crc$)|\._COPYING_$")
+
+
+def export_files(spark: SparkSession, export_dir: str, table: Table) -> dict[str, int]:
+    """The size of each of the table's files, by its path within the export."""
+    filesystem = FileSystem(spark, export_dir)
+    root = filesystem.qualify(export_dir).rstrip("/")
+    found = (file for place in _places(filesystem, root, table) for file in filesystem.walk(place))
+    sizes = {path.removeprefix(f"{root}/"): size for path, size in found}
+    return {name: size for name, size in sizes.items() if not _JOB_LITTER.search(name)}
+
 
 def read_records(spark: SparkSession, export_dir: str, table: Table) -> DataFrame:
     """Read a table's files as text records: ``file_name``, the table's columns and ``surplus_fields``.
 
     Nothing is trimmed or parsed. An empty field is ``''``; one that the header or a short line lacks is
-    null. A table without files has no records.
+    null. A table without files has no records. A quote that runs over further lines and is never closed
+    would swallow their records, so it fails the job, which names the file.
     """
-    small_files, large_file_lines = _scan(spark, export_dir, table)
-    headers = _with_names(_without_line_ends(small_files.withColumn("line", F.get("lines", 0))))
-    lines = _with_layout(headers, table).select("file_name", "width", "positions", _numbered_lines())
-    records = _bind(_without_line_ends(lines.where(F.col("line_no") > 0)), table)
-    if large_file_lines is None:
-        return records
-    return records.unionByName(records_from_lines(large_file_lines, table))
+    return _refusing_unclosed(scan_records(spark, export_dir, table))
+
+
+def scan_records(spark: SparkSession, export_dir: str, table: Table) -> DataFrame:
+    """``read_records``, but a runaway quote gives a record without values that ``is_unclosed``."""
+    blocks = _with_layout(_with_names(_blocks(spark, export_dir, table).withColumnRenamed("header", "line")), table)
+    lines = _lines(blocks, "width", "positions")
+    return _bind(lines.where((F.col("line_no") > 0) | F.col("is_unclosed")), table, "is_unclosed")
 
 
 def read_lines(spark: SparkSession, export_dir: str, table: Table) -> DataFrame:
     """Read a table's files as a line table."""
-    small_files, large_file_lines = _scan(spark, export_dir, table)
-    lines = _without_line_ends(small_files.select("file_name", _numbered_lines()).dropna())
-    return lines if large_file_lines is None else lines.unionByName(large_file_lines)
+    return _refusing_unclosed(_lines(_blocks(spark, export_dir, table)))
 
 
 def belongs_to(table: Table) -> Column:
@@ -71,7 +94,7 @@ def below_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 def with_fields(lines: DataFrame) -> DataFrame:
     """The lines that are not empty, with their ``fields`` as ``cut_fields`` gives them."""
-    return lines.where(F.col("line") != "").withColumn("fields", once(cut_fields("line")))
+    return lines.where(~F.col("line").eqNullSafe("")).withColumn("fields", once(cut_fields("line")))
 
 
 def records_from_lines(lines: DataFrame, table: Table) -> DataFrame:
@@ -80,13 +103,24 @@ def records_from_lines(lines: DataFrame, table: Table) -> DataFrame:
     return _bind(below_headers(own, _with_layout(file_headers(own), table)), table)
 
 
-def _numbered_lines() -> Column:
+def _lines(blocks: DataFrame, *keep: str) -> DataFrame:
+    """The line table of some blocks. A line that ``is_unclosed`` is null."""
     # For the inner form, Spark would add a filter on the array and cut each file up again to evaluate it.
-    return F.posexplode_outer("lines").alias("line_no", "line")
+    each_line = F.posexplode_outer("lines").alias("position", "line")
+    lines = blocks.select("file_name", "start", "unclosed_at", *keep, each_line).dropna(subset="position")
+    is_unclosed = F.col("position").eqNullSafe(F.col("unclosed_at"))
+    return lines.select(
+        "file_name",
+        (F.col("start") + F.col("position")).alias("line_no"),
+        F.when(~is_unclosed, F.col("line")).alias("line"),
+        is_unclosed.alias("is_unclosed"),
+        *keep,
+    )
 
 
-def _without_line_ends(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("line", without_suffix(F.col("line"), "\r"))
+def _refusing_unclosed(rows: DataFrame) -> DataFrame:
+    refusal = F.raise_error(F.concat(F.lit("a quote is never closed in "), "file_name"))
+    return rows.where(F.when(F.col("is_unclosed"), refusal).otherwise(True)).drop("is_unclosed")
 
 
 def _with_names(headers: DataFrame) -> DataFrame:
@@ -102,9 +136,9 @@ def _with_layout(headers: DataFrame, table: Table) -> DataFrame:
     return headers.withColumns({"width": F.size("names"), "positions": positions}).drop("names")
 
 
-def _bind(lines: DataFrame, table: Table) -> DataFrame:
+def _bind(lines: DataFrame, table: Table, *keep: str) -> DataFrame:
     surplus_fields = (F.size("fields") - F.col("width")).alias("surplus_fields")
-    return with_fields(lines).select("file_name", *_bound_values(table), surplus_fields)
+    return with_fields(lines).select("file_name", *_bound_values(table), surplus_fields, *keep)
 
 
 @cache
@@ -115,22 +149,27 @@ def _bound_values(table: Table) -> tuple[Column, ...]:
     )
 
 
-def _scan(spark: SparkSession, export_dir: str, table: Table) -> tuple[DataFrame, DataFrame | None]:
-    """Small files as one row each with an array of ``lines``; the others, if any, as a line table."""
+def _places(filesystem: FileSystem, root: str, table: Table) -> list[str]:
+    return list(filter(filesystem.exists, [f"{root}/{table.folder}", f"{root}/{table.folder}.csv"]))
+
+
+def _blocks(spark: SparkSession, export_dir: str, table: Table) -> DataFrame:
+    """The table's files as blocks of whole records, in the form of ``csv_ranges.read_in_ranges``."""
     filesystem = FileSystem(spark, export_dir)
     root = filesystem.qualify(export_dir).rstrip("/")
-    places = f"{root}/{table.folder}", f"{root}/{table.folder}.csv"
-    paths = [literal_glob(place) for place in places if filesystem.exists(place)]
     limit = int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
-    is_large = F.col("_metadata.file_size") > limit
-    file_name = _path_below(root).alias("file_name")
-
-    whole = spark.read.text(paths, wholetext=True, recursiveFileLookup=True).where(~is_large)
-    small_files = whole.select(file_name, split_records(F.col("value")).alias("lines"))
-    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(is_large)
-    if text.isEmpty():
-        return small_files, None
-    return small_files, _without_line_ends(whole_records(text, file_name))
+    paths = [literal_glob(place) for place in _places(filesystem, root, table)]
+    name, last = _path_below(root), F.try_element_at("lines", F.lit(-1))
+    ordinary = (
+        spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
+        .where((F.col("_metadata.file_size") <= limit) & ~name.rlike(_HIDDEN_FROM_SPARK))
+        .select(name.alias("file_name"), once(split_records(F.col("value"))).alias("lines"))
+        .withColumns({"start": F.lit(0).cast("long"), "header": F.get("lines", 0)})
+        .withColumn("unclosed_at", F.when(has_line_break(last) & ends_inside_quotes(last), F.size("lines") - 1))
+    )
+    files = export_files(spark, export_dir, table).items()
+    others = {name: size for name, size in files if size > limit or size and re.search(_HIDDEN_FROM_SPARK, name)}
+    return ordinary.unionByName(read_in_ranges(spark, root, others, limit)) if others else ordinary
 
 
 def _path_below(root: str) -> Column:

@@ -2,12 +2,15 @@ import csv
 import io
 import random
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from payloom.plans.quality.exports import csv_file_audit
 from payloom.runtime.session import temporary_settings
 from payloom.schema import TITLE
 from payloom.sources.csv_export import read_lines, read_records
 from tests.brute_force import bind
-from tests.support import bag, write_files
+from tests.support import bag, physical_plan, write_files
 
 HEADER = "WORKER_REF_ID,WORKER_TITLE,AFFECTED_FROM"
 
@@ -51,12 +54,13 @@ def test_a_missing_folder_has_no_records(spark, tmp_path):
 
 def test_random_text_reads_as_in_the_csv_module_wherever_files_are_split(spark, tmp_path, either_plan):
     chance = random.Random(6)
-    bodies = {f"title/{number}.csv": "".join(chance.choices('ab,,""\n', k=3000)) + "z" for number in range(3)}
+    names = "title/a.csv", "title/_b.csv", "title/.c/d.csv"
+    bodies = {name: "".join(chance.choices('ab,,""\n\r', k=3000)) + 'z"' for name in names}
     export_dir = write_files(tmp_path, {name: f"{HEADER}\n{body}" for name, body in bodies.items()})
     expected = [
         (name, *bind(TITLE, HEADER.split(","), fields), len(fields) - 3)
         for name, body in bodies.items()
-        for fields in csv.reader(io.StringIO(body))
+        for fields in csv.reader(io.StringIO(body, newline=""))
         if fields
     ]
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
@@ -74,3 +78,22 @@ def test_rare_and_very_long_line_breaks_are_mended_among_intact_lines(spark, tmp
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
         records = read_records(spark, write_files(tmp_path, files), TITLE)
         assert bag(records) == bag((name, *row, 0) for name in files for row in rows)
+
+
+@pytest.mark.parametrize("line_end", ["", "\n", "\r\n", "\r"])
+def test_a_quote_left_open_on_the_last_line_ends_with_it(spark, tmp_path, either_plan, line_end):
+    export_dir = write_files(tmp_path, {"title.csv": f'{HEADER}\n1,Lead,2020-01-01 00:00:00\n2,Lead,"soon{line_end}'})
+    assert bag(read_records(spark, export_dir, TITLE).select("affected_from"))["soon",] == 1
+
+
+def test_a_scan_fails_by_name_on_a_runaway_quote(spark, tmp_path, either_plan):
+    export_dir = write_files(tmp_path, {"title/hq.csv": f'{HEADER}\n1,Lead,"soon\n' + "2,Lead,\n" * 50})
+    with pytest.raises(Exception, match="never closed in title/hq.csv"):
+        read_records(spark, export_dir, TITLE).collect()
+
+
+def test_no_record_is_shuffled_or_written_on_the_way(spark, tmp_path, either_plan, monkeypatch):
+    monkeypatch.delattr(DataFrameWriter, "parquet")
+    records = read_records(spark, write_files(tmp_path, FILES), TITLE)
+    assert len(records.collect()) == 5
+    assert "Exchange" not in physical_plan(records).partition("MapInArrow")[0]

@@ -4,6 +4,7 @@ import pytest
 
 from payloom.operators.integrity import IntegrityError
 from payloom.plans.loading import deliveries, queries
+from payloom.plans.loading.accounts import reload_with_accounts
 from payloom.plans.loading.quarantine import load_records
 from payloom.plans.loading.reload import append_export, reload_and_report, reload_store, start_store
 from payloom.schema import PAY_TABLES, WORKER
@@ -11,7 +12,7 @@ from payloom.sources.data_folder import read_input
 from payloom.sources.store import Store
 from tests import brute_force
 from tests.awkward_data import START
-from tests.support import SMALL_COMPANY, add_file, bag, json_lines, write_files
+from tests.support import SMALL_COMPANY, add_file, bag, json_lines, write_files, write_inputs
 
 WORKER_HEADER = "WORKER_ID,FIRST_NAME,LAST_NAME,SALARY,JOINING_DATE,DEPARTMENT\n"
 EXPORT = {
@@ -140,3 +141,42 @@ def test_a_quarantined_orphan_is_released_once_when_its_worker_arrives(spark, st
     assert queries.lenient_load(spark, company_dir, store.location).isEmpty()
     assert bag(store.snapshot().bonus) == bag([*SMALL_COMPANY["bonus"], (50, 5, "")])
     assert bag(store.snapshot().read("BonusQuarantine")) == bag([(2, 1, START, "60", "6", "", "orphan")])
+
+
+def worker_file(ids, line_end="\n"):
+    return (WORKER_HEADER + "".join(f'{key},"A\nB",C,1,,Ops\n' for key in ids) + ",keyless\n").replace("\n", line_end)
+
+
+def test_files_load_alike_whatever_their_names_and_line_ends(store, tmp_path, either_plan):
+    files = {
+        "worker/_hq.csv": worker_file(range(10)),
+        "worker/old.csv": worker_file(range(10, 20), "\r"),
+        "worker/_sites/.east.csv": worker_file(range(20, 30), "\r\n").rstrip(),
+    }
+    others = {"worker/_SUCCESS": "", "worker/_temporary/0/x.csv": worker_file([1]), "title/_new.csv": "ID"}
+    accounts = reload_with_accounts(store, write_files(tmp_path / "export", files | others))
+    expected = [(name, True, False, 11, 1, 10, 70, 10) for name in files]
+    assert bag(accounts) == bag([*expected, ("title/_new.csv", True, False, 0, 0, 0, 0, 0)])
+    assert bag(store.snapshot().worker) == bag((key, "A\nB", "C", 1, "", "Ops") for key in range(30))
+
+
+def test_a_runaway_quote_refuses_the_load_and_every_faulty_file_is_named(store, tmp_path, either_plan):
+    # Broken on purpose: the quote would swallow all later workers.
+    runaway = WORKER_HEADER + '50,A,B,1,,"Ops\n' + "".join(f"{key},A,B,1,,Ops\n" for key in range(51, 400))
+    faulty = {"worker/b.csv": runaway, "title/b.csv": "WORKER_REF_ID,WORKER_TITLE,AFFECTED_FROM\n77,Lead,"}
+    outcome = reload_store(store, write_files(tmp_path / "export", EXPORT | faulty))
+    assert [fault.rule for fault in outcome.faults] == ["quote never closed", "unknown worker"]
+    assert outcome.faulty_files == sorted(faulty)
+    assert store.snapshot().version == 1
+
+
+def test_a_backup_restores_every_kind_of_text(spark, tmp_path, either_plan):
+    intact = ["", "NULL", "a,b", 'a""b"c', "\ttab\t", "two\nlines\n", "back\\", '\\"x', "e\u0301😀", "#", "a\0b"]
+    altered = {' "padded" ': "padded", "a\r\nb\rc": "a\nb\nc"}
+    names = [*intact, *altered]
+    workers = [(key, name, name, -key, "", "Ops") for key, name in enumerate(names)]
+    data_dir = write_inputs(tmp_path / "data", {"worker": workers, "bonus": [(0, 5, " x")] * 2})
+    report = queries.csv_backup_restore(spark, data_dir, store_dir=str(tmp_path / "store")).drop("text_chars")
+    assert bag(report) == bag([("Worker", 13, True, 13, 2), ("Bonus", 2, True, 2, 2), ("Title", 0, True, 0, 0)])
+    restored = Store(spark, str(tmp_path / "store")).snapshot().worker.select("worker_id", "last_name")
+    assert bag(restored) == bag(enumerate([*intact, *altered.values()]))
