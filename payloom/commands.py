@@ -9,7 +9,8 @@ from payloom.operators.unions import stack
 from payloom.plans.adhoc.dump import dump_tables
 from payloom.plans.adhoc.sql import query
 from payloom.plans.changes.statements import execute, is_change
-from payloom.plans.loading import reload
+from payloom.plans.loading import accounts, reload
+from payloom.plans.loading.backup import write_export
 from payloom.plans.quality.exports import csv_file_audit, reload_diff
 from payloom.plans.reports import presets
 from payloom.plans.reports.dashboard import table_counts
@@ -43,6 +44,21 @@ def append_export(spark: SparkSession, store_dir: str, export_dir: str) -> DataF
     return reload.append_export(Store(spark, store_dir), export_dir)
 
 
+def load_export(spark: SparkSession, store_dir: str, export_dir: str) -> DataFrame:
+    """Replace the store's tables with a CSV export, all or nothing, and account for every file's records.
+
+    Files may have any names and any line ends. If the load is refused, the faulty files are flagged.
+    """
+    return accounts.reload_with_accounts(Store(spark, store_dir), export_dir)
+
+
+def backup(spark: SparkSession, data_dir: str, export_dir: str) -> DataFrame:
+    """Write the pay tables to a new folder as a CSV export that ``init`` can load, and count their rows."""
+    tables = open_tables(spark, data_dir)
+    write_export(tables, export_dir)
+    return table_counts(tables.worker, tables.bonus, tables.title)
+
+
 def scan_export(spark: SparkSession, export_dir: str, table: str = WORKER.name) -> DataFrame:
     """Show one table's CSV records as a load sees them: bound by header, but not yet trimmed or checked."""
     if not (definition := pay_table(table)):
@@ -57,7 +73,8 @@ def audit_export(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def diff_export(spark: SparkSession, data_dir: str, export_dir: str) -> DataFrame:
     """Show the workers that loading a folder of CSV files would add, remove or change."""
-    return reload_diff(open_tables(spark, data_dir).worker, read_records(spark, export_dir, WORKER))
+    records = reload.with_stored_line_breaks(read_records(spark, export_dir, WORKER), WORKER)
+    return reload_diff(open_tables(spark, data_dir).worker, records)
 
 
 def list_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,17 +85,13 @@ def list_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def list_presets(spark: SparkSession) -> DataFrame:
-    """List the preset questions."""
-    return local_frame(spark, presets.catalogue(), "id string, title string, description string")
+    """List the preset questions, each with a SQL text that answers it."""
+    return presets.catalogue(spark)
 
 
-def sql(
-    spark: SparkSession, data_dir: str, text: str, params: Sequence = (), preset_views: bool = False
-) -> DataFrame:
-    """Run one SQL query, or one change to a store. The presets can be made available as views Q1 to Q6."""
+def sql(spark: SparkSession, data_dir: str, text: str, params: Sequence = ()) -> DataFrame:
+    """Run one SQL query, or one change to a store. A query can read the presets as the views Q1 to Q6."""
     tables = open_tables(spark, data_dir)
-    if preset_views:
-        presets.register_preset_views(tables)
     if not is_change(spark, text, params):
         return query(tables, text, params)
     if not tables.version:
@@ -86,6 +99,12 @@ def sql(
     return local_frame(spark, [(execute(Store(spark, data_dir), text, params),)], "affected_rows long")
 
 
+def last_change(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Show how many rows of each table the store's latest insert, update or delete affected."""
+    affected = Store(spark, store_dir).snapshot().affected_rows
+    return local_frame(spark, affected.items(), "table_name string, affected_rows long")
+
+
 def dump(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Export every user table as JSON."""
     return dump_tables(open_tables(spark, data_dir), output_dir)

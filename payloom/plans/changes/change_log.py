@@ -12,13 +12,15 @@ from payloom.functions.money import or_zero
 from payloom.operators.integrity import any_null
 from payloom.operators.ordered import OrderedGroups, last_before, next_value, running_sum
 from payloom.operators.sizes import narrowed, split_by_mention, with_known_size
-from payloom.operators.skew import lookup_join
-from payloom.plans.changes.mutations import remove_worker_rows
+from payloom.operators.skew import lookup_join, rows_with_ids
+from payloom.plans.changes.mutations import remove_worker_rows, replace_workers
 from payloom.plans.reports.earnings import references_to, rows_per_worker
+from payloom.runtime.scratch import materialize
 from payloom.schema import CHILD_TABLES, WORKER
 from payloom.sources.store import Draft
 
 JOURNAL = "_AppliedChanges"
+OPENING_ROWS = "_WorkersBeforeReplay"
 
 _ORDER = ["changed_at", "change_id"]
 
@@ -85,13 +87,21 @@ def _lasting_hires(log: DataFrame) -> DataFrame:
 def replay_changes(draft: Draft, changes: DataFrame) -> None:
     """Apply the changes that the store has not seen yet to Worker, Bonus and Title.
 
-    Their ids are published with the tables, so running again applies nothing twice. A deleted worker loses
-    their bonuses and titles, and a new one does not inherit stray rows that carried their id.
+    They are published with the tables, so running again applies nothing twice. A change that comes late may
+    alter what later ones did. So a worker whom an earlier run changed is worked out afresh, from the row they
+    had before it and all their changes; what other jobs have done to that row in between is overwritten. A
+    deleted worker loses their bonuses and titles, and a new one does not inherit stray rows with their id.
     """
     draft.ensure_pay_tables()
-    pending = runnable_changes(changes)
+    pending, unchanged = runnable_changes(changes), draft.worker
+    opening, history = unchanged, pending
     if JOURNAL in draft:
-        pending = lookup_join(pending, draft.read(JOURNAL), ["change_id"], "left_anti")
+        pending = materialize(lookup_join(pending, draft.read(JOURNAL), ["change_id"], "left_anti"))
+        earlier = materialize(rows_with_ids(draft.read(JOURNAL), _ids(pending)))
+        again = _ids(earlier)
+        unchanged = draft.worker.join(again, "worker_id", "left_anti")
+        opening = unchanged.unionByName(rows_with_ids(draft.read(OPENING_ROWS), again))
+        history = earlier.unionByName(pending)
     kinds = pending.groupBy("worker_id").agg(
         F.bool_or(_is("delete")).alias("is_deleted"), F.bool_or(_is("insert")).alias("is_inserted")
     )
@@ -99,14 +109,20 @@ def replay_changes(draft: Draft, changes: DataFrame) -> None:
     starts_afresh = F.when(F.col("is_stored"), F.col("is_deleted")).otherwise(F.col("is_inserted"))
     staged = draft.stage_all(
         {
-            "workers": final_workers(draft.worker, pending),
-            "applied": pending.select("change_id").distinct(),
+            "workers": final_workers(opening, history),
+            "applied": pending.sortWithinPartitions("worker_id"),
+            "opening": unchanged.join(kinds, "worker_id", "left_semi"),
             "cleared": kinds.join(stored, "worker_id", "left").where(starts_afresh).select("worker_id"),
         }
     )
     remove_worker_rows(draft, CHILD_TABLES, staged["cleared"].read())
-    draft.put(WORKER.name, staged["workers"])
+    replace_workers(draft, staged["workers"])
     draft.add(JOURNAL, staged["applied"])
+    draft.add(OPENING_ROWS, staged["opening"])
+
+
+def _ids(changes: DataFrame) -> DataFrame:
+    return with_known_size(changes.select("worker_id").distinct())
 
 
 def with_row_counts(worker: DataFrame, bonus: DataFrame, title: DataFrame) -> DataFrame:
@@ -121,14 +137,14 @@ def change_outcomes(worker: DataFrame, bonus: DataFrame, title: DataFrame, chang
     """Per change: its ``outcome``, the workers it affected, and the bonuses and titles it took along."""
     statements = changes.select(*_ORDER, "worker_id", "kind", _is_runnable().alias("is_runnable"))
     runnable = statements.where("is_runnable")
-    deleted_ids = with_known_size(runnable.where(_is("delete")).select("worker_id").distinct())
+    deleted_ids = _ids(runnable.where(_is("delete")))
     at_stake = (references_to(child, deleted_ids) for child in (bonus, title))
     stored = with_row_counts(worker.select("worker_id"), *at_stake).select(
         "worker_id", (F.col("bonus_count") + F.col("title_count")).alias("stored_rows")
     )
     in_context = OrderedGroups(runnable, ["worker_id"], _ORDER).annotate_and_join(
         runnable.distinct(),
-        stored,
+        with_known_size(stored),
         "left",
         left_present=last_before(F.when(~_is("update"), _is("insert"))),
         was_deleted=last_before(F.when(_is("delete"), True)),

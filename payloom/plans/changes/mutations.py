@@ -1,7 +1,8 @@
 """Insert, update and delete on a draft of the store.
 
 New rows are checked before they become part of a table, and a change that breaks a rule raises
-``IntegrityError`` and leaves the draft as it was. Only the files that hold affected rows are rewritten.
+``IntegrityError`` and leaves the draft as it was. A value is never rounded or cut to fit its column. Only
+the files that hold affected rows are rewritten.
 """
 
 import logging
@@ -10,17 +11,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DoubleType, FloatType, NullType, StructField, StructType
 
-from payloom.operators.integrity import Checks, enforce
+from payloom.functions.evaluation import named
+from payloom.operators.integrity import Checks, Fault, IntegrityError, enforce
 from payloom.operators.sizes import with_known_size
 from payloom.operators.skew import lookup_join
 from payloom.plans.changes.new_ids import with_new_ids
+from payloom.plans.changes.user_rules import DEFAULT_SQL, declared_checks, key_columns, unreferenced
 from payloom.plans.quality.rules import ids_unique, values_required, workers_exist
 from payloom.plans.reports.earnings import references_to
 from payloom.runtime.scratch import materialize
 from payloom.runtime.session import run_concurrently
-from payloom.schema import CHILD_TABLES, PAY_TABLES, WORKER, Table, pay_table
+from payloom.schema import CHILD_TABLES, PAY_TABLES, TEXT, WORKER, Table, pay_table
 from payloom.sources.store import Draft, FileSet, StoreError
 
 logger = logging.getLogger(__name__)
@@ -41,19 +44,19 @@ class Change:
 
 
 def insert(draft: Draft, name: str, rows: DataFrame) -> Change:
-    """Add rows to a table. Columns bind by name, and those left out are null.
+    """Add rows to a table. Columns bind by name, and those left out get their default, or null.
 
     Workers who come without an id get the next free ones, in the order of the rows.
     """
     existing = draft.files(name)
-    values = _by_column(existing.schema, {column: _column(column) for column in rows.columns})
-    complete = (values.get(f.name, F.lit(None).cast(f.dataType)).alias(f.name) for f in existing.schema)
-    added, affected_rows = _stage_marked(draft, rows.select(*complete, F.lit(True).alias(_MATCHED)))
+    left_out = {field.name: F.expr(field.metadata.get(DEFAULT_SQL, "NULL")) for field in existing.schema}
+    values = left_out | _by_column(existing.schema, {column: named(column) for column in rows.columns})
+    added, affected_rows = _stage_assigned(draft, name, rows.withColumn(_MATCHED, F.lit(True)), values)
     checks = {}
     if pay_table(name) is WORKER:
         added = _with_ids(draft, added)
         checks = ids_unique(added.read(), existing.read())
-    enforce(_row_checks(draft, name, added) | checks)
+    enforce(_row_checks(draft, name, existing, added) | checks)
     return _accept(draft, name, existing, added, affected_rows)
 
 
@@ -65,11 +68,10 @@ def update(
     values = _by_column(files.schema, assignments)
     _, touched, untouched = files.locate(_matching(alias or name, condition))
     marked = _mark(touched.read(), alias or name, condition)
-    new_values = {
-        column: F.when(F.col(_MATCHED), value).otherwise(_column(column)) for column, value in values.items()
-    }
-    rewritten, affected_rows = _stage_marked(draft, marked.withColumns(new_values))
-    checks = _row_checks(draft, name, rewritten)
+    rewritten, affected_rows = _stage_assigned(draft, name, marked, values, keep_others=True)
+    checks = _row_checks(draft, name, untouched, rewritten)
+    if values.keys() & key_columns(name, files.schema):
+        checks |= unreferenced(draft, name, touched.read(), (untouched + rewritten).read())
     if pay_table(name) is WORKER and WORKER.key in values:
         checks |= _renumbering_checks(draft, touched.read(), rewritten.read(), untouched.read())
     elif pay_table(name) is WORKER:
@@ -87,10 +89,13 @@ def delete(draft: Draft, name: str, condition: Column, alias: str | None = None)
         return _cascade(draft, draft.worker.alias(alias or name).where(condition))
     removed, touched, untouched = draft.files(name).locate(_matching(alias or name, condition))
     if removed:
-        marked = _mark(touched.read(), alias or name, condition)
-        rest, removed = _stage_marked(draft, marked, keep_marked=False)
-        draft.put(name, untouched + rest)
-    return _report(name, removed)
+        seen = Observation()
+        marked = _mark(touched.read(), alias or name, condition).observe(seen, F.count_if(_MATCHED).alias("rows"))
+        rest = untouched + draft.stage(marked.where(~F.col(_MATCHED)).drop(_MATCHED))
+        enforce(unreferenced(draft, name, touched.read(), rest.read()))
+        draft.put(name, rest)
+        removed = seen.get["rows"]
+    return _report(draft, name, removed)
 
 
 def delete_workers(draft: Draft, ids: DataFrame) -> int:
@@ -100,8 +105,15 @@ def delete_workers(draft: Draft, ids: DataFrame) -> int:
 
 
 def _cascade(draft: Draft, leavers: DataFrame) -> int:
-    removed = remove_worker_rows(draft, PAY_TABLES, materialize(leavers.select("worker_id")))
-    return _report(WORKER.name, removed[WORKER])
+    ids = materialize(leavers.select("worker_id"))
+    enforce(unreferenced(draft, WORKER.name, ids, ids.limit(0)))
+    return _report(draft, WORKER.name, remove_worker_rows(draft, PAY_TABLES, ids)[WORKER])
+
+
+def replace_workers(draft: Draft, workers: FileSet) -> None:
+    """Make staged rows the Worker table, unless a user table names a worker who is not among them."""
+    enforce(unreferenced(draft, WORKER.name, draft.worker, workers.read()))
+    draft.put(WORKER.name, workers.with_schema(WORKER.schema))
 
 
 def remove_worker_rows(draft: Draft, tables: tuple[Table, ...], ids: DataFrame) -> dict[Table, int]:
@@ -123,14 +135,44 @@ def remove_keys(draft: Draft, name: str, keys: DataFrame) -> int:
     return removed
 
 
-def _stage_marked(draft: Draft, marked: DataFrame, keep_marked: bool = True) -> tuple[FileSet, int]:
-    """Stage the rows, with or without the marked ones, and count those in the same pass."""
-    seen = Observation()
-    counted = marked.observe(seen, F.count_if(_MATCHED).alias("rows"))
-    files = draft.stage(counted if keep_marked else counted.where(~F.col(_MATCHED)).drop(_MATCHED))
+def _stage_assigned(
+    draft: Draft, name: str, marked: DataFrame, values: dict[str, Column], keep_others: bool = False
+) -> tuple[FileSet, int]:
+    """Stage the table's columns with the values set on the marked rows, and count those in the same pass.
+
+    Raises ``IntegrityError`` if a column's type cannot hold one of its values exactly.
+    """
+    schema, is_marked = draft.files(name).schema, F.col(_MATCHED)
+    given = {column: f"_given_{number}" for number, column in enumerate(values)}
+    rows = marked.withColumns({given[column]: F.when(is_marked, value) for column, value in values.items()})
+    misfits = (_misfit(schema[column], F.col(own), rows.schema[own].dataType) for column, own in given.items())
+    misfit, seen = F.coalesce(*misfits), Observation()
+    figures = F.count_if(is_marked).alias("rows"), F.count(misfit).alias("misfits"), F.min(misfit).alias("example")
+
+    def stored(field: StructField) -> Column:
+        if field.name not in given:
+            return named(field.name)
+        value = F.col(given[field.name]).try_cast(field.dataType)
+        return (F.when(is_marked, value).otherwise(named(field.name)) if keep_others else value).alias(field.name)
+
+    files = draft.stage(rows.observe(seen, *figures).select(*map(stored, schema), is_marked))
+    if seen.get["misfits"]:
+        raise IntegrityError([Fault(name, "value does not fit its column", seen.get["misfits"], seen.get["example"])])
     return files, seen.get["rows"]
 
 
+def _misfit(field: StructField, value: Column, given_type: DataType) -> Column:
+    """The value as JSON if storing it in the field would lose or change it, and else null.
+
+    Text may spell a value in any way that Spark can read, and floating-point columns are approximate anyway.
+    """
+    stored = value.try_cast(field.dataType)
+    is_lost = value.isNotNull() & stored.isNull()
+    if given_type not in (field.dataType, TEXT, NullType()) and field.dataType not in (TEXT, FloatType(), DoubleType()):
+        is_lost |= ~stored.try_cast(given_type).eqNullSafe(value)
+    return F.when(is_lost, F.to_json(F.struct(value.alias(field.name))))
+
+
 def _with_ids(draft: Draft, hires: FileSet) -> FileSet:
     """The staged workers, staged again with new ids if any lacks one."""
     rows = hires.read()
@@ -140,7 +182,10 @@ def _with_ids(draft: Draft, hires: FileSet) -> FileSet:
     return draft.stage(with_new_ids(rows.withColumns(place), list(place), draft.worker).drop(*place))
 
 
-def _report(name: str, affected_rows: int) -> int:
+def _report(draft: Draft, name: str, affected_rows: int) -> int:
+    """Note the count, to be published with the change."""
+    name = draft.resolve(name)
+    draft.affected_rows[name] = draft.affected_rows.get(name, 0) + affected_rows
     logger.info("Changed %s: affected_rows=%d", name, affected_rows)
     return affected_rows
 
@@ -148,7 +193,7 @@ def _report(name: str, affected_rows: int) -> int:
 def _accept(draft: Draft, name: str, kept: FileSet, written: FileSet, affected_rows: int) -> Change:
     draft.put(name, kept + written)
     marked_rows = kept.read().withColumn(_MATCHED, F.lit(False)).unionByName(written.read())
-    return Change(_report(name, affected_rows), marked_rows)
+    return Change(_report(draft, name, affected_rows), marked_rows)
 
 
 def _matching(alias: str, condition: Column) -> Callable[[DataFrame], DataFrame]:
@@ -159,25 +204,24 @@ def _mark(rows: DataFrame, alias: str, condition: Column) -> DataFrame:
     return rows.alias(alias).withColumn(_MATCHED, F.coalesce(condition, F.lit(False)))
 
 
-def _column(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def _by_column(schema: StructType, values: dict[str, Column]) -> dict[str, Column]:
-    """Key the values by the table's spelling of their columns, and cast them to the columns' types."""
-    fields = {field.name.lower(): field for field in schema}
-    if unknown := [name for name in values if name.lower() not in fields]:
+    """Key the values by the table's spelling of their columns."""
+    spellings = {name.lower(): name for name in schema.names}
+    if unknown := [name for name in values if name.lower() not in spellings]:
         raise StoreError(f"no such column: {', '.join(unknown)}")
-    targets = ((fields[name.lower()], value) for name, value in values.items())
-    return {field.name: value.cast(field.dataType) for field, value in targets}
+    return {spellings[name.lower()]: value for name, value in values.items()}
 
 
-def _row_checks(draft: Draft, name: str, written: FileSet) -> Checks:
+def _row_checks(draft: Draft, name: str, kept: FileSet, written: FileSet) -> Checks:
     """The rules that each affected row must keep. Faults that other rows already had block nothing."""
-    table = pay_table(name) or Table(name, draft.files(name).schema)
+    table = pay_table(name) or Table(name, kept.schema)
     rows = written.read().where(F.col(_MATCHED)).drop(_MATCHED)
     checks = values_required(table, rows)
-    return checks | workers_exist(table, rows, draft.worker) if table in CHILD_TABLES else checks
+    if table in CHILD_TABLES:
+        checks |= workers_exist(table, rows, draft.worker)
+    elif table is not WORKER:
+        checks |= declared_checks(draft, name, rows, (kept + written).read())
+    return checks
 
 
 def _renumbering_checks(draft: Draft, before: DataFrame, after: DataFrame, others: DataFrame) -> Checks:

@@ -19,7 +19,7 @@ from payloom.plans.reports.earnings import referenced_workers
 from payloom.runtime.session import SPARK_ERRORS, error_text, local_frame
 from payloom.schema import BONUS, WORKER
 from payloom.sources.data_folder import open_store, open_tables, read_input, writable_copy
-from payloom.sources.store import StoreError
+from payloom.sources.store import Store, StoreError
 
 SALARY_HISTORY = "SalaryHistory"
 
@@ -90,7 +90,8 @@ def delete_bonuses(
 ) -> DataFrame:
     """Purge bonuses older than a retention date, keeping those without a valid date; give what remains.
 
-    A payment whose date cannot be read might be recent, so it is never purged.
+    A payment whose date cannot be read might be recent, so it is never purged. The number of rows removed is
+    stored with the change, where ``last_change`` shows it.
 
     Columns: worker_ref_id, bonus_amount, bonus_date.
     """
@@ -165,7 +166,8 @@ def replay_changes(spark: SparkSession, data_dir: str, store_dir: str | None = N
 
     An insert needs all its values and a free id, an update sets the fields that it does not leave null, and a
     delete takes the worker's bonuses and titles along. Other changes do nothing. A change that was delivered
-    twice, or that an earlier run applied, counts once.
+    twice, or that an earlier run applied, counts once. One that arrives after later ones were applied still
+    takes its place in time.
 
     Columns: worker_id, first_name, last_name, salary, joining_date, department, bonus_count, title_count.
     """
@@ -227,13 +229,28 @@ def adhoc_change_statement(
     Columns: statement_no, statement, affected_rows, error_text.
     """
     store = writable_copy(spark, data_dir, store_dir)
-
-    def outcome(text: str) -> tuple[int | None, str | None]:
-        try:
-            return execute(store, text), None
-        except (IntegrityError, StoreError, *SPARK_ERRORS) as error:
-            return None, error_text(error)
-
-    rows = [(number, text, *outcome(text)) for number, text in enumerate(statements, start=1)]
+    rows = [(number, text, *_outcome(store, text)) for number, text in enumerate(statements, start=1)]
     columns = "statement_no int, statement string, affected_rows long, error_text string"
     return local_frame(spark, rows, columns)
+
+
+def apply_sql_changes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Run the changes that users have sent, in ``sql_changes``, in order and each with its own values.
+
+    Each is all or nothing. One that is blank, is not a single statement, has the wrong number of values or
+    breaks a rule gives its error and no ``affected_rows``, and the later ones still run.
+
+    Columns: statement_no, affected_rows, error_text.
+    """
+    store = writable_copy(spark, data_dir, store_dir)
+    # Only the texts leave the cluster; each becomes a distributed job of its own.
+    statements = read_input(spark, data_dir, "sql_changes").orderBy("statement_no").toLocalIterator()
+    rows = [(number, *_outcome(store, text or "", params or ())) for number, text, params in statements]
+    return local_frame(spark, rows, "statement_no long, affected_rows long, error_text string")
+
+
+def _outcome(store: Store, text: str, params: Sequence = ()) -> tuple[int | None, str | None]:
+    try:
+        return execute(store, text, params), None
+    except (IntegrityError, StoreError, *SPARK_ERRORS) as error:
+        return None, error_text(error)

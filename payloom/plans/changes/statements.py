@@ -6,7 +6,8 @@ This module is the only one that handles Spark's parsed plans.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -14,23 +15,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import CharType, DataType, StructField, StructType, VarcharType
 
-from payloom.plans.changes import mutations
+from payloom.plans.changes import mutations, user_rules
 from payloom.schema import TEXT, pay_table
 from payloom.sources.store import Draft, Store, StoreError
 
+_KEY, _REFERENCE = "PrimaryKeyConstraint", "ForeignKeyConstraint"
+
 
 def execute(store: Store, text: str, params: Sequence = ()) -> int:
     """Run one statement, all or nothing, and return the rows it affected. ``params`` fill its ``?`` marks.
 
     Supported are ``INSERT``, ``UPDATE``, ``DELETE``, ``CREATE TABLE``, ``DROP TABLE``, and ``ALTER TABLE``
-    with ``ADD COLUMN`` or ``RENAME TO``. The pay tables themselves cannot be dropped or altered.
+    with ``ADD COLUMN`` or ``RENAME TO``. The first three may follow a ``WITH`` clause. A new table may have
+    required columns, defaults, a primary key and references. The pay tables cannot be dropped or altered.
     """
     statement = _Statement.parse(store.spark, text, params)
     if statement.kind not in _HANDLERS:
         raise StoreError(f"not a supported change: {statement.kind}")
     with store.edit() as draft:
         draft.register_views()
-        affected_rows = _HANDLERS[statement.kind](draft, statement)
+        with statement.named_subqueries():
+            affected_rows = _HANDLERS[statement.kind](draft, statement)
     draft.register_views()
     return affected_rows
 
@@ -51,10 +56,14 @@ class _Statement:
     @classmethod
     def parse(cls, spark: SparkSession, text: str, params: Sequence) -> "_Statement":
         session, jvm = spark._jsparkSession, spark._jvm
+        if not text.strip():
+            raise StoreError("the statement is empty")
+        if (marks := _count_marks(spark, text)) != len(params):
+            raise StoreError(f"{len(params)} values for {marks} ? marks")
         values = jvm.PythonUtils.toSeq([session.expression(F.lit(value)._jc) for value in params])
         bound = jvm.org.apache.spark.sql.catalyst.parser.PositionalParameterContext(values)
         plan = session.sessionState().sqlParser().parsePlanWithParameters(text, bound)
-        if plan.nodeName() == "UnresolvedWith" and plan.child().nodeName() == "InsertIntoStatement":
+        if plan.nodeName() == "UnresolvedWith":
             return cls(spark, plan.child(), plan)
         return cls(spark, plan)
 
@@ -66,10 +75,28 @@ class _Statement:
         return Column(self.spark._jvm.org.apache.spark.sql.classic.ExpressionUtils.column(expression))
 
     def query(self) -> DataFrame:
-        jvm, query = self.spark._jvm, self.plan.query()
-        if self.with_clause:
-            query = self.with_clause.withNewChildren(jvm.PythonUtils.toSeq([query]))
-        rows = jvm.org.apache.spark.sql.classic.Dataset.ofRows(self.spark._jsparkSession, query)
+        return self._rows(self.plan.query())
+
+    @contextmanager
+    def named_subqueries(self) -> Iterator[None]:
+        """Make each part of the ``WITH`` clause a view for the length of the block."""
+        relations = _items(self.with_clause.cteRelations()) if self.with_clause else []
+        parser, catalog = self.spark._jsparkSession.sessionState().sqlParser(), self.spark.catalog
+        views = {}
+        for name in (relation._1() for relation in relations):
+            body = self.spark._jvm.PythonUtils.toSeq([parser.parsePlan(f"TABLE `{name}`")])
+            views[name] = self._rows(self.with_clause.withNewChildren(body))
+        with ExitStack() as afterwards:
+            for name, rows in views.items():
+                if self.spark._jsparkSession.sessionState().catalog().getRawTempView(name).isDefined():
+                    afterwards.callback(self.spark.table(f"`{name}`").createTempView, f"`{name}`")
+                catalog.dropTempView(name)
+                rows.createTempView(f"`{name}`")
+                afterwards.callback(catalog.dropTempView, name)
+            yield
+
+    def _rows(self, query: JavaObject) -> DataFrame:
+        rows = self.spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(self.spark._jsparkSession, query)
         return DataFrame(rows, self.spark)
 
     def target(self) -> tuple[str, str | None]:
@@ -80,6 +107,15 @@ class _Statement:
         return _table_name(table.multipartIdentifier()), None
 
 
+def _count_marks(spark: SparkSession, text: str) -> int:
+    """The ``?`` marks outside quotes and comments. Spark's parser would ignore values beyond these."""
+    lexer_class = spark._jvm.org.apache.spark.sql.catalyst.parser.SqlBaseLexer
+    source = spark._jvm.org.antlr.v4.runtime.CharStreams.fromString(text.upper())
+    tokens = spark._jvm.org.antlr.v4.runtime.CommonTokenStream(lexer_class(source))
+    tokens.fill()
+    return len(tokens.getTokens(0, tokens.size() - 1, lexer_class.QUESTION) or ())
+
+
 def _items(sequence: JavaObject) -> list:
     return [sequence.apply(index) for index in range(sequence.size())]
 
@@ -97,6 +133,13 @@ def _user_table(name: str) -> str:
     return name
 
 
+def _unreferenced_table(draft: Draft, name: str, but_by_itself: bool = False) -> str:
+    for child, column in user_rules.referring_columns(draft, name):
+        if not (but_by_itself and child == draft.resolve(name)):
+            raise StoreError(f"{child}.{column} refers to {name}")
+    return name
+
+
 def _is_free(draft: Draft, name: str, may_exist: bool = False) -> bool:
     if name in draft and not may_exist:
         raise StoreError(f"table {name} already exists")
@@ -134,10 +177,12 @@ def _update(draft: Draft, statement: _Statement) -> int:
     name, alias = statement.target()
     where = statement.plan.condition()
     condition = statement.column(where.get()) if where.isDefined() else F.lit(True)
-    assignments = {
-        assignment.key().nameParts().last(): statement.column(assignment.value())
-        for assignment in _items(statement.plan.assignments())
-    }
+    pairs = [(_items(pair.key().nameParts()), pair.value()) for pair in _items(statement.plan.assignments())]
+    for (*qualifier, column), _ in pairs:
+        if [part.lower() for part in qualifier] not in ([], [(alias or name).lower()]):
+            raise StoreError(f"no such column: {'.'.join([*qualifier, column])}")
+    _refuse_repeats([parts[-1] for parts, _ in pairs])
+    assignments = {parts[-1]: statement.column(value) for parts, value in pairs}
     return mutations.update(draft, name, condition, assignments, alias).affected_rows
 
 
@@ -150,29 +195,58 @@ def _create_from_query(draft: Draft, statement: _Statement) -> int:
     name = _table_name(statement.plan.name().nameParts())
     if not _is_free(draft, name, statement.plan.ignoreIfExists()):
         return 0
-    draft.put(_user_table(name), draft.stage(statement.query()))
+    files = draft.stage(statement.query())
+    draft.put(_user_table(name), files.with_schema(user_rules.without_rules(files.schema)))
     return draft.read(name).count()
 
 
 def _create(draft: Draft, statement: _Statement) -> int:
     plan = statement.plan
     name, columns = _table_name(plan.name().nameParts()), _items(plan.columns())
-    _refuse(plan.tableSpec().constraints().nonEmpty(), "constraints other than NOT NULL")
-    for column in columns:
-        sources = column.defaultValue(), column.generationExpression(), column.identityColumnSpec()
-        _refuse(any(source.isDefined() for source in sources), "default and generated values")
-    schema = StructType([_field(column.name(), column) for column in columns])
-    _refuse(not schema.names, "a table without columns")
-    _refuse_repeats(schema.names)
+    fields = {column.name().lower(): _declared_field(column) for column in columns}
+    _refuse(not columns, "a table without columns")
+    _refuse_repeats([column.name() for column in columns])
+    # The key comes first, since the table may refer to itself.
+    for constraint in sorted(_items(plan.tableSpec().constraints()), key=lambda rule: rule.nodeName() != _KEY):
+        _declare(draft, name, fields, constraint)
     if _is_free(draft, name, plan.ignoreIfExists()):
-        draft.ensure(_user_table(name), schema)
+        draft.ensure(_user_table(name), StructType(list(fields.values())))
     return 0
 
 
+def _declared_field(column: JavaObject) -> StructField:
+    _refuse(column.generationExpression().isDefined() or column.identityColumnSpec().isDefined(), "generated values")
+    field = _field(column.name(), column)
+    if column.defaultValue().isDefined():
+        field.metadata[user_rules.DEFAULT_SQL] = column.defaultValue().get().originalSQL()
+    return field
+
+
+def _declare(draft: Draft, name: str, fields: dict[str, StructField], constraint: JavaObject) -> None:
+    """Note a primary key or a reference on the fields that it concerns."""
+    kind = constraint.nodeName()
+    _refuse(kind not in (_KEY, _REFERENCE), "constraints other than NOT NULL, PRIMARY KEY and REFERENCES")
+    names = _items(constraint.columns() if kind == _KEY else constraint.childColumns())
+    if unknown := [column for column in names if column.lower() not in fields]:
+        raise StoreError(f"no such column: {', '.join(unknown)}")
+    concerned = [fields[column.lower()] for column in names]
+    if kind == _KEY:
+        for field in concerned:
+            field.nullable, field.metadata[user_rules.IS_KEY] = False, True
+        return
+    parent = _table_name(constraint.parentTableId())
+    is_own = parent.lower() == name.lower()
+    key = user_rules.key_columns(parent, StructType(list(fields.values())) if is_own else draft.files(parent).schema)
+    named_columns = _items(constraint.parentColumns()) or key
+    is_to_key = len(concerned) == len(key) == len(named_columns) == 1 and named_columns[0].lower() == key[0].lower()
+    _refuse(not is_to_key, "references to anything but a key of one column")
+    concerned[0].metadata[user_rules.REFERENCES] = name if is_own else draft.resolve(parent)
+
+
 def _drop(draft: Draft, statement: _Statement) -> int:
     name = _user_table(_table_name(statement.plan.child().nameParts()))
     if name in draft or not statement.plan.ifExists():
-        draft.drop(name)
+        draft.drop(_unreferenced_table(draft, name, but_by_itself=True))
     return 0
 
 
@@ -191,7 +265,7 @@ def _rename(draft: Draft, statement: _Statement) -> int:
     old_name = _user_table(_table_name(statement.plan.child().multipartIdentifier()))
     new_name = _user_table(_table_name(statement.plan.newName()))
     if _is_free(draft, new_name):
-        draft.put(new_name, draft.files(old_name))
+        draft.put(new_name, draft.files(_unreferenced_table(draft, old_name)))
         draft.drop(old_name)
     return 0
 

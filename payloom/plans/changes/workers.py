@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from payloom.operators.sizes import split_by_mention, with_known_size
 from payloom.operators.skew import lookup_join, with_group_aggregates
 from payloom.operators.unions import stack
-from payloom.plans.changes.mutations import insert
+from payloom.plans.changes.mutations import insert, replace_workers
 from payloom.plans.changes.new_ids import with_new_ids
 from payloom.plans.loading.cleaning import carried_ids, cleaned, has_key, well_formed
 from payloom.plans.reports.earnings import referenced_workers, references_to
@@ -92,5 +92,5 @@ def renumber_workers(draft: Draft, changes: DataFrame) -> DataFrame:
     renumbered = draft.worker.join(accepted, "worker_id", "left").select(
         F.coalesce("new_worker_id", "worker_id").alias("worker_id"), *WORKER.value_columns
     )
-    draft.put(WORKER.name, draft.stage(renumbered))
+    replace_workers(draft, draft.stage(renumbered))
     return verdicts

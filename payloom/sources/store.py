@@ -27,6 +27,7 @@ from payloom.runtime.filesystem import FileSystem, NewFolder, ancestors, literal
 from payloom.runtime.session import run_concurrently
 from payloom.schema import BONUS, PAY_TABLES, TITLE, WORKER, pay_table
 from payloom.sources.buckets import fills_buckets_evenly, read_bucketed, write_bucketed
+from payloom.sources.patches import as_patch, read_patched
 
 INTERNAL_PREFIX = "_"
 
@@ -47,14 +48,20 @@ class Located(NamedTuple):
 
 @dataclass(frozen=True)
 class FileSet:
-    """Parquet files or folders that are read as one table. A single folder may be in ``buckets``."""
+    """Parquet files or folders that are read as one table.
+
+    A single folder may be in ``buckets``. The rows in ``patches`` take the place of those with their key.
+    """
 
     spark: SparkSession
     schema: StructType
     paths: tuple[str, ...] = ()
     buckets: int = 0
+    patches: tuple[str, ...] = ()
 
     def read(self) -> DataFrame:
+        if self.patches:
+            return read_patched(replace(self, patches=()).read(), self.patches)
         if self.buckets:
             return read_bucketed(self.spark, self.schema, *self.paths, self.buckets)
         return self.spark.read.schema(self.schema).parquet(*map(literal_glob, self.paths))
@@ -93,12 +100,16 @@ class FileSet:
 
 @dataclass
 class Snapshot:
-    """One state of a set of tables. Names ignore case; a leading underscore marks a job's own bookkeeping."""
+    """One state of a set of tables. Names ignore case; a leading underscore marks a job's own bookkeeping.
+
+    ``affected_rows`` counts, by table, what the inserts, updates and deletes that led to it affected.
+    """
 
     spark: SparkSession
     tables: dict[str, FileSet] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
     version: int = 0
+    affected_rows: dict[str, int] = field(default_factory=dict)
 
     @property
     def worker(self) -> DataFrame:
@@ -129,7 +140,7 @@ class Snapshot:
         return self.tables[self.resolve(name)]
 
     def read(self, name: str) -> DataFrame:
-        return self.files(name).read()
+        return self.tables[self.resolve(name)].read()
 
     def register_views(self) -> None:
         """Make the user tables available to ``spark.sql`` by name, in place of those registered before."""
@@ -152,6 +163,19 @@ class Draft(Snapshot):
     location: str
     _staged: list[NewFolder] = field(default_factory=list, init=False, repr=False)
 
+    def files(self, name: str) -> FileSet:
+        """The table's files, for changing them. Any patches are folded in first."""
+        files = super().files(name)
+        if files.patches:
+            self.put(name, files := self.stage(files.read()).with_schema(files.schema))
+        return files
+
+    def patch(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
+        """Replace the rows that have one of the distinct keys by ``rows``, without rewriting the table."""
+        files = super().files(name)
+        patch = self.stage(as_patch(keys, rows, self.version))
+        self.put(name, replace(files, patches=files.patches + patch.paths))
+
     def stage(self, rows: DataFrame, buckets: int = 0) -> FileSet:
         """Write rows to a new folder that belongs to no table yet, where they can be checked."""
         path = self._new_folder().path
@@ -228,7 +252,7 @@ class Store:
             return Snapshot(self.spark)
         listing = json.loads(self._filesystem.read_text(self._version_path(version)))
         tables = {name: self._file_set(entry) for name, entry in listing["tables"].items()}
-        return Snapshot(self.spark, tables, listing["progress"], version)
+        return Snapshot(self.spark, tables, listing["progress"], version, listing.get("affected_rows", {}))
 
     @contextmanager
     def edit(self) -> Iterator[Draft]:
@@ -241,7 +265,7 @@ class Store:
         except Exception:
             draft.discard()
             raise
-        if (draft.tables, draft.progress) != (base.tables, base.progress):
+        if draft.affected_rows or (draft.tables, draft.progress) != (base.tables, base.progress):
             self._publish(draft)
 
     def compact(self, buckets: int = 0) -> Snapshot:
@@ -257,14 +281,14 @@ class Store:
                 rows = draft.read(name)
                 is_bucketed = buckets and pay_table(name) and fills_buckets_evenly(rows, buckets)
                 files = draft.stage(rows, buckets if is_bucketed else 0)
-                draft.put(name, files.with_schema(draft.files(name).schema))
+                draft.put(name, files.with_schema(draft.tables[name].schema))
 
             run_concurrently(self.spark, rewrite, list(draft.tables))
         return draft
 
     def _publish(self, draft: Draft) -> None:
         tables = {name: self._entry(files) for name, files in draft.tables.items()}
-        listing = json.dumps({"tables": tables, "progress": draft.progress})
+        listing = json.dumps({"tables": tables, "progress": draft.progress, "affected_rows": draft.affected_rows})
         try:
             self._filesystem.create_text(self._version_path(draft.version), listing)
         except FileExistsError as error:
@@ -272,12 +296,17 @@ class Store:
 
     def _entry(self, files: FileSet) -> dict:
         """Paths inside the store are listed relative to it, so that the store can be moved."""
-        paths = [path.removeprefix(f"{self.location}/") for path in files.paths]
-        return {"schema": files.schema.jsonValue(), "paths": paths, "buckets": files.buckets}
+        paths, patches = (
+            [path.removeprefix(f"{self.location}/") for path in group] for group in (files.paths, files.patches)
+        )
+        return {"schema": files.schema.jsonValue(), "paths": paths, "buckets": files.buckets, "patches": patches}
 
     def _file_set(self, entry: dict) -> FileSet:
-        paths = (path if ":" in path else f"{self.location}/{path}" for path in entry["paths"])
-        return FileSet(self.spark, StructType.fromJson(entry["schema"]), tuple(paths), entry["buckets"])
+        paths, patches = (
+            tuple(path if ":" in path else f"{self.location}/{path}" for path in entry.get(group, ()))
+            for group in ("paths", "patches")
+        )
+        return FileSet(self.spark, StructType.fromJson(entry["schema"]), paths, entry["buckets"], patches)
 
     def _version_path(self, version: int) -> str:
         return f"{self.location}/versions/{version:012d}.json"

@@ -2,7 +2,9 @@
 
 import csv
 import re
+import sqlite3
 from collections import Counter, defaultdict
+from contextlib import closing
 from decimal import ROUND_HALF_UP, Decimal
 
 from payloom.schema import BONUS, PAY_TABLES, TITLE, WORKER
@@ -177,3 +179,31 @@ def reload_diff(data_dir):
             fields = zip(WORKER.columns, old, copies[0], strict=True)
             differing = [name for name, before, after in fields if before != after]
             yield key, "changed", ",".join(differing), old[3], copies[0][3]
+
+
+def sql_changes(data_dir):
+    """What each sent change affects in SQLite's strict tables, or None if it fails; and the tables afterwards."""
+    affected = {}
+    with closing(sqlite3.connect(":memory:", isolation_level=None)) as database:
+        for table in PAY_TABLES:
+            rule = "PRIMARY KEY" if table is WORKER else "REFERENCES Worker ON DELETE CASCADE"
+            types = {name: "INT" if name in table.integer_columns else "TEXT" for name in table.value_columns}
+            columns = ", ".join(f"{name} {kind} NOT NULL" for name, kind in types.items())
+            database.execute(f"CREATE TABLE {table.name} ({table.key} INTEGER NOT NULL {rule}, {columns}) STRICT")
+            database.execute(f"CREATE INDEX {table.folder}_ids ON {table.name} ({table.key})")
+            marks = ", ".join("?" * len(table.columns))
+            database.executemany(f"INSERT INTO {table.name} VALUES ({marks})", input_rows(data_dir, table.folder))
+        database.execute("PRAGMA foreign_keys = ON")
+        for number, text, params in sorted(input_rows(data_dir, "sql_changes")):
+            try:
+                affected[number] = _affected_rows(database, (text or "").strip(), params or ())
+            except sqlite3.Error:
+                affected[number] = None
+        return affected, {table.name: database.execute(f"SELECT * FROM {table.name}").fetchall() for table in PAY_TABLES}
+
+
+def _affected_rows(database, text, params):
+    database.execute(text or "nothing", params)
+    if copy := re.match(r"CREATE TABLE (\w+) AS", text):
+        return database.execute(f"SELECT count(*) FROM {copy[1]}").fetchone()[0]
+    return 0 if text.startswith(("CREATE", "DROP")) else database.execute("SELECT changes()").fetchone()[0]

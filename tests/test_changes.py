@@ -7,9 +7,9 @@ from payloom.plans.changes.statements import execute
 from payloom.plans.quality.queries import store_integrity
 from payloom.runtime.session import local_frame
 from payloom.sources.store import Store, StoreError
-from tests import brute_force
+from tests import awkward_data, brute_force
 from tests.awkward_data import START
-from tests.support import DAY, SMALL_COMPANY, add_file, bag, input_rows
+from tests.support import DAY, SMALL_COMPANY, add_file, bag, input_rows, write_inputs
 
 
 def column(store, table, name):
@@ -106,6 +106,10 @@ def test_an_unreferenced_worker_may_change_id_despite_old_orphans(store):
         ("UPDATE Worker SET worker_id = 1 WHERE worker_id = 4", "repeated worker id"),
         ("UPDATE Worker SET worker_id = 77 WHERE worker_id = 2", "unknown worker"),
         ("UPDATE Bonus SET worker_ref_id = 77 WHERE bonus_amount = 60", "unknown worker"),
+        ("INSERT INTO Bonus VALUES (2.9, 10, 'x')", "does not fit.*2.9"),
+        ("INSERT INTO Bonus VALUES (2, '10.99', 'x')", "does not fit.*10.99"),
+        ("INSERT INTO Worker VALUES (1e30, '', '', 1, '', '')", "does not fit"),
+        ("UPDATE Worker SET salary = salary * 1.039", "does not fit"),
     ],
 )
 def test_a_change_that_breaks_a_rule_is_refused_whole(store, statement, rule):
@@ -123,8 +127,14 @@ def test_a_change_that_breaks_a_rule_is_refused_whole(store, statement, rule):
         "DELETE FROM _Deliveries",
         "CREATE TABLE bonus (id INT)",
         "CREATE TABLE other.Grade (id INT)",
-        "CREATE TABLE Grade (id INT PRIMARY KEY)",
-        "CREATE TABLE Grade (id INT DEFAULT 1)",
+        "CREATE TABLE Grade (id INT, CHECK (id > 0))",
+        "CREATE TABLE Grade (id INT, PRIMARY KEY (code))",
+        "CREATE TABLE Grade (id INT REFERENCES Worker (salary))",
+        "CREATE TABLE Grade (id INT REFERENCES Missing (id))",
+        " \n",
+        "DELETE FROM Bonus WHERE bonus_amount = ?",
+        "UPDATE Worker SET nosuch.salary = 7",
+        "UPDATE Worker SET salary = 7, SALARY = 8",
         "ALTER TABLE Title ADD COLUMN note STRING",
         "INSERT INTO Bonus VALUES (1, 2)",
         "INSERT OVERWRITE Bonus SELECT * FROM Bonus",
@@ -196,3 +206,76 @@ def test_the_integrity_audit_finds_the_stray_bonus(spark, company_dir):
     assert [tuple(row) for row in audit if row.cases] == [
         ("Bonus", "unknown worker", 1, '{"worker_ref_id":9,"count":1}')
     ]
+
+
+def test_values_that_convert_exactly_are_accepted(store, either_plan):
+    assert execute(store, "INSERT INTO Bonus VALUES (2.0, '007', 2020)") == 1
+    assert execute(store, "UPDATE Worker SET salary = salary * 1.5") == 4
+    assert (2, 7, "2020") in bag(store.snapshot().bonus)
+    assert column(store, "Worker", "salary") == [0, 150, 300, 300]
+
+
+def test_there_must_be_one_value_per_mark(store):
+    delete = "DELETE FROM Title WHERE worker_title <> 'why?' /* ? */ AND worker_ref_id = ?"
+    with pytest.raises(StoreError, match="2 values for 1"):
+        execute(store, delete, [1, 2])
+    assert execute(store, delete, [1]) == 2
+
+
+def test_updates_and_deletes_may_follow_a_with_clause(spark, store):
+    paid = "WITH Bonus AS (SELECT * FROM Bonus WHERE bonus_amount > ?), paid (id) AS (SELECT worker_ref_id FROM Bonus)"
+    assert execute(store, f"{paid} UPDATE Worker SET salary = ? WHERE worker_id IN (TABLE paid)", [0, 1]) == 1
+    assert execute(store, f"{paid} DELETE FROM Title WHERE worker_ref_id NOT IN (TABLE paid)", [0]) == 1
+    assert column(store, "Worker", "salary") == [0, 1, 200, 200]
+    assert spark.table("Bonus").count() == 4 and not spark.catalog.tableExists("paid")
+
+
+def test_a_user_table_keeps_its_key_references_and_defaults(store):
+    execute(store, "CREATE TABLE Review (id BIGINT REFERENCES worker, stage STRING DEFAULT 'open', PRIMARY KEY (id))")
+    execute(store, "CREATE TABLE Note (id BIGINT, n INT, PRIMARY KEY (id, n), FOREIGN KEY (id) REFERENCES Review (id))")
+    assert execute(store, "INSERT INTO Review (id) VALUES (3), (4)") == 2
+    assert execute(store, "INSERT INTO Note VALUES (4, 1), (4, 2)") == 2
+    refused = {
+        "INSERT INTO Review (id) VALUES (4)": "repeated key",
+        "INSERT INTO Review (stage) VALUES ('x')": "missing or malformed value",
+        "INSERT INTO Review (id) VALUES (77)": "id is not in Worker",
+        "UPDATE Note SET n = 1": "repeated key",
+        "UPDATE Review SET id = 1 WHERE id = 4": "Note: id still names",
+        "UPDATE Worker SET worker_id = 40 WHERE worker_id = 4": "Review: id still names",
+        "DELETE FROM Worker WHERE worker_id = 3": "Review: id still names",
+        "DELETE FROM Review": "Note: id still names",
+        "DROP TABLE Review": "Note.id refers to",
+    }
+    for statement, reason in refused.items():
+        with pytest.raises((IntegrityError, StoreError), match=reason):
+            execute(store, statement)
+    assert bag(store.snapshot().read("Review")) == bag([(3, "open"), (4, "open")])
+    execute(store, "CREATE TABLE Archive AS SELECT * FROM Review")
+    assert execute(store, "DELETE FROM Review WHERE id = 3") == 1
+    assert execute(store, "DELETE FROM Worker WHERE worker_id = 3") == 1
+
+
+def test_the_sent_changes_affect_what_they_do_in_sqlite(spark, sample_dir, tmp_path):
+    expected, tables = brute_force.sql_changes(sample_dir)
+    outcomes = queries.apply_sql_changes(spark, sample_dir, str(tmp_path)).collect()
+    assert {row.statement_no: row.affected_rows for row in outcomes} == expected
+    assert all((row.affected_rows is None) == bool(row.error_text) for row in outcomes)
+    assert all(bag(Store(spark, str(tmp_path)).snapshot().read(name)) == bag(tables[name]) for name in tables)
+
+
+def test_a_purge_stores_how_many_rows_it_removed(spark, company_dir, tmp_path):
+    for removed in (3, 0):
+        queries.delete_bonuses(spark, company_dir, str(tmp_path / "store"), before="2021-01-01")
+        assert Store(spark, str(tmp_path / "store")).snapshot().affected_rows == {"Bonus": removed}
+
+
+def test_a_log_replayed_in_parts_gives_the_tables_of_one_run(spark, tmp_path):
+    inputs = awkward_data.inputs(seed=4)
+    data_dir = write_inputs(tmp_path / "data", inputs | {"worker_changes": []})
+    for part in range(3):
+        add_file(data_dir, "worker_changes", inputs["worker_changes"][part::3])
+        workers = queries.replay_changes(spark, data_dir, str(tmp_path / "parts"))
+    assert bag(workers) == bag(brute_force.replay(data_dir)[1])
+    queries.replay_changes(spark, data_dir, str(tmp_path / "whole"))
+    parts, whole = (Store(spark, str(tmp_path / name)).snapshot() for name in ("parts", "whole"))
+    assert (bag(parts.bonus), bag(parts.title)) == (bag(whole.bonus), bag(whole.title))

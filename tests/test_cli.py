@@ -1,8 +1,11 @@
 import json
+import re
+from pathlib import Path
 
 import pytest
 
 from payloom import cli
+from payloom.runtime import session
 from tests.support import write_files
 from tests.test_loading import EXPORT
 
@@ -27,6 +30,7 @@ def test_from_an_export_to_changed_reports(run, tmp_path):
     assert run("init", store, export) == [{"worker_rows": 2, "bonus_rows": 2, "title_rows": 0}]
     delete = "DELETE FROM Worker WHERE salary < ? AND last_name = ?"
     assert run("sql", store, delete, "--params", 50, "Fox") == [{"affected_rows": 1}]
+    assert run("last_change", store) == [{"table_name": "Worker", "affected_rows": 1}]
     assert run("init", store, export) == [{"worker_rows": 1, "bonus_rows": 0, "title_rows": 0}]
     assert run("sql", store, "SELECT first_name FROM worker") == [{"first_name": "Eve"}]
     assert run("company_kpis", store) == [{"total_workers": 1, "avg_salary": 70.0, "total_bonus": 0}]
@@ -47,7 +51,7 @@ def test_tables_are_listed_with_their_columns(run, company_dir):
 
 
 def test_presets_are_listed(run):
-    assert [row["id"] for row in run("list_presets")] == ["Q1", "Q2", "Q3", "Q4", "Q5", "Q6"]
+    assert [row["preset_id"] for row in run("list_presets")] == ["Q1", "Q2", "Q3", "Q4", "Q5", "Q6"]
 
 
 def test_one_preset_runs_by_id(run, company_dir):
@@ -56,7 +60,7 @@ def test_one_preset_runs_by_id(run, company_dir):
 
 
 def test_sql_can_build_on_the_presets(run, company_dir):
-    assert run("sql", company_dir, "SELECT count(*) AS leaders FROM Q5", "--preset-views") == [{"leaders": 3}]
+    assert run("sql", company_dir, "SELECT count(*) AS leaders FROM Q5") == [{"leaders": 3}]
 
 
 def test_failures_are_explained(run, company_dir, tmp_path):
@@ -64,3 +68,21 @@ def test_failures_are_explained(run, company_dir, tmp_path):
     assert "Bonus: unknown worker" in run("init", tmp_path / "store", orphans)
     assert "only a store can be changed" in run("sql", company_dir, "DELETE FROM Bonus")
     assert "PARSE_SYNTAX_ERROR" in run("sql", company_dir, "SELEKT 1")
+
+
+def test_changes_survive_a_reset_through_a_backup(run, tmp_path):
+    store = tmp_path / "store"
+    run("init", store, write_files(tmp_path / "export", EXPORT))
+    run("sql", store, "UPDATE Worker SET salary = 1")
+    run("backup", store, tmp_path / "backup")
+    assert all(row["succeeded"] for row in run("load_export", store, tmp_path / "backup"))
+    assert run("company_kpis", store) == [{"total_workers": 2, "avg_salary": 1.0, "total_bonus": 50}]
+
+
+def test_the_first_python_example_of_the_readme_runs(spark, tmp_path, monkeypatch, capsys):
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    example = re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1]
+    write_files(tmp_path / "export", EXPORT)
+    monkeypatch.setattr(session, "build_session", lambda: spark)
+    exec(re.sub('"(store|export)"', rf'"{tmp_path}/\1"', example), {})
+    assert "Flo Fox" in capsys.readouterr().out
