@@ -3,18 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payloom.functions.evaluation import named
+
 DOCUMENT_KEYS = ["id_hash", "text_hash"]
 CARRIED = "row:"
 
 
 def wrapped(frame: DataFrame, *working: Column | str) -> DataFrame:
     """The working columns, beside all the frame's own under a prefix that keeps their names from clashing."""
-    return frame.select(*(_named(name).alias(CARRIED + name) for name in frame.columns), *working)
+    return frame.select(*(named(name).alias(CARRIED + name) for name in frame.columns), *working)
 
 
 def carried(name: str) -> Column:
     """One of the caller's columns in a wrapped frame."""
-    return _named(CARRIED + name)
+    return named(CARRIED + name)
 
 
 def unwrapped(frame: DataFrame, **results: Column) -> DataFrame:
@@ -32,7 +34,3 @@ def document_keys() -> list[Column]:
 def or_empty(column: str) -> Column:
     """A text column with the empty text in place of null."""
     return F.coalesce(F.col(column).cast("string"), F.lit("")).alias(column)
-
-
-def _named(name: str) -> Column:
-    return F.col(f"`{name.replace('`', '``')}`")

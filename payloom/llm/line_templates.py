@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from payloom.functions.evaluation import once
 from payloom.llm.common.rows import DOCUMENT_KEYS, carried, document_keys, unwrapped, wrapped
 from payloom.llm.common.summaries import ROWS, summarize
-from payloom.llm.common.tasks import on_all_cores
+from payloom.operators.sizes import on_all_cores
 from payloom.runtime.scratch import materialize
 
 WILDCARD = "<*>"

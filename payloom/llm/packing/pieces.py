@@ -14,7 +14,8 @@ from tokenizers import Tokenizer
 
 from payloom.llm.common.ragged import ranges, runs, starts_of
 from payloom.llm.common.rows import or_empty
-from payloom.llm.common.tasks import Batches, Columns, map_batches, on_all_cores
+from payloom.operators.sizes import on_all_cores
+from payloom.runtime.tasks import Batches, Columns, map_batches
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 TOKEN = np.dtype("<u4")

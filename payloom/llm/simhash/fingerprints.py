@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from payloom.llm.common.rows import DOCUMENT_KEYS, document_keys, or_empty
-from payloom.llm.common.tasks import Batches, Columns, map_batches, on_all_cores
+from payloom.operators.sizes import on_all_cores
+from payloom.runtime.tasks import Batches, Columns, map_batches
 
 BITS = 64
 HASH_SEED = 42

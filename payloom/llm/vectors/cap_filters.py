@@ -16,9 +16,10 @@ from payloom.llm.common.ragged import ranges, starts_of
 from payloom.llm.vectors.geometry import directions_and_norms, random_rotation
 
 # A code has this many directions per vector, so that few vectors share a filter by chance.
-_DIRECTIONS_PER_VECTOR = 128
+_DIRECTIONS_PER_VECTOR = 32
 _LEAST_DIRECTIONS = 1 << 16
-_MOST_WORDS_PER_BLOCK = 256
+# Few large blocks decode more slowly than many small ones, but need half as many filters to be shuffled.
+_MOST_WORDS_PER_BLOCK = 2048
 _LEAST_BLOCK_WIDTH = 16
 _CALIBRATION_PAIRS = 4096
 

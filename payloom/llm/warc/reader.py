@@ -17,13 +17,14 @@ from pyarrow import NativeFile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payloom.llm.common.tasks import Batches, Columns, map_batches
 from payloom.llm.warc.records import PAGE_ID_FIELD, gunzipped, parse_records, payload_of
-from payloom.llm.warc.storage import open_file, open_range
+from payloom.llm.warc.streams import open_range
 from payloom.llm.warc.zip_directory import DEFLATED, STORED, Member, read_members
 from payloom.operators.sizes import shuffle_partitions
 from payloom.operators.skew import lookup_join
 from payloom.runtime.scratch import materialize
+from payloom.runtime.task_files import open_file
+from payloom.runtime.tasks import Batches, Columns, map_batches
 
 LOCATIONS = "path string, member string, url string, digest string, offset long, length long"
 RECORDS = """

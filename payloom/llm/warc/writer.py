@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from payloom.llm.common.rows import or_empty
 from payloom.llm.common.summaries import ROWS, summarize
-from payloom.llm.common.tasks import Batches, Columns, map_batches, on_all_cores
 from payloom.llm.warc.records import PAGE_ID_FIELD, render_record
-from payloom.llm.warc.storage import locate
+from payloom.operators.sizes import on_all_cores
 from payloom.runtime.filesystem import FileSystem
 from payloom.runtime.scratch import materialize
+from payloom.runtime.task_files import create_file
+from payloom.runtime.tasks import Batches, Columns, map_batches
 
 _WARC_NAME = "data.warc.gz"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -76,9 +77,7 @@ def _write_batches(folder: str, time: datetime, limits: PackageLimits, batches:
     pages = (page for some in slices for page in some.to_pylist())
     for first in pages:
         path = f"{folder}/{uuid.uuid4().hex}.wacz"
-        system, inner = locate(path)
-        system.create_dir(inner.rpartition("/")[0])
-        with system.open_output_stream(inner) as stream, zipfile.ZipFile(stream, "w") as package:
+        with create_file(path) as stream, zipfile.ZipFile(stream, "w") as package:
             records = _fill_package(package, chain([first], pages), time, limits)
         yield {"path": [path], "records": [records]}
 

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 
 from pyarrow import NativeFile
 
-from payloom.llm.warc.storage import open_range, read_exactly
+from payloom.llm.warc.streams import open_range
+from payloom.runtime.task_files import read_exactly
 
 STORED, DEFLATED = 0, 8
 
