@@ -10,15 +10,17 @@ from dataclasses import dataclass
 from functools import cached_property, partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from payloom.llm.common.rows import CARRIED, or_empty, unwrapped, wrapped
-from payloom.llm.common.tasks import Batches, Columns, map_batches, on_all_cores
+from payloom.llm.common.rows import or_empty
+from payloom.operators.sizes import on_all_cores
 from payloom.runtime.scratch import materialize_with_figures
+from payloom.runtime.tasks import Batches, Columns, map_batches, supply_package
 
 SHORTEST_NGRAM, LONGEST_NGRAM = 3, 6
 BUCKET_BITS = 22
@@ -32,10 +34,10 @@ _MIN_EVIDENCE = 20.0
 _MIN_RATIO = 1.0
 _ALWAYS_USED = 128
 
-# A feature is the root of the n-gram's count per thousand characters. Very short texts are padded, and an
-# n-gram that is present has a least density, so that a long clean text cannot drown a toxic passage.
+# A feature is the root of the n-gram's count per thousand characters in the window where it is commonest, so
+# that a long clean text cannot drown a toxic passage. Padding tempers the density of very short texts.
+_WINDOW_CHARACTERS = 1 << 11
 _PADDING_CHARACTERS = 200
-_LEAST_DENSITY = 0.2
 
 
 @dataclass(frozen=True)
@@ -47,10 +49,16 @@ class NgramFeatures:
 
     def of(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The ascending numbers of the features that occur in the whole text, and their values."""
-        found = (self._feature_by_bucket[buckets] for buckets in ngram_buckets(text))
-        features, counts = np.unique(np.concatenate([some[some >= 0] for some in found]), return_counts=True)
-        density = np.maximum(1000 * counts / (len(text) + _PADDING_CHARACTERS), _LEAST_DENSITY)
-        return features, np.sqrt(density) * self.ratios[features]
+        hits = []
+        for start, buckets in ngram_buckets(text):
+            found = self._feature_by_bucket[buckets.ravel()]
+            known = np.flatnonzero(found >= 0)
+            window = (start + known % buckets.shape[1]) // _WINDOW_CHARACTERS
+            hits.append(found[known].astype(np.int64) << 32 | window)
+        places, counts = np.unique(np.concatenate(hits), return_counts=True)
+        features, firsts = np.unique(places >> 32, return_index=True)
+        characters = min(len(text), _WINDOW_CHARACTERS) + _PADDING_CHARACTERS
+        return features, np.sqrt(1000 * np.maximum.reduceat(counts, firsts) / characters) * self.ratios[features]
 
     @cached_property
     def _feature_by_bucket(self) -> np.ndarray:
@@ -111,27 +119,29 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Nothing but the text is looked at. Every row is scored, a null text like an empty one.
     """
-    return unwrapped(_scored(documents, model), score=F.col("score"))
+    return on_all_cores(documents).withColumn("score", _score(documents.sparkSession, model))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
     """The rows, unchanged, that ``score_toxicity`` puts below the threshold."""
-    return unwrapped(_scored(documents, model).where(F.col("score") < threshold))
+    return documents.where(_score(documents.sparkSession, model) < threshold)
 
 
-def ngram_buckets(text: str) -> Iterator[np.ndarray]:
-    """The hash buckets of all n-grams of the lower-cased, evenly spaced text, a block at a time."""
-    spaced = f" {' '.join(text.lower().split())} "
+def ngram_buckets(text: str) -> Iterator[tuple[int, np.ndarray]]:
+    """Hash the n-grams of the lower-cased and evenly spaced text, a block at a time.
+
+    Gives where each block starts, and its buckets with a row per n-gram length and a column per position.
+    """
+    spaced, overlap = f" {' '.join(text.lower().split())} ", LONGEST_NGRAM - 1
+    padded = spaced + "\0" * overlap
     for start in range(0, len(spaced), _CHARACTERS_AT_ONCE):
-        block = spaced[start : start + _CHARACTERS_AT_ONCE + LONGEST_NGRAM - 1]
-        characters = np.frombuffer(block.encode("utf-32-le"), "<u4")
-        hashes, found = np.zeros(len(characters) + 1, np.uint32), []
-        for length in range(1, LONGEST_NGRAM + 1):
-            hashes = (hashes[:-1] ^ characters[length - 1 :]) * _HASH_MULTIPLIER
-            hashes ^= hashes >> 15
-            if length >= SHORTEST_NGRAM:
-                found.append(hashes[:_CHARACTERS_AT_ONCE])
-        yield np.concatenate(found) >> (32 - BUCKET_BITS)
+        block = padded[start : start + _CHARACTERS_AT_ONCE + overlap]
+        characters, positions = np.frombuffer(block.encode("utf-32-le"), "<u4"), len(block) - overlap
+        hashes = np.zeros((LONGEST_NGRAM + 1, positions), np.uint32)
+        for length in range(LONGEST_NGRAM):
+            mixed = (hashes[length] ^ characters[length : length + positions]) * _HASH_MULTIPLIER
+            np.bitwise_xor(mixed, mixed >> 15, out=hashes[length + 1])
+        yield start, hashes[SHORTEST_NGRAM:] >> (32 - BUCKET_BITS)
 
 
 def _telling_ngrams(examples: DataFrame, toxic: int, clean: int, max_features: int) -> NgramFeatures:
@@ -162,7 +172,7 @@ def _count_ngrams(batches: Batches) -> Iterator[Columns]:
     for batch in batches:
         for text, label in zip(batch["text"], batch["label"].to_pylist(), strict=True):
             # An index that repeats is incremented only once.
-            counts[label][np.concatenate(list(ngram_buckets(text.as_py())))] += 1
+            counts[label][np.hstack([buckets for _, buckets in ngram_buckets(text.as_py())])] += 1
     seen = np.flatnonzero(counts.any(axis=0))
     yield {"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]}
 
@@ -175,13 +185,11 @@ def _vectorize(features: NgramFeatures, batches: Batches) -> Iterator[Columns]:
         yield {"label": batch["label"], "features": vectors}
 
 
-def _scored(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    rows = on_all_cores(wrapped(documents))
-    schema = StructType(list(rows.schema)).add("score", "double")
-    return map_batches(rows, partial(_score_batches, model), schema)
+def _score(spark: SparkSession, model: ToxicityModel) -> Column:
+    supply_package(spark)
 
+    @F.arrow_udf("double")
+    def probability(texts: pa.Array) -> pa.Array:
+        return pa.array([model.probability(text.as_py()) for text in texts], pa.float64())
 
-def _score_batches(model: ToxicityModel, batches: Batches) -> Iterator[Columns]:
-    for batch in batches:
-        scores = [model.probability(text.as_py() or "") for text in batch[CARRIED + "text"]]
-        yield dict(zip(batch.column_names, batch.columns, strict=True), score=scores)
+    return probability(or_empty("text"))
