@@ -5,6 +5,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payloom.functions.evaluation import once
+from payloom.llm.chat import format_conversations, parse_turns, text_under_loss
+from payloom.llm.licenses.scan import scan_licenses
+from payloom.llm.licenses.training import train_license_model
 from payloom.llm.line_templates import drop_template_lines
 from payloom.llm.mixing import mix_sources
 from payloom.llm.packing.islands import pack_pieces
@@ -71,6 +75,28 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_template_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, and digest what a reader gets back from each text and from its loss mask.
+
+    Columns: conv_id, n_turns, turns_sha256 (of role, line feed, text, line feed per turn), loss_chars,
+    loss_sha256, formatted_chars.
+    """
+    recovered = (
+        format_conversations(turns)
+        .withColumn("turns", once(parse_turns(F.col("text"))))
+        .withColumn("learnt", once(text_under_loss(F.col("segments"))))
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    return recovered.select(
+        "conv_id",
+        "n_turns",
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("learnt").cast("long").alias("loss_chars"),
+        F.sha2("learnt", 256).alias("loss_sha256"),
+        F.length("text").cast("long").alias("formatted_chars"),
+    )
+
+
 def is_held_out() -> Column:
     """Whether a ``doc_id`` is in the quarter whose labels are kept for evaluation."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
@@ -102,6 +128,15 @@ def nearest_neighbours(spark: SparkSession, data_dir: str, count: int = 20, ever
     return search(build_index(embeddings), embeddings.where(F.col("vec_id") % every == 0), count)
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence families that each document's paragraphs declare.
+
+    Columns: doc_id, licenses, findings.
+    """
+    texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return scan_licenses(texts, train_license_model(texts)).drop("text")
+
+
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive all pages as ZIP packages of WARC records, and report what reading these back gives.
 
