@@ -1,11 +1,10 @@
 """Forecasting each department's bonus spending for a year.
 
-A small department's own trend is mostly noise, so all share the company's growth rate. Each earlier year
+A small department's own trend is mostly noise, so all share the company's growth rate. Every earlier year
 is carried forward at that rate, and the forecast is their average with more weight on recent years.
 """
 
 import statistics
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,47 +14,41 @@ from payloom.functions.money import sum_or_zero
 from payloom.plans.analysis.bonuses import all_payments
 from payloom.runtime.scratch import materialize
 
-HISTORY_YEARS = 6
 # A year counts this much relative to the one after it.
 YEARLY_WEIGHT = 0.5
 MIN_GROWTH, MAX_GROWTH = 0.5, 2.0
 
 
 def bonus_budget_forecast(worker: DataFrame, bonus: DataFrame, year: int) -> DataFrame:
-    """Per department: the forecast for ``year`` from earlier years only, the year before, and the actual."""
+    """Per department: the forecast for ``year`` from all earlier years, the year before, and the actual."""
+    age, spent = F.col("age"), F.col("spent")
     spending = materialize(_spending_by_age(worker, bonus, year))
-    ages = range(1, HISTORY_YEARS + 1)
-    growth = _typical_growth(spending.agg(*(sum_or_zero(_spent(age)) for age in ages)).first())
+    # Years have four digits, which bounds the company's totals.
+    growth = _typical_growth(dict(spending.where(age > 0).groupBy(age).agg(F.sum(spent)).collect()))
 
-    carried = sum(F.col(_spent(age)) * (growth * YEARLY_WEIGHT) ** age for age in ages)
+    carried = sum_or_zero(F.when(age > 0, spent * F.pow(F.lit(growth * YEARLY_WEIGHT), age)))
     # The years before a department's first payment say nothing about it and get no weight.
-    years_active = F.greatest(F.lit(1), *(F.when(F.col(_spent(age)) != 0, age) for age in ages))
-    weights = sum(F.when(years_active >= age, YEARLY_WEIGHT**age).otherwise(0.0) for age in ages)
-    return spending.select(
-        "department",
-        F.col(_spent(1)).alias("last_year_total"),
+    years_active = F.greatest(F.max(F.when(spent != 0, age)), F.lit(1))
+    weights = YEARLY_WEIGHT * (1 - F.pow(F.lit(YEARLY_WEIGHT), years_active)) / (1 - YEARLY_WEIGHT)
+    return spending.groupBy("department").agg(
+        sum_or_zero(F.when(age == 1, spent)).alias("last_year_total"),
         (carried / weights).alias("forecast_total"),
-        F.col(_spent(0)).alias("actual_total"),
+        sum_or_zero(F.when(age == 0, spent)).alias("actual_total"),
     )
 
 
-def _spent(age: int) -> str:
-    return f"spent_{age}_years_before"
-
-
 def _spending_by_age(worker: DataFrame, bonus: DataFrame, year: int) -> DataFrame:
-    ages = range(HISTORY_YEARS + 1)
-    # Valid dates sort as text, so this range reaches the scan and skips the files of other years.
-    recent = bonus.where(F.col("bonus_date").between(f"{year - HISTORY_YEARS:04d}", f"{year:04d}-13"))
-    payments = where_present(all_payments(recent).withColumn("age", year - F.year("paid_at")), "age")
-    per_worker = payments.groupBy("worker_id").agg(
-        *(F.sum(F.when(F.col("age") == age, F.col("bonus_amount"))).alias(_spent(age)) for age in ages)
-    )
-    departments = worker.join(per_worker, "worker_id", "left").groupBy("department")
-    return departments.agg(*(sum_or_zero(_spent(age)).alias(_spent(age)) for age in ages))
+    """What each department ``spent`` in the year that is ``age`` before ``year``; nulls if it has unpaid staff."""
+    # Valid dates sort as text, so this bound reaches the scan and skips the files of later years.
+    until_then = bonus.where(F.col("bonus_date") < f"{year:04d}-13")
+    payments = where_present(all_payments(until_then).withColumn("age", year - F.year("paid_at")), "age")
+    per_worker = payments.groupBy("worker_id", "age").agg(F.sum("bonus_amount").alias("spent"))
+    departments = worker.join(per_worker, "worker_id", "left").groupBy("department", "age")
+    return departments.agg(F.sum("spent").alias("spent"))
 
 
-def _typical_growth(totals_newest_first: tuple[int, ...]) -> float:
+def _typical_growth(totals_by_age: dict[int, int]) -> float:
     """The median year-on-year ratio, which one unusual or partial year cannot distort."""
-    ratios = [later / earlier for later, earlier in pairwise(totals_newest_first) if min(later, earlier) > 0]
+    paid = {age: total for age, total in totals_by_age.items() if total > 0}
+    ratios = [total / paid[age + 1] for age, total in paid.items() if age + 1 in paid]
     return min(max(statistics.median(ratios), MIN_GROWTH), MAX_GROWTH) if ratios else 1.0

@@ -1,28 +1,26 @@
 """What salary goes with a department, title and year of joining.
 
-Pay is multiplicative, so a ridge regression learns log salary: a level per department, a level per title
-and a slope on seniority per title. Workers who are alike in all three form one weighted cell, so the cost
-of fitting and predicting does not grow with the workforce.
+Pay is multiplicative, so a ridge regression learns log salary: a company-wide line on seniority, a level per
+department, and a level and a slope per title. It is fitted by backfitting: the departments and the titles
+take turns to explain what the others leave. Every effect is a row of a DataFrame, so there may be any number
+of them. Workers who are alike in all three inputs form one weighted cell, so the cost of fitting does not
+grow with the workforce.
 """
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import Interaction, OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payloom.operators.sizes import with_known_size
-from payloom.operators.skew import lookup_join
+from payloom.operators.skew import lookup_join, with_group_aggregates
 from payloom.plans.models.profiles import ModelRun, worker_profiles
 from payloom.runtime.scratch import materialize
-from payloom.runtime.session import run_concurrently
 
-# Rarer departments and titles share one level. This keeps the normal equations small enough for one pass.
-MAX_LEVELS = 300
-RIDGE_PENALTY = 1e-4
+BACKFITTING_PASSES = 5
+# Ridge penalties, in workers and in workers times squared years. They hold small groups near the company.
+LEVEL_PENALTY = 0.5
+SLOPE_PENALTY = 25.0
 
-_FACTORS = ["department_label", "title_label"]
-_CELL = [*_FACTORS, "joining_year"]
+_CELL = ["department", "title_label", "joining_year"]
 _UNKNOWN_YEAR = 0
 
 
@@ -31,13 +29,12 @@ def expected_salary_model(worker: DataFrame, title: DataFrame) -> ModelRun:
 
     The score is the median absolute gap. The baseline is the department's median training salary.
     """
-    # Spark ML refuses an empty label, and an empty name is a department or title like any other.
-    labels = {f"{name}_label": F.concat(F.lit("="), name) for name in ("department", "title")}
-    defaults = {"title_label": "untitled", "joining_year": _UNKNOWN_YEAR}
-    profiles = worker_profiles(worker, title).withColumns(labels).fillna(defaults)
+    # Cells are joined on, so they hold no nulls. The mark keeps every real title apart from having none.
+    labelled = worker_profiles(worker, title).withColumn("title_label", F.concat(F.lit("="), "title"))
+    profiles = labelled.fillna({"title_label": "untitled", "joining_year": _UNKNOWN_YEAR})
     label = F.when(~F.col("held_out") & (F.col("salary") > 0), F.log("salary"))
     cells = profiles.groupBy(_CELL).agg(F.avg(label).alias("label"), F.count(label).alias("weight"))
-    expectations = materialize(_predict(materialize(cells)))
+    expectations = materialize(_predict(with_known_size(cells)))
     gap = F.col("salary") - F.col("expected_salary")
     predictions = lookup_join(profiles, expectations, _CELL).withColumn("gap", gap)
     columns = ["worker_id", "held_out", "salary", "expected_salary", "gap"]
@@ -45,44 +42,69 @@ def expected_salary_model(worker: DataFrame, title: DataFrame) -> ModelRun:
 
 
 def _predict(cells: DataFrame) -> DataFrame:
-    teaches = F.col("weight") > 0
+    """The ``expected_salary`` of each cell. One without training workers has no weight, but gets its effects."""
     year = F.nullif("joining_year", F.lit(_UNKNOWN_YEAR))
-    ranges = cells.where(teaches).agg(F.min("label"), F.max("label"), F.percentile(year, [0.01, 0.5, 0.99]))
-    lowest, highest, years = ranges.first()
+    lowest, highest, mean, years = cells.agg(
+        F.min("label"),
+        F.max("label"),
+        F.try_divide(_weighted_sum(F.col("label")), F.sum("weight")),
+        F.percentile(year, [0.01, 0.5, 0.99], F.col("weight")),
+    ).first()
     if lowest is None:
         return cells.select(*_CELL, F.lit(0.0).alias("expected_salary"))
 
     # A stray date such as the year 1 must neither tilt the fit nor be extrapolated to.
     earliest, typical, latest = years or (0.0, 0.0, 0.0)
-    joined = _clip(F.coalesce(year, F.lit(typical)), earliest, latest)
-    inputs = cells.withColumn("seniority", typical - joined)
-    model = _pipeline(cells.where(teaches)).fit(inputs.where(teaches))
-    expected_salary = F.exp(_clip(F.col("prediction"), lowest, highest))
-    return model.transform(inputs).select(*_CELL, expected_salary.alias("expected_salary"))
+    seniority = typical - _clip(F.coalesce(year, F.lit(typical)), earliest, latest)
+    centred = cells.withColumns({"seniority": seniority, "residual": F.coalesce("label", F.lit(mean)) - mean})
+    company = centred.agg(*(value.alias(name) for name, value in _moments().items()))
+    level, slope = company.select(*_line()).first()
+    company_line = level + slope * F.col("seniority")
+
+    fitted = centred.withColumns({"target": F.col("residual") - company_line, "by_title": F.lit(0.0)})
+    for _ in range(BACKFITTING_PASSES):
+        fitted = with_known_size(_backfit(fitted))
+    log_salary = mean + company_line + F.col("by_department") + F.col("by_title")
+    return fitted.select(*_CELL, F.exp(_clip(log_salary, lowest, highest)).alias("expected_salary"))
+
+
+def _backfit(cells: DataFrame) -> DataFrame:
+    """Fit the departments' levels to what the titles leave of the ``target``, and then the titles' lines."""
+    departments = with_group_aggregates(
+        cells,
+        ["department"],
+        unexplained=_weighted_sum(F.col("target") - F.col("by_title")),
+        staff=F.sum("weight"),
+    )
+    by_department = F.col("unexplained") / (F.col("staff") + LEVEL_PENALTY)
+    rest = departments.withColumns({"by_department": by_department, "residual": F.col("target") - by_department})
+    level, slope = _line()
+    by_title = (level + slope * F.col("seniority")).alias("by_title")
+    titles = with_group_aggregates(rest, ["title_label"], **_moments())
+    return titles.select(*_CELL, "weight", "seniority", "target", "by_department", by_title)
 
 
-def _clip(value: Column, low: float, high: float) -> Column:
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+def _moments() -> dict[str, Column]:
+    """The weighted sums from which a line of ``residual`` (y) on ``seniority`` (x) follows."""
+    x, y = F.col("seniority"), F.col("residual")
+    terms = {"n": F.lit(1.0), "x": x, "y": y, "xx": x * x, "xy": x * y}
+    return {name: _weighted_sum(term) for name, term in terms.items()}
 
 
-def _pipeline(training: DataFrame) -> Pipeline:
-    def indexer(factor: str) -> StringIndexerModel:
-        sizes = training.groupBy(factor).agg(F.sum("weight").alias("workers"))
-        levels = [row[factor] for row in sizes.orderBy(F.desc("workers"), factor).take(MAX_LEVELS)]
-        return StringIndexerModel.from_labels(levels, factor, f"{factor}_index", handleInvalid="keep")
-
-    indexes, flags = [f"{factor}_index" for factor in _FACTORS], ["department_flags", "title_flags"]
-    return Pipeline(
-        stages=[
-            *run_concurrently(training.sparkSession, indexer, _FACTORS),
-            OneHotEncoder(inputCols=indexes, outputCols=flags, dropLast=False),
-            Interaction(inputCols=["title_flags", "seniority"], outputCol="title_slopes"),
-            VectorAssembler(inputCols=[*flags, "seniority", "title_slopes"], outputCol="features"),
-            LinearRegression(
-                weightCol="weight", solver="normal", regParam=RIDGE_PENALTY, standardization=False
-            ),
-        ]
-    )
+def _line() -> tuple[Column, Column]:
+    """The level and the slope that solve the penalised normal equations of the ``_moments``."""
+    n, xx = F.col("n") + LEVEL_PENALTY, F.col("xx") + SLOPE_PENALTY
+    x, y, xy = F.col("x"), F.col("y"), F.col("xy")
+    determinant = n * xx - x * x
+    return (y * xx - xy * x) / determinant, (xy * n - y * x) / determinant
+
+
+def _weighted_sum(value: Column) -> Column:
+    return F.sum(F.col("weight") * value)
+
+
+def _clip(value: Column, low: float, high: float) -> Column:
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
 def _score(training: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from payloom.catalogue import equivalent_sql
 from payloom.plans.analysis import queries as analysis
 from payloom.plans.analysis.sketches import recipients_by_period
 from payloom.plans.models import queries as models
@@ -19,7 +20,7 @@ from payloom.plans.models.missing_title import missing_title_model
 from payloom.runtime.session import local_frame
 from payloom.sources.data_folder import open_tables
 from payloom.sources.store import Store
-from tests.support import bag, json_lines, run_sql
+from tests.support import add_file, bag, input_rows, json_lines, run_sql
 
 VALID_BONUSES = (
     "bonus WHERE strftime(try_cast(bonus_date AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = bonus_date "
@@ -101,7 +102,29 @@ def test_suggested_titles_beat_the_departments_commonest(spark, sample_dir, tmp_
     assert (held_out.worker_id % 5 == 0).all()
     accuracy = (held_out.known_title == held_out.predicted_title).mean()
     assert scores["MODEL_ACCURACY"] == pytest.approx(accuracy)
-    assert scores["MODEL_ACCURACY"] > 2 * scores["BASELINE_ACCURACY"] > 0.4
+    columns, rows = run_sql(sample_dir, equivalent_sql()["current_title_directory"])
+    staff = pd.DataFrame(rows, columns=columns)
+    titled = staff[staff.worker_id.isin([row[0] for row in input_rows(sample_dir, "title")])]
+    training, tested = titled[titled.worker_id % 5 != 0], titled[titled.worker_id % 5 == 0]
+    commonest = training.groupby("department").title.agg(lambda titles: titles.mode().min())
+    baseline = (tested.title == tested.department.map(commonest)).mean()
+    assert scores["BASELINE_ACCURACY"] == pytest.approx(baseline, abs=0.01)
+    assert accuracy > 2 * baseline > 0.4
+
+
+def test_any_number_of_departments_is_learnt_equally_well(spark, empty_dir):
+    def relative_error(departments):
+        department = f"id div 5 % {departments}"
+        worker = spark.range(20 * departments).selectExpr(
+            "id AS worker_id",
+            f"string({department}) AS department",
+            f"bigint((30000 + pmod(hash({department}), 90000)) * (1 + pmod(hash(id), 100) / 5000)) AS salary",
+            "'' AS joining_date",
+        )
+        held_out = expected_salary_model(worker, open_tables(spark, empty_dir).title).predictions.where("held_out")
+        return held_out.agg(F.median(F.abs("gap") / F.col("salary"))).first()[0]
+
+    assert relative_error(1000) < 1.2 * relative_error(250) < 0.02
 
 
 def test_suggested_titles_do_not_see_a_workers_own_titles(spark, awkward_dir, either_plan):
@@ -164,6 +187,14 @@ def test_the_forecast_beats_repeating_last_year(spark, sample_dir):
     assert errors.forecast_total < 0.8 * errors.last_year_total
 
 
+def test_even_the_oldest_payment_counts_in_the_forecast(spark, company_dir):
+    forecasts = []
+    for _ in range(2):
+        add_file(company_dir, "bonus", [(1, 500, "2015-03-25 00:00:00")])
+        forecasts.append(models.bonus_budget_forecast(spark, company_dir).where("department = 'Ops'").first())
+    assert forecasts[0].forecast_total < forecasts[1].forecast_total
+
+
 def test_the_forecast_shows_true_totals_and_does_not_see_the_future(spark, data_dir):
     tables = open_tables(spark, data_dir)
     full = models.bonus_budget_forecast(spark, data_dir).toPandas().set_index("department")
