@@ -5,8 +5,10 @@ import re
 import pytest
 
 from payloom.catalogue import named_queries
+from payloom.operators.skew import MAX_LISTED_IDS, find_hot_keys, rows_with_ids
+from payloom.runtime.scratch import materialize
 from payloom.runtime.session import temporary_settings
-from tests.support import physical_plan
+from tests.support import SPLIT_EVERYTHING, physical_plan
 
 
 def final_plan(spark, data_dir, name):
@@ -54,3 +56,32 @@ def test_the_ledger_shuffles_each_table_once(spark, company_dir):
 def test_a_bucketed_store_is_summed_and_joined_without_a_shuffle(spark, store, name):
     store.compact(buckets=4)
     assert "Exchange hashpartitioning(worker" not in final_plan(spark, store.location, name)
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "scans", "shuffles"),
+    [
+        ("bonus_ledger", "bonus", 1, 5),
+        ("change_outcomes", "worker_changes", 2, 7),
+        ("shared_salaries", "worker", 1, 2),
+        ("top_earners_by_department", "bonus", 0, 3),
+        ("employee_directory", "bonus", 1, 4),
+    ],
+)
+def test_plans_for_hot_keys_scan_and_shuffle_little(spark, awkward_dir, name, table, scans, shuffles):
+    with temporary_settings(spark, SPLIT_EVERYTHING):
+        plan = final_plan(spark, awkward_dir, name)
+    assert len(re.findall(rf"FileScan.*/{table}\.parquet", plan)) == scans
+    assert plan.count("+- Exchange hashpartitioning") <= shuffles
+    assert not re.search("Python|Cartesian|NestedLoop|Expand|ExistingRDD|SinglePartition", plan)
+
+
+def test_a_hot_key_is_found_however_well_it_compresses(spark):
+    assert find_hot_keys(materialize(spark.range(2_000_000).selectExpr("7 AS account")), ["account"])
+
+
+@pytest.mark.parametrize(("count", "pushed"), [(3, "In(id"), (MAX_LISTED_IDS + 1, "LessThanOrEqual(id,1000)")])
+def test_the_ids_of_a_batch_reach_the_scan(spark, count, pushed):
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        found = rows_with_ids(materialize(spark.range(5000)), spark.range(count))
+        assert found.count() == count and pushed in physical_plan(found)
