@@ -2,6 +2,7 @@
 
 Verdicts depend on the records' ``received_at`` alone, never on the order in which files are read. A join
 with watermarks would drop a hire that is read late; here it reopens the verdicts on that worker's bonuses.
+Only a hire that is a worker's first, or earlier than the first, can change one, so other batches read none.
 """
 
 from pyspark.sql import DataFrame, Observation
@@ -9,11 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from payloom.functions.dates import days, epoch_seconds
-from payloom.operators.skew import lookup_join
+from payloom.operators.skew import lookup_join, rows_with_ids
 from payloom.operators.unions import stack
 from payloom.plans.changes.mutations import remove_keys
 from payloom.plans.loading.cleaning import carried_ids
-from payloom.runtime.scratch import materialize
+from payloom.runtime.scratch import materialize, materialize_with_figures
 from payloom.schema import BONUS, WORKER
 from payloom.sources.store import Draft, Snapshot, Store
 from payloom.streaming.sink import start_stream
@@ -59,17 +60,21 @@ def _settle_batch(draft: Draft, arrivals: DataFrame) -> None:
     now = draft.progress[_CLOCK] = max(latest, draft.progress.get(_CLOCK, latest))
 
     is_hire = F.col("record_id").isNull()
-    new_hires = draft.stage(unstored.where(is_hire).groupBy(_KEY).agg(F.min("received_at").alias("hired_at")))
-    draft.add(_HIRES, new_hires)
-    open_cases = [
-        unstored.where(~is_hire),
-        draft.read(HELD),
-        *(_reopen(draft, name, new_hires.read().select(_KEY)) for name in (RELEASED, ORPHANS)),
-    ]
+    open_cases = [unstored.where(~is_hire), draft.read(HELD)]
+    concerned = materialize(stack([unstored, draft.read(HELD)]).select(_KEY).distinct())
+    known_hires = _first_hires(rows_with_ids(draft.read(_HIRES), concerned))
+    new_hires, found = materialize_with_figures(
+        _earlier_than_known(unstored.where(is_hire), known_hires), all=F.count("*"), moved=F.count("known_at")
+    )
+    if found.all:
+        draft.add(_HIRES, draft.stage(new_hires.drop("known_at").sortWithinPartitions(_KEY)))
+        open_cases.append(_reopen(draft, ORPHANS, new_hires.select(_KEY)))
+    if found.moved:
+        open_cases.append(_reopen(draft, RELEASED, new_hires.dropna(subset="known_at").select(_KEY)))
 
     is_orphan = F.col("status") == "orphan"
     is_overdue = epoch_seconds(F.col("received_at") + days(WAIT_DAYS)) < now
-    verdicts = _judge(stack(open_cases), draft.read(_HIRES))
+    verdicts = _judge(stack(open_cases), _first_hires(stack([known_hires, new_hires])))
     parts = draft.stage_split(verdicts, released=~is_orphan, overdue=is_overdue, held=~is_overdue)
     draft.add(RELEASED, parts["released"])
     draft.add(ORPHANS, parts["overdue"])
@@ -85,15 +90,24 @@ def _of_unstored_workers(arrivals: DataFrame, worker: DataFrame) -> tuple[DataFr
     return materialize(timed.where(F.col("is_stored").isNull()).drop("is_stored")), clock.get["latest"]
 
 
+def _first_hires(hires: DataFrame) -> DataFrame:
+    return hires.groupBy(_KEY).agg(F.min("hired_at").alias("hired_at"))
+
+
+def _earlier_than_known(records: DataFrame, known_hires: DataFrame) -> DataFrame:
+    """The hires that are now a worker's first, with the time that was ``known_at`` before, if any."""
+    arrived = _first_hires(records.withColumnRenamed("received_at", "hired_at"))
+    compared = arrived.join(known_hires.withColumnRenamed("hired_at", "known_at"), _KEY, "left")
+    return compared.where(F.col("known_at").isNull() | (F.col("hired_at") < F.col("known_at")))
+
+
 def _reopen(draft: Draft, name: str, hired: DataFrame) -> DataFrame:
     """Take the bonuses of the given workers out of a table."""
-    cases = lookup_join(draft.read(name), hired, [_KEY], "left_semi")
-    remove_keys(draft, name, hired)
-    return cases
+    cases = rows_with_ids(draft.read(name), hired)
+    return cases if remove_keys(draft, name, hired) else cases.limit(0)
 
 
-def _judge(bonuses: DataFrame, hires: DataFrame) -> DataFrame:
-    first_hires = hires.groupBy(_KEY).agg(F.min("hired_at").alias("hired_at"))
+def _judge(bonuses: DataFrame, first_hires: DataFrame) -> DataFrame:
     hired_at, received_at = F.col("hired_at"), F.col("received_at")
     is_in_time = hired_at <= received_at + days(WAIT_DAYS)
     status = F.when(hired_at <= received_at, "known").when(is_in_time, "waited").otherwise("orphan")

@@ -1,7 +1,8 @@
 """Keeping the Worker table and the department payroll current from changes that come late or twice.
 
 A late change can alter what later ones did. So the store keeps the Worker table as it was when the stream
-began, and the changes so far; each batch works out afresh the workers that it mentions, and no others.
+began, and the changes so far; each batch works out afresh the workers that it mentions, and no others. Their
+new rows are laid over Worker as a patch, so a batch writes no more than it brings.
 """
 
 from pyspark.sql import DataFrame
@@ -9,11 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from payloom.operators.sizes import with_known_size
-from payloom.operators.skew import lookup_join
+from payloom.operators.skew import rows_with_ids
 from payloom.operators.unions import stack
 from payloom.plans.changes.change_log import final_workers, runnable_changes
-from payloom.plans.changes.mutations import remove_keys
 from payloom.plans.reports.dashboard import department_payroll, with_mean_salary
+from payloom.runtime.scratch import materialize
 from payloom.schema import WORKER
 from payloom.sources.store import Draft, Snapshot, Store
 from payloom.streaming.sink import start_stream
@@ -22,6 +23,7 @@ RESULT = "DepartmentPayroll"
 
 _OPENING_WORKERS = "_OpeningWorkers"
 _CHANGES = "_StreamedChanges"
+_CHANGE_COLUMNS = [*WORKER.columns, "change_id", "changed_at", "kind"]
 _SUMS = ("worker_count", "total_salary")
 
 
@@ -29,27 +31,25 @@ def start(changes: DataFrame, store: Store, interval: str | None = None) -> Stre
     """Merge changes into Worker and keep DepartmentPayroll current. No other job may change Worker."""
     with store.edit() as draft:
         if RESULT not in draft:
+            draft.ensure(_CHANGES, changes.select(_CHANGE_COLUMNS).schema)
             draft.put(_OPENING_WORKERS, draft.files(WORKER.name))
             draft.put(RESULT, draft.stage(with_mean_salary(department_payroll(draft.worker))))
     return start_stream(runnable_changes(changes), store, "department_payroll", _merge_batch, interval)
 
 
 def _merge_batch(draft: Draft, changes: DataFrame) -> None:
-    arrived = draft.stage(changes)
-    draft.add(_CHANGES, arrived)
-    mentioned = with_known_size(arrived.read().select("worker_id").distinct())
-    before = draft.worker.join(mentioned, "worker_id", "left_semi")
-    after = draft.stage(
-        final_workers(
-            draft.read(_OPENING_WORKERS).join(mentioned, "worker_id", "left_semi"),
-            lookup_join(draft.read(_CHANGES), mentioned, ["worker_id"], "left_semi"),
-        )
+    arrived = draft.stage(changes.select(_CHANGE_COLUMNS).sortWithinPartitions("worker_id"))
+    mentioned = materialize(arrived.read().select("worker_id").distinct())
+    opening, history = (
+        with_known_size(rows_with_ids(draft.read(name), mentioned)) for name in (_OPENING_WORKERS, _CHANGES)
     )
-    remove_keys(draft, WORKER.name, mentioned)
-    draft.add(WORKER.name, after)
+    before = final_workers(opening, history) if draft.files(_CHANGES).paths else opening
+    after = materialize(final_workers(opening, stack([history, arrived.read()])))
+    draft.add(_CHANGES, arrived)
+    draft.patch(WORKER.name, mentioned, after)
 
     withdrawn = department_payroll(before).withColumns({name: -F.col(name) for name in _SUMS})
-    entries = stack([draft.read(RESULT), withdrawn, department_payroll(after.read())])
+    entries = stack([draft.read(RESULT), withdrawn, department_payroll(after)])
     payroll = entries.groupBy("department").agg(*(F.sum(name).alias(name) for name in _SUMS))
     draft.put(RESULT, draft.stage(with_mean_salary(payroll.where(F.col("worker_count") > 0))))
 

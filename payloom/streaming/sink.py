@@ -1,6 +1,7 @@
 """Writing a stream into a store, one published version per micro-batch."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -8,11 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from payloom.operators.sizes import shuffle_partitions
 from payloom.runtime.filesystem import FileSystem
 from payloom.runtime.scratch import scratch_scope
-from payloom.sources.store import Draft, Store, StoreError
+from payloom.sources.patches import latest_patches
+from payloom.sources.store import Draft, FileSet, Store, StoreError
 
 # Every batch adds a folder to the tables that it appends to. At these intervals the small ones are merged.
 BATCHES_PER_MERGE = 32
 SMALL_FOLDER_BYTES = 128 << 20
+# Patches are folded into their table once they reach this share of its size.
+FOLD_FROM_SHARE = 0.25
 
 SMALL_STATE_PARTITIONS = 8
 
@@ -56,11 +60,26 @@ def small_state_settings(rows: DataFrame) -> dict[str, str]:
 
 
 def _merge_small_folders(draft: Draft) -> None:
-    """Rewrite each table's recent small folders as one, so that their number grows with data, not time."""
+    """Rewrite each table's recent small folders as one, so that their number grows with data, not time.
+
+    The rows are sorted by their first column, the id, so that a batch which looks for a few can skip the rest.
+    """
     filesystem = FileSystem(draft.spark, draft.location)
     for name, files in list(draft.tables.items()):
         recent = [path for path in files.paths[-2 * BATCHES_PER_MERGE :] if path.startswith(draft.location)]
         small = [path for path in recent if filesystem.size(path) < SMALL_FOLDER_BYTES]
-        if len(small) > 1:
-            kept = files.with_paths([path for path in files.paths if path not in small])
-            draft.put(name, kept + draft.stage(files.with_paths(small).read().hint("rebalance")))
+        if files.patches:
+            draft.put(name, _with_fewer_patches(draft, files))
+        elif len(small) > 1:
+            kept, rows = [path for path in files.paths if path not in small], files.with_paths(small).read()
+            draft.put(name, files.with_paths(kept) + draft.stage(rows.orderBy(rows[0])))
+
+
+def _with_fewer_patches(draft: Draft, files: FileSet) -> FileSet:
+    """Merge the patches into one, or into the table if they are large enough to pay for rewriting it."""
+    table_bytes, patch_bytes = (
+        sum(FileSystem(draft.spark, path).size(path) for path in paths) for paths in (files.paths, files.patches)
+    )
+    if patch_bytes >= FOLD_FROM_SHARE * table_bytes:
+        return draft.stage(files.read()).with_schema(files.schema)
+    return replace(files, patches=draft.stage(latest_patches(files.read(), files.patches)).paths)

@@ -11,20 +11,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from payloom.functions.money import or_zero
 from payloom.operators.groups import top_per_group
-from payloom.operators.sizes import is_small
 from payloom.operators.skew import lookup_join
 from payloom.plans.reports.earnings import bonus_totals
 from payloom.runtime.scratch import materialize_with_figures
 from payloom.runtime.session import not_yet_chosen, temporary_settings
 from payloom.sources.store import Draft, Snapshot, Store
-from payloom.streaming.sink import small_state_settings, start_stream
+from payloom.streaming.sink import start_stream
 
 RESULT = "TopEarners"
 
 _TOTALS = "_BonusTotals"
 _MAX_TOTALS_FOLDERS = 32
 
-# The state has a row per worker, so it is kept off the executor heap and saved as changes only.
+# The state has a row per id that was ever paid, so it is kept off the heap and saved as changes only.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -40,10 +39,7 @@ def start(bonus: DataFrame, store: Store, interval: str | None = None) -> Stream
             draft.ensure(_TOTALS, "worker_id long, total_bonus long, bonus_count long")
             unpaid = draft.worker.withColumn("total_bonus", F.lit(0).cast("long"))
             draft.put(RESULT, draft.stage(_leaders(_with_earnings(unpaid))))
-    settings = not_yet_chosen(store.spark, _STATE_SETTINGS)
-    if is_small(draft.worker):
-        settings |= small_state_settings(bonus)
-    with temporary_settings(store.spark, settings):
+    with temporary_settings(store.spark, not_yet_chosen(store.spark, _STATE_SETTINGS)):
         return start_stream(bonus_totals(bonus), store, "top_earners", _update_leaders, interval, "update")
 
 

@@ -7,10 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from payloom.catalogue import named_queries, equivalent_sql
+from payloom.plans.changes.statements import execute
 from payloom.runtime.session import temporary_settings
 from payloom.schema import INPUT_SCHEMAS
 from payloom.sources.data_folder import stream_input
-from payloom.sources.store import Store, StoreError
+from payloom.sources.store import FileSet, Store, StoreError
 from payloom.streaming import awaiting_hires, queries, sink
 from tests import awkward_data, brute_force
 from tests.awkward_data import START
@@ -35,7 +36,7 @@ def interrupted_runs(spark, tmp_path_factory):
         data_dir = write_inputs(folders[name] / "data", {"worker": inputs["worker"]})
         store = Store(spark, str(folders[name] / "store"))
         for part in range(3):
-            for source in INPUT_SCHEMAS.keys() - {"worker", "sql_requests"}:
+            for source in INPUT_SCHEMAS.keys() - {"worker", "sql_requests", "sql_changes"}:
                 add_file(data_dir, source, inputs[source][part::3])
             for moment in ("before", "after") if part == 1 else ():
                 crashes[store.location] = moment
@@ -95,12 +96,45 @@ def test_a_stream_refuses_to_resume_without_its_checkpoint(spark, company_dir, s
         queries.stream_weekly_bonus(spark, company_dir, store.location)
 
 
-@pytest.mark.parametrize("job", [queries.stream_weekly_bonus, queries.stream_top_earners])
-def test_a_small_state_stays_in_few_partitions_on_a_wide_session(spark, company_dir, tmp_path, job):
-    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+@pytest.mark.parametrize(
+    ("job", "partitions"),
+    [(queries.stream_weekly_bonus, sink.SMALL_STATE_PARTITIONS), (queries.stream_top_earners, 20)],
+)
+def test_only_a_state_of_bounded_size_stays_in_few_partitions(spark, company_dir, tmp_path, job, partitions):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "20"}):
         job(spark, company_dir, str(tmp_path / "store"))
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
-    assert len(list(tmp_path.glob("store/streams/*/state/0/[0-9]*"))) == sink.SMALL_STATE_PARTITIONS
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "20"
+    assert len(list(tmp_path.glob("store/streams/*/state/0/[0-9]*"))) == partitions
+
+
+@pytest.mark.parametrize(("fold_from", "patches_left"), [(0, 0), (1000, 1)])
+def test_a_batch_patches_worker_instead_of_rewriting_it(spark, company_dir, store, monkeypatch, fold_from, patches_left):
+    monkeypatch.setattr(sink, "BATCHES_PER_MERGE", 3)
+    monkeypatch.setattr(sink, "FOLD_FROM_SHARE", fold_from)
+    paths = store.snapshot().files("Worker").paths
+    for number, (kind, worker_id) in enumerate([("update", 1), ("delete", 2), ("update", 1)]):
+        assert store.snapshot().files("Worker").paths == paths
+        add_file(company_dir, "worker_changes", [(number, START, kind, worker_id, *[None] * 3, number, None, None)])
+        queries.stream_department_payroll(spark, company_dir, store.location)
+        assert bag(store.snapshot().worker) == bag(row[:6] for row in brute_force.replay(company_dir)[1])
+    assert len(store.snapshot().files("Worker").patches) == patches_left
+    assert execute(store, "UPDATE Worker SET salary = salary + 1") == 3
+    assert bag(store.snapshot().worker.select("worker_id", "salary")) == bag([(1, 3), (3, 201), (4, 1)])
+
+
+def test_a_batch_without_an_earlier_hire_reads_no_verdicts(spark, company_dir, store, monkeypatch):
+    def deliver(number):
+        add_file(company_dir, "worker_raw", [(number, 1, START + timedelta(number), "50", *[None] * 5)])
+        add_file(company_dir, "bonus_raw", [(number, 1, START + timedelta(number), "50", "10", "")])
+        sources = (stream_input(spark, company_dir, name) for name in ("bonus_raw", "worker_raw"))
+        awaiting_hires.start(*sources, store).awaitTermination()
+
+    deliver(0)
+    read, plain_read = [], FileSet.read
+    monkeypatch.setattr(FileSet, "read", lambda files: read.extend(files.paths) or plain_read(files))
+    deliver(1)
+    assert read and not set(read) & set(store.snapshot().files(awaiting_hires.RELEASED).paths)
+    assert bag(awaiting_hires.result(store.snapshot())) == bag((number, 50, "known", START) for number in (0, 1))
 
 
 def test_the_small_folders_of_many_batches_are_merged(spark, company_dir, tmp_path, monkeypatch):
