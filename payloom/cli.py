@@ -31,9 +31,9 @@ _PARAMETER_HELP = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit code: 0, or 1 if it was refused or failed."""
-    options = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Callable[..., DataFrame]] | None = None) -> int:
+    """Run one of the jobs, by default the pay jobs, and return the exit code: 0, or 1 if it was refused or failed."""
+    options = vars(_parser(jobs or public_functions(commands) | named_queries()).parse_args(argv))
     command, result_dir = options.pop("command"), options.pop("result")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("payloom").setLevel(logging.INFO)
@@ -59,10 +59,10 @@ def _deliver(rows: DataFrame, result_dir: str | None) -> int:
     return row_count
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="payloom", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in (public_functions(commands) | named_queries()).items():
+    for name, function in jobs.items():
         description = inspect.getdoc(function)
         command = subparsers.add_parser(
             name,
@@ -89,7 +89,7 @@ def _add_arguments(parser: argparse.ArgumentParser, function: Callable[..., Data
         elif isinstance(default, tuple):
             parser.add_argument(flag, nargs="*", type=_json_or_text, default=default, help=meaning)
         else:
-            kind = int if isinstance(default, int) else str
+            kind = type(default) if isinstance(default, int | float) else str
             parser.add_argument(flag, type=kind, default=default, help=meaning or "default: %(default)s")
 
 

@@ -43,10 +43,6 @@ def without_prefix(text: Column, prefix: str) -> Column:
     return F.when(text.startswith(prefix), F.substr(text, F.lit(len(prefix) + 1))).otherwise(text)
 
 
-def without_suffix(text: Column, suffix: str) -> Column:
-    return F.when(text.endswith(suffix), F.left(text, F.length(text) - len(suffix))).otherwise(text)
-
-
 def with_line_feeds(text: Column) -> Column:
     """The text with a line feed for each line break, be that CR LF or a lone CR."""
     return F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))

@@ -17,7 +17,7 @@ from payloom.operators.unions import stack
 from payloom.plans.loading.cleaning import carried_ids, cleaned, has_key
 from payloom.runtime.session import local_frame
 from payloom.schema import BONUS, CHILD_TABLES, PAY_TABLES, TITLE, WORKER, Table
-from payloom.sources.store import Draft, Store
+from payloom.sources.store import Draft, Snapshot, Store
 
 JOURNAL = "_Deliveries"
 
@@ -47,7 +47,7 @@ def append_deliveries(store: Store, records: dict[Table, DataFrame]) -> DataFram
     Rows and verdicts are published together, so a run that was stopped can simply be started again. A
     verdict is final: send a corrected delivery under a new number.
     """
-    tallies = with_known_size(_tallies(records))
+    tallies = with_known_size(_tallies(_from_first_unjudged(store.snapshot(), records)))
     while True:
         with store.edit() as draft:
             draft.ensure_pay_tables()
@@ -60,6 +60,15 @@ def append_deliveries(store: Store, records: dict[Table, DataFrame]) -> DataFram
             return draft.read(JOURNAL)
 
 
+def _from_first_unjudged(tables: Snapshot, records: dict[Table, DataFrame]) -> dict[Table, DataFrame]:
+    """Pass over the deliveries of earlier runs by their numbers alone, so that they are not parsed again."""
+    if JOURNAL not in tables:
+        return records
+    numbers = stack(rows.select("delivery_no") for rows in records.values()).distinct()
+    (first,) = numbers.join(tables.read(JOURNAL), "delivery_no", "left_anti").agg(F.min("delivery_no")).first()
+    return {table: rows.where(F.col("delivery_no") >= F.lit(first)) for table, rows in records.items()}
+
+
 def _tallies(records: dict[Table, DataFrame]) -> DataFrame:
     """Per delivery: its keyed records for each table, and whether any of them is malformed."""
     flags = stack(

@@ -199,7 +199,8 @@ def sql_changes(data_dir):
                 affected[number] = _affected_rows(database, (text or "").strip(), params or ())
             except sqlite3.Error:
                 affected[number] = None
-        return affected, {table.name: database.execute(f"SELECT * FROM {table.name}").fetchall() for table in PAY_TABLES}
+        names = [table.name for table in PAY_TABLES]
+        return affected, {name: database.execute(f"SELECT * FROM {name}").fetchall() for name in names}
 
 
 def _affected_rows(database, text, params):

@@ -97,7 +97,8 @@ def test_a_query_runs_once_and_keeps_its_order_and_types(spark, company_dir, tmp
 def test_each_presets_sql_gives_its_report(spark, request, tmp_path, folder):
     data_dir = request.getfixturevalue(folder)
     listed = queries.preset_catalogue(spark, data_dir, str(tmp_path)).collect()
-    assert [json.loads(line)["sql_text"] for line in json_lines(tmp_path / "catalogue")] == [row.sql_text for row in listed]
+    delivered = [json.loads(line)["sql_text"] for line in json_lines(tmp_path / "catalogue")]
+    assert delivered == [row.sql_text for row in listed]
     assert len({row.title for row in listed}) == len({row.description for row in listed}) == 6
     for preset in listed:
         columns, rows = run_sql(data_dir, equivalent_sql()[preset.report])

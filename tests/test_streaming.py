@@ -108,7 +108,7 @@ def test_only_a_state_of_bounded_size_stays_in_few_partitions(spark, company_dir
 
 
 @pytest.mark.parametrize(("fold_from", "patches_left"), [(0, 0), (1000, 1)])
-def test_a_batch_patches_worker_instead_of_rewriting_it(spark, company_dir, store, monkeypatch, fold_from, patches_left):
+def test_a_batch_patches_worker_without_a_rewrite(spark, company_dir, store, monkeypatch, fold_from, patches_left):
     monkeypatch.setattr(sink, "BATCHES_PER_MERGE", 3)
     monkeypatch.setattr(sink, "FOLD_FROM_SHARE", fold_from)
     paths = store.snapshot().files("Worker").paths
