@@ -29,10 +29,10 @@ _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _CHARACTERS_AT_ONCE = 1 << 20
 _EXAMPLES_PER_TASK = 1000
 
-# An n-gram is used if its G statistic and log-count ratio reach these; the very best always are.
+# An n-gram is used if its G statistic and log-count ratio reach these.
 _MIN_EVIDENCE = 20.0
 _MIN_RATIO = 1.0
-_ALWAYS_USED = 128
+_FEWEST_FEATURES = 128
 
 # A feature is the root of the n-gram's count per thousand characters in the window where it is commonest, so
 # that a long clean text cannot drown a toxic passage. Padding tempers the density of very short texts.
@@ -69,7 +69,7 @@ class NgramFeatures:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A trained classifier. Its size is bounded by the ``max_features`` that it was trained with."""
+    """A trained classifier. It has at most one feature per hash bucket, whatever the corpus."""
 
     features: NgramFeatures
     weights: np.ndarray
@@ -81,11 +81,7 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 50_000,
-    max_features: int = 32_768,
-    penalty: float = 20.0,
+    documents: DataFrame, labels: DataFrame, max_examples: int = 50_000, penalty: float = 20.0
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
@@ -104,7 +100,7 @@ def train_toxicity_model(
         toxic=F.count_if(F.col("label") == 1),
     )
     examples = examples.coalesce(1 + total // _EXAMPLES_PER_TASK)
-    features = _telling_ngrams(examples, toxic, total - toxic, max_features)
+    features = _telling_ngrams(examples, toxic, total - toxic)
     if not len(features.buckets):
         return ToxicityModel(features, np.zeros(0), math.log((toxic + 0.1) / (total - toxic + 0.9)))
 
@@ -144,8 +140,8 @@ def ngram_buckets(text: str) -> Iterator[tuple[int, np.ndarray]]:
         yield start, hashes[SHORTEST_NGRAM:] >> (32 - BUCKET_BITS)
 
 
-def _telling_ngrams(examples: DataFrame, toxic: int, clean: int, max_features: int) -> NgramFeatures:
-    """The n-grams whose presence depends most clearly on the label."""
+def _telling_ngrams(examples: DataFrame, toxic: int, clean: int) -> NgramFeatures:
+    """All n-grams whose presence depends clearly on the label, or else the few that come closest."""
     if not toxic or not clean:
         return NgramFeatures(np.zeros(0, int), np.zeros(0))
     partial_counts = map_batches(examples, _count_ngrams, "bucket int, clean int, toxic int")
@@ -155,11 +151,11 @@ def _telling_ngrams(examples: DataFrame, toxic: int, clean: int, max_features: i
     ratio = F.log((F.col("toxic") / toxic + smoothing) / (F.col("clean") / clean + smoothing))
     pooled = _log_likelihood(F.col("toxic") + F.col("clean"), toxic + clean)
     evidence = 2 * (_log_likelihood(F.col("toxic"), toxic) + _log_likelihood(F.col("clean"), clean) - pooled)
-    rated = counts.select("bucket", ratio.alias("ratio"), evidence.alias("evidence"))
-    ranked = rated.where(F.abs("ratio") >= _MIN_RATIO).orderBy(F.desc("evidence"), "bucket")
-    buckets, ratios, strengths = (column.to_numpy() for column in ranked.limit(max_features).toArrow().columns)
-    used = max(_ALWAYS_USED, np.count_nonzero(strengths >= _MIN_EVIDENCE))
-    return NgramFeatures(buckets[:used], ratios[:used])
+    leaning = counts.where(F.abs(ratio) >= _MIN_RATIO)
+    chosen = leaning.where(evidence >= _MIN_EVIDENCE).select("bucket", ratio).toArrow()
+    if len(chosen) < _FEWEST_FEATURES:
+        chosen = leaning.orderBy(evidence.desc(), "bucket").limit(_FEWEST_FEATURES).select("bucket", ratio).toArrow()
+    return NgramFeatures(*(column.to_numpy() for column in chosen.sort_by("bucket").columns))
 
 
 def _log_likelihood(hits: Column, trials: int) -> Column:
