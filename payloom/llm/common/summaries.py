@@ -35,10 +35,15 @@ class Summary:
         return replace(self, table=table)
 
 
-def summarize(rows: DataFrame, keys: list[str], having: Column | None = None, **figures: Column) -> Summary:
-    """Aggregate rows by non-null keys, and keep the groups for which ``having`` holds."""
+def summarize(
+    rows: DataFrame, keys: list[str], having: Column | None = None, weight: str | None = None, **figures: Column
+) -> Summary:
+    """Aggregate rows by non-null keys, and keep the groups for which ``having`` holds.
+
+    If the rows are aggregates already, ``weight`` names the column that says how many rows each stands for.
+    """
     named = (value.alias(name) for name, value in figures.items())
-    groups = rows.groupBy(keys).agg(F.count("*").alias(ROWS), *named)
+    groups = rows.groupBy(keys).agg((F.sum(weight) if weight else F.count("*")).alias(ROWS), *named)
     table, written = materialize_with_figures(
         groups if having is None else groups.where(having), groups=F.count("*"), largest=F.max(ROWS)
     )

@@ -11,7 +11,7 @@ from payloom.llm.licenses.scan import scan_licenses
 from payloom.llm.licenses.training import train_license_model
 from payloom.llm.line_templates import drop_template_lines
 from payloom.llm.mixing import mix_sources
-from payloom.llm.packing.islands import pack_pieces
+from payloom.llm.packing.islands import assemble_sequences, pack_pieces
 from payloom.llm.packing.pieces import token_pieces
 from payloom.llm.simhash.dedup import simhash_groups
 from payloom.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
@@ -51,6 +51,15 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
+def training_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents packed into sequences of at most 4096 token ids, which are little-endian 32-bit integers.
+
+    Columns: sequence_id, ids, length, documents.
+    """
+    pieces = document_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return assemble_sequences(pack_pieces(pieces, SEQUENCE_TOKENS))
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str, min_cosine: float = 0.95) -> DataFrame:
     """Group the embeddings that point in nearly the same direction, and mark one of each group to keep.
 
@@ -75,6 +84,14 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_template_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as one text that parses back to its turns, with a loss mask on the assistant's words.
+
+    Columns: conv_id, n_turns, text, segments.
+    """
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest what a reader gets back from each text and from its loss mask.
 
