@@ -15,7 +15,8 @@ from payloom.llm.mixing import mix_sources
 from payloom.llm.packing.islands import pack_pieces
 from payloom.llm.simhash.dedup import drop_near_duplicates
 from payloom.llm.toxicity import drop_toxic
-from payloom.runtime.scratch import materialize
+from payloom.runtime.filesystem import FileSystem, literal_glob
+from payloom.runtime.scratch import new_location, scratch_scope
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +49,9 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of each copy, with the checksum of its ids and its place in a sequence of 4096 tokens."""
-    return pack_pieces(queries.document_pieces(docs).drop("ids"), queries.SEQUENCE_TOKENS)
+    """A row per piece of each copy, with its token ``ids`` and its place in a sequence of 4096 tokens."""
+    packed = pack_pieces(queries.document_pieces(docs), queries.SEQUENCE_TOKENS)
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 
 STAGES = [
@@ -61,9 +63,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read by the next."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, and return the last one's result.
+
+    Each result is written as Parquet to ``output_dir/<stage>``, by default in the shared folder, and read by
+    the next stage. A run that is given the folder of a stopped one goes on after its last complete stage;
+    it never overwrites, so a stage's half-written folder must be taken away first.
+    """
+    output_dir = output_dir or new_location(spark, "corpus")
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = f"{output_dir}/{name}"
+        if not FileSystem(spark, folder).exists(f"{folder}/_SUCCESS"):
+            with scratch_scope():
+                stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(literal_glob(folder))
     return docs
