@@ -50,11 +50,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir):
 
     assert set(mixed) < set(unique) and len(mixed) > len(set(mixed))
 
-    assert bag(row[:4] for row in packed) == bag(piece[:4] for piece in plain_pieces(mixed, 4096))
+    assert bag((*row[:4], row.ids) for row in packed) == bag(plain_pieces(mixed, 4096))
     assert sequence_count(packed, 4096) <= 1.02 * sum(row.length for row in packed) / 4096 + 1
 
 
-def test_no_documents_pass_through_every_stage(spark, corpus_dir, tmp_path):
+def test_no_documents_pass_through_every_stage_and_none_runs_twice(spark, corpus_dir, tmp_path, monkeypatch):
     for name in ("documents", "labels"):
         read_table(spark, corpus_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect() == []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect() == []
