@@ -3,7 +3,8 @@
 Equal vectors are collapsed into one *node* first. Only node numbers take part in the join on filters. The
 lowest node of a shared filter is its *pivot*, and the filters of one pivot are merged, because near copies
 share dozens of filters but few pivots. The nodes of a pivot are compared in tiles. A pair is counted under
-the lowest pivot that it shares, so it is counted once without ever becoming a row.
+the lowest pivot that it shares, so it is counted once without ever becoming a row. The core of a crowd that
+would fill several tiles is counted by ``cliques`` instead.
 """
 
 from collections.abc import Callable, Iterator
@@ -20,11 +21,14 @@ from payloom.llm.common.components import stars, with_components
 from payloom.llm.common.summaries import ROWS, Summary, summarize
 from payloom.llm.common.tiles import tiles_within
 from payloom.llm.vectors.cap_filters import ProductCode, product_codes
+from payloom.llm.vectors.cliques import clique_links, tiles_around_cliques, with_cliques
 from payloom.llm.vectors.geometry import as_matrix, by_dimension, directions_and_norms, has_direction
 from payloom.runtime.scratch import materialize
 from payloom.runtime.tasks import Batches, Columns, map_batches
 
 _CONTENT = ["hash_low", "hash_high"]
+_FOUND = "node long, links long, root long"
+_NO_CLIQUE = -1
 _VECTORS_AT_ONCE = 1024
 _PIVOTS_AT_ONCE = 1024
 
@@ -58,22 +62,38 @@ def embedding_groups(
     codes = partial(
         product_codes, vectors=distinct.groups, cosine=min_cosine, miss_probability=miss_probability, seed=seed
     )
-    tiles = tiles_within(materialize(_members_by_pivot(distinct.table, codes)), "pivot", tile_rows)
-    found = map_batches(tiles, partial(_verify_batches, min_cosine), "node long, links long, root long")
+    found = _verified_links(materialize(_with_pivots(distinct.table, codes)), min_cosine, tile_rows)
     linked = _with_groups(distinct, materialize(found)).join(usable).select("vec_id", "n_links", "component_id")
     alone = rows.where(~has_direction("embedding")).select("vec_id", F.lit(0), "vec_id")
     return linked.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def _members_by_pivot(nodes: DataFrame, codes: Callable[[int], list[ProductCode]]) -> DataFrame:
+def _with_pivots(nodes: DataFrame, codes: Callable[[int], list[ProductCode]]) -> DataFrame:
+    """The nodes that share a filter with another, with their ascending ``pivots``; the first is their ``home``."""
     schema = "node long, dimension int, code int, direction long"
     decoded = map_batches(nodes.select("node", "embedding"), partial(_decode_batches, codes), schema)
     passes = materialize(decoded.select("node", F.xxhash64("dimension", "code", "direction").alias("filter")))
     shared = summarize(passes, ["filter"], having=F.col(ROWS) > 1, pivot=F.min("node"))
     pivots = shared.join(passes).groupBy("node").agg(F.sort_array(F.collect_set("pivot")).alias("pivots"))
-    members = nodes.join(pivots, "node").select("*", F.posexplode("pivots").alias("rank", "pivot"))
+    placed = nodes.join(pivots, "node").select("node", F.col(ROWS).alias("copies"), "embedding", "pivots")
+    return placed.withColumns({"home": F.col("pivots")[0], "clique": F.lit(None).cast("long")})
+
+
+def _verified_links(nodes: DataFrame, min_cosine: float, tile_rows: int) -> DataFrame:
+    """Rows of a ``node``, some of its ``links`` as a count, and a ``root`` that it reaches by these."""
+    verify = partial(map_batches, function=partial(_verify_batches, min_cosine), schema=_FOUND)
+    crowds = summarize(nodes, ["home"], having=F.col(ROWS) > tile_rows)
+    if not crowds.groups:
+        return verify(tiles_within(_members(nodes), "pivot", tile_rows))
+    nodes = materialize(with_cliques(nodes, crowds, min_cosine))
+    return verify(tiles_around_cliques(_members(nodes), tile_rows)).union(clique_links(nodes))
+
+
+def _members(nodes: DataFrame) -> DataFrame:
+    """Each node as a ``member`` under each ``pivot`` that it has."""
+    members = nodes.select("*", F.posexplode("pivots").alias("rank", "pivot"))
     lower_pivots = F.slice("pivots", 1, F.col("rank")).alias("lower_pivots")
-    member = F.struct("node", F.col(ROWS).alias("copies"), "embedding", lower_pivots)
+    member = F.struct("node", "copies", "clique", "embedding", lower_pivots)
     # The dimension keeps vectors of different lengths apart even if the hashes of their filters collide.
     return members.select(F.struct("pivot", F.size("embedding")).alias("pivot"), member.alias("member"))
 
@@ -107,16 +127,18 @@ class _Side:
 
     nodes: np.ndarray
     copies: np.ndarray
+    cliques: np.ndarray
     units: np.ndarray
     lower_pivots: np.ndarray
     holders: np.ndarray
 
     @classmethod
     def of(cls, members: pa.StructArray) -> "_Side":
-        nodes, copies, vectors, pivots = members.flatten()
+        nodes, copies, cliques, vectors, pivots = members.flatten()
         units, _ = directions_and_norms(as_matrix(vectors))
         holders = np.repeat(np.arange(len(members)), pc.list_value_length(pivots).to_numpy())
-        return cls(nodes.to_numpy(), copies.to_numpy(), units, pivots.flatten().to_numpy(), holders)
+        numbers = (column.to_numpy() for column in (nodes, copies, cliques.fill_null(_NO_CLIQUE)))
+        return cls(*numbers, units, pivots.flatten().to_numpy(), holders)
 
     def holding(self, pivots: np.ndarray) -> np.ndarray:
         """A matrix of members by the given ascending pivots, with 1 where the member has the pivot."""
@@ -141,6 +163,7 @@ def _verify_batches(min_cosine: float, batches: Batches) -> Iterator[Columns]:
 def _verify(left: _Side, right: _Side, min_cosine: float) -> np.ndarray:
     """Three rows: the nodes linked in this tile, the rows each is linked to, and the lowest node it reaches."""
     linked = left.units @ right.units.T >= min_cosine
+    linked &= (left.cliques[:, None] != right.cliques) | (right.cliques == _NO_CLIQUE)
     if left is right:
         linked = np.triu(linked, 1)
     if not linked.any():
