@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from payloom.functions.evaluation import once
 from payloom.llm.common.rows import DOCUMENT_KEYS, carried, document_keys, unwrapped, wrapped
-from payloom.llm.common.summaries import ROWS, summarize
+from payloom.llm.common.summaries import ROWS, Summary, summarize
 from payloom.operators.sizes import on_all_cores
 from payloom.runtime.scratch import materialize
 
@@ -78,21 +78,23 @@ def recurring_lines(documents: DataFrame, tree: TemplateTree = TemplateTree()) -
     ``documents`` with it, and whether the line is ``in_first_text`` of these.
     """
     lines = materialize(_lines_of_busy_leaves(documents, tree))
-    texts = F.count_distinct("text_hash")
-    shapes = summarize(lines, ["leaf", "shape"], documents=texts)
-    parsed = materialize(shapes.with_table(_templates(shapes.table, tree)).join(lines).drop("leaf", "shape"))
-    recurring = summarize(
-        parsed,
-        ["template"],
-        having=F.col("documents") >= tree.min_documents,
-        documents=texts,
-        first_text=F.min(F.struct("doc_id", "text_hash"))["text_hash"],
-    )
+    shapes = _count_texts(lines, "shape_id")
+    counted = lines.select("shape_id", "leaf", "shape").distinct().join(shapes.table, "shape_id")
+    templates = materialize(_templates(materialize(counted), tree))
+    parsed = materialize(shapes.with_table(templates).join(lines.drop("leaf", "shape")))
+    recurring = _count_texts(parsed, "template_id", having=F.col("documents") >= tree.min_documents)
     in_first_text = (F.col("text_hash") == F.col("first_text")).alias("in_first_text")
     columns = "doc_id", *DOCUMENT_KEYS, "line_no", "template", "documents", in_first_text
     return recurring.join(parsed).select(*columns)
 
 
+def _count_texts(lines: DataFrame, key: str, having: Column | None = None) -> Summary:
+    """Per key: the number of different ``documents`` with such a line, and the hash of the ``first_text``."""
+    texts = lines.groupBy(key, "text_hash").agg(F.count("*").alias("lines"), F.min("doc_id").alias("doc_id"))
+    first_text = F.min(F.struct("doc_id", "text_hash"))["text_hash"]
+    return summarize(texts, [key], having, weight="lines", documents=F.count("*"), first_text=first_text)
+
+
 def _masked(line: Column) -> Column:
     return F.regexp_replace(line, _VARIABLE_TOKEN, WILDCARD)
 
@@ -117,19 +119,18 @@ def _lines_of_busy_leaves(documents: DataFrame, tree: TemplateTree) -> DataFrame
         crowd = busy.join(lines)
     # A line of nothing but fields, such as a row of figures, is compared as it stands.
     shape = F.when(_masked(line).rlike(r"\p{L}"), _masked(line)).otherwise(line)
-    return crowd.withColumn("shape", shape).drop("line")
+    return crowd.withColumn("shape", once(shape)).withColumn("shape_id", F.xxhash64("leaf", "shape")).drop("line")
 
 
 def _templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``template`` of each distinct shape that shares enough tokens with others in its leaf."""
-    named = shapes.withColumn("shape_id", F.xxhash64("leaf", "shape"))
-    tokens = named.select("*", F.posexplode(F.split("shape", " ")).alias("position", "token"))
+    tokens = shapes.select("*", F.posexplode(F.split("shape", " ")).alias("position", "token"))
     cell = F.xxhash64("leaf", "position", "token").alias("cell")
     cells = tokens.select("shape_id", "position", "documents", cell)
     is_common = F.col("support") >= tree.min_documents
     common = summarize(cells, ["cell"], having=is_common, support=F.sum("documents"))
     votes = F.sort_array(F.collect_list(F.struct("position", "support"))).alias("votes")
-    voted = named.join(common.join(cells).groupBy("shape_id").agg(votes), "shape_id")
+    voted = shapes.join(common.join(cells).groupBy("shape_id").agg(votes), "shape_id")
 
     count = _token_count(F.col("shape"))
     further = F.greatest(count - tree.leading_tokens, F.lit(0))
@@ -141,7 +142,8 @@ def _templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
         .withColumn("least_support", once(least_support))
         .withColumn("constants", once(constants))
         .withColumn("tokens", once(F.split("shape", " ")))
-        .select("leaf", "shape", _generalised(F.col("tokens"), F.col("constants")).alias("template"))
+        .select("shape_id", once(_generalised(F.col("tokens"), F.col("constants"))).alias("template"))
+        .withColumn("template_id", F.xxhash64("template"))
     )
 
 
