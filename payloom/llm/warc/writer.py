@@ -84,7 +84,8 @@ def _write_batches(folder: str, time: datetime, limits: PackageLimits, batches:
 
 def _fill_package(package: zipfile.ZipFile, pages: Iterator[dict], time: datetime, limits: PackageLimits) -> int:
     """Write pages until they end or the package is full. Each record is a gzip member of its own."""
-    index, date, stamp = [], f"{time:%Y-%m-%dT%H:%M:%SZ}", f"{time:%Y%m%d%H%M%S}"
+    date, stamp = f"{time:%Y-%m-%dT%H:%M:%SZ}", f"{time:%Y%m%d%H%M%S}"
+    index, page_list = [], [{"format": "json-pages-1.0", "id": "pages", "title": "All Pages"}]
 
     def records() -> Iterator[bytes]:
         offset = 0
@@ -93,6 +94,7 @@ def _fill_package(package: zipfile.ZipFile, pages: Iterator[dict], time: datetim
             record = gzip.compress(_page_record(page, url, date), _GZIP_LEVEL, mtime=0)
             entry = {"url": url, "digest": f"sha256:{page['digest']}", "offset": offset, "length": len(record)}
             index.append(f"{_sort_key(url)} {stamp} {json.dumps(entry | {'filename': _WARC_NAME})}\n".encode())
+            page_list.append({"url": url, "ts": date})
             yield record
             offset += len(record)
             if offset >= limits.max_bytes or len(index) >= limits.max_records:
@@ -100,7 +102,8 @@ def _fill_package(package: zipfile.ZipFile, pages: Iterator[dict], time: datetim
 
     resources = [_store(package, f"archive/{_WARC_NAME}", records())]
     resources.append(_store(package, "indexes/index.cdxj", sorted(index)))
-    description = {"profile": "data-package", "created": date, "resources": resources}
+    resources.append(_store(package, "pages/pages.jsonl", (f"{json.dumps(line)}\n".encode() for line in page_list)))
+    description = {"profile": "data-package", "wacz_version": "1.1.1", "created": date, "resources": resources}
     package.writestr("datapackage.json", json.dumps(description))
     return len(index)
 

@@ -1,6 +1,7 @@
 """All pages here are made up for the tests, and some archives are damaged on purpose."""
 
 import gzip
+import io
 import json
 import zipfile
 from hashlib import sha256
@@ -91,14 +92,29 @@ def test_foreign_packages_are_read_with_either_kind_of_directory(spark, tmp_path
     assert bag(records.select("url", "payload")) == bag((f"urn:{key}", b"body %d" % key) for key in range(5))
 
 
-def test_members_beyond_four_gigabytes_are_found(tmp_path):
-    with open(tmp_path / "sparse.zip", "wb") as file:
-        file.seek(5 << 30)
-        with zipfile.ZipFile(file, "w") as package:
-            package.writestr("far.warc", b"content")
-    with open_file(str(tmp_path / "sparse.zip")) as file:
-        (member,) = read_members(file)
-        assert member.offset > 5 << 30 and file.read_at(member.length, member.offset) == b"content"
+class FarFile(io.BytesIO):
+    """A file that pretends to start with five gigabytes of zeros."""
+
+    GAP = 5 << 30
+
+    def tell(self):
+        return self.GAP + super().tell()
+
+    def seek(self, position):
+        super().seek(position - self.GAP)
+
+    def size(self):
+        return self.GAP + len(self.getvalue())
+
+    def read_at(self, length, offset):
+        return (bytes(max(self.GAP - offset, 0)) + self.getvalue()[max(offset - self.GAP, 0) :])[:length]
+
+
+def test_members_beyond_four_gigabytes_are_found():
+    with zipfile.ZipFile(file := FarFile(), "w") as package:
+        package.writestr("far.warc", b"content")
+    (member,) = read_members(file)
+    assert member.offset > FarFile.GAP and file.read_at(member.length, member.offset) == b"content"
 
 
 def test_one_record_is_fetched_without_touching_its_damaged_neighbours(spark, tmp_path):
