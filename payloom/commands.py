@@ -100,7 +100,7 @@ def sql(spark: SparkSession, data_dir: str, text: str, params: Sequence = ()) ->
 
 
 def last_change(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Show how many rows of each table the store's latest insert, update or delete affected."""
+    """Show how many rows of each table were inserted, updated or deleted to give the store's present state."""
     affected = Store(spark, store_dir).snapshot().affected_rows
     return local_frame(spark, affected.items(), "table_name string, affected_rows long")
 

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from payloom.operators.groups import ListTooLong
 from payloom.plans.reports.presets import register_preset_views
 from payloom.runtime.session import SPARK_ERRORS, error_text, local_frame, run_concurrently
 from payloom.sources.json_lines import write_counted_json, write_json
@@ -62,7 +63,7 @@ def serve_requests(tables: Snapshot, requests: DataFrame, output_dir: str) -> Da
 def _answer(tables: Snapshot, text: str, params: list, folder: str) -> _Answer:
     try:
         return _Answer("ok", row_count=write_counted_json(_checked_query(tables, text, params), folder))
-    except (QueryError, *SPARK_ERRORS) as error:
+    except (QueryError, ListTooLong, *SPARK_ERRORS) as error:
         return _Answer("error" if text else "empty", error_text=error_text(error))
 
 

@@ -100,8 +100,8 @@ def delete(draft: Draft, name: str, condition: Column, alias: str | None = None)
 
 def delete_workers(draft: Draft, ids: DataFrame) -> int:
     """Delete the stored workers named in ``ids.worker_id`` with their bonuses and titles, and count them."""
-    named = ids.select("worker_id").distinct()
-    return _cascade(draft, draft.worker.join(named, "worker_id", "left_semi"))
+    listed = ids.select("worker_id").distinct()
+    return _cascade(draft, draft.worker.join(listed, "worker_id", "left_semi"))
 
 
 def _cascade(draft: Draft, leavers: DataFrame) -> int:

@@ -237,7 +237,7 @@ def _declare(draft: Draft, name: str, fields: dict[str, StructField], constraint
     parent = _table_name(constraint.parentTableId())
     is_own = parent.lower() == name.lower()
     key = user_rules.key_columns(parent, StructType(list(fields.values())) if is_own else draft.files(parent).schema)
-    named_columns = _items(constraint.parentColumns()) or key
+    named_columns = _items(constraint.parentColumns())
     is_to_key = len(concerned) == len(key) == len(named_columns) == 1 and named_columns[0].lower() == key[0].lower()
     _refuse(not is_to_key, "references to anything but a key of one column")
     concerned[0].metadata[user_rules.REFERENCES] = name if is_own else draft.resolve(parent)

@@ -103,8 +103,10 @@ def _earlier_than_known(records: DataFrame, known_hires: DataFrame) -> DataFrame
 
 def _reopen(draft: Draft, name: str, hired: DataFrame) -> DataFrame:
     """Take the bonuses of the given workers out of a table."""
-    cases = rows_with_ids(draft.read(name), hired)
-    return cases if remove_keys(draft, name, hired) else cases.limit(0)
+    cases, found = materialize_with_figures(rows_with_ids(draft.read(name), hired), cases=F.count("*"))
+    if found.cases:
+        remove_keys(draft, name, hired)
+    return cases
 
 
 def _judge(bonuses: DataFrame, first_hires: DataFrame) -> DataFrame:

@@ -231,7 +231,8 @@ def test_updates_and_deletes_may_follow_a_with_clause(spark, store):
 
 
 def test_a_user_table_keeps_its_key_references_and_defaults(store):
-    execute(store, "CREATE TABLE Review (id BIGINT REFERENCES worker, stage STRING DEFAULT 'open', PRIMARY KEY (id))")
+    columns = "id BIGINT REFERENCES worker (WORKER_ID), stage STRING DEFAULT 'open'"
+    execute(store, f"CREATE TABLE Review ({columns}, PRIMARY KEY (id))")
     execute(store, "CREATE TABLE Note (id BIGINT, n INT, PRIMARY KEY (id, n), FOREIGN KEY (id) REFERENCES Review (id))")
     assert execute(store, "INSERT INTO Review (id) VALUES (3), (4)") == 2
     assert execute(store, "INSERT INTO Note VALUES (4, 1), (4, 2)") == 2

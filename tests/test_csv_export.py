@@ -1,4 +1,5 @@
 import csv
+import gzip
 import io
 import random
 
@@ -97,3 +98,11 @@ def test_no_record_is_shuffled_or_written_on_the_way(spark, tmp_path, either_pla
     records = read_records(spark, write_files(tmp_path, FILES), TITLE)
     assert len(records.collect()) == 5
     assert "Exchange" not in physical_plan(records).partition("MapInArrow")[0]
+
+
+def test_a_compressed_file_of_several_blocks_is_read_whole(spark, tmp_path, either_plan):
+    rows = [(str(number), "Lead\r\n" * (number % 300), "") for number in range(6000)]
+    (tmp_path / "title").mkdir()
+    with gzip.open(tmp_path / "title/all.csv.gz", "wt", newline="") as file:
+        csv.writer(file).writerows([HEADER.split(","), *rows])
+    assert bag(read_records(spark, str(tmp_path), TITLE).select(TITLE.columns)) == bag(rows)
