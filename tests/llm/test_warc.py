@@ -16,7 +16,7 @@ from payloom.llm.warc.records import render_record
 from payloom.llm.warc.writer import PackageLimits, write_packages
 from payloom.llm.warc.zip_directory import read_members
 from payloom.runtime.session import local_frame
-from payloom.runtime.task_files import locate, open_file
+from payloom.runtime.task_files import locate
 from tests.llm.support import with_clashes
 from tests.support import bag, input_rows
 
