@@ -3,7 +3,7 @@
 After Becker, Ducas, Gama and Laarhoven, "New directions in nearest neighbor searching" (2016). A filter is a
 direction, and a vector passes it if their inner product reaches a height. Close vectors pass the same
 filters. The directions of a code are all concatenations of one word per block, so millions of them are
-described by a few hundred words, and the ones that a vector passes are listed without trying the others.
+described by a few thousand words, and the ones that a vector passes are listed without trying the others.
 """
 
 import math
@@ -26,7 +26,10 @@ _CALIBRATION_PAIRS = 4096
 
 @dataclass(frozen=True)
 class ProductCode:
-    """A ``rotation``, the unit ``words`` of each block scaled to make unit directions, and the ``height``."""
+    """A ``rotation``, the ``words`` of each block scaled to make unit directions, and the ``height``.
+
+    A block's further words are the negatives of these, whose scores come for free.
+    """
 
     rotation: np.ndarray
     words: np.ndarray
@@ -40,19 +43,20 @@ class ProductCode:
         """Extend prefixes block by block, as long as the best words of the later blocks could complete them."""
         blocks = np.split(rotated, len(self.words), axis=1)
         scores = [block @ words.T for block, words in zip(blocks, self.words, strict=True)]
-        best = [score.max(axis=1) for score in scores]
-        allowance = sum(best) - self.height
-        rows = np.flatnonzero(allowance >= 0)
-        slack, directions = allowance[rows], np.zeros(len(rows), np.int64)
-        for score, top in zip(scores, best, strict=True):
+        best = np.array([np.abs(score).max(axis=1) for score in scores])
+        passing = np.flatnonzero(best.sum(axis=0) >= self.height)
+        allowance = best[:, passing].sum(axis=0) - self.height
+        rows, directions, slack = np.arange(len(passing)), np.zeros(len(passing), np.int64), allowance
+        for half, top in zip(scores, best[:, passing], strict=True):
+            score = np.hstack([half[passing], -half[passing]])
             owners, words = np.divmod(np.flatnonzero(score >= (top - allowance)[:, None]), score.shape[1])
-            options = np.bincount(owners, minlength=len(rotated))
+            options = np.bincount(owners, minlength=len(passing))
             prefix = np.repeat(np.arange(len(rows)), options[rows])
             word, rows = words[ranges(starts_of(options)[rows], options[rows])], rows[prefix]
             slack = slack[prefix] - (top[rows] - score[rows, word])
             directions = directions[prefix] * score.shape[1] + word
             rows, directions, slack = rows[slack >= 0], directions[slack >= 0], slack[slack >= 0]
-        return rows, directions
+        return passing[rows], directions
 
 
 @lru_cache(maxsize=4)
@@ -66,9 +70,9 @@ def product_codes(
     """
     directions = max(_LEAST_DIRECTIONS, _DIRECTIONS_PER_VECTOR * vectors)
     blocks = math.ceil(math.log2(directions) / math.log2(_MOST_WORDS_PER_BLOCK))
-    size = math.ceil(directions ** (1 / blocks))
+    size = math.ceil(directions ** (1 / blocks) / 2)
     block_width = max(_LEAST_BLOCK_WIDTH, math.ceil(dimension / blocks))
-    height = cap_height(blocks * block_width, 1 / size**blocks)
+    height = cap_height(blocks * block_width, 1 / (2 * size) ** blocks)
     random = np.random.default_rng([seed, dimension])
 
     def draw() -> ProductCode:

@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 
 from payloom.llm import queries
+from payloom.llm.vectors import dedup
 from payloom.llm.vectors.cap_filters import product_codes
+from payloom.llm.vectors.cliques import tiles_around_cliques
 from payloom.llm.vectors.dedup import embedding_groups
 from payloom.llm.vectors.geometry import directions_and_norms
 from payloom.llm.vectors.neighbours import Quantizer, build_index, search
@@ -40,7 +42,7 @@ def plain_neighbours(vectors, query_ids, count):
 def test_list_decoding_finds_exactly_the_filters_that_a_vector_passes():
     code, vectors = product_codes(20, 100, 0.95, 1e-4, 0)[0], units(np.random.default_rng(0), 200, 20)
     halves = np.split(vectors @ code.rotation, 2, axis=1)
-    first, second = (half @ words.T for half, words in zip(halves, code.words, strict=True))
+    first, second = (half @ np.vstack([words, -words]).T for half, words in zip(halves, code.words, strict=True))
     passed = (first[:, :, None] + second[:, None, :]).reshape(200, -1) >= code.height
     assert bag(zip(*code.decode(vectors), strict=True)) == bag(zip(*np.nonzero(passed), strict=True))
     assert 100 < passed.sum() < 400
@@ -59,7 +61,7 @@ def test_pairs_at_the_threshold_are_missed_no_more_often_than_asked():
 def test_links_and_groups_are_those_of_comparing_all_pairs(spark, either_plan):
     chance = np.random.default_rng(2)
     seeds = units(chance, 60)
-    crowd = turned(chance, np.tile(seeds[0], (150, 1)), 0.975)
+    crowd = np.vstack([turned(chance, np.tile(seeds[0], (75, 1)), cosine) for cosine in (0.995, 0.9875, 0.97)])
     parts = seeds, turned(chance, seeds, 0.951), turned(chance, seeds, 0.949), crowd, crowd[[0] * 30], 3 * seeds[:5]
     vectors = chance.permutation(np.vstack(parts)).astype(np.float32)
     directions = directions_and_norms(vectors.astype(float))[0]
@@ -69,6 +71,21 @@ def test_links_and_groups_are_those_of_comparing_all_pairs(spark, either_plan):
     assert bag(found) == bag((key, linked[key].sum(), root, key == root) for key, root in roots.items())
 
 
+def test_a_third_of_all_rows_as_near_copies_is_counted_without_comparing_them(spark, monkeypatch):
+    chance, tiles = np.random.default_rng(5), []
+    vectors = np.vstack([turned(chance, np.tile(units(chance, 1), (3000, 1)), 0.995), units(chance, 6000)])
+
+    def noted(*arguments):
+        tiles.append(tiles_around_cliques(*arguments))
+        return tiles[-1]
+
+    monkeypatch.setattr(dedup, "tiles_around_cliques", noted)
+    found = embedding_groups(embeddings(spark, enumerate(vectors.tolist())))
+    assert bag(found.select("n_links", "kept")) == {(2999, True): 1, (2999, False): 2999, (0, True): 6000}
+    compared = tiles[0].selectExpr("sum(size(left) * size(if(diagonal, left, right)))").first()[0]
+    assert compared < 3000**2 / 20
+
+
 def test_odd_vectors_stand_alone_and_repeated_rows_link(spark):
     rows = [*enumerate(UNUSABLE * 2), (20, [1.0, 2.0]), (20, [1.0, 2.0]), (None, [1e30, 2e30]), (22, [1.0, 2.0, 0.0])]
     found = embedding_groups(with_clashes(embeddings(spark, rows), "node", "kept"))
