@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.functions.evaluation import once
+from payloom.llm.common.samples import hash_sample
 from payloom.llm.licenses import notices
 from payloom.llm.licenses.model import LicenseModel, best_containment, constant, ngrams, softmax
 from payloom.llm.licenses.scan import MIN_SIMILARITY, paragraphs
@@ -63,8 +64,8 @@ def _ngrams_of_wording(spark: SparkSession) -> dict[str, list[str]]:
 
 def _ordinary_prose(documents: DataFrame, model: LicenseModel, sample_documents: int) -> DataFrame:
     """Paragraphs of the corpus, less those that contain a notice."""
-    texts = documents.select("text", F.xxhash64("doc_id", "text").alias("draw")).dropna()
-    sample = texts.orderBy("draw").limit(sample_documents).select(F.explode(paragraphs("text")).alias("text"))
+    texts = hash_sample(documents.select("doc_id", "text"), sample_documents, "doc_id", "text")
+    sample = texts.select(F.explode(paragraphs("text")).alias("text"))
     all_notices = constant([notice for own in model.templates for notice in own], "array<array<int>>")
     featured = sample.withColumn("features", once(model.features(F.col("text"))))
     return featured.where(best_containment(all_notices, F.col("features")) < MIN_SIMILARITY).select("text")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from payloom.llm.common.components import stars, with_components
 from payloom.llm.common.ragged import ranges, runs
+from payloom.llm.common.samples import hash_sample
 from payloom.llm.common.summaries import summarize
 from payloom.llm.common.tiles import tiles_between, tiles_within
 from payloom.runtime.session import local_frame
@@ -20,6 +21,12 @@ def test_ragged_ranges_and_runs():
     assert list(runs(np.zeros(0, int), 10)) == []
 
 
+def test_a_sample_has_its_size_and_does_not_depend_on_partitioning(spark):
+    first, second = (bag(hash_sample(spark.range(0, 50_000, 1, tasks), 30, "id")) for tasks in (1, 9))
+    assert first == second and len(first) == 30
+    assert hash_sample(spark.range(5), 30, "id").count() == 5
+
+
 def test_stars_point_at_the_lowest_node_reached():
     a, b = np.random.default_rng(0).integers(-500, 500, (2, 600))
     expected = lowest_reachable({*a, *b}, zip(a, b, strict=True))
