@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from payloom.llm.common.rows import or_empty
+from payloom.llm.common.samples import hash_sample
 from payloom.operators.sizes import on_all_cores
 from payloom.runtime.scratch import materialize_with_figures
 from payloom.runtime.tasks import Batches, Columns, map_batches, supply_package
@@ -90,9 +91,8 @@ def train_toxicity_model(
     the model gives every text the smoothed share of toxic examples, or 0.1 if there are no examples.
     ``penalty`` is the strength of the L2 penalty against the summed loss.
     """
-    known = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id")
-    marks = known.agg(F.max(F.col("toxic").cast("int")).alias("label"))
-    chosen = marks.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    marks = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where(F.col("label").isin(0, 1))
+    chosen = hash_sample(marks.dropna(), max_examples, "doc_id")
     labelled = documents.select("doc_id", or_empty("text")).join(F.broadcast(chosen), "doc_id")
     examples, (total, toxic) = materialize_with_figures(
         labelled.groupBy("text").agg(F.max("label").alias("label")),

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from payloom.llm.common.samples import hash_sample
 from payloom.llm.common.tiles import tiles_between
 from payloom.llm.vectors.geometry import (
     as_matrix,
@@ -85,8 +86,9 @@ def build_index(embeddings: DataFrame, sample_rows: int = 4096, seed: int = 0) -
     most ``sample_rows`` vectors chosen by a hash of the id.
     """
     rows = _searchable(embeddings)
-    sample = rows.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow().combine_chunks()
-    groups = (item for batch in sample.to_batches() for item in by_dimension(batch, "embedding").items())
+    sample = _searchable(hash_sample(embeddings.select("vec_id", "embedding"), sample_rows, "vec_id")).toArrow()
+    batches = sample.combine_chunks().to_batches()
+    groups = (item for batch in batches for item in by_dimension(batch, "embedding").items())
     centres = {dimension: np.median(as_matrix(some["embedding"]), axis=0) for dimension, some in groups}
     quantizer = Quantizer(centres, seed)
     schema = StructType([*rows.schema, *StructType.fromDDL("code binary, scale double, error double")])
