@@ -32,7 +32,10 @@ def map_batches(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Batches) -> Batches:
-        return (pa.RecordBatch.from_pydict(columns, arrow_schema) for columns in function(batches))
+        for columns in function(batches):
+            yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        # The worker outlives the task, and Arrow would keep the memory of the task's peak.
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, schema)
 
