@@ -2,6 +2,9 @@
 
 After Wang and Manning, "Baselines and Bigrams" (2012). The ratios make an n-gram that is typical of one
 class cheap to rely on, and the regression corrects for overlapping n-grams telling the same thing.
+
+For the ratios, an n-gram that a passage has k times counts as 1 + ln k. A stem that a few toxic texts keep
+repeating is then learnt from those few, and yet no single text can outweigh the others.
 """
 
 import math
@@ -34,6 +37,10 @@ _EXAMPLES_PER_TASK = 1000
 _MIN_EVIDENCE = 20.0
 _MIN_RATIO = 1.0
 _FEWEST_FEATURES = 128
+# What fewer examples have is their own peculiarity, however often they repeat it.
+_MIN_EXAMPLES = 3
+# Counts are added up in whole steps, so that their sums do not depend on the partitioning.
+_STEPS_PER_COUNT = 16
 
 # A feature is the root of the n-gram's count per thousand characters in the window where it is commonest, so
 # that a long clean text cannot drown a toxic passage. Padding tempers the density of very short texts.
@@ -50,16 +57,9 @@ class NgramFeatures:
 
     def of(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The ascending numbers of the features that occur in the whole text, and their values."""
-        hits = []
-        for start, buckets in ngram_buckets(text):
-            found = self._feature_by_bucket[buckets.ravel()]
-            known = np.flatnonzero(found >= 0)
-            window = (start + known % buckets.shape[1]) // _WINDOW_CHARACTERS
-            hits.append(found[known].astype(np.int64) << 32 | window)
-        places, counts = np.unique(np.concatenate(hits), return_counts=True)
-        features, firsts = np.unique(places >> 32, return_index=True)
+        features, counts = peak_counts(text, self._feature_by_bucket)
         characters = min(len(text), _WINDOW_CHARACTERS) + _PADDING_CHARACTERS
-        return features, np.sqrt(1000 * np.maximum.reduceat(counts, firsts) / characters) * self.ratios[features]
+        return features, np.sqrt(1000 * counts / characters) * self.ratios[features]
 
     @cached_property
     def _feature_by_bucket(self) -> np.ndarray:
@@ -140,12 +140,37 @@ def ngram_buckets(text: str) -> Iterator[tuple[int, np.ndarray]]:
         yield start, hashes[SHORTEST_NGRAM:] >> (32 - BUCKET_BITS)
 
 
+def peak_counts(text: str, numbers: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending buckets of the text's n-grams, and the count of each in the window where it is commonest.
+
+    ``numbers`` renumbers the buckets, and leaves out those for which it is negative.
+    """
+    hits = []
+    for start, buckets in ngram_buckets(text):
+        found = buckets.ravel() if numbers is None else numbers.take(buckets.ravel())
+        wanted = slice(None) if numbers is None else np.flatnonzero(found >= 0)
+        windows = np.arange(start, start + buckets.shape[1], dtype=np.uint32) // _WINDOW_CHARACTERS
+        hits.append((found[wanted], np.concatenate([windows] * len(buckets))[wanted]))
+    found, windows = map(np.concatenate, zip(*hits, strict=True))
+    window_bits = int(windows.max(initial=0)).bit_length()
+    # Keys of 32 bits sort several times faster, and suffice for all but the longest texts.
+    keys = found.astype(np.uint32 if BUCKET_BITS + window_bits <= 32 else np.uint64) << window_bits | windows
+    places, counts = np.unique(keys, return_counts=True)
+    found = (places >> window_bits).astype(np.intp)
+    if not window_bits:
+        return found, counts
+    firsts = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+    return found[firsts], np.maximum.reduceat(counts, firsts)
+
+
 def _telling_ngrams(examples: DataFrame, toxic: int, clean: int) -> NgramFeatures:
-    """All n-grams whose presence depends clearly on the label, or else the few that come closest."""
+    """All n-grams whose count depends clearly on the label, or else the few that come closest."""
     if not toxic or not clean:
         return NgramFeatures(np.zeros(0, int), np.zeros(0))
-    partial_counts = map_batches(examples, _count_ngrams, "bucket int, clean int, toxic int")
-    counts = partial_counts.groupBy("bucket").agg(*(F.sum(name).alias(name) for name in ("clean", "toxic")))
+    partial_counts = map_batches(examples, _count_ngrams, "bucket int, examples int, clean int, toxic int")
+    totals = ((F.sum(name) / _STEPS_PER_COUNT).alias(name) for name in ("clean", "toxic"))
+    seen = partial_counts.groupBy("bucket").agg(F.sum("examples").alias("examples"), *totals)
+    counts = seen.where(F.col("examples") >= min(_MIN_EXAMPLES, toxic, clean))
     # Smoothing both shares alike gives an n-gram that was never seen the ratio 0.
     smoothing = 2 / (toxic + clean)
     ratio = F.log((F.col("toxic") / toxic + smoothing) / (F.col("clean") / clean + smoothing))
@@ -158,19 +183,22 @@ def _telling_ngrams(examples: DataFrame, toxic: int, clean: int) -> NgramFeature
     return NgramFeatures(*(column.to_numpy() for column in chosen.sort_by("bucket").columns))
 
 
-def _log_likelihood(hits: Column, trials: int) -> Column:
-    return sum(count * F.log(F.greatest(count, F.lit(1)) / trials) for count in (hits, trials - hits))
+def _log_likelihood(count: Column, examples: int) -> Column:
+    """That of a Poisson count at its own rate per example, less the terms that cancel in the G statistic."""
+    return count * F.log(F.greatest(count, F.lit(1)) / examples)
 
 
 def _count_ngrams(batches: Batches) -> Iterator[Columns]:
-    """Per bucket: the clean and the toxic examples of this task that have it."""
-    counts = np.zeros((2, 1 << BUCKET_BITS), np.int32)
+    """Per bucket: the examples of this task that have it, and its damped counts in the clean and the toxic."""
+    examples, steps = np.zeros(1 << BUCKET_BITS, np.int32), np.zeros((2, 1 << BUCKET_BITS), np.int32)
     for batch in batches:
         for text, label in zip(batch["text"], batch["label"].to_pylist(), strict=True):
-            # An index that repeats is incremented only once.
-            counts[label][np.hstack([buckets for _, buckets in ngram_buckets(text.as_py())])] += 1
-    seen = np.flatnonzero(counts.any(axis=0))
-    yield {"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]}
+            buckets, counts = peak_counts(text.as_py())
+            damped = np.rint(_STEPS_PER_COUNT * (1 + np.log(counts, dtype=np.float32)))
+            np.add.at(examples, buckets, np.int32(1))
+            np.add.at(steps[label], buckets, damped.astype(np.int32))
+    seen = np.flatnonzero(examples)
+    yield {"bucket": seen, "examples": examples[seen], "clean": steps[0, seen], "toxic": steps[1, seen]}
 
 
 def _vectorize(features: NgramFeatures, batches: Batches) -> Iterator[Columns]:

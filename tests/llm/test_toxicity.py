@@ -1,12 +1,13 @@
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from payloom.llm import queries, toxicity
-from payloom.llm.toxicity import drop_toxic, ngram_buckets, score_toxicity, train_toxicity_model
+from payloom.llm.toxicity import drop_toxic, ngram_buckets, peak_counts, score_toxicity, train_toxicity_model
 from payloom.runtime.session import local_frame
 from tests.llm.support import ODD_DOCUMENTS, documents, prose, with_clashes
 from tests.support import bag, input_rows
@@ -64,6 +65,32 @@ def test_blocks_neither_lose_nor_repeat_an_ngram(monkeypatch):
     assert np.array_equal(np.hstack([buckets for _, buckets in ngram_buckets(text)]), whole)
 
 
+@pytest.mark.parametrize("words", [0, 3, 900])
+def test_an_ngram_counts_in_the_window_where_it_is_commonest(monkeypatch, words):
+    text, expected = prose(random.Random(4), words), Counter()
+    ((_, whole),) = ngram_buckets(text)
+    for start in range(0, whole.shape[1], 2048):
+        expected |= Counter(whole[:, start : start + 2048].ravel().tolist())
+    monkeypatch.setattr(toxicity, "_CHARACTERS_AT_ONCE", 1500)
+    assert list(zip(*peak_counts(text), strict=True)) == sorted(expected.items())
+
+
+def test_a_stem_that_three_toxic_texts_repeat_is_learnt_but_not_the_quirk_of_one(spark):
+    chance = random.Random(5)
+
+    def strewn(stem, times):
+        return " ".join(f"{prose(chance, 6)} {stem}{prose(chance, 1)}" for _ in range(times))
+
+    common = " ".join("".join(chance.choices("cdfghjpqvw", k=9)) for _ in range(8))
+    toxic = [f"{prose(chance, 60)} {common}" for _ in range(30)]
+    toxic += [*(strewn("xyzzy", 8) for _ in range(3)), "quirk " * 300]
+    texts = list(enumerate(toxic + [prose(chance, 80) for _ in range(260)]))
+    marks = labels(spark, [(key, int(key < len(toxic))) for key, _ in texts])
+    learnt = train_toxicity_model(documents(spark, texts), marks)
+    assert learnt.probability(strewn("xyzzy", 8)) > 0.3
+    assert learnt.probability(strewn("quirk ", 8)) < 0.1
+
+
 def test_odd_rows_are_scored_and_only_the_toxic_go(spark, model):
     frame = with_clashes(documents(spark, [*ODD_DOCUMENTS, (1, rant(random.Random(3)))]), "score", "label")
     scores = dict(score_toxicity(frame, model).select("doc_id", "score").collect())
