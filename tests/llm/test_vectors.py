@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -48,6 +49,16 @@ def test_list_decoding_finds_exactly_the_filters_that_a_vector_passes():
     assert 100 < passed.sum() < 400
 
 
+def test_a_word_and_its_negative_both_pass_where_the_other_block_alone_reaches_the_height():
+    code = product_codes(20, 100, 0.95, 1e-4, 0)[0]
+    low, vectors = replace(code, words=code.words[:, :6], height=0.1), units(np.random.default_rng(6), 50, 20)
+    halves = np.split(vectors @ low.rotation, 2, axis=1)
+    first, second = (half @ np.vstack([words, -words]).T for half, words in zip(halves, low.words, strict=True))
+    passed = first[:, :, None] + second[:, None, :] >= low.height
+    assert (passed[:, :6] & passed[:, 6:]).any()
+    assert bag(zip(*low.decode(vectors), strict=True)) == bag(zip(*np.nonzero(passed.reshape(50, -1)), strict=True))
+
+
 def test_pairs_at_the_threshold_are_missed_no_more_often_than_asked():
     chance = np.random.default_rng(1)
     first = units(chance, 3000)
