@@ -5,6 +5,8 @@ All but the last return the columns that they were given. Null and empty texts,
 repeated rows, further columns and empty input are treated as each stage's operator describes.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,15 +69,22 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the folder's documents, and return the last one's result.
 
     Each result is written as Parquet to ``output_dir/<stage>``, by default in the shared folder, and read by
-    the next stage. A run that is given the folder of a stopped one goes on after its last complete stage;
-    it never overwrites, so a stage's half-written folder must be taken away first.
+    the next stage. A run that is given the folder of a stopped one goes on after its last complete stage.
+    Nothing is overwritten: beside a half-written folder, the stage is written to ``<stage>-2``, and so on.
     """
     output_dir = output_dir or new_location(spark, "corpus")
+    files = FileSystem(spark, output_dir)
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        folder = f"{output_dir}/{name}"
-        if not FileSystem(spark, folder).exists(f"{folder}/_SUCCESS"):
+        folder = _complete_or_unused(files, f"{output_dir}/{name}")
+        if not files.exists(folder):
             with scratch_scope():
                 stage(spark, docs, sf_dir).write.parquet(folder)
         docs = spark.read.parquet(literal_glob(folder))
     return docs
+
+
+def _complete_or_unused(files: FileSystem, first: str) -> str:
+    """The folder of the attempt at a stage that succeeded, or else that of the next attempt."""
+    attempts = (f"{first}-{number}" if number > 1 else first for number in count(1))
+    return next(folder for folder in attempts if files.exists(f"{folder}/_SUCCESS") or not files.exists(folder))
