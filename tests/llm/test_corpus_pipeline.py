@@ -60,3 +60,14 @@ def test_no_documents_pass_through_every_stage_and_none_runs_twice(spark, corpus
     assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect() == []
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
     assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect() == []
+
+
+def test_a_run_goes_on_beside_a_half_written_stage_and_leaves_it_alone(spark, corpus_dir, tmp_path, monkeypatch):
+    remains = tmp_path / "few" / "part-0.parquet"
+    remains.parent.mkdir()
+    remains.write_text("made-up remains of a stopped write")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("few", lambda spark, docs, folder: docs.where("doc_id < 3"))])
+    assert corpus_pipeline.run(spark, corpus_dir, str(tmp_path)).count() == 3
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("few", None)])
+    assert corpus_pipeline.run(spark, corpus_dir, str(tmp_path)).count() == 3
+    assert remains.exists() and sorted(folder.name for folder in tmp_path.iterdir()) == ["few", "few-2"]
