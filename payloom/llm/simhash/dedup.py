@@ -19,7 +19,8 @@ from payloom.llm.common.summaries import summarize
 from payloom.llm.common.tiles import tiles_between
 from payloom.llm.simhash.fingerprints import BITS, bit_matrix, fingerprints
 from payloom.llm.simhash.pigeonhole import Part, allocate_thresholds, ball_size, learn_parts
-from payloom.runtime.scratch import materialize
+from payloom.operators.skew import lookup_join
+from payloom.runtime.scratch import materialize, materialize_with_figures
 from payloom.runtime.tasks import Batches, Columns, map_batches
 
 _ROWS_AT_ONCE = 1 << 20
@@ -37,12 +38,17 @@ def simhash_groups(documents: DataFrame, shingle_words: int = 3, max_distance: i
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """Exactly one row, unchanged, of each of the ``simhash_groups``: one with the group's lowest id."""
+    """Exactly one row, unchanged, of each of the ``simhash_groups``: one with the group's lowest id.
+
+    The texts are only filtered by their keys. They are aggregated as well only if such an id repeats.
+    """
     rows = _grouped(documents, shingle_words, max_distance)
     lowest = rows.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component")
-    keepers = lowest.agg(F.min(F.struct(*DOCUMENT_KEYS)).alias("keeper")).select("keeper.*")
-    unrepeated = wrapped(documents, *document_keys()).dropDuplicates(DOCUMENT_KEYS)
-    return unwrapped(unrepeated.join(keepers, DOCUMENT_KEYS))
+    chosen = lowest.agg(F.min(F.struct(*DOCUMENT_KEYS)).alias("keeper"), (F.count("*") > 1).alias("is_tied"))
+    keepers, found = materialize_with_figures(chosen.select("keeper.*", "is_tied"), ties=F.count_if("is_tied"))
+    keyed = wrapped(documents, *document_keys())
+    kept = lookup_join(keyed, keepers.select(DOCUMENT_KEYS), DOCUMENT_KEYS, "left_semi", like=rows)
+    return unwrapped(kept.dropDuplicates(DOCUMENT_KEYS) if found.ties else kept)
 
 
 def hamming_links(distinct: DataFrame, parts: list[Part], max_distance: int, tile_rows: int = 1024) -> DataFrame:

@@ -17,7 +17,7 @@ from payloom.llm.simhash.pigeonhole import (
 )
 from payloom.runtime.session import local_frame
 from tests.llm.support import ODD_DOCUMENTS, documents, lowest_reachable, prose, with_clashes
-from tests.support import bag, input_rows
+from tests.support import bag, input_rows, physical_plan
 
 
 def plain_fingerprint(text):
@@ -100,5 +100,13 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark, either_plan):
     assert bag(kept.select("doc_id", "text_hash")) == bag((key, "mine") for key in (5, 901, 904, None))
 
 
+def test_texts_with_ids_of_their_own_are_filtered_without_being_aggregated(spark, either_plan):
+    chance = random.Random(2)
+    texts = [prose(chance, 50) for _ in range(10)]
+    kept = drop_near_duplicates(documents(spark, [*enumerate(texts * 3), *[(99, texts[0])] * 40]))
+    assert bag(kept) == bag(enumerate(texts))
+    assert "Aggregate" not in physical_plan(kept)
+
+
 def test_no_documents_give_no_groups(spark):
     assert simhash_groups(documents(spark, [])).collect() == []
