@@ -4,7 +4,6 @@
 ``read_records`` fetches their byte ranges. These are dealt out by position, so many tasks share one package.
 """
 
-import json
 import re
 import zlib
 from collections.abc import Iterable, Iterator
@@ -17,6 +16,7 @@ from pyarrow import NativeFile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payloom.llm.warc.indexes import index_entries
 from payloom.llm.warc.records import PAGE_ID_FIELD, gunzipped, parse_records, payload_of
 from payloom.llm.warc.streams import open_range
 from payloom.llm.warc.zip_directory import DEFLATED, STORED, Member, read_members
@@ -41,8 +41,8 @@ _PAYLOAD_BYTES_PER_BATCH = 16 << 20
 def locate_records(packages: DataFrame) -> DataFrame:
     """For each ``path``, a row per indexed record: ``member``, ``url``, ``digest``, ``offset`` and ``length``.
 
-    The offset counts from the start of the package. An archive member that no CDXJ index mentions gets one
-    row for all its bytes, without a URL. Null paths are skipped and repeated ones read once. A damaged
+    The offset counts from the start of the package. An archive member that no CDXJ or CDX index locates gets
+    one row for all its bytes, without a URL. Null paths are skipped and repeated ones read once. A damaged
     package, or one with an archive member that is not stored as it is, fails the job by name.
     """
     paths = packages.select("path").dropna().repartition(shuffle_partitions(packages), "path").distinct()
@@ -101,13 +101,9 @@ def _location(member: Member, offset: int, length: int, entry: dict) -> dict:
 
 
 def _index_entries(file: NativeFile, index: Member) -> Iterator[dict]:
-    """The JSON objects of a CDXJ index, in which each follows a sort key and a time."""
     if index.method not in (STORED, DEFLATED):
         raise ValueError(f"{index.name} has the unknown compression method {index.method}")
-    for line in gunzipped(open_range(file, index.offset, index.length, index.method == DEFLATED)):
-        description = line.split(b" ", 2)[-1]
-        if description.startswith(b"{") and not line.startswith(b"!"):
-            yield json.loads(description)
+    return index_entries(gunzipped(open_range(file, index.offset, index.length, index.method == DEFLATED)))
 
 
 @contextmanager

@@ -1,6 +1,7 @@
 """The bytes of WARC 1.1 records (ISO 28500)."""
 
 import gzip
+import re
 from collections.abc import Iterator
 from typing import BinaryIO
 
@@ -9,6 +10,8 @@ PAGE_ID_FIELD = "Payloom-Page-ID"
 _LINE_END = b"\r\n"
 _BLANK_LINE = 2 * _LINE_END
 _GZIP_SIGNATURE = b"\x1f\x8b"
+_CHUNKED_HEADER = re.compile(rb"\ntransfer-encoding:[^\n]*chunked", re.IGNORECASE)
+_CHUNK_SIZE_LINE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
 def render_record(fields: dict[str, object], block: bytes) -> bytes:
@@ -34,9 +37,11 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def payload_of(fields: dict[str, str], block: bytes) -> bytes:
-    """The body of an HTTP message as it was sent, or else the whole block."""
-    is_http = fields.get("content-type", "").startswith("application/http")
-    return block.partition(_BLANK_LINE)[2] if is_http else block
+    """The body of an HTTP message, with its chunks joined but its content encoding kept, or else the block."""
+    if not fields.get("content-type", "").startswith("application/http"):
+        return block
+    head, _, body = block.partition(_BLANK_LINE)
+    return _joined_chunks(body) if _CHUNKED_HEADER.search(head) else body
 
 
 def gunzipped(stream: BinaryIO) -> BinaryIO:
@@ -45,6 +50,20 @@ def gunzipped(stream: BinaryIO) -> BinaryIO:
     return gzip.GzipFile(fileobj=stream, mode="rb") if is_packed else stream
 
 
+def _joined_chunks(body: bytes) -> bytes:
+    """A body that is no complete series of chunks stays as it is: some crawlers join them but keep the header."""
+    chunks, position = [], 0
+    while size_line := _CHUNK_SIZE_LINE.match(body, position):
+        start, end = size_line.end(), size_line.end() + int(size_line[1], 16)
+        if start == end:
+            return b"".join(chunks)
+        if not body.startswith(_LINE_END, end):
+            break
+        chunks.append(body[start:end])
+        position = end + len(_LINE_END)
+    return body
+
+
 def _parse_fields(stream: BinaryIO) -> dict[str, str]:
     fields, name = {}, None
     while line := stream.readline().rstrip(_LINE_END).decode(errors="replace"):

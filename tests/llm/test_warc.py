@@ -12,7 +12,7 @@ from pyspark.errors import PythonException
 
 from payloom.llm import queries
 from payloom.llm.warc.reader import locate_records, package_locations, read_records, resolve_revisits
-from payloom.llm.warc.records import render_record
+from payloom.llm.warc.records import payload_of, render_record
 from payloom.llm.warc.writer import PackageLimits, write_packages
 from payloom.llm.warc.zip_directory import read_members
 from payloom.runtime.session import local_frame
@@ -92,6 +92,55 @@ def test_foreign_packages_are_read_with_either_kind_of_directory(spark, tmp_path
     assert bag(records.select("url", "payload")) == bag((f"urn:{key}", b"body %d" % key) for key in range(5))
 
 
+def package_with_cdx(path, header, line):
+    """Three records, and an index of the older kind with the header and a ``line`` filled in for each."""
+    records, offset, index = [gzip.compress(resource(number)) for number in range(3)], 0, [header]
+    for number, record in enumerate(records):
+        index.append(line.format(url=f"urn:{number}", length=len(record), offset=offset))
+        offset += len(record)
+    with zipfile.ZipFile(path, "w") as package:
+        package.writestr("old.warc.gz", b"".join(records))
+        package.writestr("old.cdx", "\r\n".join([*index, "", ""]), zipfile.ZIP_DEFLATED)
+    return path
+
+
+@pytest.mark.parametrize(
+    ("header", "line", "located"),
+    [
+        (" CDX N b a m s k r M S V g", "key 2020 {url} text/plain 200 - - - {length} {offset} old.warc.gz", 3),
+        ("CDX g V S a", "old.warc.gz {offset} {length} {url}", 3),
+        (" CDX N b a m s k r V g", "key 2020 {url} text/plain 200 - - {offset} old.warc.gz", 1),
+    ],
+)
+def test_a_cdx_index_locates_each_record_if_it_has_lengths(spark, tmp_path, header, line, located):
+    locations = locate_records(paths(spark, package_with_cdx(tmp_path / "old.zip", header, line)))
+    assert [row.digest for row in locations.collect()] == [None] * located
+    records = read_records(locations).select("url", "payload")
+    assert bag(records) == bag((f"urn:{key}", b"body %d" % key) for key in range(3))
+
+
+def test_a_cdx_line_that_does_not_fit_its_header_is_refused(tmp_path):
+    path = package_with_cdx(tmp_path / "old.zip", " CDX a S V g", "{length} {offset} old.warc.gz")
+    with pytest.raises(ValueError):
+        list(package_locations(pa.BufferReader(path.read_bytes())))
+
+
+@pytest.mark.parametrize(
+    ("body", "joined"),
+    [
+        (b"3\r\nabc\r\nA;note=1\r\n0\r\n\r\n56789\r\n0\r\nX-Trailer: 1\r\n\r\n", b"abc0\r\n\r\n56789"),
+        (b"0\r\n\r\n", b""),
+        (b"<p>joined already</p>", b"<p>joined already</p>"),
+        (b"3\r\nabc\r\n9\r\ncut", b"3\r\nabc\r\n9\r\ncut"),
+        (b"f" * 40 + b"\r\nx", b"f" * 40 + b"\r\nx"),
+    ],
+)
+def test_chunks_are_joined_only_if_they_are_announced_and_complete(body, joined):
+    fields = {"content-type": "application/http; msgtype=response"}
+    assert payload_of(fields, b"HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\n\r\n" + body) == joined
+    assert payload_of(fields, b"HTTP/1.1 200 OK\r\nX-Old-Transfer-Encoding: chunked\r\n\r\n" + body) == body
+
+
 class FarFile(io.BytesIO):
     """A file that pretends to start with five gigabytes of zeros."""
 
