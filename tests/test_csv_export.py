@@ -2,13 +2,16 @@ import csv
 import gzip
 import io
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from payloom.plans.quality.exports import csv_file_audit
 from payloom.runtime.session import temporary_settings
 from payloom.schema import TITLE
+from payloom.sources import csv_ranges
 from payloom.sources.csv_export import read_lines, read_records
 from tests.brute_force import bind
 from tests.support import bag, physical_plan, write_files
@@ -106,3 +109,34 @@ def test_a_compressed_file_of_several_blocks_is_read_whole(spark, tmp_path, eith
     with gzip.open(tmp_path / "title/all.csv.gz", "wt", newline="") as file:
         csv.writer(file).writerows([HEADER.split(","), *rows])
     assert bag(read_records(spark, str(tmp_path), TITLE).select(TITLE.columns)) == bag(rows)
+
+
+def summaries(path, split_bytes):
+    size = path.stat().st_size
+    splits = [{"file_name": path.name, "size": size, "start": start} for start in range(0, size, split_bytes)]
+    return csv_ranges._summarize(str(path.parent), split_bytes, [pa.RecordBatch.from_pylist(splits)])
+
+
+def test_a_split_is_summarized_in_a_fraction_of_its_size(tmp_path):
+    path = tmp_path / "title.csv"
+    size = path.write_bytes(b'"1","Lead","2020-01-01"\n' * 1_000_000)
+    pending = summaries(path, size)
+    tracemalloc.start()
+    try:
+        (summary,) = pending
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (summary["ends_inside"], summary["last_cut"]) == ([[False, False]], [[size, size]])
+    assert peak < size / 4
+
+
+@pytest.mark.parametrize("pieces", ['ab,,""\n\r', ['\n",', "\r\n", "a", "a", "a"]])
+@pytest.mark.parametrize("block_bytes", [1, 7, 50])
+def test_a_summary_is_the_same_wherever_its_blocks_end(tmp_path, monkeypatch, pieces, block_bytes):
+    path = tmp_path / "title.csv"
+    # Deliberately garbled text, made up for the test.
+    path.write_bytes("".join(random.Random(2).choices(pieces, k=3000)).encode())
+    in_one_block = list(summaries(path, 200))
+    monkeypatch.setattr(csv_ranges, "_BYTES_PER_BLOCK", block_bytes)
+    assert list(summaries(path, 200)) == in_one_block
