@@ -8,15 +8,18 @@ the files that hold affected rows are rewritten.
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, NullType, StructField, StructType
 
 from payloom.functions.evaluation import named
-from payloom.operators.integrity import Checks, Fault, IntegrityError, enforce
-from payloom.operators.sizes import with_known_size
-from payloom.operators.skew import lookup_join
+from payloom.operators.integrity import Checks, Fault, IntegrityError, enforce, has_repeats
+from payloom.operators.membership import key_list
+from payloom.operators.sizes import is_small, with_known_size
 from payloom.plans.changes.new_ids import with_new_ids
 from payloom.plans.changes.user_rules import DEFAULT_SQL, declared_checks, key_columns, unreferenced
 from payloom.plans.quality.rules import ids_unique, values_required, workers_exist
@@ -51,33 +54,51 @@ def insert(draft: Draft, name: str, rows: DataFrame) -> Change:
     existing = draft.files(name)
     left_out = {field.name: F.expr(field.metadata.get(DEFAULT_SQL, "NULL")) for field in existing.schema}
     values = left_out | _by_column(existing.schema, {column: named(column) for column in rows.columns})
-    added, affected_rows = _stage_assigned(draft, name, rows.withColumn(_MATCHED, F.lit(True)), values)
+    assigned = _assign(existing.schema, rows.withColumn(_MATCHED, F.lit(True)), values)
+    added, affected_rows = _stage_assigned(draft, name, assigned)
     checks = {}
     if pay_table(name) is WORKER:
         added = _with_ids(draft, added)
         checks = ids_unique(added.read(), existing.read())
-    enforce(_row_checks(draft, name, existing, added) | checks)
+    enforce(_row_checks(draft, name, added.read(), (existing + added).read()) | checks)
     return _accept(draft, name, existing, added, affected_rows)
 
 
 def update(
-    draft: Draft, name: str, condition: Column, assignments: dict[str, Column], alias: str | None = None
+    draft: Draft,
+    name: str,
+    condition: Column,
+    assignments: dict[str, Column],
+    alias: str | None = None,
+    try_first: bool = False,
 ) -> Change:
-    """Assign new values where the condition is true. The condition and all values see the old row."""
+    """Assign new values where the condition is true. The condition and all values see the old row.
+
+    With ``try_first``, a missing or unfit value refuses the change before large files are rewritten. That
+    computes the condition and the values once more, so they must be deterministic and should be cheap.
+    """
     files = draft.files(name)
     values = _by_column(files.schema, assignments)
     _, touched, untouched = files.locate(_matching(alias or name, condition))
     marked = _mark(touched.read(), alias or name, condition)
-    rewritten, affected_rows = _stage_assigned(draft, name, marked, values, keep_others=True)
-    checks = _row_checks(draft, name, untouched, rewritten)
-    if values.keys() & key_columns(name, files.schema):
-        checks |= unreferenced(draft, name, touched.read(), (untouched + rewritten).read())
-    if pay_table(name) is WORKER and WORKER.key in values:
-        checks |= _renumbering_checks(draft, touched.read(), rewritten.read(), untouched.read())
-    elif pay_table(name) is WORKER:
-        checks |= ids_unique(rewritten.read())
-    enforce(checks)
-    return _accept(draft, name, untouched, rewritten, affected_rows)
+
+    def check(rewritten: DataFrame, after: DataFrame) -> None:
+        checks = _row_checks(draft, name, rewritten, after)
+        if values.keys() & key_columns(name, files.schema):
+            checks |= unreferenced(draft, name, touched.read(), after)
+        if pay_table(name) is WORKER and WORKER.key in values:
+            checks |= _renumbering_checks(draft, touched.read(), rewritten, untouched.read())
+        elif pay_table(name) is WORKER and (is_small(rewritten) or has_repeats(rewritten, WORKER.key)):
+            checks |= ids_unique(rewritten)
+        enforce(checks)
+
+    assigned = _assign(files.schema, marked, values, keep_others=True)
+    if try_first and not is_small(marked) and _lacks_values(name, files.schema, assigned, list(values)):
+        unwritten = assigned.rows.select(*assigned.stored)
+        check(unwritten, untouched.read().unionByName(unwritten.drop(_MATCHED)))
+    written, affected_rows = _stage_assigned(draft, name, assigned)
+    check(written.read(), (untouched + written).read())
+    return _accept(draft, name, untouched, written, affected_rows)
 
 
 def delete(draft: Draft, name: str, condition: Column, alias: str | None = None) -> int:
@@ -127,27 +148,31 @@ def remove_worker_rows(draft: Draft, tables: tuple[Table, ...], ids: DataFrame)
 
 def remove_keys(draft: Draft, name: str, keys: DataFrame) -> int:
     """Remove the rows that match a frame of distinct keys, and count them. Nothing cascades."""
-    removed, touched, untouched = draft.files(name).locate(
-        lambda rows: lookup_join(rows, keys, keys.columns, "left_semi")
-    )
+    files = draft.files(name)
+    lookup = key_list(keys, files.read())
+    removed, touched, untouched = files.locate(lookup.listed)
     if removed:
-        draft.put(name, untouched + draft.stage(lookup_join(touched.read(), keys, keys.columns, "left_anti")))
+        draft.put(name, untouched + draft.stage(lookup.unlisted(touched.read())))
     return removed
 
 
-def _stage_assigned(
-    draft: Draft, name: str, marked: DataFrame, values: dict[str, Column], keep_others: bool = False
-) -> tuple[FileSet, int]:
-    """Stage the table's columns with the values set on the marked rows, and count those in the same pass.
+class _Assigned(NamedTuple):
+    """Marked rows with their given values, the columns to store from them, and a row's first value that is unfit."""
 
-    Raises ``IntegrityError`` if a column's type cannot hold one of its values exactly.
-    """
-    schema, is_marked = draft.files(name).schema, F.col(_MATCHED)
+    rows: DataFrame
+    stored: list[Column]
+    misfit: Column
+
+    def misfit_figures(self) -> tuple[Column, Column]:
+        return F.count(self.misfit).alias("misfits"), F.min(self.misfit).alias("example")
+
+
+def _assign(schema: StructType, marked: DataFrame, values: dict[str, Column], keep_others: bool = False) -> _Assigned:
+    """Set the values on the marked rows."""
+    is_marked = F.col(_MATCHED)
     given = {column: f"_given_{number}" for number, column in enumerate(values)}
     rows = marked.withColumns({given[column]: F.when(is_marked, value) for column, value in values.items()})
     misfits = (_misfit(schema[column], F.col(own), rows.schema[own].dataType) for column, own in given.items())
-    misfit, seen = F.coalesce(*misfits), Observation()
-    figures = F.count_if(is_marked).alias("rows"), F.count(misfit).alias("misfits"), F.min(misfit).alias("example")
 
     def stored(field: StructField) -> Column:
         if field.name not in given:
@@ -155,12 +180,36 @@ def _stage_assigned(
         value = F.col(given[field.name]).try_cast(field.dataType)
         return (F.when(is_marked, value).otherwise(named(field.name)) if keep_others else value).alias(field.name)
 
-    files = draft.stage(rows.observe(seen, *figures).select(*map(stored, schema), is_marked))
-    if seen.get["misfits"]:
-        raise IntegrityError([Fault(name, "value does not fit its column", seen.get["misfits"], seen.get["example"])])
+    return _Assigned(rows, [*map(stored, schema), is_marked], F.coalesce(*misfits))
+
+
+def _lacks_values(name: str, schema: StructType, assigned: _Assigned, columns: list[str]) -> bool:
+    """Whether a required one of the assigned columns gets a null. Raises ``IntegrityError`` for an unfit value."""
+    stored = dict(zip(schema.names, assigned.stored[:-1], strict=True))
+    nulls = (stored[column].isNull() for column in columns if not schema[column].nullable)
+    missing = F.count_if(F.col(_MATCHED) & reduce(or_, nulls, F.lit(False))).alias("missing")
+    (figures,) = assigned.rows.agg(missing, *assigned.misfit_figures()).collect()
+    _refuse_misfits(name, figures.asDict())
+    return figures.missing > 0
+
+
+def _stage_assigned(draft: Draft, name: str, assigned: _Assigned) -> tuple[FileSet, int]:
+    """Stage the table's columns, and count the marked rows in the same pass.
+
+    Raises ``IntegrityError`` if a column's type cannot hold one of its values exactly.
+    """
+    seen = Observation()
+    observed = assigned.rows.observe(seen, F.count_if(_MATCHED).alias("rows"), *assigned.misfit_figures())
+    files = draft.stage(observed.select(*assigned.stored))
+    _refuse_misfits(name, seen.get)
     return files, seen.get["rows"]
 
 
+def _refuse_misfits(name: str, figures: dict) -> None:
+    if figures["misfits"]:
+        raise IntegrityError([Fault(name, "value does not fit its column", figures["misfits"], figures["example"])])
+
+
 def _misfit(field: StructField, value: Column, given_type: DataType) -> Column:
     """The value as JSON if storing it in the field would lose or change it, and else null.
 
@@ -212,15 +261,15 @@ def _by_column(schema: StructType, values: dict[str, Column]) -> dict[str, Colum
     return {spellings[name.lower()]: value for name, value in values.items()}
 
 
-def _row_checks(draft: Draft, name: str, kept: FileSet, written: FileSet) -> Checks:
+def _row_checks(draft: Draft, name: str, written: DataFrame, after: DataFrame) -> Checks:
     """The rules that each affected row must keep. Faults that other rows already had block nothing."""
-    table = pay_table(name) or Table(name, kept.schema)
-    rows = written.read().where(F.col(_MATCHED)).drop(_MATCHED)
+    table = pay_table(name) or Table(name, draft.files(name).schema)
+    rows = written.where(F.col(_MATCHED)).drop(_MATCHED)
     checks = values_required(table, rows)
     if table in CHILD_TABLES:
         checks |= workers_exist(table, rows, draft.worker)
     elif table is not WORKER:
-        checks |= declared_checks(draft, name, rows, (kept + written).read())
+        checks |= declared_checks(draft, name, rows, after)
     return checks
 
 
